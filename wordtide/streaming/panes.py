@@ -1,0 +1,91 @@
+"""Open windows kept in a table, for jobs whose counts have more than one use.
+
+A streaming aggregation has a single output and cannot follow a step that reads stored data. Jobs that need
+either count inside ``foreachBatch`` and carry only the counts of open windows on to the next batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.functions.clock import window_start
+from wordtide.functions.stats import total
+from wordtide.operators.words import tokenize
+from wordtide.sinks.batches import Batch
+from wordtide.sinks.tables import SnapshotTable
+from wordtide.sources.replay import END_OF_INPUT_MS
+from wordtide.storage import cached
+from wordtide.streaming.run import StreamRun
+
+_BEFORE_ANY_ARRIVAL_MS = -END_OF_INPUT_MS
+
+
+@dataclass(frozen=True)
+class ClockAdvance:
+    """How far arrival time had come before a batch, and how far it has come with it."""
+
+    before_ms: int
+    now_ms: int
+
+    @classmethod
+    def of(cls, latest_before_ms: int | None, latest_ms: int | None, disorder_ms: int) -> ClockAdvance:
+        """From the latest arrivals seen, which are None until there has been a record."""
+        before, now = (
+            _BEFORE_ANY_ARRIVAL_MS if latest is None else latest - disorder_ms
+            for latest in (latest_before_ms, latest_ms)
+        )
+        return cls(before, max(before, now))
+
+    def closes(self, window_end_ms: Column) -> Column:
+        return (window_end_ms > self.before_ms) & (window_end_ms <= self.now_ms)
+
+    def leaves_open(self, window_end_ms: Column) -> Column:
+        return window_end_ms > self.now_ms
+
+
+class OpenPanes:
+    """Word counts per pane of arrival time, kept until the last window over the pane has closed.
+
+    A pane is the step from one window's start to the next. A tumbling window is a single pane.
+    """
+
+    def __init__(self, run: StreamRun, window_ms: int, slide_ms: int | None = None):
+        self._window_ms, self._pane_ms = window_ms, slide_ms or window_ms
+        self._disorder_ms = run.disorder_ms
+        self._carried = SnapshotTable(f"{run.checkpoint}/open-panes", "pane_start_ms long, word string, cnt long")
+
+    @contextmanager
+    def add(self, lines: DataFrame, batch: Batch) -> Iterator[tuple[DataFrame, ClockAdvance]]:
+        """Count a batch of ``(arrival_ts, line)`` in, and lend out the cached counts of all panes at hand.
+
+        ``cnt`` is a word's count in its pane so far, and ``fresh_cnt`` the part that this batch brought.
+        """
+        pane = window_start("arrival_ts", self._pane_ms).alias("pane_start_ms")
+        # A wordless line is counted as a null word, so the newest pane shows how far arrivals have come.
+        fresh = tokenize(lines.select(pane, "line"), keep_wordless=True)
+        carried = self._carried.read(lines.sparkSession, before=batch)
+        counts = (
+            fresh.withColumns({"cnt": F.lit(1), "fresh_cnt": F.lit(1)})
+            .unionByName(carried, allowMissingColumns=True)
+            .groupBy("pane_start_ms", "word")
+            .agg(total("cnt"), total("fresh_cnt"))
+        )
+        with cached(counts):
+            start = F.col("pane_start_ms")
+            newest = counts.agg(F.max(F.when(F.col("cnt") > F.col("fresh_cnt"), start)), F.max(start)).first()
+            clock = ClockAdvance.of(*newest, self._disorder_ms)
+            yield counts.where(F.col("word").isNotNull()), clock
+            self._carried.replace(counts.where(clock.leaves_open(start + self._window_ms)), batch)
+
+    def closed_windows(self, panes: DataFrame, clock: ClockAdvance) -> DataFrame:
+        """The final counts of the tumbling windows that have just closed."""
+        start = F.col("pane_start_ms")
+        end = start + self._window_ms
+        return panes.where(clock.closes(end)).select(
+            start.alias("window_start_ms"), end.alias("window_end_ms"), "word", "cnt"
+        )
