@@ -16,10 +16,11 @@ from wordtide.sources.topics import FolderTopic
 from wordtide.storage import new_folder, read_parquet_table
 from wordtide.streaming import top_words, totals
 from wordtide.streaming.combined import AnalyticsOutputs, publish_all_analytics
-from wordtide.streaming.corrections import CorrectedTopWords
+from wordtide.streaming.corrections import CorrectedLists, keep_corrected_top_words
 from wordtide.streaming.repeats import publish_top_words_without_repeats
 from wordtide.streaming.run import StreamRun, await_all
 from wordtide.streaming.sliding import publish_sliding_top_words
+from wordtide.streaming.two_topics import publish_top_words_of_two_topics
 from wordtide.streaming.wall_clock import stop_when_quiet, with_reader_clock
 
 _LIST = ("window_start_ms", "word", "cnt", "rnk")
@@ -89,7 +90,7 @@ def top_words_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top words by the senders' clocks, waiting 30 seconds for late records and refusing clocks a minute ahead."""
     output, set_aside = new_topic(spark), new_folder(spark, "set-aside")
     with stream_in_order(spark, data_dir) as records:
-        await_all(top_words.publish_top_words_by_sender_time(records, output, set_aside, new_run(spark)))
+        await_all(top_words.publish_top_words_by_sender_time(records, output, new_run(spark), set_aside_path=set_aside))
     return decode_word_counts(output.read(spark)).select(*_LIST)
 
 
@@ -100,10 +101,10 @@ TOP_WORDS_EVENT_TIME_SQL = f"SELECT * FROM {sql.window_top('event_ts', sql.recor
 
 def top_words_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's top words as first published, beside the list that late records have made of them."""
-    job = CorrectedTopWords(new_folder(spark, "corrections"))
+    path = new_folder(spark, "corrections")
     with stream_in_order(spark, data_dir) as records:
-        job.start(records, new_run(spark)).awaitTermination()
-    return job.compare(spark)
+        keep_corrected_top_words(records, path, new_run(spark)).awaitTermination()
+    return CorrectedLists(path).compare(spark)
 
 
 TOP_WORDS_LATE_CORRECTIONS_SQL = f"""
@@ -166,7 +167,7 @@ def top_words_two_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list of top words per window over the text topic and the numbered topic together."""
     output = new_topic(spark)
     with stream_in_order(spark, data_dir) as text, stream_in_order(spark, data_dir, "numbered_records") as numbered:
-        top_words.publish_top_words_of_two_topics(text, numbered, output, new_run(spark)).awaitTermination()
+        publish_top_words_of_two_topics(text, output, new_run(spark), numbered_records=numbered).awaitTermination()
     published = decode_word_counts(output.read(spark))
     return published.select("window_start_ms", "word", "cnt", number_header("numbered_cnt"), "rnk")
 

@@ -9,8 +9,8 @@ from wordtide.plans.one_off import new_run, new_topic, stream_in_order, stream_i
 from wordtide.sinks.messages import decode_average_length, decode_longest_word, message_key, value_hex
 from wordtide.storage import new_folder
 from wordtide.streaming import running, sessions, totals
-from wordtide.streaming.current_values import CurrentWordCounts
-from wordtide.streaming.site_history import SiteHistory
+from wordtide.streaming.current_values import CurrentValues, keep_current_word_counts
+from wordtide.streaming.site_history import SiteHistory, keep_site_history
 
 
 def running_longest_word(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +100,10 @@ FROM {sql.WORDS} GROUP BY word
 
 def current_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the numbered topic as updates and deletes, and count the words of each key's current text."""
-    job = CurrentWordCounts(new_folder(spark, "current-values"))
+    path = new_folder(spark, "current-values")
     with stream_in_order(spark, data_dir, "numbered_records", mark_end=False) as records:
-        job.start(records, new_run(spark)).awaitTermination()
-    return job.counts.read(spark)
+        keep_current_word_counts(records, path, new_run(spark)).awaitTermination()
+    return CurrentValues(path).counts.read(spark)
 
 
 _CURRENT_RECORDS = """(
@@ -119,10 +119,10 @@ FROM {sql.record_words(_CURRENT_RECORDS, include_key=False)} GROUP BY word
 
 def running_site_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream collector reports in the order they were sent into each site's history of its mean length so far."""
-    job = SiteHistory(new_folder(spark, "site-history"))
+    path = new_folder(spark, "site-history")
     with stream_in_order(spark, data_dir, "shard_reports", order_by=["sent_ts"], mark_end=False) as reports:
-        job.start(reports, new_run(spark)).awaitTermination()
-    return job.history.read(spark)
+        keep_site_history(reports, path, new_run(spark)).awaitTermination()
+    return SiteHistory(path).history.read(spark)
 
 
 RUNNING_SITE_LENGTH_STATS_SQL = f"""

@@ -53,7 +53,7 @@ def publish_all_analytics(
     def publish(lines: DataFrame, batch: Batch) -> None:
         spark = lines.sparkSession
         with open_panes.add(lines, batch) as (panes, clock):
-            write_top_words(open_panes.closed_windows(panes, clock), k, outputs.top_words, batch)
+            write_top_words(outputs.top_words, k, open_panes.closed_windows(panes, clock), batch)
             fresh = panes.where(F.col("fresh_cnt") > 0)
             if not fresh.isEmpty():
                 parts = _word_stats(fresh).unionByName(all_time.read(spark, before=batch))

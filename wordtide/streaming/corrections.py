@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtide.functions.clock import overdue_ms
 from wordtide.operators.ranking import refresh_top_k
 from wordtide.operators.words import tokenize
-from wordtide.settings import DEFAULT_K, check_k
+from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, check_k, length_ms
 from wordtide.sinks.batches import Batch, BatchLog
 from wordtide.sinks.tables import KeyedTable, SnapshotTable
 from wordtide.storage import cached
@@ -22,22 +22,45 @@ from wordtide.streaming.windows import SenderWindows
 _LIST_SCHEMA = "window_start_ms long, word string, cnt long, rnk long"
 _WINDOW = ["window_start_ms"]
 
-EVER_OPEN_WINDOWS = SenderWindows(lateness_seconds=None)
 
+def keep_corrected_top_words(
+    records: DataFrame,
+    path: str,
+    run: StreamRun,
+    *,
+    window_seconds: float = DEFAULT_WINDOW_SECONDS,
+    k: int = DEFAULT_K,
+    horizon_seconds: float | None = None,
+) -> StreamingQuery:
+    """Publish each sender-time window's top words on time, and correct them in :class:`CorrectedLists`.
 
-class CorrectedTopWords:
-    """The job and its outputs under ``path``.
+    A late record can lift any word into a list, so all counts of a window stay in the state store, where a
+    batch touches only the words it brings. ``horizon_seconds`` bounds that state: so long after its end,
+    a window's counts are dropped and its list is final.
+    """
+    windows = SenderWindows(window_seconds, lateness_seconds=horizon_seconds)
+    lists = CorrectedLists(path, window_seconds, k)
+    on_time = (overdue_ms("event_ts", "arrival_ts", windows.window_ms) < 0).alias("on_time")
+    arrival_ms = F.unix_millis("arrival_ts").alias("arrival_ms")
+    lines = windows.lines(records, on_time, arrival_ms, disorder_ms=run.disorder_ms)
+    words = tokenize(lines, keep_wordless=True)
+    counts = words.groupBy(*words.drop("on_time", "arrival_ms").columns).agg(
+        F.count("*").alias("cnt"),
+        F.count_if("on_time").alias("on_time_cnt"),
+        F.max("arrival_ms").alias("arrival_ms"),
+    )
+    return run.for_each_batch(counts, partial(lists.apply, disorder_ms=run.disorder_ms), "update")
+
+
+class CorrectedLists:
+    """The tables under ``path``.
 
     ``first_lists`` gets each window's list once, as it stood when arrival time reached the window's end.
     ``current_lists`` always holds the lists over all records so far.
-
-    A late record can lift any word into a list, so all counts of a window stay in the state store, where a
-    batch touches only the words it brings. To bound that state, give ``windows`` a ``lateness_seconds``:
-    after that long, a window's counts are dropped and its list is final.
     """
 
-    def __init__(self, path: str, windows: SenderWindows = EVER_OPEN_WINDOWS, k: int = DEFAULT_K):
-        self._windows, self._k = windows, check_k(k)
+    def __init__(self, path: str, window_seconds: float = DEFAULT_WINDOW_SECONDS, k: int = DEFAULT_K):
+        self._window_ms, self._k = length_ms(window_seconds), check_k(k)
         self.first_lists = BatchLog(f"{path}/first_lists", _LIST_SCHEMA)
         self.current_lists = KeyedTable(
             f"{path}/current_lists", _LIST_SCHEMA, keys=[*_WINDOW, "word"], deleted=F.col("rnk").isNull()
@@ -45,25 +68,14 @@ class CorrectedTopWords:
         self._unpublished = SnapshotTable(f"{path}/unpublished", _LIST_SCHEMA)
         self._latest_arrival = SnapshotTable(f"{path}/latest_arrival", "arrival_ms long")
 
-    def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
-        on_time = (overdue_ms("event_ts", "arrival_ts", self._windows.window_ms) < 0).alias("on_time")
-        arrival_ms = F.unix_millis("arrival_ts").alias("arrival_ms")
-        lines = self._windows.lines(records, on_time, arrival_ms, disorder_ms=run.disorder_ms)
-        words = tokenize(lines, keep_wordless=True)
-        counts = words.groupBy(*words.drop("on_time", "arrival_ms").columns).agg(
-            F.count("*").alias("cnt"),
-            F.count_if("on_time").alias("on_time_cnt"),
-            F.max("arrival_ms").alias("arrival_ms"),
-        )
-        return run.for_each_batch(counts, partial(self._apply, disorder_ms=run.disorder_ms), "update")
-
     def compare(self, spark: SparkSession) -> DataFrame:
         """Each window's first list beside its current one; count and rank are null where a word is not listed."""
         first = self.first_lists.read(spark).toDF(*_WINDOW, "word", "first_cnt", "first_rnk")
         final = self.current_lists.read(spark).toDF(*_WINDOW, "word", "final_cnt", "final_rnk")
         return first.join(final, [*_WINDOW, "word"], "full")
 
-    def _apply(self, updated: DataFrame, batch: Batch, disorder_ms: int) -> None:
+    def apply(self, updated: DataFrame, batch: Batch, disorder_ms: int) -> None:
+        """Take in the new totals of the words that a batch brought."""
         with cached(updated):
             clock = self._advance_clock(updated, batch, disorder_ms)
             grown = updated.where(F.col("word").isNotNull())
@@ -79,7 +91,7 @@ class CorrectedTopWords:
         return ClockAdvance.of(before.agg(latest).first()[0], now.first()[0], disorder_ms)
 
     def _publish_first_lists(self, grown: DataFrame, clock: ClockAdvance, batch: Batch) -> None:
-        window_end = F.col("window_start_ms") + self._windows.window_ms
+        window_end = F.col("window_start_ms") + self._window_ms
         on_time = grown.withColumn("cnt", F.col("on_time_cnt")).where(
             (F.col("cnt") > 0) & (window_end > clock.before_ms)
         )

@@ -17,8 +17,13 @@ from wordtide.streaming.landing import quarantine_log
 from wordtide.streaming.run import StreamRun
 
 
-class CurrentWordCounts:
-    """The job and its tables under ``path``: ``values``, ``counts`` and ``quarantine``.
+def keep_current_word_counts(records: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+    """Keep word counts over each key's current text in :class:`CurrentValues`. A null value deletes its key."""
+    return run.for_each_batch(records, CurrentValues(path).apply)
+
+
+class CurrentValues:
+    """The tables under ``path``: ``values``, ``counts``, and a ``quarantine`` for records without a usable key.
 
     A batch takes back the words of the values that it replaces and adds those of the new ones, so text
     that has not changed is never split again. A deleted key keeps a row with a null value; without it, an
@@ -41,15 +46,12 @@ class CurrentWordCounts:
             deleted=F.col("cnt") == 0,
         )
 
-    def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(records, self._apply)
-
-    def current_values(self, spark: SparkSession) -> DataFrame:
+    def live_values(self, spark: SparkSession) -> DataFrame:
         """The keys that are not deleted, with their text."""
         live = self.values.read(spark).where(F.col("record_value").isNotNull())
         return live.select("key_number", text_of("record_value").alias("value_text"))
 
-    def _apply(self, records: DataFrame, batch: Batch) -> None:
+    def apply(self, records: DataFrame, batch: Batch) -> None:
         usable = holds_number("record_key")
         with cached(records), cached(_latest_per_key(records.where(usable))) as latest:
             self.quarantine.append(records.where(~usable), batch)

@@ -1,12 +1,12 @@
-"""Open windows kept in a table, for jobs whose counts have more than one use.
+"""Open windows kept in a table, for jobs that a streaming aggregation cannot serve.
 
-A streaming aggregation has a single output and cannot follow a step that reads stored data. Jobs that need
-either count inside ``foreachBatch`` and carry only the counts of open windows on to the next batch.
+An aggregation has a single output, cannot follow a step that reads stored data, and saves only one watermark.
+Jobs that need more count inside ``foreachBatch`` and carry just the open windows on to the next batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -52,12 +52,17 @@ class OpenPanes:
     """Word counts per pane of arrival time, kept until the last window over the pane has closed.
 
     A pane is the step from one window's start to the next. A tumbling window is a single pane.
+
+    With several ``sources``, each line names its own in a ``source`` column, the counts are also kept apart
+    as ``<source>_cnt``, and time advances with the source that is furthest behind.
     """
 
-    def __init__(self, run: StreamRun, window_ms: int, slide_ms: int | None = None):
+    def __init__(self, run: StreamRun, window_ms: int, slide_ms: int | None = None, sources: Sequence[str] = ()):
         self._window_ms, self._pane_ms = window_ms, slide_ms or window_ms
         self._disorder_ms = run.disorder_ms
-        self._carried = SnapshotTable(f"{run.checkpoint}/open-panes", "pane_start_ms long, word string, cnt long")
+        self._source_counts = {f"{source}_cnt": source for source in sources}
+        counts = ", ".join(f"{name} long" for name in ("cnt", *self._source_counts))
+        self._carried = SnapshotTable(f"{run.checkpoint}/open-panes", f"pane_start_ms long, word string, {counts}")
 
     @contextmanager
     def add(self, lines: DataFrame, batch: Batch) -> Iterator[tuple[DataFrame, ClockAdvance]]:
@@ -65,27 +70,32 @@ class OpenPanes:
 
         ``cnt`` is a word's count in its pane so far, and ``fresh_cnt`` the part that this batch brought.
         """
-        pane = window_start("arrival_ts", self._pane_ms).alias("pane_start_ms")
-        # A wordless line is counted as a null word, so the newest pane shows how far arrivals have come.
-        fresh = tokenize(lines.select(pane, "line"), keep_wordless=True)
+        one = F.lit(1)
+        tallies = {name: F.when(F.col("source") == source, one) for name, source in self._source_counts.items()}
+        tallies |= {"cnt": one, "fresh_cnt": one}
+        placed = lines.withColumns({"pane_start_ms": window_start("arrival_ts", self._pane_ms), **tallies})
         carried = self._carried.read(lines.sparkSession, before=batch)
         counts = (
-            fresh.withColumns({"cnt": F.lit(1), "fresh_cnt": F.lit(1)})
+            tokenize(placed, keep_wordless=True)
             .unionByName(carried, allowMissingColumns=True)
             .groupBy("pane_start_ms", "word")
-            .agg(total("cnt"), total("fresh_cnt"))
+            .agg(*map(total, tallies))
         )
         with cached(counts):
-            start = F.col("pane_start_ms")
-            newest = counts.agg(F.max(F.when(F.col("cnt") > F.col("fresh_cnt"), start)), F.max(start)).first()
-            clock = ClockAdvance.of(*newest, self._disorder_ms)
+            clock = ClockAdvance.of(self._reached_ms(carried), self._reached_ms(counts), self._disorder_ms)
             yield counts.where(F.col("word").isNotNull()), clock
-            self._carried.replace(counts.where(clock.leaves_open(start + self._window_ms)), batch)
+            self._carried.replace(counts.where(clock.leaves_open(F.col("pane_start_ms") + self._window_ms)), batch)
 
     def closed_windows(self, panes: DataFrame, clock: ClockAdvance) -> DataFrame:
         """The final counts of the tumbling windows that have just closed."""
         start = F.col("pane_start_ms")
         end = start + self._window_ms
         return panes.where(clock.closes(end)).select(
-            start.alias("window_start_ms"), end.alias("window_end_ms"), "word", "cnt"
+            start.alias("window_start_ms"), end.alias("window_end_ms"), "word", "cnt", *self._source_counts
         )
+
+    def _reached_ms(self, counts: DataFrame) -> int | None:
+        """The newest pane that every source has come to. Wordless lines count too, as a null word."""
+        newest = [F.max(F.when(F.col(name) > 0, F.col("pane_start_ms"))) for name in self._source_counts or ["cnt"]]
+        reached = counts.agg(*newest).first()
+        return None if None in tuple(reached) else min(reached)

@@ -48,7 +48,7 @@ def publish_top_words_without_repeats(
             line = F.when(~F.col("counted"), joined_line("record_key", "record_value"))
             lines = chains.select(F.col("first_ts").alias("arrival_ts"), line.alias("line"))
             with open_panes.add(lines, batch) as (panes, clock):
-                write_top_words(open_panes.closed_windows(panes, clock), k, output, batch)
+                write_top_words(output, k, open_panes.closed_windows(panes, clock), batch)
             unfinished = chains.where(F.unix_millis("last_ts") >= clock.now_ms - repeat_ms)
             recent.replace(unfinished.withColumnRenamed("last_ts", "arrival_ts"), batch)
 

@@ -16,8 +16,13 @@ from wordtide.streaming.run import StreamRun
 _COUNTERS = ("sum_length", "word_count")
 
 
+def keep_site_history(reports: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+    """Merge each report once into :class:`SiteHistory`. A late one revises its minute and all later ones."""
+    return run.for_each_batch(reports.select("report_id", "site", "period_ts", *_COUNTERS), SiteHistory(path).apply)
+
+
 class SiteHistory:
-    """The job and its tables under ``path``: the ``history``, and a ledger of the reports merged into it.
+    """The tables under ``path``: the ``history``, and a ledger of the reports merged into it.
 
     No report is too late, so the ledger is kept in storage by hour rather than in stream state. A batch
     reads only the hours that its reports are about.
@@ -33,10 +38,7 @@ class SiteHistory:
             f"{path}/merged_reports", "report_id long, period_ts timestamp, batch_number long", clock="period"
         )
 
-    def start(self, reports: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(reports.select("report_id", "site", "period_ts", *_COUNTERS), self._merge)
-
-    def _merge(self, reports: DataFrame, batch: Batch) -> None:
+    def apply(self, reports: DataFrame, batch: Batch) -> None:
         spark = reports.sparkSession
         with cached(reports.distinct()) as received:
             # What a failed attempt at this batch put in the ledger must not hide its reports from the retry.
@@ -44,7 +46,8 @@ class SiteHistory:
             with cached(received.join(merged, "report_id", "left_anti")) as fresh:
                 stored = self.history.read(spark, before=batch, matching=fresh.select("site").distinct())
                 self.history.merge(revise_history(stored, fresh), batch)
-                self._ledger.append(fresh.select("report_id", "period_ts", F.lit(batch.number).cast("long").alias("batch_number")))
+                number = F.lit(batch.number).cast("long").alias("batch_number")
+                self._ledger.append(fresh.select("report_id", "period_ts", number))
 
 
 def revise_history(stored: DataFrame, reports: DataFrame) -> DataFrame:

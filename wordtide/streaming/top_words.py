@@ -6,6 +6,8 @@ Ranking each micro-batch of closed windows is therefore exact.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,18 +19,10 @@ from wordtide.sinks.messages import word_count_messages
 from wordtide.sources.replay import is_end_of_input
 from wordtide.sources.topics import Topic
 from wordtide.streaming.run import StreamRun
-from wordtide.streaming.windows import (
-    SenderWindows,
-    arrival_window_counts,
-    arrival_window_words,
-    with_window_bounds,
-)
+from wordtide.streaming.windows import SenderWindows, arrival_window_counts
 
 WINDOW_COUNTS_SCHEMA = "window_start_ms long, word string, cnt long"
 
-PUNCTUAL_WINDOWS = SenderWindows(lateness_seconds=0)
-PATIENT_WINDOWS = SenderWindows(lateness_seconds=30, max_ahead_seconds=60)
-
 
 def publish_top_words(
     records: DataFrame,
@@ -51,67 +45,52 @@ def publish_top_words(
     def publish(closed: DataFrame, batch: Batch) -> None:
         if ignored is not None:
             closed = closed.join(ignored, "word", "left_anti")
-        write_top_words(closed, k, output, batch)
+        write_top_words(output, k, closed, batch)
 
     return run.for_each_batch(counts, publish)
 
 
-def publish_top_words_of_two_topics(
-    text_records: DataFrame,
-    numbered_records: DataFrame,
-    output: Topic,
-    run: StreamRun,
-    *,
-    window_seconds: float = DEFAULT_WINDOW_SECONDS,
-    k: int = DEFAULT_K,
-) -> StreamingQuery:
-    """Publish one list per window over a topic with text keys and one whose keys are numbers, not words.
-
-    Each topic has its own watermark and Spark goes by the slower, so neither can make the other late.
-    The header ``numbered_cnt`` says how many of a word's occurrences came from the second topic.
-    """
-    check_k(k)
-    window_ms = length_ms(window_seconds)
-    text_words = arrival_window_words(text_records, window_ms, run.disorder_ms)
-    numbered_words = arrival_window_words(numbered_records, window_ms, run.disorder_ms, include_key=False)
-    counts = (
-        text_words.withColumn("numbered", F.lit(False))
-        .unionByName(numbered_words.withColumn("numbered", F.lit(True)))
-        .groupBy("window", "word")
-        .agg(F.count("*").alias("cnt"), F.count_if("numbered").alias("numbered_cnt"))
-    )
-    return run.for_each_batch(
-        with_window_bounds(counts), lambda closed, batch: write_top_words(closed, k, output, batch)
-    )
-
-
 def publish_top_words_by_sender_time(
     records: DataFrame,
     output: Topic,
-    set_aside_path: str,
     run: StreamRun,
     *,
-    windows: SenderWindows = PATIENT_WINDOWS,
+    set_aside_path: str,
+    window_seconds: float = DEFAULT_WINDOW_SECONDS,
     k: int = DEFAULT_K,
+    lateness_seconds: float = 30,
+    max_ahead_seconds: float = 60,
 ) -> list[StreamingQuery]:
-    """Publish top words by the senders' clocks. Refused records go to ``set_aside_path``, by ``reason``."""
+    """Publish the top words of every window of the senders' clocks, ``lateness_seconds`` after its end.
+
+    Records that are ``unstamped``, too far ``ahead`` or too ``late`` go to a table at ``set_aside_path``,
+    with a folder for each ``reason``.
+    """
     check_k(k)
+    windows = SenderWindows(window_seconds, lateness_seconds, max_ahead_seconds)
     window_end = F.col("window_start_ms") + windows.window_ms
     counts = windows.counts(records, run.disorder_ms).withColumn("window_end_ms", window_end)
-    refused = records.withColumn("reason", windows.refusal()).where(F.col("reason").isNotNull() & ~is_end_of_input())
+    judged = records.where(~is_end_of_input()).withColumn("reason", windows.refusal())
+    refused = judged.where(F.col("reason").isNotNull())
     return [
-        run.part("top-words").for_each_batch(counts, lambda closed, batch: write_top_words(closed, k, output, batch)),
+        run.part("top-words").for_each_batch(counts, partial(write_top_words, output, k)),
         run.part("set-aside").append_files(refused, set_aside_path, partition_by=["reason"]),
     ]
 
 
 def store_closed_window_counts(
-    records: DataFrame, path: str, run: StreamRun, *, windows: SenderWindows = PUNCTUAL_WINDOWS
+    records: DataFrame,
+    path: str,
+    run: StreamRun,
+    *,
+    window_seconds: float = DEFAULT_WINDOW_SECONDS,
+    lateness_seconds: float = 0,
 ) -> StreamingQuery:
     """Append all word counts of every sender-time window to a table when it closes; none is ever revised."""
+    windows = SenderWindows(window_seconds, lateness_seconds)
     return run.append_files(windows.counts(records, run.disorder_ms), path)
 
 
-def write_top_words(closed: DataFrame, k: int, output: Topic, batch: Batch) -> None:
+def write_top_words(output: Topic, k: int, closed: DataFrame, batch: Batch) -> None:
     """Rank the complete counts of some windows and publish their lists."""
     output.write(word_count_messages(top_k(closed, k, ["window_start_ms"])), batch)

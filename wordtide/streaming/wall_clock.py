@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+
+from wordtide.settings import length_ms
 
 _READ_METRIC = "records_read"
 _POLL_SECONDS = 0.2
@@ -25,17 +28,22 @@ def with_reader_clock(records: DataFrame) -> DataFrame:
 
 
 def stop_when_quiet(query: StreamingQuery, window_seconds: float) -> None:
-    """Stop a job on :func:`with_reader_clock` once its topic is silent and its last window is published."""
-    last_read = None
+    """Stop a job on :func:`with_reader_clock` once the window of the last record it read is published."""
+    window_ms = length_ms(window_seconds)
+    last_read_ms = published_until_ms = 0
     try:
-        while not query.awaitTermination(_POLL_SECONDS):
+        while published_until_ms // window_ms <= last_read_ms // window_ms:
+            if query.awaitTermination(_POLL_SECONDS):
+                return
             for progress in query.recentProgress:
                 read = progress.observedMetrics.get(_READ_METRIC)
-                if last_read is None or (read and read["records"]):
-                    last_read = max(filter(None, [last_read, datetime.fromisoformat(progress.timestamp)]))
-                watermark = progress.eventTime.get("watermark")
-            if last_read and watermark:
-                if datetime.fromisoformat(watermark) >= last_read + timedelta(seconds=window_seconds):
-                    return
+                if read and read["records"]:
+                    last_read_ms = _event_time_ms(progress, "max")
+                published_until_ms = _event_time_ms(progress, "watermark")
     finally:
         query.stop()
+
+
+def _event_time_ms(progress: StreamingQueryProgress, name: str) -> int:
+    instant = progress.eventTime.get(name)
+    return int(datetime.fromisoformat(instant).timestamp() * 1000) if instant else 0

@@ -30,20 +30,16 @@ def arrival_window_words(
     return record_words(with_arrival_watermark(records, disorder_ms), window, include_key=include_key)
 
 
-def with_window_bounds(windowed: DataFrame) -> DataFrame:
-    """Replace ``window`` by its bounds in epoch milliseconds."""
-    return windowed.select(
-        F.unix_millis("window.start").alias("window_start_ms"),
-        F.unix_millis("window.end").alias("window_end_ms"),
-        *[name for name in windowed.columns if name != "window"],
-    )
-
-
 def arrival_window_counts(
     records: DataFrame, window_ms: int, disorder_ms: int = 0, include_key: bool = True
 ) -> DataFrame:
     """Word counts per tumbling window of arrival time."""
-    return with_window_bounds(count_words(arrival_window_words(records, window_ms, disorder_ms, include_key)))
+    return count_words(arrival_window_words(records, window_ms, disorder_ms, include_key)).select(
+        F.unix_millis("window.start").alias("window_start_ms"),
+        F.unix_millis("window.end").alias("window_end_ms"),
+        "word",
+        "cnt",
+    )
 
 
 @dataclass(frozen=True)
