@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.jobs import backfill, configured_runs, publish
 from wordtide.operators.words import words_on_list
 from wordtide.plans.catalog import all_plans
-from wordtide.sources.folders import ParquetFolder, TextFolder
+from wordtide.sources.folders import ParquetFolder, TextFolder, listing_per_core
 from wordtide.sources.replay import replay
 from wordtide.sources.tables import REPORT_SCHEMA, SCHEMAS
 from wordtide.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -112,7 +112,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"wordtide {args.command}").getOrCreate()
     try:
-        args.execute(spark, args)
+        with listing_per_core(spark):
+            args.execute(spark, args)
     except ValueError as error:
         parser.error(str(error))
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.settings import session_defaults
 from wordtide.storage import cached, materialize, scratch_folder
 
 # A common word neighbours much of the vocabulary. Its links are split into chunks of about this size,
@@ -15,11 +16,16 @@ from wordtide.storage import cached, materialize, scratch_folder
 LINKS_PER_CHUNK = 4096
 
 # Sweeps that run as one plan before the scores are stored and checked.
-_SWEEPS_PER_CHECK = 7
+_SWEEPS_PER_CHECK = 10
 
-# Below this, the error of floating-point sums would keep the check from ever passing.
+# Below this, the error of floating-point sums could keep the check from ever passing.
 _FINEST_TOLERANCE = 1e-10
 
+# All sweeps are alike and evenly spread, so they share their generated code and need no replanning.
+_SWEEP_DEFAULTS = {"spark.sql.codegen.useIdInClassName": "false", "spark.sql.adaptive.enabled": "false"}
+
+_STATE = ("neighbour_count", "score", "previous", "weight")
+
 
 def centrality(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """``(word, neighbour_count, score)`` from distinct ``(word, neighbour)`` rows that hold each link both ways.
@@ -32,75 +38,84 @@ def centrality(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
         raise ValueError(f"damping must lie between 0 and 1, got {damping!r}")
     if tolerance < _FINEST_TOLERANCE:
         raise ValueError(f"tolerance must be at least {_FINEST_TOLERANCE}, got {tolerance!r}")
-    with scratch_folder(edges.sparkSession, "centrality") as folder:
+    spark = edges.sparkSession
+    with scratch_folder(spark, "centrality") as folder:
         edges = materialize(edges, f"{folder}/edges")
-        degrees = materialize(edges.groupBy("word").agg(F.count("*").alias("neighbour_count")), f"{folder}/degrees")
-        scores = _first_guess(degrees, damping)
-        weights = _chebyshev_weights(damping)
-        with cached(_chunks(edges, degrees)) as chunks:
-            for check in itertools.count():
-                for weight in itertools.islice(weights, _SWEEPS_PER_CHECK):
-                    scores = _sweep(scores, chunks, damping, weight)
-                scores = materialize(scores, f"{folder}/scores-{check}")
-                if _error_bound(scores, damping) <= tolerance:
-                    return materialize(scores.select("word", "neighbour_count", F.col("previous").alias("score")))
+        degrees = edges.groupBy("word").agg(F.count("*").alias("neighbour_count"))
+        nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()), f"{folder}/nodes")
+        chunks = materialize(_chunks(edges, nodes), f"{folder}/chunks")
+        with session_defaults(spark, _SWEEP_DEFAULTS):
+            scores = _solve(_first_guess(nodes, damping), chunks, damping, tolerance, folder)
+        return materialize(nodes.join(scores, "node").select("word", "neighbour_count", "score"))
 
 
 def _chunk_count() -> Column:
     return F.ceil(F.col("neighbour_count") / LINKS_PER_CHUNK)
 
 
-def _chunks(edges: DataFrame, degrees: DataFrame) -> DataFrame:
-    """The ``targets`` of each ``(word, chunk)``, laid out so that no sweep has to shuffle or sort them.
+def _chunks(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``targets`` of each ``(node, chunk)``.
 
-    A word is also among its own targets. That is how its state reaches the next sweep without a second join.
+    A node is also among its own targets. That is how its state reaches the next sweep without a second join.
     """
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    to_self = degrees.select("word", F.col("word").alias("neighbour"))
+    targets = nodes.select(F.col("word").alias("neighbour"), F.col("node").alias("target"))
+    to_others = edges.join(targets, "neighbour").join(nodes, "word").drop("neighbour")
     return (
-        edges.unionByName(to_self)
-        .join(degrees, "word")
-        .withColumn("chunk", F.pmod(F.xxhash64("neighbour"), _chunk_count()))
-        .repartition(partitions, "word", "chunk")
-        .groupBy("word", "chunk")
-        .agg(F.collect_list("neighbour").alias("targets"))
-        .sortWithinPartitions("word", "chunk")
+        to_others.unionByName(nodes.withColumn("target", F.col("node")))
+        .groupBy("node", F.pmod(F.xxhash64("target"), _chunk_count()).alias("chunk"))
+        .agg(F.collect_list("target").alias("targets"))
     )
 
 
-def _first_guess(degrees: DataFrame, damping: float) -> DataFrame:
+def _first_guess(nodes: DataFrame, damping: float) -> DataFrame:
     """Without direction, scores are close to proportional to the number of neighbours."""
-    mean_count = degrees.agg(F.avg("neighbour_count")).first()[0] or 1.0
+    mean_count = nodes.agg(F.avg("neighbour_count")).first()[0] or 1.0
     guess = 1 - damping + damping * F.col("neighbour_count") / mean_count
-    return degrees.withColumns({"score": guess, "previous": guess})
+    return nodes.withColumns({"score": guess, "previous": guess, "weight": F.lit(1.0)})
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    """Extrapolation weights (Golub and Varga, 1961). At damping 0.85 they save seven sweeps in ten."""
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+def _solve(scores: DataFrame, chunks: DataFrame, damping: float, tolerance: float, folder: str) -> DataFrame:
+    partitions = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Cached in join order, the links are never shuffled or sorted again: only scores move.
+    with cached(chunks.repartition(partitions, "node", "chunk").sortWithinPartitions("node", "chunk")) as placed:
+        sweep = _sweeper(placed, damping)
+        for check in itertools.count():
+            for _ in range(_SWEEPS_PER_CHECK):
+                scores = sweep(scores)
+            scores = materialize(scores, f"{folder}/scores-{check}")
+            if _error_bound(scores, damping) <= tolerance:
+                return scores.select("node", F.col("previous").alias("score"))
 
 
-def _sweep(scores: DataFrame, chunks: DataFrame, damping: float, weight: float) -> DataFrame:
-    """Pass every score on once. ``residual`` says by how much the ``previous`` score missed its equation."""
-    per_chunk = scores.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), _chunk_count() - 1)))
-    sent = per_chunk.join(chunks.hint("merge"), ["word", "chunk"]).withColumn("target", F.explode("targets"))
-    to_self = F.col("target") == F.col("word")
-    received = sent.groupBy(F.col("target").alias("word")).agg(
+def _sweeper(chunks: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+    """A function that passes every score on once.
+
+    In its result, ``residual`` says by how much the ``previous`` score missed its equation. New scores are
+    extrapolated with a Chebyshev ``weight`` (Golub and Varga, 1961), which at damping 0.85 saves seven sweeps
+    in ten. The weight is a column so that every sweep runs the very same code.
+    """
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), _chunk_count() - 1)).alias("chunk")
+    target = F.explode("targets").alias("target")
+    to_self = F.col("target") == F.col("node")
+    received = [
         F.sum(F.when(~to_self, F.col("score") / F.col("neighbour_count"))).alias("inflow"),
-        *[F.max(F.when(to_self, F.col(name))).alias(name) for name in ("neighbour_count", "score", "previous")],
-    )
-    balanced = 1 - damping + damping * F.col("inflow")
-    return received.select(
-        "word",
-        "neighbour_count",
+        *[F.max(F.when(to_self, F.col(name))).alias(name) for name in _STATE],
+    ]
+    weight, balanced = F.col("weight"), 1 - damping + damping * F.col("inflow")
+    next_state = [
+        F.col("target").alias("node"),
+        F.col("neighbour_count"),
         (weight * balanced + (1 - weight) * F.col("previous")).alias("score"),
         F.col("score").alias("previous"),
+        (1 / (1 - damping**2 / 4 * F.when(weight == 1, 2).otherwise(weight))).alias("weight"),
         (balanced - F.col("score")).alias("residual"),
-    )
+    ]
+
+    def sweep(scores: DataFrame) -> DataFrame:
+        sent = scores.select("*", chunk).join(chunks.hint("merge"), ["node", "chunk"]).select("*", target)
+        return sent.groupBy("target").agg(*received).select(*next_state)
+
+    return sweep
 
 
 def _error_bound(scores: DataFrame, damping: float) -> float:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,10 +24,20 @@ def count_vectors(counts: DataFrame, by: str, vocabulary: Sequence[str]) -> Data
         .agg(F.sum("cnt").alias("cnt"))
         .groupBy(by)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("feature", "cnt"))).alias("present"),
+            F.sort_array(F.collect_list(F.struct("feature", "cnt"))).alias("entries"),
             F.sum("cnt").alias("feature_count"),
         )
     )
-    zeros = F.array_repeat(F.lit(0).cast("long"), len(vocabulary))
-    dense = F.transform(zeros, lambda zero, feature: F.coalesce(F.try_element_at("present", feature), zero))
-    return sparse.select(by, dense.alias("counts"), "feature_count")
+    return sparse.select(by, _with_zeros(F.col("entries"), len(vocabulary)).alias("counts"), "feature_count")
+
+
+def _with_zeros(entries: Column, size: int) -> Column:
+    """Sorted ``(feature, cnt)`` entries as a full array, by filling the gaps around them."""
+
+    def zeros_between(previous: Column, feature: Column | int) -> Column:
+        return F.array_repeat(F.lit(0).cast("long"), feature - F.coalesce(previous["feature"], F.lit(-1)) - 1)
+
+    def up_to(entry: Column, index: Column) -> Column:
+        return F.concat(zeros_between(F.get(entries, index - 1), entry["feature"]), F.array(entry["cnt"]))
+
+    return F.concat(F.flatten(F.transform(entries, up_to)), zeros_between(F.element_at(entries, -1), size))

@@ -37,9 +37,18 @@ def top_k(
     return first_of(rows, *by).withColumn("rnk", F.col("rnk").cast("long"))
 
 
+def contenders(counts: DataFrame, k: int, by: Sequence[str], tallies: Sequence[str]) -> DataFrame:
+    """Thin out word counts without changing any group's top list by any of the count columns ``tallies``.
+
+    Of words that are level in all of them, only the first ``k`` can be listed. That removes the long tail of
+    rare words in one sort, however many lists are then made.
+    """
+    return top_k(counts, k, [*by, *tallies], ["word"]).drop("rnk")
+
+
 def top_k_of_each(counts: DataFrame, k: int, by: Sequence[str], tallies: Sequence[str]) -> DataFrame:
     """One top list per group for each of several count columns, told apart by the column ``tally``."""
-    stacked = counts.unpivot([*by, "word"], list(tallies), "tally", "cnt")
+    stacked = contenders(counts, k, by, tallies).unpivot([*by, "word"], list(tallies), "tally", "cnt")
     return top_k(stacked.where(F.col("cnt") > 0), k, [*by, "tally"])
 
 
@@ -49,8 +58,8 @@ def refresh_top_k(listed: DataFrame, grown: DataFrame, k: int, by: Sequence[str]
     A word that was unlisted and has not grown is still behind ``k`` others, so it need not be looked at.
     """
     columns = [*by, "word", "cnt"]
-    contenders = top_k(grown.select(*columns), k, by).select(*columns).unionByName(listed.select(*columns))
-    return top_k(contenders.groupBy(*by, "word").agg(F.max("cnt").alias("cnt")), k, by)
+    rivals = top_k(grown.select(*columns), k, by).select(*columns).unionByName(listed.select(*columns))
+    return top_k(rivals.groupBy(*by, "word").agg(F.max("cnt").alias("cnt")), k, by)
 
 
 def in_rank_order(item: Column, where: Column) -> Column:

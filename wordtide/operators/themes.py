@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.stats import total
 from wordtide.operators.features import count_vectors
 from wordtide.operators.ranking import top_k
 from wordtide.operators.words import minute_word_counts
@@ -14,27 +15,29 @@ from wordtide.storage import materialize, scratch_folder
 
 THEME_MIX_SCHEMA = "minute_start_ms long, theme_id long, share double, leading_words array<string>"
 
+# A word can carry a theme if at least this share of its occurrences come in bursts.
+_MIN_BURST_SHARE = 0.1
+
 
 def bursty_words(counts: DataFrame, size: int) -> list[str]:
-    """The ``size`` recurring words whose use is least in step with the traffic, by the G statistic.
+    """The ``size`` words that most exceed their own usual rate, in more than one minute.
 
     A filler word is frequent in every minute and says nothing about any of them, so frequency alone
     would choose badly.
     """
     volumes = materialize(counts.groupBy("minute_start_ms").agg(F.sum("cnt").alias("volume")))
-    all_words = volumes.agg(F.sum("volume")).scalar()
+    # After counting, even the most frequent word has only one row per minute.
+    usual_rate = F.sum("cnt").over(Window.partitionBy("word")) / volumes.agg(F.sum("volume")).scalar()
+    expected = F.col("expected")
+    beyond_chance = F.greatest(F.col("cnt") - expected - 2 * F.sqrt(expected) - 1, F.lit(0))
     evidence = (
         counts.join(volumes, "minute_start_ms")
+        .withColumn("expected", usual_rate * F.col("volume"))
         .groupBy("word")
-        .agg(
-            F.sum(F.col("cnt") * F.log(F.col("cnt") / F.col("volume"))).alias("own_rates"),
-            F.sum("cnt").alias("cnt"),
-            F.count("*").alias("minutes"),
-        )
-        .where(F.col("minutes") > 1)
-        .withColumn("burstiness", F.col("own_rates") - F.col("cnt") * F.log(F.col("cnt") / all_words))
+        .agg(F.sum(beyond_chance).alias("surplus"), F.count_if(beyond_chance > 0).alias("bursts"), total("cnt"))
+        .where((F.col("bursts") > 1) & (F.col("surplus") >= _MIN_BURST_SHARE * F.col("cnt")))
     )
-    return [row["word"] for row in top_k(evidence, size, order_by=[F.desc("burstiness"), "word"]).collect()]
+    return [row["word"] for row in top_k(evidence, size, order_by=[F.desc("surplus"), "word"]).collect()]
 
 
 def minute_themes(
@@ -59,7 +62,7 @@ def minute_themes(
         minutes = materialize(vectors.select("minute_start_ms", array_to_vector("counts").alias("features")))
 
     learner = LDA(k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
-    model = learner.fit(minutes)
+    model = learner.fit(minutes.repartition(spark.sparkContext.defaultParallelism, "minute_start_ms"))
     described = sorted(model.describeTopics(leading_words).collect())
     words_by_theme = F.lit([[vocabulary[index] for index in theme["termIndices"]] for theme in described])
     mix = model.transform(minutes).select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,7 +13,9 @@ from pyspark.sql import SparkSession
 DEFAULT_WINDOW_SECONDS = 5
 DEFAULT_K = 5
 
-_SESSION_SETTINGS_LOCK = threading.RLock()
+# How many open blocks rely on each default of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_HOLDERS_LOCK = threading.Lock()
 
 
 def check_k(k: int) -> int:
@@ -39,13 +42,21 @@ def allowance_ms(seconds: float, name: str) -> int:
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply Spark settings for the length of a block. Whatever the user has set wins."""
-    with _SESSION_SETTINGS_LOCK:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, defaults[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    """Apply Spark settings for the length of a block. Whatever the user has set wins.
+
+    Blocks may overlap, also in different threads: a default goes when the last block that needs it ends.
+    """
+    with _HOLDERS_LOCK:
+        held = [name for name in defaults if (spark, name) in _holders or spark.conf.get(name, None) is None]
+        for name in held:
+            spark.conf.set(name, defaults[name])
+            _holders[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _HOLDERS_LOCK:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)

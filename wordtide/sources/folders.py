@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wordtide.settings import session_defaults
 from wordtide.sources.tables import RECORD_SCHEMA
 from wordtide.storage import StoredPath
 
@@ -26,6 +28,12 @@ def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> D
     return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block to run a stream over many small files in. Spark would otherwise list each file in a task of its own."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 @dataclass(frozen=True)
 class ParquetFolder:
     """Parquet files at any depth below ``path``, or one such file. By default they hold topic records."""

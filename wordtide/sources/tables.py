@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide.storage import StoredPath
 
@@ -35,10 +36,12 @@ SCHEMAS = {
     "documents": "doc_id long, source string, text string",
 }
 
-# A Parquet row group is read by one task. Between these sizes a table has too few row groups to occupy
-# the cluster, and yet enough text that splitting it on all cores repays a shuffle.
-_SPREAD_FROM_BYTES = 2 << 20
-_SPREAD_UP_TO_BYTES_PER_CORE = 32 << 20
+# Below this size, a shuffle takes longer than splitting all the text in one task.
+_SPREAD_FROM_BYTES = 1 << 20
+
+# The least and the most that Spark gives one scan task by default.
+_MIN_SPLIT_BYTES = 4 << 20
+_MAX_SPLIT_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,10 +53,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str = "topic_records") -> DataFrame:
-    """A table whose text is about to be split into words: a small one is spread over all cores first."""
+    """A table whose text is about to be split into words.
+
+    A Parquet row group is read by a single task. A table with so few that half the cores would stay idle is
+    spread over all of them first. Any larger table is read as it lies, and its text is never shuffled.
+    """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     size = StoredPath(spark, table_path(data_dir, name)).size()
-    if _SPREAD_FROM_BYTES <= size < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    if not _SPREAD_FROM_BYTES <= size < cores * _MAX_SPLIT_BYTES:
+        return rows
+    few_tasks = size <= cores // 2 * _MIN_SPLIT_BYTES or _tasks_with_rows(rows) <= cores // 2
+    return rows.repartition(cores) if few_tasks else rows
+
+
+def _tasks_with_rows(rows: DataFrame) -> int:
+    """No column is asked for, so only the files' footers are read."""
+    return rows.select(F.spark_partition_id()).distinct().count()

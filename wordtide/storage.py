@@ -17,7 +17,7 @@ class StoredPath:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._make_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions.clock import overdue_ms
-from wordtide.operators.ranking import refresh_top_k
+from wordtide.operators.ranking import contenders, refresh_top_k
 from wordtide.operators.words import tokenize
 from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, check_k, length_ms
 from wordtide.sinks.batches import Batch, BatchLog
@@ -43,7 +43,8 @@ def keep_corrected_top_words(
     on_time = (overdue_ms("event_ts", "arrival_ts", windows.window_ms) < 0).alias("on_time")
     arrival_ms = F.unix_millis("arrival_ts").alias("arrival_ms")
     lines = windows.lines(records, on_time, arrival_ms, disorder_ms=run.disorder_ms)
-    words = tokenize(lines, keep_wordless=True)
+    # Every record also counts as one null word, whose row tells how far arrivals have come.
+    words = tokenize(lines.withColumn("line", F.explode(F.array("line", F.lit("")))), keep_wordless=True)
     counts = words.groupBy(*words.drop("on_time", "arrival_ms").columns).agg(
         F.count("*").alias("cnt"),
         F.count_if("on_time").alias("on_time_cnt"),
@@ -76,9 +77,10 @@ class CorrectedLists:
 
     def apply(self, updated: DataFrame, batch: Batch, disorder_ms: int) -> None:
         """Take in the new totals of the words that a batch brought."""
-        with cached(updated):
-            clock = self._advance_clock(updated, batch, disorder_ms)
-            grown = updated.where(F.col("word").isNotNull())
+        marked = updated.withColumn("is_clock", F.col("word").isNull())
+        with cached(contenders(marked, self._k, [*_WINDOW, "is_clock"], ["cnt", "on_time_cnt"])) as thinned:
+            clock = self._advance_clock(thinned.where("is_clock"), batch, disorder_ms)
+            grown = thinned.where(~F.col("is_clock"))
             self._publish_first_lists(grown, clock, batch)
             self._correct_lists(grown, batch)
 

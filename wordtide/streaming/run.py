@@ -23,6 +23,13 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk Spark's usual way to commit a checkpoint file starts several shell processes.
+_LOCAL_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -67,11 +74,19 @@ class StreamRun:
         else:
             interval_ms = allowance_ms(self.interval_seconds, "interval_seconds")
             writer = writer.trigger(processingTime=f"{interval_ms} milliseconds")
-        # Every batch commits every state partition, and the first run fixes their number for good.
-        state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with session_defaults(spark, _STREAM_DEFAULTS | state_partitions):
+        with session_defaults(spark, self._spark_defaults(spark)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def _spark_defaults(self, spark: SparkSession) -> dict[str, str]:
+        """A query copies the session's settings when it starts, so these need to hold only for that moment."""
+        defaults = dict(_STREAM_DEFAULTS)
+        if spark.sparkContext.master.startswith("local"):
+            # Every batch commits every state partition, and Spark's 200 are far too many for one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if StoredPath(spark, self.checkpoint).uri().startswith("file:"):
+            defaults |= _LOCAL_CHECKPOINT_DEFAULTS
+        return defaults
+
     def _writer_id(self, spark: SparkSession) -> str:
         """The name that all runs with this checkpoint write their batches under."""
         folder = f"{self.checkpoint}/writer"
