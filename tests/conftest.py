@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import sample_tables
 from tests.support import Feed
+from wordtide.plans import one_off
 from wordtide.streaming.run import StreamRun
 
 
@@ -63,6 +64,12 @@ def run(tmp_path) -> StreamRun:
     return StreamRun(str(tmp_path / "checkpoint"), catch_up=True)
 
 
+@pytest.fixture
+def live_runs(monkeypatch) -> None:
+    """Let the plans count windows in the state store, as a live job does."""
+    monkeypatch.setattr(one_off, "StreamRun", lambda checkpoint, **_: StreamRun(checkpoint, catch_up=True))
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -38,7 +38,7 @@ END = {"arrival_ts": END_OF_INPUT_MS * 1000}
 
 
 def micros(ms_after_t0: float | None) -> int | None:
-    return None if ms_after_t0 is None else T0 * 1000 + int(ms_after_t0 * 1000)
+    return None if ms_after_t0 is None else T0 * 1000 + round(ms_after_t0 * 1000)
 
 
 def instant(ms_after_t0: float) -> datetime:

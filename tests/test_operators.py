@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, number_key, record, tuples
-from wordtide.operators import health, lengths
+from wordtide.operators import health, lengths, top_words
 from wordtide.operators.ranking import refresh_top_k, top_k
 from wordtide.operators.records import decode_numbered_records, record_lines, tumbling_window, value_lines
 from wordtide.operators.scan import running_max, running_min, running_sum, scan
@@ -160,7 +160,9 @@ def test_a_word_can_lead_an_hour_without_leading_a_minute(spark):
     assert ([tuple(entry) for entry in hour["top_words"]], hour["word_count"]) == ([("steady", 3)], 9)
 
 
-def test_sender_ties_go_to_the_null_key_and_then_to_the_lowest_unsigned_byte(spark):
+@pytest.mark.parametrize("broadcast_limit", [top_words.MAX_BROADCAST_BYTES, 0])
+def test_sender_ties_go_to_the_null_key_and_then_to_the_lowest_unsigned_byte(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(top_words, "MAX_BROADCAST_BYTES", broadcast_limit)
     uses = [("x", None), ("x", b""), ("y", b"\x80"), ("y", b"\x7f")]
     result = top_word_senders(frame(spark, [record(0, word, key) for word, key in uses]))
     assert tuples(result, "word", "sender_count", "top_sender_hex") == [("x", 2, None), ("y", 2, "7F")]

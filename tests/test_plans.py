@@ -15,6 +15,12 @@ def test_plan_matches_its_sql(spark, request, tables, name):
     assert_matches_sql(plan(spark, data_dir), sql_of(plan), data_dir)
 
 
+@pytest.mark.parametrize("name", ["top_words_per_window", "closed_window_counts", "top_words_event_time"])
+@pytest.mark.parametrize("tables", ["typical", "awkward", "wordless", "empty"])
+def test_a_live_run_gives_the_same_rows_as_a_backlog_run(spark, request, live_runs, tables, name):
+    test_plan_matches_its_sql(spark, request, tables, name)
+
+
 def test_only_estimates_models_and_the_wall_clock_lack_sql():
     assert set(all_plans()) - set(EXACT_PLANS) == {
         "approx_delay_quantiles",

@@ -14,6 +14,7 @@ PLANS_THAT_COMMIT_THEIR_OWN_BATCHES = [
     "running_longest_word",
     "running_average_length",
     "all_analytics_one_read",
+    "closed_window_counts",
     "sliding_top_words",
     "top_words_two_topics",
     "top_words_without_repeats",
@@ -75,3 +76,8 @@ def test_crashes_change_nothing(spark, awkward_dir, crashes, name):
     plan = all_plans()[name]
     assert_matches_sql(plan(spark, awkward_dir), sql_of(plan), awkward_dir)
     assert crashes
+
+
+@pytest.mark.parametrize("name", ["top_words_per_window", "top_words_ignoring_listed"])
+def test_crashes_change_nothing_in_the_state_store(spark, awkward_dir, crashes, live_runs, name):
+    test_crashes_change_nothing(spark, awkward_dir, crashes, name)

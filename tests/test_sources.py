@@ -11,9 +11,10 @@ from wordtide.operators.records import file_lines
 from wordtide.sinks import messages
 from wordtide.sources.folders import ParquetFolder, TextFolder
 from wordtide.sources.pairs import records_from_pairs
-from wordtide.sources.replay import END_OF_INPUT_MS, replay
+from wordtide.sources.replay import END_OF_INPUT_MS, _partition_of, replay
 from wordtide.sources.tables import RECORD_ID
 from wordtide.sources.topics import FolderTopic, KafkaTopic, records_from_kafka
+from wordtide.storage import StoredPath
 
 KAFKA_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int, "
@@ -88,7 +89,10 @@ def test_text_files_give_the_same_lines_scanned_or_whole(spark, tmp_path):
     assert tuples(folder.read(spark)) == tuples(numbered, "line")
 
 
-def test_a_replay_delivers_every_row_in_order_and_then_the_end(spark, awkward_dir, out, run):
+@pytest.mark.parametrize("storage", ["file system", "object store"])
+def test_a_replay_delivers_every_row_in_order_and_then_the_end(spark, awkward_dir, out, run, monkeypatch, storage):
+    if storage == "object store":
+        monkeypatch.setattr(StoredPath, "set_modified_ms", lambda file, epoch_ms: None)
     table = ParquetFolder(f"{awkward_dir}/topic_records.parquet")
     batches = arrivals_by_batch(replay(spark, table, out, min_batches=4).read_stream(spark), run)
     stored = sorted(ms for (ms,) in table.read(spark).select(F.unix_millis("arrival_ts")).collect())
@@ -96,6 +100,11 @@ def test_a_replay_delivers_every_row_in_order_and_then_the_end(spark, awkward_di
     assert [ms for batch in batches for ms in batch] == [*stored, END_OF_INPUT_MS]
 
 
+def test_replay_files_keep_their_order_beyond_five_digits():
+    names = ["part-09999-x.parquet", "part-10001-x.parquet", "part-100000-x.parquet"]
+    assert sorted(reversed(names), key=_partition_of) == names != sorted(names)
+
+
 def test_a_replay_spreads_copies_of_one_record_over_its_batches(spark, awkward_dir, tmp_path, out, run):
     one = ParquetFolder(f"{awkward_dir}/topic_records.parquet").read(spark).limit(1)
     one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(6000)))).write.parquet(str(tmp_path / "copies"))

@@ -111,10 +111,10 @@ def test_a_snapshot_table_expires_only_versions_of_its_own_run(spark, out):
     assert table.read(spark).isEmpty()
 
 
-def test_an_hourly_table_reads_only_the_hours_asked_for(spark, out):
+def test_an_hourly_table_reads_only_the_times_asked_for(spark, out):
     table = HourlyTable(out, RECORD_SCHEMA, clock="arrival")
-    table.append(frame(spark, [record(-1, "old"), record(0, "new"), record(3_600_000, "next")]))
+    table.append(frame(spark, [record(-1, "old"), record(0, "new"), record(59_001, "later"), record(3.6e6, "next")]))
     assert sorted(os.listdir(f"{out}/arrival_date=2024-01-01")) == ["arrival_hour=0", "arrival_hour=1"]
-    found = table.read_hours_of(frame(spark, [record(59_000, None), record(-9e6, None)]))
+    found = table.read_times_of(frame(spark, [record(59_000, None), record(-9e6, None)]))
     assert tuples(found, "record_value") == [(b"new",)]
     assert all("arrival_hour=0" in path for path in found.inputFiles())

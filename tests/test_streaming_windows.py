@@ -1,5 +1,7 @@
 """When windowed jobs publish, and which records they count. Every step is a restart from the checkpoint."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from tests.support import END, Feed, number_key, record, tuples
 from wordtide.functions.wire import number_header
 from wordtide.sinks.messages import decode_word_counts
 from wordtide.sources.topics import FolderTopic
-from wordtide.storage import read_parquet_table
 from wordtide.streaming import top_words
 from wordtide.streaming.corrections import CorrectedLists, keep_corrected_top_words
 from wordtide.streaming.repeats import publish_top_words_without_repeats
@@ -25,13 +26,18 @@ def topic(out):
     return FolderTopic(out)
 
 
+@pytest.fixture(params=["live", "backlog"])
+def either_run(request, run):
+    return replace(run, backlog=request.param == "backlog")
+
+
 def published(spark, topic, *columns):
     return tuples(decode_word_counts(topic.read(spark)), "window_start_ms", "word", "cnt", *columns)
 
 
-def test_a_window_is_published_once_when_any_record_passes_its_end(spark, feed, topic, run):
+def test_a_window_is_published_once_when_any_record_passes_its_end(spark, feed, topic, either_run):
     def after(*records):
-        top_words.publish_top_words(feed.add(*records).stream(), topic, run, k=2).awaitTermination()
+        top_words.publish_top_words(feed.add(*records).stream(), topic, either_run, k=2).awaitTermination()
         return published(spark, topic)
 
     first_window = [(0, "a", 3), (0, "b", 2)]
@@ -42,13 +48,29 @@ def test_a_window_is_published_once_when_any_record_passes_its_end(spark, feed,
     assert after(END) == [*first_window, (5000, "e", 1)]
 
 
-def test_disorder_keeps_a_window_open_for_a_lagging_partition(spark, feed, topic, tmp_path):
+def test_disorder_keeps_a_window_open_for_a_lagging_partition(spark, feed, topic, either_run):
     feed.add(record(0, "a"), record(7000, "b")).add(record(7500, "b")).add(record(4000, "a", partition=1)).add(END)
-    patient = StreamRun(str(tmp_path / "checkpoint"), catch_up=True, disorder_seconds=3)
+    patient = replace(either_run, disorder_seconds=3)
     top_words.publish_top_words(feed.stream(), topic, patient).awaitTermination()
     assert published(spark, topic) == [(0, "a", 2), (5000, "b", 2)]
 
 
+def test_records_too_far_out_of_order_are_reported(spark, feed, topic, run, caplog):
+    feed.add(record(9000, "b")).add(record(4000, "a")).add(END)
+    top_words.publish_top_words(feed.stream(), topic, replace(run, backlog=True, disorder_seconds=3)).awaitTermination()
+    assert published(spark, topic) == [(5000, "b", 1)]
+    assert "Batch 1 is 2000 ms further out of order" in caplog.text
+
+
+def test_a_checkpoint_cannot_change_between_live_and_backlog(spark, feed, topic, either_run):
+    top_words.publish_top_words(feed.add(record(0, "a")).stream(), topic, either_run).awaitTermination()
+    other = replace(either_run, backlog=not either_run.backlog)
+    with pytest.raises(ValueError, match="cannot become one"):
+        top_words.publish_top_words(feed.add(record(1, "a"), END).stream(), topic, other)
+    top_words.publish_top_words(feed.stream(), topic, either_run).awaitTermination()
+    assert published(spark, topic) == [(0, "a", 2)]
+
+
 @pytest.mark.parametrize("settings", [{"k": 0}, {"window_seconds": 0}, {"window_seconds": -1}])
 def test_impossible_settings_start_no_query(spark, feed, topic, run, settings):
     with pytest.raises(ValueError):
@@ -56,10 +78,10 @@ def test_impossible_settings_start_no_query(spark, feed, topic, run, settings):
     assert not spark.streams.active
 
 
-def test_a_record_stamped_far_ahead_makes_no_other_late(spark, feed, out, run):
+def test_a_record_stamped_far_ahead_makes_no_other_late(spark, feed, out, either_run):
     def after(*records):
-        top_words.store_closed_window_counts(feed.add(*records).stream(), out, run).awaitTermination()
-        return tuples(read_parquet_table(spark, top_words.WINDOW_COUNTS_SCHEMA, out))
+        top_words.store_closed_window_counts(feed.add(*records).stream(), out, either_run).awaitTermination()
+        return tuples(top_words.closed_counts_log(out).read(spark))
 
     assert after(record(0, "a"), record(1, "future", sent=YEAR_MS)) == []
     assert after(record(4999, "a", sent=10)) == []
@@ -68,12 +90,12 @@ def test_a_record_stamped_far_ahead_makes_no_other_late(spark, feed, out, run):
     assert after(END) == [(0, "a", 2), (5000, "b", 1), (YEAR_MS, "future", 1)]
 
 
-def test_refused_records_are_set_aside_with_their_reason(spark, feed, topic, run, tmp_path):
+def test_refused_records_are_set_aside_with_their_reason(spark, feed, topic, either_run, tmp_path):
     aside = str(tmp_path / "aside")
 
     def after(*records):
         stream = feed.add(*records).stream()
-        await_all(top_words.publish_top_words_by_sender_time(stream, topic, run, set_aside_path=aside))
+        await_all(top_words.publish_top_words_by_sender_time(stream, topic, either_run, set_aside_path=aside))
         return published(spark, topic)
 
     early = [record(0, "edge", sent=60_000), record(0, "fast", sent=60_000.5), record(0, "blank", sent=None)]
@@ -131,6 +153,13 @@ def test_a_dropped_copy_still_shields_the_next_one(spark, feed, topic, run):
     assert published(spark, topic) == [(0, "retry", 1), (180_000, "retry", 2)]
 
 
+def test_a_flood_of_one_message_counts_once_until_it_pauses(spark, feed, topic, run):
+    arrivals = [*range(0, 300_001, 100), 360_000, 420_000.001]
+    feed.add(*[record(at, "flood", sent=None) for at in arrivals], END)
+    publish_top_words_without_repeats(feed.stream(), topic, run).awaitTermination()
+    assert published(spark, topic) == [(0, "flood", 1), (420_000, "flood", 1)]
+
+
 def test_a_session_survives_a_gap_of_exactly_a_minute(spark, feed, out, run):
     def after(*records):
         store_key_sessions(feed.add(*records).stream(), out, run).awaitTermination()
@@ -154,6 +183,13 @@ def test_late_records_correct_the_table_but_not_the_first_list(spark, feed, out,
     assert after(record(YEAR_MS, "c c c", sent=1)) == [on_time, [(1, "c", 4), (2, "a", 3)]]
 
 
+def test_corrections_update_the_state_once_per_batch(feed, out, run):
+    query = keep_corrected_top_words(feed.add(record(0, "a b c")).stream(), out, run)
+    query.awaitTermination()
+    three_words_and_the_arrival = 4
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == three_words_and_the_arrival
+
+
 def test_a_horizon_freezes_old_lists_and_frees_their_state(spark, feed, out, run):
     feed.add(record(0, "a")).add(record(14_999, "b b", sent=1)).add(record(15_000, "c c c", sent=1)).add(END)
     keep_corrected_top_words(feed.stream(), out, run, k=1, horizon_seconds=10).awaitTermination()

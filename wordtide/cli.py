@@ -191,7 +191,7 @@ def _add_stream_arguments(command: argparse.ArgumentParser, stream: StreamComman
     command.add_argument("--checkpoint", required=True, help="a shared folder; give it again to resume")
     command.add_argument("--catch-up", action="store_true", help="stop once all that has arrived is processed")
     command.add_argument("--interval-seconds", type=float, default=1, help="least time between batches")
-    command.set_defaults(messages=False, replay=False, reader_clock=False, disorder_seconds=0)
+    command.set_defaults(messages=False, replay=False, reader_clock=False, disorder_seconds=0, backlog=False)
     if stream.open_input is not _records:
         return
     command.add_argument("--messages", action="store_true", help="input folders hold published messages")
@@ -200,6 +200,7 @@ def _add_stream_arguments(command: argparse.ArgumentParser, stream: StreamComman
     if stream.closes_windows:
         clock.add_argument("--reader-clock", action="store_true", help="let records arrive when they are read")
         command.add_argument("--disorder-seconds", type=float, help="how far out of order records may be read")
+        command.add_argument("--backlog", action="store_true", help="a batch spans many windows; implied by --replay")
 
 
 def _run_stream(stream: StreamCommand, spark: SparkSession, args: argparse.Namespace) -> None:
@@ -218,7 +219,13 @@ def _run_stream(stream: StreamCommand, spark: SparkSession, args: argparse.Names
         settings["ignored"] = words_on_list(listed, "ignore")
     if "numbered_records" in settings:
         settings["numbered_records"] = read(settings["numbered_records"], "numbered")
-    run = StreamRun(args.checkpoint, args.catch_up or args.replay, args.interval_seconds, args.disorder_seconds)
+    run = StreamRun(
+        args.checkpoint,
+        catch_up=args.catch_up or args.replay,
+        interval_seconds=args.interval_seconds,
+        disorder_seconds=args.disorder_seconds,
+        backlog=args.backlog or args.replay,
+    )
     await_all(stream.job(read(args.input, "input"), stream.open_output(args.output, args), run, **settings))
 
 

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import SECOND_MS, floor_to
-from wordtide.functions.wire import number_header
 from wordtide.operators.ranking import top_k
 from wordtide.operators.words import key_and_value_counts
 from wordtide.sinks.messages import decode_word_counts, word_count_messages
 from wordtide.sources.topics import STORED_MESSAGE_SCHEMA, FolderTopic, stamp_messages
-from wordtide.storage import materialize, read_parquet_table, scratch_folder
+from wordtide.storage import materialize, read_parquet_table, stored
 
 # Settings that are ranked in one Spark job. A longer list takes several jobs, which keeps each plan small.
 _SETTINGS_PER_JOB = 16
@@ -47,8 +46,7 @@ def carry_out_runs(records: DataFrame, requests: DataFrame, path: str) -> None:
     if not settings:
         return
     pane_ms = SECOND_MS * math.gcd(*[setting["window_seconds"] for setting in settings])
-    with scratch_folder(records.sparkSession, "pane-counts") as folder:
-        panes = materialize(key_and_value_counts(records, pane_ms), folder)
+    with stored(key_and_value_counts(records, pane_ms)) as panes:
         for first in range(0, len(settings), _SETTINGS_PER_JOB):
             lists = [_top_lists(panes, setting) for setting in settings[first : first + _SETTINGS_PER_JOB]]
             per_run = (
@@ -57,7 +55,7 @@ def carry_out_runs(records: DataFrame, requests: DataFrame, path: str) -> None:
                 .where(F.col("rnk") <= F.col("top_k"))
                 .select("run_id", "window_start_ms", "window_end_ms", "word", "cnt", "rnk")
             )
-            messages = stamp_messages(word_count_messages(per_run)).select("*", number_header("run_id"))
+            messages = stamp_messages(word_count_messages(per_run, keep=["run_id"]))
             messages.write.partitionBy("run_id").mode("append").parquet(f"{path}/messages")
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,6 +19,9 @@ from wordtide.storage import cached, materialize
 _MAX_ITERATIONS = 200
 _MAX_STARTS = 20
 
+# k-means has converged when no mean moves further than this.
+_SETTLED_DISTANCE = 1e-5
+
 
 def sender_profiles(records: DataFrame, features: int = 200, min_occurrences: int = 20) -> DataFrame:
     """Each sender's ``profile``: the shares of the ``features`` most frequent words among its uses of them.
@@ -52,14 +57,21 @@ def cluster_senders(profiles: DataFrame, clusters: int = 8, starts: int = 3, see
 
 
 def _best_model(points: DataFrame, clusters: int, starts: int, seed: int) -> KMeansModel:
-    """The tightest of ``starts`` converged models. A start that leaves a cluster empty is made again."""
-    models = []
-    for attempt in range(max(starts, _MAX_STARTS)):
-        model = KMeans(k=clusters, seed=seed + attempt, maxIter=_MAX_ITERATIONS, tol=1e-9).fit(points)
-        if min(model.summary.clusterSizes) > 0:
-            models.append(model)
-        if len(models) == starts:
-            break
+    """The tightest of ``starts`` converged models. A start that leaves a cluster empty is made again.
+
+    An iteration is a short job that leaves most cores idle, so the starts run side by side.
+    """
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(start_seed: int) -> KMeansModel | None:
+        model = KMeans(k=clusters, seed=start_seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DISTANCE).fit(points)
+        return model if min(model.summary.clusterSizes) > 0 else None
+
+    seeds, models = range(seed, seed + max(starts, _MAX_STARTS)), []
+    with ThreadPoolExecutor(starts) as pool:
+        while seeds and (missing := starts - len(models)):
+            models += filter(None, pool.map(fit, seeds[:missing]))
+            seeds = seeds[missing:]
     if not models:
         raise RuntimeError(f"k-means left one of {clusters} clusters empty from every start")
     return min(models, key=lambda model: model.summary.trainingCost)

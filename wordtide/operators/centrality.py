@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.settings import session_defaults
+from wordtide.settings import session_defaults, shuffle_partitions
 from wordtide.storage import cached, materialize, scratch_folder
 
 # A common word neighbours much of the vocabulary. Its links are split into chunks of about this size,
 # which different tasks work on.
 LINKS_PER_CHUNK = 4096
 
-# Sweeps that run as one plan before the scores are stored and checked.
+# The most sweeps that run as one plan before the scores are stored and checked.
 _SWEEPS_PER_CHECK = 10
 
 # Below this, the error of floating-point sums could keep the check from ever passing.
@@ -27,8 +28,8 @@ _SWEEP_DEFAULTS = {"spark.sql.codegen.useIdInClassName": "false", "spark.sql.ada
 _STATE = ("neighbour_count", "score", "previous", "weight")
 
 
-def centrality(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
-    """``(word, neighbour_count, score)`` from distinct ``(word, neighbour)`` rows that hold each link both ways.
+def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+    """``(word, neighbour_count, score)`` from ``(word, neighbour)`` rows that hold each link once.
 
     Every word shares its score evenly among its neighbours, and a word's score is ``1 - damping`` plus
     ``damping`` times what it receives. Sweeps go on until the relative error of every score is provably
@@ -38,12 +39,13 @@ def centrality(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
         raise ValueError(f"damping must lie between 0 and 1, got {damping!r}")
     if tolerance < _FINEST_TOLERANCE:
         raise ValueError(f"tolerance must be at least {_FINEST_TOLERANCE}, got {tolerance!r}")
-    spark = edges.sparkSession
+    spark = links.sparkSession
     with scratch_folder(spark, "centrality") as folder:
-        edges = materialize(edges, f"{folder}/edges")
-        degrees = edges.groupBy("word").agg(F.count("*").alias("neighbour_count"))
+        links = materialize(links, f"{folder}/links")
+        ends = links.select(F.explode(F.array("word", "neighbour")).alias("word"))
+        degrees = ends.groupBy("word").agg(F.count("*").alias("neighbour_count"))
         nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()), f"{folder}/nodes")
-        chunks = materialize(_chunks(edges, nodes), f"{folder}/chunks")
+        chunks = materialize(_chunks(links, nodes), f"{folder}/chunks")
         with session_defaults(spark, _SWEEP_DEFAULTS):
             scores = _solve(_first_guess(nodes, damping), chunks, damping, tolerance, folder)
         return materialize(nodes.join(scores, "node").select("word", "neighbour_count", "score"))
@@ -53,15 +55,17 @@ def _chunk_count() -> Column:
     return F.ceil(F.col("neighbour_count") / LINKS_PER_CHUNK)
 
 
-def _chunks(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _chunks(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``targets`` of each ``(node, chunk)``.
 
     A node is also among its own targets. That is how its state reaches the next sweep without a second join.
     """
-    targets = nodes.select(F.col("word").alias("neighbour"), F.col("node").alias("target"))
-    to_others = edges.join(targets, "neighbour").join(nodes, "word").drop("neighbour")
+    ends = nodes.select("word", F.struct("node", "neighbour_count"))
+    numbered = links.join(ends.toDF("word", "one"), "word").join(ends.toDF("neighbour", "other"), "neighbour")
+    both_ways = F.stack(F.lit(2), "one", "other.node", "other", "one.node").alias("source", "target")
+    to_others = numbered.select(both_ways).select("source.*", "target")
     return (
-        to_others.unionByName(nodes.withColumn("target", F.col("node")))
+        to_others.unionByName(nodes.withColumn("target", F.col("node")).drop("word"))
         .groupBy("node", F.pmod(F.xxhash64("target"), _chunk_count()).alias("chunk"))
         .agg(F.collect_list("target").alias("targets"))
     )
@@ -75,16 +79,23 @@ def _first_guess(nodes: DataFrame, damping: float) -> DataFrame:
 
 
 def _solve(scores: DataFrame, chunks: DataFrame, damping: float, tolerance: float, folder: str) -> DataFrame:
-    partitions = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(chunks.sparkSession)
     # Cached in join order, the links are never shuffled or sorted again: only scores move.
     with cached(chunks.repartition(partitions, "node", "chunk").sortWithinPartitions("node", "chunk")) as placed:
-        sweep = _sweeper(placed, damping)
+        sweep, sweeps = _sweeper(placed, damping), _SWEEPS_PER_CHECK
         for check in itertools.count():
-            for _ in range(_SWEEPS_PER_CHECK):
+            for _ in range(sweeps):
                 scores = sweep(scores)
             scores = materialize(scores, f"{folder}/scores-{check}")
-            if _error_bound(scores, damping) <= tolerance:
+            error = _error_bound(scores, damping)
+            if error <= tolerance:
                 return scores.select("node", F.col("previous").alias("score"))
+            sweeps = min(_SWEEPS_PER_CHECK, 1 + math.ceil(math.log(tolerance / error, _shrinkage(damping))))
+
+
+def _shrinkage(damping: float) -> float:
+    """The factor by which a sweep is expected to reduce the error."""
+    return damping / (1 + math.sqrt(1 - damping**2))
 
 
 def _sweeper(chunks: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:

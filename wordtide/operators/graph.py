@@ -15,8 +15,7 @@ from wordtide.storage import materialize, scratch_folder
 def keyword_rank(records: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """Score each word by how central it is among the words next to it (TextRank; Mihalcea and Tarau, 2004)."""
     pairs = word_successions(records).where(F.col("word") != F.col("next_word"))
-    links = pairs.select(*_unordered("word", "next_word")).distinct()
-    return centrality(_both_ways(links), damping, tolerance)
+    return centrality(pairs.select(*_unordered("word", "next_word")).distinct(), damping, tolerance)
 
 
 def word_groups(records: DataFrame, min_meetings: int = 3, one_in: int = 10) -> DataFrame:
@@ -26,14 +25,9 @@ def word_groups(records: DataFrame, min_meetings: int = 3, one_in: int = 10) ->
     ``one_in`` occurrences of the more frequent of them. A group is whatever is connected through links.
     """
     with scratch_folder(records.sparkSession, "word-groups") as folder:
-        successions = materialize(count_words(word_successions(records)), f"{folder}/successions")
-        occurrences = successions.groupBy("word").agg(F.sum("cnt").alias("cnt"))
-        meetings = (
-            successions.where(F.col("word") != F.col("next_word"))
-            .groupBy(*_unordered("word", "next_word"))
-            .agg(F.sum("cnt").alias("meetings"))
-            .where(F.col("meetings") >= min_meetings)
-        )
+        pairs = materialize(_count_pairs(records), f"{folder}/pairs")
+        occurrences = materialize(_occurrences(pairs).where(2 * F.col("cnt") >= min_meetings), f"{folder}/occurrences")
+        meetings = pairs.where((F.col("word") != F.col("neighbour")) & (F.col("meetings") >= min_meetings))
         # An occurrence has two sides, so at most 2 * one_in neighbours can be frequent enough for a word.
         # Cutting to those loses no link and leaves the join without hot keys.
         closest = top_k(_both_ways(meetings), 2 * one_in, ["word"], [F.desc("meetings"), "neighbour"])
@@ -51,6 +45,20 @@ def word_groups(records: DataFrame, min_meetings: int = 3, one_in: int = 10) ->
     return members.join(materialize(groups), "component").select("word", "cnt", "group_word", "group_size")
 
 
+def _count_pairs(records: DataFrame) -> DataFrame:
+    """How often two words meet, and how often ``word`` came ``first``. The last word of a value meets itself."""
+    word_first = F.col("word") == F.least("word", "next_word")
+    pairs = word_successions(records).select(*_unordered("word", "next_word"), word_first.alias("word_first"))
+    tallies = [F.count("*").alias("meetings"), F.count_if("word_first").alias("first")]
+    return pairs.groupBy("word", "neighbour").agg(*tallies)
+
+
+def _occurrences(pairs: DataFrame) -> DataFrame:
+    """Word counts without another pass over the text: every occurrence comes first in exactly one meeting."""
+    ends = F.stack(F.lit(2), "word", "first", "neighbour", F.col("meetings") - F.col("first")).alias("word", "cnt")
+    return pairs.select(ends).where(F.col("cnt") > 0).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+
+
 def _unordered(first: str, second: str) -> list[Column]:
     """A pair of words as ``word`` and ``neighbour``, the same whichever came first."""
     return [F.least(first, second).alias("word"), F.greatest(first, second).alias("neighbour")]

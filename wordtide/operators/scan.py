@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions import ColumnOrName
+from wordtide.settings import shuffle_partitions
 from wordtide.storage import materialize
 
 
@@ -44,7 +45,7 @@ def scan(
     include_current: bool = True,
 ) -> DataFrame:
     """Set one column per fold to its result over all rows so far. ``order_by`` must tell all rows apart."""
-    block_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_count = shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample, so the blocks are stored: both passes must see the same ones.
     blocks = materialize(
         rows.repartitionByRange(block_count, *order_by).withColumn("_block", F.spark_partition_id())

@@ -21,6 +21,8 @@ _COUNT_MIN_DEPTH = 4
 _COUNT_MIN_WIDTH = 1 << 16
 _COUNTERS_PER_PAGE = 1 << 10
 
+_MERGE_BRANCHES = 1024
+
 DEFAULT_PERCENTILES = (1, 50, 90, 95, 99)
 
 
@@ -51,9 +53,7 @@ def frequent_items(word: str, k: int, max_error_share: float) -> Column:
     A count is never too low, and too high by at most ``max_error_share`` of the words aggregated. Words
     that are too rare to stand out from that error are left out.
     """
-    # The sketch errs by at most 3.5 / slots, and has at least 4/3 slots for each item that it tracks.
-    tracked = max(k, math.ceil(3.5 * 0.75 / max_error_share))
-    return F.call_function("approx_top_k", F.col(word), F.lit(k), F.lit(tracked))
+    return F.call_function("approx_top_k", F.col(word), F.lit(k), _items_to_track(k, max_error_share))
 
 
 def frequent_words(records: DataFrame, one_in: int = 1000) -> DataFrame:
@@ -61,9 +61,18 @@ def frequent_words(records: DataFrame, one_in: int = 1000) -> DataFrame:
 
     Estimates are at most a quarter of that share too high, so slightly rarer words may be reported too.
     """
-    summary = record_words(records).agg(
-        frequent_items("word", 2 * one_in, max_error_share=0.25 / one_in).alias("items"),
-        F.count("*").alias("total_words"),
+    candidates = 2 * one_in
+    tracked = _items_to_track(candidates, max_error_share=0.25 / one_in)
+    # Every task makes a sketch. They are merged in two steps, as one task could not take them all.
+    branches = (
+        record_words(records, F.pmod(F.spark_partition_id(), F.lit(_MERGE_BRANCHES)).alias("branch"))
+        .groupBy("branch")
+        .agg(F.call_function("approx_top_k_accumulate", "word", tracked).alias("sketch"), F.count("*").alias("cnt"))
+    )
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    summary = branches.agg(
+        F.call_function("approx_top_k_estimate", merged, F.lit(candidates)).alias("items"),
+        F.sum("cnt").alias("total_words"),
     )
     found = summary.select(F.inline("items").alias("word", "cnt_estimate"), "total_words")
     return found.where(F.col("cnt_estimate") * one_in >= F.col("total_words"))
@@ -120,6 +129,11 @@ def delay_quantiles(
     )
 
 
+def _items_to_track(k: int, max_error_share: float) -> Column:
+    """A frequent-item sketch errs by at most 3.5 / slots, and has at least 4/3 slots for each item that it tracks."""
+    return F.lit(max(k, math.ceil(3.5 * 0.75 / max_error_share)))
+
+
 def _slots_of(word: str) -> Column:
     """Generator of the word's counter in each row of a count-min sketch, with the rows laid end to end."""
     slots = [

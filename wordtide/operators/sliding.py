@@ -8,40 +8,46 @@ from pyspark.sql import functions as F
 from wordtide.operators.ranking import top_k
 
 
-def sliding_top_k(panes: DataFrame, window_ms: int, slide_ms: int, k: int) -> DataFrame:
+def sliding_top_k(panes: DataFrame, window_ms: int, slide_ms: int, k: int, wanted: Column | None = None) -> DataFrame:
     """Top lists of the windows that overlap ``panes``, which has ``(pane_start_ms, word, cnt)`` per slide.
 
     Copying every count into every window that covers it would multiply the whole vocabulary by the number
     of panes per window. Only words that can reach a list are copied; the result is the same.
-    ``panes`` is read three times and should be cached or stored.
-    """
-    contenders = panes.join(_contending_words(panes, window_ms, slide_ms, k), "word", "left_semi")
-    return _rank_windows(contenders, window_ms, slide_ms, k)
 
+    ``wanted`` is a condition on ``window_start_ms``. ``panes`` is read three times and should be cached or stored.
+    """
 
-def _contending_words(panes: DataFrame, window_ms: int, slide_ms: int, k: int) -> DataFrame:
-    """The words that may be on some window's list, by the uniform threshold of Cao and Wang (PODC 2004).
+    def in_windows(rows: DataFrame) -> DataFrame:
+        covering = rows.withColumn("window_start_ms", _steps("pane_start_ms", -slide_ms, window_ms))
+        return covering if wanted is None else covering.where(wanted)
 
-    Adding up only the leaders of each pane gives a count that the window's last listed word must reach.
-    A word that reaches it has at least an even share of it in one of the window's panes.
-    """
-    provisional = _rank_windows(top_k(panes, k, ["pane_start_ms"]), window_ms, slide_ms, k)
-    window_floors = provisional.groupBy("window_start_ms").agg(
-        F.when(F.count("*") == k, F.min("cnt")).otherwise(0).alias("floor")
-    )
     pane_floors = (
-        window_floors.select(_steps("window_start_ms", slide_ms, window_ms).alias("pane_start_ms"), "floor")
+        _window_floors(in_windows(top_k(panes, k, ["pane_start_ms"])), k)
+        .select(_steps("window_start_ms", slide_ms, window_ms).alias("pane_start_ms"), "floor")
         .groupBy("pane_start_ms")
         .agg(F.min("floor").alias("floor"))
     )
-    reaches_share = F.col("cnt") * (window_ms // slide_ms) >= F.col("floor")
-    return panes.join(pane_floors, "pane_start_ms").where(reaches_share).select("word").distinct()
+    contending = panes.join(pane_floors, "pane_start_ms").where(F.col("cnt") >= F.col("floor"))
+    counts = (
+        in_windows(panes.join(contending.select("word").distinct(), "word", "left_semi"))
+        .groupBy("window_start_ms", "word")
+        .agg(F.sum("cnt").alias("cnt"))
+    )
+    return top_k(counts, k, ["window_start_ms"])
 
 
-def _rank_windows(panes: DataFrame, window_ms: int, slide_ms: int, k: int) -> DataFrame:
-    covering = panes.select(_steps("pane_start_ms", -slide_ms, window_ms).alias("window_start_ms"), "word", "cnt")
-    counts = covering.groupBy("window_start_ms", "word").agg(F.sum("cnt").alias("cnt"))
-    return top_k(counts, k, ["window_start_ms"])
+def _window_floors(leaders: DataFrame, k: int) -> DataFrame:
+    """Per window, a count that each of its listed words has in at least one pane (Cao and Wang, PODC 2004).
+
+    Adding up only the leaders of each pane gives a count that the window's last listed word must reach.
+    A word that reaches it has at least an even share of it in one of the panes that have words.
+    """
+    sums = leaders.groupBy("window_start_ms", "word").agg(
+        F.sum("cnt").alias("cnt"), F.count_if(F.col("rnk") == 1).alias("panes_led")
+    )
+    # At most k words of each pane are collected.
+    to_reach = F.get(F.sort_array(F.collect_list("cnt"), asc=False), k - 1)
+    return sums.groupBy("window_start_ms").agg((F.coalesce(to_reach, F.lit(0)) / F.sum("panes_led")).alias("floor"))
 
 
 def _steps(start: str, step_ms: int, window_ms: int) -> Column:

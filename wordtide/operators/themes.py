@@ -11,7 +11,8 @@ from wordtide.functions.stats import total
 from wordtide.operators.features import count_vectors
 from wordtide.operators.ranking import top_k
 from wordtide.operators.words import minute_word_counts
-from wordtide.storage import materialize, scratch_folder
+from wordtide.settings import task_slots
+from wordtide.storage import materialize, stored
 
 THEME_MIX_SCHEMA = "minute_start_ms long, theme_id long, share double, leading_words array<string>"
 
@@ -53,8 +54,7 @@ def minute_themes(
     The shares of a minute add up to 1. A minute that has none of the vocabulary's words gives no rows.
     """
     spark = records.sparkSession
-    with scratch_folder(spark, "themes") as folder:
-        counts = materialize(minute_word_counts(records), folder)
+    with stored(minute_word_counts(records)) as counts:
         vocabulary = bursty_words(counts, vocabulary_size)
         if not vocabulary:
             return spark.createDataFrame([], THEME_MIX_SCHEMA)
@@ -62,7 +62,7 @@ def minute_themes(
         minutes = materialize(vectors.select("minute_start_ms", array_to_vector("counts").alias("features")))
 
     learner = LDA(k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
-    model = learner.fit(minutes.repartition(spark.sparkContext.defaultParallelism, "minute_start_ms"))
+    model = learner.fit(minutes.repartition(task_slots(spark), "minute_start_ms"))
     described = sorted(model.describeTopics(leading_words).collect())
     words_by_theme = F.lit([[vocabulary[index] for index in theme["termIndices"]] for theme in described])
     mix = model.transform(minutes).select(

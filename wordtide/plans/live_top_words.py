@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from wordtide.functions.wire import number_header
 from wordtide.operators.words import words_on_list
 from wordtide.plans import sql
-from wordtide.plans.one_off import new_run, new_topic, stream_in_order, stream_in_place
+from wordtide.plans.one_off import new_run, new_topic, stream_in_order, stream_in_place, streams_in_step
 from wordtide.settings import DEFAULT_WINDOW_SECONDS
 from wordtide.sinks.messages import decode_word_counts, message_key, value_hex
 from wordtide.sources.tables import read_table
 from wordtide.sources.topics import FolderTopic
-from wordtide.storage import new_folder, read_parquet_table
+from wordtide.storage import new_folder
 from wordtide.streaming import top_words, totals
 from wordtide.streaming.combined import AnalyticsOutputs, publish_all_analytics
 from wordtide.streaming.corrections import CorrectedLists, keep_corrected_top_words
@@ -80,7 +80,7 @@ def closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "closed-windows")
     with stream_in_order(spark, data_dir) as records:
         top_words.store_closed_window_counts(records, path, new_run(spark)).awaitTermination()
-    return read_parquet_table(spark, top_words.WINDOW_COUNTS_SCHEMA, path)
+    return top_words.closed_counts_log(path).read(spark)
 
 
 CLOSED_WINDOW_COUNTS_SQL = f"SELECT * FROM {sql.window_counts('event_ts', sql.ON_TIME_WORDS)}"
@@ -166,7 +166,7 @@ TOP_WORDS_IGNORING_LISTED_SQL = f"SELECT * FROM {sql.window_top(source=_NOT_IGNO
 def top_words_two_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list of top words per window over the text topic and the numbered topic together."""
     output = new_topic(spark)
-    with stream_in_order(spark, data_dir) as text, stream_in_order(spark, data_dir, "numbered_records") as numbered:
+    with streams_in_step(spark, data_dir, "topic_records", "numbered_records") as (text, numbered):
         publish_top_words_of_two_topics(text, output, new_run(spark), numbered_records=numbered).awaitTermination()
     published = decode_word_counts(output.read(spark))
     return published.select("window_start_ms", "word", "cnt", number_header("numbered_cnt"), "rnk")

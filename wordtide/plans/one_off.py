@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.sources.folders import ParquetFolder
-from wordtide.sources.replay import replay
+from wordtide.sources.replay import DEFAULT_MIN_BATCHES, batches_needed, replay
 from wordtide.sources.tables import RECORD_ORDER, SCHEMAS, table_path
 from wordtide.sources.topics import FolderTopic
 from wordtide.storage import new_folder, scratch_folder
@@ -17,7 +17,7 @@ from wordtide.streaming.run import StreamRun
 
 def new_run(spark: SparkSession) -> StreamRun:
     """A run with a fresh checkpoint that stops at the end of its input."""
-    return StreamRun(new_folder(spark, "checkpoint"), catch_up=True)
+    return StreamRun(new_folder(spark, "checkpoint"), catch_up=True, backlog=True)
 
 
 def new_topic(spark: SparkSession) -> FolderTopic:
@@ -26,7 +26,7 @@ def new_topic(spark: SparkSession) -> FolderTopic:
 
 def stream_in_place(spark: SparkSession, data_dir: str, name: str = "topic_records") -> DataFrame:
     """The table's own files as a stream, for jobs that take records in any order. Nothing is copied."""
-    return ParquetFolder(table_path(data_dir, name), SCHEMAS[name]).read_stream(spark)
+    return _table(data_dir, name).read_stream(spark)
 
 
 @contextmanager
@@ -36,8 +36,22 @@ def stream_in_order(
     name: str = "topic_records",
     order_by: Sequence[str] = RECORD_ORDER,
     mark_end: bool = True,
+    min_batches: int = DEFAULT_MIN_BATCHES,
 ) -> Iterator[DataFrame]:
     """The table replayed in order and in several batches. The sorted copy is removed when the block ends."""
-    table = ParquetFolder(table_path(data_dir, name), SCHEMAS[name])
     with scratch_folder(spark, "replay") as folder:
-        yield replay(spark, table, f"{folder}/{name}", order_by=order_by, mark_end=mark_end).read_stream(spark)
+        table = _table(data_dir, name)
+        layout = replay(spark, table, folder, order_by=order_by, mark_end=mark_end, min_batches=min_batches)
+        yield layout.read_stream(spark)
+
+
+@contextmanager
+def streams_in_step(spark: SparkSession, data_dir: str, *names: str) -> Iterator[list[DataFrame]]:
+    """Several topics replayed in equally many batches, so that a small one does not run far ahead of a large one."""
+    batches = max(batches_needed(spark, _table(data_dir, name)) for name in names)
+    with ExitStack() as replays:
+        yield [replays.enter_context(stream_in_order(spark, data_dir, name, min_batches=batches)) for name in names]
+
+
+def _table(data_dir: str, name: str) -> ParquetFolder:
+    return ParquetFolder(table_path(data_dir, name), SCHEMAS[name])

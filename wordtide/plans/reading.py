@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators import health, records, words
 from wordtide.plans import sql
-from wordtide.plans.one_off import new_run, stream_in_place
+from wordtide.plans.one_off import new_run, stream_in_order, stream_in_place
 from wordtide.sources.tables import RECORD_ID, read_table, read_text_table
 from wordtide.storage import new_folder, read_parquet_table
 from wordtide.streaming import landing
@@ -102,7 +102,8 @@ FROM topic_records WHERE event_ts IS NOT NULL
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw topic in hourly folders, each record once, and describe the archive per hour and partition."""
     path = new_folder(spark, "archive")
-    landing.archive_topic(stream_in_place(spark, data_dir), path, new_run(spark)).awaitTermination()
+    with stream_in_order(spark, data_dir, mark_end=False, min_batches=1) as stream:
+        landing.archive_topic(stream, path, new_run(spark)).awaitTermination()
     sizes = [
         F.coalesce(F.sum(F.octet_length(f"record_{part}")), F.lit(0)).alias(f"{part}_bytes")
         for part in ("key", "value")

@@ -40,6 +40,24 @@ def allowance_ms(seconds: float, name: str) -> int:
     return round(seconds * 1000)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to plan for at a time.
+
+    A cluster that grows on demand may have hardly any cores when a job starts, so there the number of shuffle
+    partitions also counts as a statement of its size.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_single_machine(spark) else max(cores, shuffle_partitions(spark))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply Spark settings for the length of a block. Whatever the user has set wins.

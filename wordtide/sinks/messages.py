@@ -6,6 +6,8 @@ What else a job knows about a result, such as its window, travels in the headers
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,24 +34,27 @@ def with_constant_key(results: DataFrame) -> DataFrame:
 
 def pair_messages(pairs: DataFrame) -> DataFrame:
     """A number as key and a text as value. Nulls stay null."""
-    return _messages(pairs, long_to_bytes("key"), F.col("value"))
+    return pairs.select(_message(long_to_bytes("key"), F.col("value")))
+
 
+def word_count_messages(top_words: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A word as key and its count as value, stamped with all other columns, such as its window and rank.
 
-def word_count_messages(top_words: DataFrame) -> DataFrame:
-    """A word as key and its count as value, stamped with all other columns, such as its window and rank."""
-    stamps = [name for name in top_words.columns if name not in ("word", "cnt")]
-    return _messages(top_words, F.col("word"), long_to_bytes("cnt"), *stamps)
+    The ``keep`` columns stay beside the message instead, for a writer to route it by.
+    """
+    stamps = [name for name in top_words.columns if name not in ("word", "cnt", *keep)]
+    return top_words.select(*_message(F.col("word"), long_to_bytes("cnt"), *stamps), *keep)
 
 
 def longest_word_messages(results: DataFrame) -> DataFrame:
     """The longest word under the constant key."""
-    return _messages(with_constant_key(results), F.col("key"), F.col("longest_word"))
+    return with_constant_key(results).select(_message(F.col("key"), F.col("longest_word")))
 
 
 def average_length_messages(results: DataFrame) -> DataFrame:
     """The mean word length under the constant key, stamped with the two counters behind it."""
     value = double_to_bytes("avg_length")
-    return _messages(with_constant_key(results), F.col("key"), value, "sum_length", "word_count")
+    return with_constant_key(results).select(_message(F.col("key"), value, "sum_length", "word_count"))
 
 
 def decode_word_counts(records: DataFrame) -> DataFrame:
@@ -89,9 +94,9 @@ def value_hex() -> Column:
     return F.hex("record_value").alias("value_hex")
 
 
-def _messages(rows: DataFrame, key: Column, value: Column, *headers: str) -> DataFrame:
-    return rows.select(
+def _message(key: Column, value: Column, *headers: str) -> list[Column]:
+    return [
         key.cast("binary").alias("key"),
         value.cast("binary").alias("value"),
         number_headers(*headers).cast(_HEADERS_TYPE).alias("headers"),
-    )
+    ]

@@ -115,12 +115,16 @@ class HourlyTable:
         """All rows with their date and hour columns, which a filter can use to skip folders."""
         return read_parquet_table(spark, f"{self._schema}, {self._date} date, {self._hour} long", self._path)
 
-    def read_hours_of(self, rows: DataFrame) -> DataFrame:
-        """What is stored for the hours that ``rows`` fall in. No other folder is even listed."""
-        spark = rows.sparkSession
-        hours = self._with_hour(rows).select(F.col(self._date).cast("string"), self._hour).distinct().collect()
-        folders = [f"{self._path}/{self._date}={date}/{self._hour}={hour}" for date, hour in hours]
-        return read_parquet(spark, self._schema, [path for path in folders if StoredPath(spark, path).exists()])
+    def read_times_of(self, rows: DataFrame) -> DataFrame:
+        """What is stored from the first to the last time in ``rows``. Only the folders of their hours are listed."""
+        spark, micros = rows.sparkSession, F.unix_micros(self._timestamp)
+        spans = self._with_hour(rows).groupBy(F.col(self._date).cast("string"), self._hour)
+        hours = spans.agg(F.min(micros).alias("first"), F.max(micros).alias("last")).collect()
+        folders = [f"{self._path}/{self._date}={date}/{self._hour}={hour}" for date, hour, *_ in hours]
+        stored = read_parquet(spark, self._schema, [path for path in folders if StoredPath(spark, path).exists()])
+        first = F.timestamp_micros(F.lit(min((hour["first"] for hour in hours), default=0)))
+        last = F.timestamp_micros(F.lit(max((hour["last"] for hour in hours), default=0)))
+        return stored.where(F.col(self._timestamp).between(first, last))
 
     def _with_hour(self, rows: DataFrame) -> DataFrame:
         epoch_ms = F.unix_millis(self._timestamp)

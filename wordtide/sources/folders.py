@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from wordtide.settings import session_defaults
+from wordtide.settings import session_defaults, task_slots
 from wordtide.sources.tables import RECORD_SCHEMA
 from wordtide.storage import StoredPath
 
@@ -25,12 +25,12 @@ def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> D
     reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch is not None:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * task_slots(spark))
 
 
 def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """A block to run a stream over many small files in. Spark would otherwise list each file in a task of its own."""
-    cores = str(spark.sparkContext.defaultParallelism)
+    cores = str(task_slots(spark))
     return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 

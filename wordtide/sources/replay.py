@@ -7,16 +7,18 @@ therefore sorts the table into files that each cover one stretch of time and str
 from __future__ import annotations
 
 import math
-import posixpath
+import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import SECOND_MS
+from wordtide.settings import task_slots
 from wordtide.sources.folders import BATCH_BYTES_PER_CORE, ParquetFolder
 from wordtide.sources.tables import RECORD_ORDER
-from wordtide.storage import OwnFolder, StoredPath
+from wordtide.storage import OwnFolder, StoredPath, read_parquet
 
 # The arrival time that says "nothing more will come": about the year 200,000, beyond any sender's clock.
 END_OF_INPUT_MS = 6_250_000_000_000_000
@@ -36,6 +38,12 @@ def is_end_of_input() -> Column:
     return F.unix_millis("arrival_ts") == END_OF_INPUT_MS
 
 
+def batches_needed(spark: SparkSession, table: ParquetFolder, min_batches: int = DEFAULT_MIN_BATCHES) -> int:
+    """The number of batches grows with the table, so that the work and state of each stay the same."""
+    batch_bytes = BATCH_BYTES_PER_CORE * task_slots(spark)
+    return max(min_batches, math.ceil(StoredPath(spark, table.path).size() / batch_bytes))
+
+
 def replay(
     spark: SparkSession,
     table: ParquetFolder,
@@ -45,34 +53,66 @@ def replay(
     mark_end: bool = True,
     min_batches: int = DEFAULT_MIN_BATCHES,
 ) -> ParquetFolder:
-    """Lay ``table`` out in order under ``path`` and return the folder to stream.
+    """Lay ``table`` out in order under ``path``, one file per core and batch, and return the folder to stream.
 
-    A batch holds one file per core, and files have a bounded size, so the number of batches grows with
-    the table while the work and state of each stay the same. A finished layout at ``path`` is used as it
-    is, which lets an interrupted job resume from its checkpoint.
+    A finished layout at ``path`` is used as it is, which lets an interrupted job resume from its checkpoint.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if not StoredPath(spark, path).exists():
-        files = max(min_batches * cores, math.ceil(StoredPath(spark, table.path).size() / BATCH_BYTES_PER_CORE))
+    finished = StoredPath(spark, f"{path}/finished")
+    if not finished.names():
         # Where a row is stored breaks ties, so that even copies of one record spread over many files.
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        rows = table.read(spark).withColumn("place", place)
+        rows = table.read(spark).withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
         if mark_end:
             rows = with_end_of_input(rows)
-        _write_in_order(rows.repartitionByRange(files, *order_by, "place").drop("place"), path)
-    return ParquetFolder(path, table.schema, files_per_batch=cores)
+        files_per_batch = task_slots(spark)
+        file_count = files_per_batch * batches_needed(spark, table, min_batches)
+        ranges = rows.repartitionByRange(file_count, *order_by, "place").drop("place")
+        layout = _write_in_order(ranges, table.schema, path, files_per_batch)
+        StoredPath(spark, f"{path}/finished/{layout.name()}.{files_per_batch}").make_folder()
+    layout_name, _, files_per_batch = finished.names()[0].partition(".")
+    return ParquetFolder(f"{path}/{layout_name}", table.schema, int(files_per_batch))
 
 
-def _write_in_order(ranges: DataFrame, path: str) -> None:
-    """Write one file per partition and date the files in partition order, which is how streams sort them."""
+def _write_in_order(ranges: DataFrame, schema: str, path: str, files_per_batch: int) -> OwnFolder:
+    """Write one file per partition, such that the batches are in order of age, which is how streams take files."""
     spark = ranges.sparkSession
-    draft = OwnFolder(spark, posixpath.dirname(path.rstrip("/")), "_replay")
-    ranges.write.parquet(draft.path)
-    names = draft.names()
-    first_ms = (draft.modified_ms() // SECOND_MS - len(names)) * SECOND_MS
-    for position, name in enumerate(names):
-        file = StoredPath(spark, f"{draft.path}/{name}")
-        file.set_modified_ms(first_ms + position * SECOND_MS)
-        if position == 0 and file.modified_ms() != first_ms:
-            raise OSError(f"a replay needs a file system that can set modification times: {path}")
-    draft.rename(path)
+    layout = OwnFolder(spark, path, "files")
+    ranges.write.parquet(layout.path)
+    files = [f"{layout.path}/{name}" for name in sorted(layout.names(), key=_partition_of)]
+    if _date_in_order(spark, files):
+        return layout
+    copy = OwnFolder(spark, path, "files")
+    for first in range(0, len(files), files_per_batch):
+        _copy_files(spark, schema, files[first : first + files_per_batch], f"{copy.path}/{first}")
+        # Object stores keep modification times in whole seconds.
+        time.sleep(1)
+    layout.remove()
+    return copy
+
+
+def _date_in_order(spark: SparkSession, files: list[str]) -> bool:
+    """Date the files a second apart. False on an object store, where a file's age can only come from writing it."""
+    oldest = StoredPath(spark, files[0])
+    first_ms = (oldest.modified_ms() // SECOND_MS - len(files)) * SECOND_MS
+    oldest.set_modified_ms(first_ms)
+    if oldest.modified_ms() != first_ms:
+        return False
+
+    def date(position: int) -> None:
+        StoredPath(spark, files[position]).set_modified_ms(first_ms + position * SECOND_MS)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(date, range(1, len(files))))
+    return True
+
+
+def _copy_files(spark: SparkSession, schema: str, files: list[str], target: str) -> None:
+    """Have the executors copy the files one for one."""
+    first, last = _partition_of(files[0]), _partition_of(files[-1])
+    place = F.split("_metadata.file_name", "-")[1].cast("int") - first
+    rows = read_parquet(spark, schema, files).withColumn("place", place)
+    rows.repartitionById(last - first + 1, "place").drop("place").write.parquet(target)
+
+
+def _partition_of(file: str) -> int:
+    """The number in a name such as ``part-00017-...``. Beyond five digits, names no longer sort by it."""
+    return int(file.rpartition("/")[2].split("-")[1])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.settings import task_slots
 from wordtide.storage import StoredPath
 
 # One record of a topic. event_ts is the sender's clock; arrival_ts is when the topic took the record in.
@@ -59,7 +60,7 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str = "topic_recor
     spread over all of them first. Any larger table is read as it lies, and its text is never shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = task_slots(spark)
     size = StoredPath(spark, table_path(data_dir, name)).size()
     if not _SPREAD_FROM_BYTES <= size < cores * _MAX_SPLIT_BYTES:
         return rows

@@ -13,6 +13,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.settings import task_slots
 from wordtide.sinks.batches import Batch, BatchLog
 from wordtide.sources.folders import ParquetFolder
 from wordtide.storage import StoredPath
@@ -26,6 +27,9 @@ NO_TIMESTAMP = -1
 CREATE_TIME = 0
 LOG_APPEND_TIME = 1
 
+# Without a limit, a stream's first micro-batch would take all that the topic holds.
+BATCH_RECORDS_PER_CORE = 1_000_000
+
 
 class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
@@ -43,11 +47,13 @@ class KafkaTopic:
     """A topic on a Kafka cluster. Needs Spark's Kafka connector; writes are at least once.
 
     ``options`` go to the connector as they are, for example ``maxOffsetsPerTrigger`` or security settings.
+    ``connector`` may name another data source with the same options and columns.
     """
 
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def read_options(self) -> dict[str, str]:
         return {
@@ -62,13 +68,14 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": self.name, **self.options}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return records_from_kafka(spark.read.format("kafka").options(**self.read_options()).load())
+        return records_from_kafka(spark.read.format(self.connector).options(**self.read_options()).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return records_from_kafka(spark.readStream.format("kafka").options(**self.read_options()).load())
+        options = {"maxOffsetsPerTrigger": BATCH_RECORDS_PER_CORE * task_slots(spark), **self.read_options()}
+        return records_from_kafka(spark.readStream.format(self.connector).options(**options).load())
 
     def write(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        messages.write.format("kafka").options(**self.write_options()).mode("append").save()
+        messages.write.format(self.connector).options(**self.write_options()).mode("append").save()
 
 
 def records_from_kafka(rows: DataFrame) -> DataFrame:

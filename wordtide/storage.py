@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.settings import is_single_machine
+
 
 class StoredPath:
     """A file or folder on any file system that the session can reach."""
@@ -24,6 +26,9 @@ class StoredPath:
     def uri(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -76,7 +81,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wordtide-"))
     return context.getCheckpointDir()
@@ -109,6 +114,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block."""
+    with scratch_folder(rows.sparkSession, "rows") as folder:
+        yield materialize(rows, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory or disk for a block that reads them several times."""

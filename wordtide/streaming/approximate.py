@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.functions.clock import HOUR_MS
 from wordtide.operators.ranking import top_k
 from wordtide.operators.sketches import frequent_items
 from wordtide.settings import DEFAULT_K, check_k
 from wordtide.sinks.batches import BatchLog
 from wordtide.streaming.run import StreamRun
-from wordtide.streaming.windows import arrival_window_words
+from wordtide.streaming.windows import ArrivalWindows
 
 
 def hourly_top_log(path: str) -> BatchLog:
@@ -29,7 +28,8 @@ def store_hourly_top_words(
     """
     check_k(k)
     parts = (
-        arrival_window_words(records, HOUR_MS, run.disorder_ms)
+        ArrivalWindows(window_seconds=3600)
+        .words(records, run.disorder_ms)
         .groupBy("window", F.pmod(F.xxhash64("word"), F.lit(k)).alias("part"))
         .agg(
             frequent_items("word", k, max_error_share / 2).alias("items"),

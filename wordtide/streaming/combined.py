@@ -1,4 +1,4 @@
-"""Top words, longest word and mean length as one job that reads and splits the topic once."""
+"""Top words, longest word and mean length as one job that reads the topic once."""
 
 from __future__ import annotations
 
@@ -6,20 +6,20 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.functions.stats import mean_length, word_length
-from wordtide.operators.lengths import merged_stats
-from wordtide.operators.records import record_lines
-from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, check_k, length_ms
+from wordtide.functions.stats import mean_length
+from wordtide.functions.text import has_words
+from wordtide.operators.lengths import line_stats, merged_stats
+from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS
 from wordtide.sinks.batches import Batch
 from wordtide.sinks.messages import average_length_messages, longest_word_messages
 from wordtide.sinks.tables import SnapshotTable
 from wordtide.sources.topics import Topic
-from wordtide.streaming.panes import OpenPanes
+from wordtide.streaming.open_windows import OpenWindows
 from wordtide.streaming.run import StreamRun
-from wordtide.streaming.top_words import write_top_words
+from wordtide.streaming.top_words import list_writer
+from wordtide.streaming.windows import ArrivalWindows
 
 # The topics on which consumers expect the top words, the longest word and the mean length.
 OUTPUT_TOPIC_NAMES = ("topK", "maxWordLength", "averageWordLength")
@@ -45,30 +45,21 @@ def publish_all_analytics(
     k: int = DEFAULT_K,
     include_key: bool = True,
 ) -> StreamingQuery:
-    """Publish the same messages as the three separate jobs. All of them derive from one set of word counts."""
-    check_k(k)
-    open_panes = OpenPanes(run, length_ms(window_seconds))
+    """Publish the same messages as the three separate jobs, from one read of each batch."""
+    windows = ArrivalWindows(window_seconds, include_key)
+    write_lists = list_writer(outputs.top_words, windows.window_ms, k)
+    open_windows = OpenWindows(run, windows.open_ms)
     all_time = SnapshotTable(f"{run.checkpoint}/all-time", "sum_length long, word_count long, longest_word string")
 
     def publish(lines: DataFrame, batch: Batch) -> None:
         spark = lines.sparkSession
-        with open_panes.add(lines, batch) as (panes, clock):
-            write_top_words(outputs.top_words, k, open_panes.closed_windows(panes, clock), batch)
-            fresh = panes.where(F.col("fresh_cnt") > 0)
-            if not fresh.isEmpty():
-                parts = _word_stats(fresh).unionByName(all_time.read(spark, before=batch))
+        with open_windows.add(lines, batch) as counted:
+            write_lists(counted.closed, batch)
+            if not lines.where(has_words("line")).isEmpty():
+                parts = line_stats(lines.select("line")).unionByName(all_time.read(spark, before=batch))
                 all_time.replace(parts.agg(*merged_stats()), batch)
                 so_far = all_time.read(spark).select("*", mean_length())
                 outputs.longest_word.write(longest_word_messages(so_far), batch)
                 outputs.average_length.write(average_length_messages(so_far), batch)
 
-    return run.for_each_batch(record_lines(records, "arrival_ts", include_key=include_key), publish)
-
-
-def _word_stats(counts: DataFrame) -> DataFrame:
-    """What each word's fresh occurrences add to the all-time statistics."""
-    return counts.select(
-        (word_length("word") * F.col("fresh_cnt")).alias("sum_length"),
-        F.col("fresh_cnt").alias("word_count"),
-        F.col("word").alias("longest_word"),
-    )
+    return run.for_each_batch(windows.lines(records, "arrival_ts"), publish)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +12,8 @@ from wordtide.operators.words import tokenize
 from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, check_k, length_ms
 from wordtide.sinks.batches import Batch, BatchLog
 from wordtide.sinks.tables import KeyedTable, SnapshotTable
-from wordtide.storage import cached
-from wordtide.streaming.panes import ClockAdvance
+from wordtide.storage import cached, stored
+from wordtide.streaming.arrival_clock import ArrivalClock, ClockAdvance
 from wordtide.streaming.run import StreamRun
 from wordtide.streaming.windows import SenderWindows
 
@@ -39,18 +37,31 @@ def keep_corrected_top_words(
     a window's counts are dropped and its list is final.
     """
     windows = SenderWindows(window_seconds, lateness_seconds=horizon_seconds)
-    lists = CorrectedLists(path, window_seconds, k)
+    lists, arrival_clock = CorrectedLists(path, window_seconds, k), ArrivalClock(run)
+
+    def apply(totals: DataFrame, batch: Batch) -> None:
+        marked = totals.withColumn("is_word", F.col("word").isNotNull())
+        # Stored and not cached: a self-join misses the cache, and would run the stateful step again.
+        with stored(contenders(marked, k, [*_WINDOW, "is_word"], ["cnt", "on_time_cnt"])) as thinned:
+            clock = arrival_clock.advance(thinned.select(F.timestamp_millis("arrival_ms").alias("arrival_ts")), batch)
+            lists.publish_first(thinned.where("is_word"), clock, batch)
+            lists.correct(thinned.where("is_word"), batch)
+
+    return run.for_each_batch(_running_totals(records, windows, run.disorder_ms), apply, "update")
+
+
+def _running_totals(records: DataFrame, windows: SenderWindows, disorder_ms: int) -> DataFrame:
+    """Each window's word counts so far, in all records and in those that came on time."""
     on_time = (overdue_ms("event_ts", "arrival_ts", windows.window_ms) < 0).alias("on_time")
     arrival_ms = F.unix_millis("arrival_ts").alias("arrival_ms")
-    lines = windows.lines(records, on_time, arrival_ms, disorder_ms=run.disorder_ms)
+    lines = windows.watermarked_lines(records, on_time, arrival_ms, disorder_ms=disorder_ms)
     # Every record also counts as one null word, whose row tells how far arrivals have come.
     words = tokenize(lines.withColumn("line", F.explode(F.array("line", F.lit("")))), keep_wordless=True)
-    counts = words.groupBy(*words.drop("on_time", "arrival_ms").columns).agg(
+    return words.groupBy(*words.drop("on_time", "arrival_ms").columns).agg(
         F.count("*").alias("cnt"),
         F.count_if("on_time").alias("on_time_cnt"),
         F.max("arrival_ms").alias("arrival_ms"),
     )
-    return run.for_each_batch(counts, partial(lists.apply, disorder_ms=run.disorder_ms), "update")
 
 
 class CorrectedLists:
@@ -67,7 +78,6 @@ class CorrectedLists:
             f"{path}/current_lists", _LIST_SCHEMA, keys=[*_WINDOW, "word"], deleted=F.col("rnk").isNull()
         )
         self._unpublished = SnapshotTable(f"{path}/unpublished", _LIST_SCHEMA)
-        self._latest_arrival = SnapshotTable(f"{path}/latest_arrival", "arrival_ms long")
 
     def compare(self, spark: SparkSession) -> DataFrame:
         """Each window's first list beside its current one; count and rank are null where a word is not listed."""
@@ -75,24 +85,8 @@ class CorrectedLists:
         final = self.current_lists.read(spark).toDF(*_WINDOW, "word", "final_cnt", "final_rnk")
         return first.join(final, [*_WINDOW, "word"], "full")
 
-    def apply(self, updated: DataFrame, batch: Batch, disorder_ms: int) -> None:
-        """Take in the new totals of the words that a batch brought."""
-        marked = updated.withColumn("is_clock", F.col("word").isNull())
-        with cached(contenders(marked, self._k, [*_WINDOW, "is_clock"], ["cnt", "on_time_cnt"])) as thinned:
-            clock = self._advance_clock(thinned.where("is_clock"), batch, disorder_ms)
-            grown = thinned.where(~F.col("is_clock"))
-            self._publish_first_lists(grown, clock, batch)
-            self._correct_lists(grown, batch)
-
-    def _advance_clock(self, updated: DataFrame, batch: Batch, disorder_ms: int) -> ClockAdvance:
-        spark = updated.sparkSession
-        before = self._latest_arrival.read(spark, before=batch)
-        latest = F.max("arrival_ms").alias("arrival_ms")
-        self._latest_arrival.replace(updated.select("arrival_ms").unionByName(before).agg(latest), batch)
-        now = self._latest_arrival.read(spark)
-        return ClockAdvance.of(before.agg(latest).first()[0], now.first()[0], disorder_ms)
-
-    def _publish_first_lists(self, grown: DataFrame, clock: ClockAdvance, batch: Batch) -> None:
+    def publish_first(self, grown: DataFrame, clock: ClockAdvance, batch: Batch) -> None:
+        """Take the new on-time totals into the lists of the open windows, and publish those that close."""
         window_end = F.col("window_start_ms") + self._window_ms
         on_time = grown.withColumn("cnt", F.col("on_time_cnt")).where(
             (F.col("cnt") > 0) & (window_end > clock.before_ms)
@@ -102,11 +96,11 @@ class CorrectedLists:
             self.first_lists.append(lists.where(clock.closes(window_end)), batch)
             self._unpublished.replace(lists.where(clock.leaves_open(window_end)), batch)
 
-    def _correct_lists(self, grown: DataFrame, batch: Batch) -> None:
-        touched = grown.select(*_WINDOW).distinct()
-        with cached(self.current_lists.read(grown.sparkSession, before=batch, matching=touched)) as stored:
-            old = stored.withColumnsRenamed({"cnt": "old_cnt", "rnk": "old_rnk"})
-            # A displaced word comes out of this join without a rank, which deletes it from the table.
-            paired = refresh_top_k(stored, grown, self._k, _WINDOW).join(old, [*_WINDOW, "word"], "full")
-            unchanged = F.col("cnt").eqNullSafe(F.col("old_cnt")) & F.col("rnk").eqNullSafe(F.col("old_rnk"))
-            self.current_lists.merge(paired.where(~unchanged), batch)
+    def correct(self, grown: DataFrame, batch: Batch) -> None:
+        """Take the new totals into the current lists, writing only the rows that change."""
+        listed = self.current_lists.read(grown.sparkSession, before=batch, matching=grown.select(*_WINDOW).distinct())
+        old = listed.withColumnsRenamed({"cnt": "old_cnt", "rnk": "old_rnk"})
+        # A displaced word comes out of this join without a rank, which deletes it from the table.
+        paired = refresh_top_k(listed, grown, self._k, _WINDOW).join(old, [*_WINDOW, "word"], "full")
+        unchanged = F.col("cnt").eqNullSafe(F.col("old_cnt")) & F.col("rnk").eqNullSafe(F.col("old_rnk"))
+        self.current_lists.merge(paired.where(~unchanged), batch)

@@ -47,14 +47,14 @@ def archive_table(path: str) -> HourlyTable:
 def archive_topic(records: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Store each record once, unchanged, in :func:`archive_table`.
 
-    All deliveries of a record have the same arrival time, so a batch is checked against just the hours it
-    touches. That needs no state, catches a copy however late it comes, and makes a retried batch add only
+    All deliveries of a record have the same arrival time, so a batch is checked against just the time it
+    spans. That needs no state, catches a copy however late it comes, and makes a retried batch add only
     what its first attempt did not.
     """
     archive = archive_table(path)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         with cached(rows.dropDuplicates(list(RECORD_ID))) as delivered:
-            archive.append(delivered.join(archive.read_hours_of(delivered), list(RECORD_ID), "left_anti"))
+            archive.append(delivered.join(archive.read_times_of(delivered), list(RECORD_ID), "left_anti"))
 
     return run.for_each_batch(records, store)

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtide.functions.clock import window_start
 from wordtide.functions.text import joined_line
-from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, check_k, length_ms
+from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, length_ms
 from wordtide.sinks.batches import Batch
 from wordtide.sinks.tables import SnapshotTable
 from wordtide.sources.topics import Topic
 from wordtide.storage import cached
-from wordtide.streaming.panes import OpenPanes
+from wordtide.streaming.open_windows import OpenWindows
 from wordtide.streaming.run import StreamRun
-from wordtide.streaming.top_words import write_top_words
+from wordtide.streaming.top_words import list_writer
 
 # Records equal in these columns are copies of one message, whatever their partition and offset.
-_CONTENT = ("record_key", "record_value", "event_ts")
+_CONTENT = ("event_ts", "record_key", "record_value")
 
 
 def publish_top_words_without_repeats(
@@ -35,9 +36,9 @@ def publish_top_words_without_repeats(
     ``dropDuplicatesWithinWatermark`` does neither that nor keep an exact limit, hence the table of the
     messages seen in the last ``repeat_seconds``.
     """
-    check_k(k)
-    repeat_ms = length_ms(repeat_seconds, "repeat_seconds")
-    open_panes = OpenPanes(run, length_ms(window_seconds))
+    repeat_ms, window_ms = length_ms(repeat_seconds, "repeat_seconds"), length_ms(window_seconds)
+    write_lists = list_writer(output, window_ms, k)
+    open_windows = OpenWindows(run, open_ms=window_ms)
     recent = SnapshotTable(
         f"{run.checkpoint}/recent-messages",
         "record_key binary, record_value binary, event_ts timestamp, arrival_ts timestamp",
@@ -45,25 +46,38 @@ def publish_top_words_without_repeats(
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         with cached(_chains(rows, recent.read(rows.sparkSession, before=batch), repeat_ms)) as chains:
-            line = F.when(~F.col("counted"), joined_line("record_key", "record_value"))
-            lines = chains.select(F.col("first_ts").alias("arrival_ts"), line.alias("line"))
-            with open_panes.add(lines, batch) as (panes, clock):
-                write_top_words(output, k, open_panes.closed_windows(panes, clock), batch)
-            unfinished = chains.where(F.unix_millis("last_ts") >= clock.now_ms - repeat_ms)
+            lines = chains.where("is_fresh").select(
+                F.col("last_ts").alias("arrival_ts"),
+                window_start("first_ts", window_ms),
+                F.when(~F.col("counted"), joined_line("record_key", "record_value")).alias("line"),
+            )
+            with open_windows.add(lines, batch) as counted:
+                write_lists(counted.closed, batch)
+            unfinished = chains.where(F.unix_millis("last_ts") >= counted.clock.now_ms - repeat_ms)
             recent.replace(unfinished.withColumnRenamed("last_ts", "arrival_ts"), batch)
 
     return run.for_each_batch(records.select(*_CONTENT, "arrival_ts"), publish)
 
 
 def _chains(fresh: DataFrame, seen: DataFrame, repeat_ms: int) -> DataFrame:
-    """One row per chain of copies that follow each other closely. It is ``counted`` if it began earlier."""
-    return (
+    """One row per chain of copies that follow each other closely.
+
+    A chain is ``counted`` if it began in an earlier batch, and ``is_fresh`` if this one adds to it.
+    """
+    copies = (
         fresh.withColumn("counted", F.lit(False))
         .unionByName(seen.withColumn("counted", F.lit(True)))
-        .groupBy(*_CONTENT, F.session_window("arrival_ts", f"{repeat_ms} milliseconds"))
-        .agg(
-            F.min("arrival_ts").alias("first_ts"),
-            F.max("arrival_ts").alias("last_ts"),
-            F.bool_or("counted").alias("counted"),
-        )
+        .withColumns({"first_ts": F.col("arrival_ts"), "last_ts": F.col("arrival_ts"), "is_fresh": ~F.col("counted")})
     )
+    merged = [
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.bool_or("counted").alias("counted"),
+        F.bool_or("is_fresh").alias("is_fresh"),
+    ]
+    # Copies within one stretch of repeat_ms are surely one chain. Each task merges those before the shuffle,
+    # so a message that floods the topic is down to a row per stretch when the stretches are linked.
+    stretches = copies.groupBy(*_CONTENT, window_start("arrival_ts", repeat_ms)).agg(*merged)
+    reach_micros = F.unix_micros("last_ts") - F.unix_micros("first_ts") + 1000 * repeat_ms
+    reach = F.make_interval(secs=reach_micros.cast("decimal(18, 0)") / 1_000_000)
+    return stretches.groupBy(*_CONTENT, F.session_window("first_ts", reach)).agg(*merged)

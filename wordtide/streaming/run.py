@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wordtide.settings import allowance_ms, session_defaults
+from wordtide.settings import allowance_ms, is_single_machine, session_defaults
 from wordtide.sinks.batches import Batch, new_writer_id
 from wordtide.storage import StoredPath
 
@@ -19,6 +19,8 @@ _STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark's usual way to store a timestamp has no statistics, so a filter on time could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A busy sender's records become sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -40,12 +42,15 @@ class StreamRun:
     interval_seconds: the least time between two batches of a job that keeps running.
     disorder_seconds: how far out of arrival order records may be read, for example because one partition
         lags behind the others. Windows stay open that much longer.
+    backlog: the input is history, so a batch spans many windows. The results are the same, but windowed word
+        counts come much faster. This cannot be changed for an existing checkpoint.
     """
 
     checkpoint: str
     catch_up: bool = False
     interval_seconds: float = 1
     disorder_seconds: float = 0
+    backlog: bool = False
 
     @property
     def disorder_ms(self) -> int:
@@ -55,11 +60,18 @@ class StreamRun:
         """The same settings for one of several queries of a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def pinned(self, spark: SparkSession, name: str, value: str) -> str:
+        """The value that the first run with this checkpoint gave for ``name``."""
+        folder = StoredPath(spark, f"{self.checkpoint}/{name}")
+        if not folder.names():
+            StoredPath(spark, f"{self.checkpoint}/{name}/{value}").make_folder()
+        return folder.names()[0]
+
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Start the query. After a failure ``handle`` gets the same rows and batch again."""
-        writer_id = self._writer_id(rows.sparkSession)
+        writer_id = self.pinned(rows.sparkSession, "writer", new_writer_id())
         writer = rows.writeStream.foreachBatch(lambda part, number: handle(part, Batch(writer_id, number)))
         return self._start(rows.sparkSession, writer.outputMode(output_mode))
 
@@ -80,20 +92,13 @@ class StreamRun:
     def _spark_defaults(self, spark: SparkSession) -> dict[str, str]:
         """A query copies the session's settings when it starts, so these need to hold only for that moment."""
         defaults = dict(_STREAM_DEFAULTS)
-        if spark.sparkContext.master.startswith("local"):
+        if is_single_machine(spark):
             # Every batch commits every state partition, and Spark's 200 are far too many for one machine.
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if StoredPath(spark, self.checkpoint).uri().startswith("file:"):
             defaults |= _LOCAL_CHECKPOINT_DEFAULTS
         return defaults
 
-    def _writer_id(self, spark: SparkSession) -> str:
-        """The name that all runs with this checkpoint write their batches under."""
-        folder = f"{self.checkpoint}/writer"
-        if not StoredPath(spark, folder).names():
-            StoredPath(spark, f"{folder}/{new_writer_id()}").make_folder()
-        return StoredPath(spark, folder).names()[0]
-
 
 def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
     """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""

@@ -42,7 +42,7 @@ class SiteHistory:
         spark = reports.sparkSession
         with cached(reports.distinct()) as received:
             # What a failed attempt at this batch put in the ledger must not hide its reports from the retry.
-            merged = self._ledger.read_hours_of(received).where(F.col("batch_number") < batch.number)
+            merged = self._ledger.read_times_of(received).where(F.col("batch_number") < batch.number)
             with cached(received.join(merged, "report_id", "left_anti")) as fresh:
                 stored = self.history.read(spark, before=batch, matching=fresh.select("site").distinct())
                 self.history.merge(revise_history(stored, fresh), batch)

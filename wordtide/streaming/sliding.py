@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.operators.records import record_lines
 from wordtide.operators.sliding import sliding_top_k
 from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, check_k, length_ms
 from wordtide.sinks.batches import Batch
 from wordtide.sinks.messages import word_count_messages
 from wordtide.sources.topics import Topic
-from wordtide.streaming.panes import OpenPanes
+from wordtide.storage import cached
+from wordtide.streaming.open_windows import OpenWindows
 from wordtide.streaming.run import StreamRun
+from wordtide.streaming.windows import ArrivalWindows
 
 
 def publish_sliding_top_words(
@@ -27,18 +28,19 @@ def publish_sliding_top_words(
 ) -> StreamingQuery:
     """Publish the top words of the last ``window_seconds`` of arrivals every ``slide_seconds``.
 
-    A word is counted and kept once, in its pane, and not in each of the windows that overlap there.
+    A word is counted and kept once, in its pane of one slide, and not in each of the windows that overlap there.
     """
     check_k(k)
     window_ms, slide_ms = length_ms(window_seconds), length_ms(slide_seconds, "slide_seconds")
     if window_ms % slide_ms:
         raise ValueError(f"window_seconds must be a multiple of slide_seconds, got {window_seconds}/{slide_seconds}")
-    open_panes = OpenPanes(run, window_ms, slide_ms)
+    open_panes = OpenWindows(run, open_ms=window_ms)
+    window_end = F.col("window_start_ms") + window_ms
 
     def publish(lines: DataFrame, batch: Batch) -> None:
-        with open_panes.add(lines, batch) as (panes, clock):
-            window_end = F.col("window_start_ms") + window_ms
-            lists = sliding_top_k(panes, window_ms, slide_ms, k).where(clock.closes(window_end))
+        with open_panes.add(lines, batch) as counted, cached(counted.counts):
+            panes = counted.counts.withColumnRenamed("window_start_ms", "pane_start_ms")
+            lists = sliding_top_k(panes, window_ms, slide_ms, k, wanted=counted.clock.closes(window_end))
             output.write(word_count_messages(lists.withColumn("window_end_ms", window_end)), batch)
 
-    return run.for_each_batch(record_lines(records, "arrival_ts"), publish)
+    return run.for_each_batch(ArrivalWindows(slide_seconds).lines(records, "arrival_ts"), publish)

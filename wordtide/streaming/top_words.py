@@ -1,27 +1,25 @@
 """Jobs that publish the most frequent words of every tumbling window, once, when it closes.
 
-Spark cannot rank a stream, but all counts of a window leave the state store in the same micro-batch.
-Ranking each micro-batch of closed windows is therefore exact.
+Spark cannot rank a stream, but all counts of a window come out in the same micro-batch. Ranking each
+micro-batch of closed windows is therefore exact.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.operators.ranking import top_k
-from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, check_k, length_ms
-from wordtide.sinks.batches import Batch
+from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, check_k
+from wordtide.sinks.batches import Batch, BatchLog
 from wordtide.sinks.messages import word_count_messages
 from wordtide.sources.replay import is_end_of_input
 from wordtide.sources.topics import Topic
 from wordtide.streaming.run import StreamRun
-from wordtide.streaming.windows import SenderWindows, arrival_window_counts
-
-WINDOW_COUNTS_SCHEMA = "window_start_ms long, word string, cnt long"
+from wordtide.streaming.windows import ArrivalWindows, SenderWindows, on_window_close
 
 
 def publish_top_words(
@@ -39,15 +37,13 @@ def publish_top_words(
     ``ignored`` is a table with a ``word`` column, whose words are removed before ranking. That happens after
     counting, when a filler word is down to one row per window.
     """
-    check_k(k)
-    counts = arrival_window_counts(records, length_ms(window_seconds), run.disorder_ms, include_key)
+    windows = ArrivalWindows(window_seconds, include_key)
+    write_lists = list_writer(output, windows.window_ms, k)
 
     def publish(closed: DataFrame, batch: Batch) -> None:
-        if ignored is not None:
-            closed = closed.join(ignored, "word", "left_anti")
-        write_top_words(output, k, closed, batch)
+        write_lists(closed if ignored is None else closed.join(ignored, "word", "left_anti"), batch)
 
-    return run.for_each_batch(counts, publish)
+    return on_window_close(records, windows, run, publish)
 
 
 def publish_top_words_by_sender_time(
@@ -66,18 +62,19 @@ def publish_top_words_by_sender_time(
     Records that are ``unstamped``, too far ``ahead`` or too ``late`` go to a table at ``set_aside_path``,
     with a folder for each ``reason``.
     """
-    check_k(k)
     windows = SenderWindows(window_seconds, lateness_seconds, max_ahead_seconds)
-    window_end = F.col("window_start_ms") + windows.window_ms
-    counts = windows.counts(records, run.disorder_ms).withColumn("window_end_ms", window_end)
     judged = records.where(~is_end_of_input()).withColumn("reason", windows.refusal())
     refused = judged.where(F.col("reason").isNotNull())
     return [
-        run.part("top-words").for_each_batch(counts, partial(write_top_words, output, k)),
+        on_window_close(records, windows, run.part("top-words"), list_writer(output, windows.window_ms, k)),
         run.part("set-aside").append_files(refused, set_aside_path, partition_by=["reason"]),
     ]
 
 
+def closed_counts_log(path: str) -> BatchLog:
+    return BatchLog(path, "window_start_ms long, word string, cnt long")
+
+
 def store_closed_window_counts(
     records: DataFrame,
     path: str,
@@ -86,11 +83,17 @@ def store_closed_window_counts(
     window_seconds: float = DEFAULT_WINDOW_SECONDS,
     lateness_seconds: float = 0,
 ) -> StreamingQuery:
-    """Append all word counts of every sender-time window to a table when it closes; none is ever revised."""
+    """Append all word counts of every sender-time window to :func:`closed_counts_log` when it closes, for good."""
     windows = SenderWindows(window_seconds, lateness_seconds)
-    return run.append_files(windows.counts(records, run.disorder_ms), path)
+    return on_window_close(records, windows, run, closed_counts_log(path).append)
+
+
+def list_writer(output: Topic, window_ms: int, k: int) -> Callable[[DataFrame, Batch], None]:
+    """A function that ranks the complete counts of some windows and publishes their lists."""
+    check_k(k)
 
+    def write(closed: DataFrame, batch: Batch) -> None:
+        lists = top_k(closed, k, ["window_start_ms"]).withColumn("window_end_ms", F.col("window_start_ms") + window_ms)
+        output.write(word_count_messages(lists), batch)
 
-def write_top_words(output: Topic, k: int, closed: DataFrame, batch: Batch) -> None:
-    """Rank the complete counts of some windows and publish their lists."""
-    output.write(word_count_messages(top_k(closed, k, ["window_start_ms"])), batch)
+    return write

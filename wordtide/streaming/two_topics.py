@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.operators.records import record_lines, value_lines
-from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, check_k, length_ms
+from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS
 from wordtide.sinks.batches import Batch
 from wordtide.sources.topics import Topic
-from wordtide.streaming.panes import OpenPanes
+from wordtide.streaming.open_windows import OpenWindows
 from wordtide.streaming.run import StreamRun
-from wordtide.streaming.top_words import write_top_words
+from wordtide.streaming.top_words import list_writer
+from wordtide.streaming.windows import ArrivalWindows
 
 
 def publish_top_words_of_two_topics(
@@ -29,16 +29,17 @@ def publish_top_words_of_two_topics(
     The keys of the numbered topic are not text and give no words. The headers ``text_cnt`` and
     ``numbered_cnt`` say where a word's occurrences came from.
 
-    How far each topic has come is stored with the open windows. Two watermarks would not do: a restart
+    How far each topic has come is stored with the checkpoint. Two watermarks would not do: a restart
     keeps only the lower one, and a topic that had ended before it would then hold every window open.
     """
-    check_k(k)
-    open_panes = OpenPanes(run, length_ms(window_seconds), sources=["text", "numbered"])
-    text = record_lines(text_records, "arrival_ts", F.lit("text").alias("source"))
-    numbered = value_lines(numbered_records, "arrival_ts", F.lit("numbered").alias("source"))
+    windows, keyless = ArrivalWindows(window_seconds), ArrivalWindows(window_seconds, include_key=False)
+    write_lists = list_writer(output, windows.window_ms, k)
+    open_windows = OpenWindows(run, windows.open_ms, sources=["text", "numbered"])
+    text = windows.lines(text_records, "arrival_ts", F.lit("text").alias("source"))
+    numbered = keyless.lines(numbered_records, "arrival_ts", F.lit("numbered").alias("source"))
 
     def publish(lines: DataFrame, batch: Batch) -> None:
-        with open_panes.add(lines, batch) as (panes, clock):
-            write_top_words(output, k, open_panes.closed_windows(panes, clock), batch)
+        with open_windows.add(lines, batch) as counted:
+            write_lists(counted.closed, batch)
 
     return run.for_each_batch(text.unionByName(numbered), publish)

@@ -1,4 +1,4 @@
-"""Windowed word counts on a stream. In append mode each window comes out once, whole, when it closes.
+"""Windowed word counts on a stream. Each window comes out once, whole, when it closes.
 
 Time always advances with ``arrival_ts``. A sender's clock may decide which window a record belongs to,
 but never when a window closes: a single record stamped a year ahead would make all others late.
@@ -6,15 +6,22 @@ but never when a window closes: a single record stamped a year ahead would make
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from wordtide.functions import ColumnOrName
 from wordtide.functions.clock import overdue_ms, window_start
 from wordtide.functions.text import joined_line
+from wordtide.operators.records import record_lines
 from wordtide.operators.words import count_words, record_words, tokenize
 from wordtide.settings import DEFAULT_WINDOW_SECONDS, allowance_ms, length_ms
+from wordtide.sinks.batches import Batch
+from wordtide.streaming.open_windows import OpenWindows
+from wordtide.streaming.run import StreamRun
 
 
 def with_arrival_watermark(records: DataFrame, disorder_ms: int = 0) -> DataFrame:
@@ -22,24 +29,35 @@ def with_arrival_watermark(records: DataFrame, disorder_ms: int = 0) -> DataFram
     return records.withWatermark("arrival_ts", f"{disorder_ms} milliseconds")
 
 
-def arrival_window_words(
-    records: DataFrame, window_ms: int, disorder_ms: int = 0, include_key: bool = True
-) -> DataFrame:
-    """One row per ``word`` with the tumbling ``window`` that its record arrived in."""
-    window = F.window("arrival_ts", f"{window_ms} milliseconds")
-    return record_words(with_arrival_watermark(records, disorder_ms), window, include_key=include_key)
+@dataclass(frozen=True)
+class ArrivalWindows:
+    """Tumbling windows of arrival time. They admit every record, and close at their end."""
+
+    window_seconds: float = DEFAULT_WINDOW_SECONDS
+    include_key: bool = True
 
+    @property
+    def window_ms(self) -> int:
+        return length_ms(self.window_seconds)
 
-def arrival_window_counts(
-    records: DataFrame, window_ms: int, disorder_ms: int = 0, include_key: bool = True
-) -> DataFrame:
-    """Word counts per tumbling window of arrival time."""
-    return count_words(arrival_window_words(records, window_ms, disorder_ms, include_key)).select(
-        F.unix_millis("window.start").alias("window_start_ms"),
-        F.unix_millis("window.end").alias("window_end_ms"),
-        "word",
-        "cnt",
-    )
+    @property
+    def open_ms(self) -> int:
+        """The time from a window's start until it closes."""
+        return self.window_ms
+
+    def lines(self, records: DataFrame, *keep: ColumnOrName) -> DataFrame:
+        """The ``keep`` columns, and each record's ``window_start_ms`` and ``line``."""
+        return record_lines(records, *keep, window_start("arrival_ts", self.window_ms), include_key=self.include_key)
+
+    def words(self, records: DataFrame, disorder_ms: int = 0) -> DataFrame:
+        """One row per ``word`` with its ``window``, which the watermark closes."""
+        window = F.window("arrival_ts", f"{self.window_ms} milliseconds")
+        return record_words(with_arrival_watermark(records, disorder_ms), window, include_key=self.include_key)
+
+    def counts(self, records: DataFrame, disorder_ms: int = 0) -> DataFrame:
+        """The streaming aggregation that counts the words of each window."""
+        counts = count_words(self.words(records, disorder_ms))
+        return counts.select(F.unix_millis("window.start").alias("window_start_ms"), "word", "cnt")
 
 
 @dataclass(frozen=True)
@@ -60,6 +78,11 @@ class SenderWindows:
     def window_ms(self) -> int:
         return length_ms(self.window_seconds)
 
+    @property
+    def open_ms(self) -> int:
+        """The time from a window's start until it closes."""
+        return self.window_ms + self._wait_ms()
+
     def refusal(self) -> Column:
         """Why a record does not count: ``unstamped``, ``ahead`` or ``late``. Null if it does."""
         reason = F.when(F.col("event_ts").isNull(), "unstamped")
@@ -71,26 +94,55 @@ class SenderWindows:
             reason = reason.when(overdue_ms("event_ts", "arrival_ts", self.window_ms) >= self._wait_ms(), "late")
         return reason
 
-    def lines(self, records: DataFrame, *keep: Column, disorder_ms: int = 0) -> DataFrame:
-        """Each record's ``line`` and ``window_start_ms``, and ``closes_at`` if windows close at all.
+    def lines(self, records: DataFrame, *keep: ColumnOrName) -> DataFrame:
+        """The ``keep`` columns, and each record's ``window_start_ms`` and ``line``.
 
-        A refused record loses its line but is not filtered out, as it must still move the watermark.
+        A refused record loses its line but is not filtered out, as its arrival must still move time on.
         """
-        start = window_start("event_ts", self.window_ms)
         line = F.when(self.refusal().isNull(), joined_line("record_key", "record_value")).alias("line")
+        return records.select(*keep, window_start("event_ts", self.window_ms), line)
+
+    def watermarked_lines(self, records: DataFrame, *keep: ColumnOrName, disorder_ms: int = 0) -> DataFrame:
+        """:meth:`lines`, with ``closes_at`` to group by if windows close at all."""
         if self.lateness_seconds is None:
-            return records.select(*keep, start, line)
+            return self.lines(records, *keep)
         timed = with_arrival_watermark(records, disorder_ms)
         # Spark closes a group when the watermark passes the key column that carries the watermark's
         # metadata. Handing that metadata to the closing time lets arrivals close the senders' windows.
-        closes_at = F.timestamp_millis(start + self.window_ms + self._wait_ms()).alias(
+        closes_at = F.timestamp_millis(window_start("event_ts", self.window_ms) + self.open_ms).alias(
             "closes_at", metadata=timed.schema["arrival_ts"].metadata
         )
-        return timed.select(*keep, closes_at, start, line)
+        return self.lines(timed, *keep, closes_at)
 
     def counts(self, records: DataFrame, disorder_ms: int = 0) -> DataFrame:
-        """Word counts of the admitted records per window."""
-        return count_words(tokenize(self.lines(records, disorder_ms=disorder_ms))).drop("closes_at")
+        """The streaming aggregation that counts the words of each window's admitted records."""
+        return count_words(tokenize(self.watermarked_lines(records, disorder_ms=disorder_ms))).drop("closes_at")
 
     def _wait_ms(self) -> int:
         return allowance_ms(self.lateness_seconds, "lateness_seconds")
+
+
+def on_window_close(
+    records: DataFrame,
+    windows: ArrivalWindows | SenderWindows,
+    run: StreamRun,
+    handle: Callable[[DataFrame, Batch], None],
+) -> StreamingQuery:
+    """Start a query that hands ``(window_start_ms, word, cnt)`` of the windows that each batch closes to ``handle``.
+
+    A live window is added to by many batches, so its counts are kept in the state store. In a backlog it is
+    the other way round, and putting every count into the store and taking it out would double the work.
+    """
+    kind = "backlog" if run.backlog else "live"
+    if run.pinned(records.sparkSession, "windows", kind) != kind:
+        raise ValueError(f"{run.checkpoint} was not started as a {kind} run and cannot become one")
+    if not run.backlog:
+        return run.for_each_batch(windows.counts(records, run.disorder_ms), handle)
+
+    open_windows = OpenWindows(run, windows.open_ms)
+
+    def count(lines: DataFrame, batch: Batch) -> None:
+        with open_windows.add(lines, batch) as counted:
+            handle(counted.closed, batch)
+
+    return run.for_each_batch(windows.lines(records, "arrival_ts"), count)
