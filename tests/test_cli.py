@@ -5,8 +5,8 @@ import pytest
 from tests.support import assert_matches_sql, number_key, tuples
 from wordtide import cli
 from wordtide.jobs.backfill import read_backfill
+from wordtide.plans.auditing import IDLE_PERIODS_SQL
 from wordtide.plans.live_top_words import TOP_WORDS_IGNORING_LISTED_SQL
-from wordtide.plans.reading import IDLE_PERIODS_SQL
 from wordtide.sinks.messages import decode_average_length, decode_word_counts
 from wordtide.sources.topics import FolderTopic, KafkaTopic
 
@@ -31,6 +31,14 @@ def test_published_pairs_feed_an_analysis(spark, tmp_path, out):
     assert tuples(decode_average_length(FolderTopic(out).read(spark)), "avg_length") == [(3.0,)]
 
 
+def test_published_messages_are_shown_decoded(spark, out, capsys):
+    wordtide("publish", out, "--pair", -2, "older")
+    wordtide("publish", out, "--pair", 65, "newer")
+    wordtide("show", "publish", out, "--last", 1)
+    shown = capsys.readouterr().out
+    assert "|65 " in shown and "newer" in shown and "older" not in shown
+
+
 def test_a_replay_that_is_run_again_publishes_nothing_twice(spark, awkward_dir, tmp_path, out):
     options = ["--checkpoint", tmp_path / "checkpoint", "--replay", "--ignored", f"{awkward_dir}/listed_words.parquet"]
     for _ in range(2):
@@ -47,6 +55,13 @@ def test_an_archive_can_be_backfilled_from(spark, awkward_dir, tmp_path, out):
     assert lists and all(row["rnk"] == 1 and row["window_start_ms"] % 3_600_000 == 0 for row in lists)
 
 
+def test_an_audit_finds_nothing_wrong_with_a_clean_run(spark, awkward_dir, tmp_path, out):
+    records, topic = f"{awkward_dir}/topic_records.parquet", tmp_path / "top"
+    wordtide("top-words", records, topic, "--checkpoint", tmp_path / "checkpoint", "--replay", "--k", 2)
+    wordtide("audit-published", topic, records, out, "--k", 2)
+    assert set(tuples(spark.read.parquet(out).drop("window_start_ms"))) == {(0, 0, 0, 0)}
+
+
 def test_a_report_is_written_where_asked(spark, awkward_dir, out):
     wordtide("report", "idle_periods", awkward_dir, "--output", out)
     assert_matches_sql(spark.read.parquet(out), IDLE_PERIODS_SQL, awkward_dir)
@@ -60,9 +75,10 @@ def test_an_impossible_setting_is_a_usage_error(spark, feed, tmp_path, out, caps
 
 
 @pytest.mark.parametrize("command", cli.STREAM_COMMANDS)
-def test_every_streaming_command_starts_with_its_defaults(spark, feed, tmp_path, out, command):
+def test_every_streaming_command_starts_with_its_defaults(spark, awkward_dir, feed, tmp_path, out, command):
     required = {
         "top-words-sender-time": ["--set-aside-path", tmp_path / "aside"],
+        "watched-words": ["--watched", f"{awkward_dir}/listed_words.parquet"],
         "top-words-two-topics": ["--numbered-records", feed.path],
     }
     wordtide(command, feed.path, out, "--checkpoint", tmp_path / "checkpoint", "--catch-up", *required.get(command, []))

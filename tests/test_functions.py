@@ -44,9 +44,11 @@ def test_ill_formed_bytes_are_repaired_as_unicode_recommends(spark):
     edges = bytes.fromhex("41 80 8f 90 9f a0 bf c1 c2 e0 ed ef f0 f4 f5")
     samples = [bytes(each) for size in range(5) for each in itertools.product(edges, repeat=size)]
     repaired = [sample.decode(errors="replace") for sample in samples]
-    figures = F.struct(text.text_of("x"), text.is_malformed("x"), text.words_of(text.text_of("x")))
+    words, raw_words = text.words_of(text.text_of("x")), text.words_of(text.raw_line("x"))
+    figures = F.struct(text.text_of("x"), text.is_malformed("x"), words, raw_words)
     assert [tuple(row) for row in evaluate(spark, "binary", samples, figures)] == [
-        (fixed, fixed.encode() != sample, words_in(sample)) for sample, fixed in zip(samples, repaired)
+        (fixed, fixed.encode() != sample, words_in(sample), words_in(sample))
+        for sample, fixed in zip(samples, repaired)
     ]
 
 

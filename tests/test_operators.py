@@ -8,14 +8,15 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, number_key, record, tuples
-from wordtide.operators import health, lengths, top_words
+from tests.support import T0, frame, number_key, record, tuples
+from wordtide.operators import audits, health, lengths, words
 from wordtide.operators.ranking import refresh_top_k, top_k
 from wordtide.operators.records import decode_numbered_records, record_lines, tumbling_window, value_lines
 from wordtide.operators.scan import running_max, running_min, running_sum, scan
 from wordtide.operators.sliding import sliding_top_k
 from wordtide.operators.top_words import top_word_lists, top_word_senders, top_words_per_window
 from wordtide.operators.words import count_words, tokenize
+from wordtide.sinks.messages import word_count_messages
 
 GREETINGS = ["hi there", "hi", "hi sue bob", "hi sue", "hi bob"]
 
@@ -140,7 +141,9 @@ def test_scan_carries_totals_across_blocks_and_nulls(spark, include_current):
 def test_sliding_lists_equal_brute_force(spark, spread):
     dice = random.Random(spread)
     panes = {
-        (pane, f"w{word}"): dice.randint(1, spread) for pane in range(-20, 200, 10) for word in dice.sample(range(25), 9)
+        (pane, f"w{word}"): dice.randint(1, spread)
+        for pane in range(-20, 200, 10)
+        for word in dice.sample(range(25), 9)
     }
     # Never a leader of any pane, yet first in every window that covers several of these.
     panes |= {(pane, "steady"): 50 for pane in range(500, 560, 10)}
@@ -148,10 +151,12 @@ def test_sliding_lists_equal_brute_force(spark, spread):
     windows = defaultdict(Counter)
     for ((pane, word), cnt), back in itertools.product(panes.items(), range(0, 40, 10)):
         windows[pane - back][word] += cnt
-    rows = spark.createDataFrame([(*key, cnt) for key, cnt in panes.items()], "pane_start_ms long, word string, cnt long")
-    assert sorted(map(tuple, sliding_top_k(rows, 40, 10, 3).collect())) == sorted(
-        (start, *entry) for start, counts in windows.items() for entry in ranked(counts, 3)
-    )
+    schema = "pane_start_ms long, word string, cnt long"
+    rows = spark.createDataFrame([(*key, cnt) for key, cnt in panes.items()], schema)
+    with sliding_top_k(rows, 40, 10, 3) as lists:
+        assert sorted(map(tuple, lists.collect())) == sorted(
+            (start, *entry) for start, counts in windows.items() for entry in ranked(counts, 3)
+        )
 
 
 def test_a_word_can_lead_an_hour_without_leading_a_minute(spark):
@@ -160,9 +165,9 @@ def test_a_word_can_lead_an_hour_without_leading_a_minute(spark):
     assert ([tuple(entry) for entry in hour["top_words"]], hour["word_count"]) == ([("steady", 3)], 9)
 
 
-@pytest.mark.parametrize("broadcast_limit", [top_words.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_limit", [words.MAX_BROADCAST_BYTES, 0])
 def test_sender_ties_go_to_the_null_key_and_then_to_the_lowest_unsigned_byte(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(top_words, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(words, "MAX_BROADCAST_BYTES", broadcast_limit)
     uses = [("x", None), ("x", b""), ("y", b"\x80"), ("y", b"\x7f")]
     result = top_word_senders(frame(spark, [record(0, word, key) for word, key in uses]))
     assert tuples(result, "word", "sender_count", "top_sender_hex") == [("x", 2, None), ("y", 2, "7F")]
@@ -178,3 +183,25 @@ def test_a_backward_step_is_seen_across_stretches_without_times(spark):
 def test_a_silence_counts_from_exactly_ten_seconds(spark):
     records = frame(spark, [record(at, None) for at in (1, 10_000, 20_000, 34_999)])
     assert tuples(health.idle_periods(records)) == [(0, 10_000, 20_000, 1), (0, 20_000, 34_999, 1)]
+
+
+def test_each_list_entry_gets_its_first_problem(spark):
+    entries = [("a", "ignore"), ("a", "ignore"), ("a", "Watch"), ("b", "ignore"), ("b", "watch"), ("c", "watch")]
+    listed = spark.createDataFrame([*entries, ("a\n", "watch"), (None, "watch")], "word string, list_name string")
+    assert tuples(audits.audit_word_lists(listed, frame(spark, [record(0, "a b a")]))) == [
+        ("Watch", "a", 1, 2, "unknown_list"),
+        ("ignore", "a", 2, 2, None),
+        ("ignore", "b", 1, 1, "on_both_lists"),
+        ("watch", None, 1, 0, "not_one_word"),
+        ("watch", "a\n", 1, 0, "not_one_word"),
+        ("watch", "b", 1, 1, "on_both_lists"),
+        ("watch", "c", 1, 0, "never_seen"),
+    ]
+
+
+def test_an_audit_tells_apart_the_ways_in_which_a_topic_can_be_wrong(spark):
+    records = frame(spark, [record(at, "a a b") for at in (0, 5000, 10_000)])
+    sent = [(T0, "a", 2), (T0, "b", 1), (T0, "b", 1), (T0 + 5000, "a", 2), (T0 + 5000, "a", 3), (T0 + 5000, "z", 1)]
+    messages = word_count_messages(spark.createDataFrame(sent, "window_start_ms long, word string, cnt long"))
+    findings = audits.audit_published_top_words(messages.toDF("record_key", "record_value", "headers"), records)
+    assert tuples(findings) == [(0, 0, 0, 0, 1), (5000, 1, 1, 1, 1), (10_000, 2, 0, 0, 0)]

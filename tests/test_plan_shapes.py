@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a report still runs on a very large table."""
 
+import inspect
 import re
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from wordtide.plans import lengths, reading, stored_top_words
 from wordtide.plans.catalog import all_plans
 
-REPORTS = {name: plan for name, plan in all_plans().items() if plan.__module__.endswith(("lengths", "stored_top_words"))}
+REPORTS = {name: plan for name, plan in all_plans().items() if inspect.getmodule(plan) in (lengths, stored_top_words)}
 
 # Reports whose first shuffle moves stored intermediate rows, which are already reduced and evenly spread.
 STARTING_FROM_BLOCKS = {"running_aggregate", "longest_word_changes", "vocabulary_ranked"}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import END, Feed, number_key, record, tuples
 from wordtide.functions.wire import number_header
+from wordtide.operators import words
 from wordtide.sinks.messages import decode_word_counts
 from wordtide.sources.topics import FolderTopic
 from wordtide.streaming import top_words
@@ -14,9 +15,10 @@ from wordtide.streaming.corrections import CorrectedLists, keep_corrected_top_wo
 from wordtide.streaming.repeats import publish_top_words_without_repeats
 from wordtide.streaming.run import StreamRun, await_all
 from wordtide.streaming.sessions import session_log, store_key_sessions
-from wordtide.streaming.sliding import publish_sliding_top_words
+from wordtide.streaming.sliding import publish_sliding_top_words, sliding_lengths_log, store_sliding_length_stats
 from wordtide.streaming.two_topics import publish_top_words_of_two_topics
 from wordtide.streaming.wall_clock import stop_when_quiet, with_reader_clock
+from wordtide.streaming.watched import publish_watched_word_counts
 
 YEAR_MS = 365 * 86_400_000
 
@@ -139,6 +141,24 @@ def test_sliding_windows_close_one_slide_apart(spark, feed, topic, run):
     assert after(END)[3:] == [(5000, "a", 1)]
 
 
+def test_a_long_word_leaves_the_sliding_statistics_again(spark, feed, out, run):
+    def after(*records):
+        store_sliding_length_stats(feed.add(*records).stream(), out, run, window_seconds=10).awaitTermination()
+        return tuples(sliding_lengths_log(out).read(spark), "window_end_ms", "avg_length", "longest_word")
+
+    assert after(record(0, "giant"), record(5000, "a")) == [(5000, 5.0, "giant")]
+    assert after(record(10_000, None), record(20_000, None))[1:] == [(10_000, 3.0, "giant"), (15_000, 1.0, "a")]
+
+
+@pytest.mark.parametrize("broadcast_limit", [words.MAX_BROADCAST_BYTES, 0])
+def test_a_word_that_is_not_watched_still_closes_the_window(spark, feed, topic, run, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(words, "MAX_BROADCAST_BYTES", broadcast_limit)
+    stream = feed.add(record(0, "rare the the rare"), record(60_000, "the")).stream()
+    watched = spark.sql("SELECT explode(array('rare', 'rare', 'absent', NULL)) AS word")
+    publish_watched_word_counts(stream, topic, run, watched=watched).awaitTermination()
+    assert published(spark, topic) == [(0, "rare", 2)]
+
+
 def test_a_sliding_window_must_be_made_of_whole_slides(feed, topic, run):
     with pytest.raises(ValueError, match="multiple"):
         publish_sliding_top_words(feed.stream(), topic, run, window_seconds=12)

@@ -13,13 +13,17 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtide.jobs import backfill, configured_runs, publish
-from wordtide.operators.words import words_on_list
+from wordtide.operators.audits import audit_published_top_words
+from wordtide.operators.records import decode_numbered_records
+from wordtide.operators.words import IGNORE_LIST, WATCH_LIST, words_on_list
 from wordtide.plans.catalog import all_plans
+from wordtide.sinks import messages
 from wordtide.sources.folders import ParquetFolder, TextFolder, listing_per_core
 from wordtide.sources.replay import replay
-from wordtide.sources.tables import REPORT_SCHEMA, SCHEMAS
+from wordtide.sources.tables import RECORD_ORDER, REPORT_SCHEMA, SCHEMAS
 from wordtide.sources.topics import FolderTopic, KafkaTopic, Topic
 from wordtide.streaming import (
     approximate,
@@ -35,6 +39,7 @@ from wordtide.streaming import (
     top_words,
     totals,
     two_topics,
+    watched,
 )
 from wordtide.streaming.run import StreamRun, await_all
 from wordtide.streaming.wall_clock import with_reader_clock
@@ -90,6 +95,8 @@ STREAM_COMMANDS = {
     "top-words-corrected": StreamCommand(corrections.keep_corrected_top_words, closes_windows=True),
     "top-words-hourly": StreamCommand(approximate.store_hourly_top_words, closes_windows=True),
     "closed-counts": StreamCommand(top_words.store_closed_window_counts, closes_windows=True),
+    "watched-words": StreamCommand(watched.publish_watched_word_counts, _topic, closes_windows=True),
+    "sliding-lengths": StreamCommand(sliding.store_sliding_length_stats, closes_windows=True),
     "minute-history": StreamCommand(running.keep_minute_history, closes_windows=True),
     "sessions": StreamCommand(sessions.store_key_sessions, closes_windows=True),
     "leaderboard": StreamCommand(running.keep_leaderboard),
@@ -106,6 +113,14 @@ STREAM_COMMANDS = {
     ),
 }
 
+# How to read the messages of each command that publishes.
+DECODERS = {
+    "top-words": messages.decode_word_counts,
+    "longest-word": messages.decode_longest_word,
+    "average-length": messages.decode_average_length,
+    "publish": decode_numbered_records,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
@@ -149,6 +164,16 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("requests", help="a Parquet table of requested runs")
     command.add_argument("output", help="a new folder")
 
+    command = add("audit-published", audit_published_top_words, _audit_published)
+    command.add_argument("topic", help="the topic that the top words were published to")
+    command.add_argument("input", help="a Parquet table of records")
+    command.add_argument("output", help="a new folder")
+
+    command = add("show", _show, _show)
+    command.add_argument("format", choices=DECODERS, help="the command that published the messages")
+    command.add_argument("topic")
+    command.add_argument("--last", type=int, default=20, help="default: %(default)s")
+
     command = add("report", _report, _report)
     command.add_argument("plan", choices=sorted(all_plans()), metavar="PLAN", help="one of: %(choices)s")
     command.add_argument("data_dir", help="the folder that holds the tables")
@@ -214,9 +239,10 @@ def _run_stream(stream: StreamCommand, spark: SparkSession, args: argparse.Names
         return with_reader_clock(records) if args.reader_clock else records
 
     settings = _settings(stream.job, args)
-    if settings.get("ignored"):
-        listed = ParquetFolder(settings["ignored"], SCHEMAS["listed_words"]).read(spark)
-        settings["ignored"] = words_on_list(listed, "ignore")
+    for name, list_name in (("ignored", IGNORE_LIST), ("watched", WATCH_LIST)):
+        if settings.get(name):
+            listed = ParquetFolder(settings[name], SCHEMAS["listed_words"]).read(spark)
+            settings[name] = words_on_list(listed, list_name)
     if "numbered_records" in settings:
         settings["numbered_records"] = read(settings["numbered_records"], "numbered")
     run = StreamRun(
@@ -250,6 +276,18 @@ def _configured_runs(spark: SparkSession, args: argparse.Namespace) -> None:
     configured_runs.carry_out_runs(ParquetFolder(args.input).read(spark), requests, args.output)
 
 
+def _audit_published(spark: SparkSession, args: argparse.Namespace) -> None:
+    published, records = _topic(args.topic, args).read(spark), ParquetFolder(args.input).read(spark)
+    findings = audit_published_top_words(published, records, **_settings(audit_published_top_words, args))
+    findings.write.parquet(args.output)
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the latest messages of a topic in readable form, newest first."""
+    latest = _topic(args.topic, args).read(spark).orderBy(*map(F.desc, RECORD_ORDER)).limit(args.last)
+    DECODERS[args.format](latest).drop(*latest.columns).show(args.last, truncate=False)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made plan on a folder of stored tables."""
     result = all_plans()[args.plan](spark, args.data_dir)

@@ -34,6 +34,14 @@ def joined_line(key: ColumnOrName, value: ColumnOrName) -> Column:
     return F.concat(value_line(key), F.lit(" "), value_line(value))
 
 
+def raw_line(*parts: ColumnOrName) -> Column:
+    """The parts as one text that is only fit to be split into words.
+
+    Ill-formed bytes separate words just as U+FFFD would, so the pass that repairs them is saved.
+    """
+    return F.concat_ws(" ", *[as_column(part).cast("string") for part in parts])
+
+
 def lines_of(text: ColumnOrName) -> Column:
     """The lines of a text without their endings, blank ones included."""
     return F.regexp_extract_all(text, F.lit(LINE_PATTERN), 1)
@@ -49,6 +57,11 @@ def has_words(text: ColumnOrName) -> Column:
     return as_column(text).rlike(WORD_PATTERN)
 
 
+def is_word(text: ColumnOrName) -> Column:
+    """Whether a text is one word and nothing else. Never null."""
+    return F.coalesce(as_column(text).rlike(rf"\A{WORD_PATTERN}\z"), F.lit(False))
+
+
 def with_successors(words: ColumnOrName) -> Column:
     """Each word of an array as ``(word, next_word)``; the last one has a null ``next_word``."""
     words = as_column(words)

@@ -7,11 +7,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.features import count_vectors
+from wordtide.operators.features import count_vectors, with_features
 from wordtide.operators.ranking import top_k
 from wordtide.operators.words import count_words, record_words
 from wordtide.storage import cached, materialize
@@ -50,7 +49,7 @@ def cluster_senders(profiles: DataFrame, clusters: int = 8, starts: int = 3, see
         known = F.from_json(F.lit(json.dumps(sorted(row["profile"] for row in some))), "array<array<double>>")
         return profiles.withColumn("cluster_id", F.array_position(known, F.col("profile")) - 1)
 
-    points = profiles.withColumn("features", array_to_vector("profile"))
+    points = with_features(profiles, "profile", len(some[0]["profile"]))
     with cached(points.select("features")) as training:
         model = _best_model(training, clusters, starts, seed)
     return model.transform(points).select(*profiles.columns, F.col("prediction").cast("long").alias("cluster_id"))

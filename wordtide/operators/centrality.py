@@ -6,10 +6,10 @@ import itertools
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.settings import session_defaults, shuffle_partitions
+from wordtide.settings import side_session, task_slots
 from wordtide.storage import cached, materialize, scratch_folder
 
 # A common word neighbours much of the vocabulary. Its links are split into chunks of about this size,
@@ -23,7 +23,11 @@ _SWEEPS_PER_CHECK = 10
 _FINEST_TOLERANCE = 1e-10
 
 # All sweeps are alike and evenly spread, so they share their generated code and need no replanning.
-_SWEEP_DEFAULTS = {"spark.sql.codegen.useIdInClassName": "false", "spark.sql.adaptive.enabled": "false"}
+_SWEEP_SETTINGS = {"spark.sql.codegen.useIdInClassName": "false", "spark.sql.adaptive.enabled": "false"}
+
+# A sweep uses all cores, as long as that gives each task between this few and this many links.
+_MIN_LINKS_PER_TASK = 50_000
+_MAX_LINKS_PER_TASK = 5_000_000
 
 _STATE = ("neighbour_count", "score", "previous", "weight")
 
@@ -45,12 +49,19 @@ def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
         ends = links.select(F.explode(F.array("word", "neighbour")).alias("word"))
         degrees = ends.groupBy("word").agg(F.count("*").alias("neighbour_count"))
         nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()), f"{folder}/nodes")
-        chunks = materialize(_chunks(links, nodes), f"{folder}/chunks")
-        with session_defaults(spark, _SWEEP_DEFAULTS):
-            scores = _solve(_first_guess(nodes, damping), chunks, damping, tolerance, folder)
+        materialize(_chunks(links, nodes), f"{folder}/chunks")
+        reader = _sweep_session(spark, links.count()).read
+        first_guess = _first_guess(reader.parquet(f"{folder}/nodes"), damping)
+        solution = _solve(first_guess, reader.parquet(f"{folder}/chunks"), damping, tolerance, folder)
+        scores = spark.read.parquet(solution).select("node", F.col("previous").alias("score"))
         return materialize(nodes.join(scores, "node").select("word", "neighbour_count", "score"))
 
 
+def _sweep_session(spark: SparkSession, link_count: int) -> SparkSession:
+    tasks = max(min(task_slots(spark), link_count // _MIN_LINKS_PER_TASK), link_count // _MAX_LINKS_PER_TASK + 1)
+    return side_session(spark, {**_SWEEP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)})
+
+
 def _chunk_count() -> Column:
     return F.ceil(F.col("neighbour_count") / LINKS_PER_CHUNK)
 
@@ -78,10 +89,10 @@ def _first_guess(nodes: DataFrame, damping: float) -> DataFrame:
     return nodes.withColumns({"score": guess, "previous": guess, "weight": F.lit(1.0)})
 
 
-def _solve(scores: DataFrame, chunks: DataFrame, damping: float, tolerance: float, folder: str) -> DataFrame:
-    partitions = shuffle_partitions(chunks.sparkSession)
+def _solve(scores: DataFrame, chunks: DataFrame, damping: float, tolerance: float, folder: str) -> str:
+    """Sweep until the ``previous`` scores are good enough, and return the path that they are stored at."""
     # Cached in join order, the links are never shuffled or sorted again: only scores move.
-    with cached(chunks.repartition(partitions, "node", "chunk").sortWithinPartitions("node", "chunk")) as placed:
+    with cached(chunks.repartition("node", "chunk").sortWithinPartitions("node", "chunk")) as placed:
         sweep, sweeps = _sweeper(placed, damping), _SWEEPS_PER_CHECK
         for check in itertools.count():
             for _ in range(sweeps):
@@ -89,7 +100,7 @@ def _solve(scores: DataFrame, chunks: DataFrame, damping: float, tolerance: floa
             scores = materialize(scores, f"{folder}/scores-{check}")
             error = _error_bound(scores, damping)
             if error <= tolerance:
-                return scores.select("node", F.col("previous").alias("score"))
+                return f"{folder}/scores-{check}"
             sweeps = min(_SWEEPS_PER_CHECK, 1 + math.ceil(math.log(tolerance / error, _shrinkage(damping))))
 
 

@@ -11,7 +11,7 @@ from wordtide.functions.clock import overdue_ms, window_start
 from wordtide.functions.stats import total
 from wordtide.operators.lengths import line_stats
 from wordtide.operators.ranking import in_rank_order, top_k_of_each
-from wordtide.operators.records import record_lines
+from wordtide.operators.records import raw_lines
 from wordtide.operators.words import key_and_value_counts, record_words, tokenize
 from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, allowance_ms, length_ms
 
@@ -39,7 +39,7 @@ def clock_effect_on_top_words(
     """Each window's top words by arrival time and by sender time, and how many the two lists share."""
     window_ms = length_ms(window_seconds)
     clocks = ["arrival", "event"]
-    lines = record_lines(records, *[window_start(f"{clock}_ts", window_ms).alias(clock) for clock in clocks])
+    lines = raw_lines(records, *[window_start(f"{clock}_ts", window_ms).alias(clock) for clock in clocks])
     # Most records fall in the same window by both clocks. Those are split and counted once for the two.
     windows = F.explode(F.array_distinct(F.array("arrival", F.coalesce("event", "arrival"))))
     counts = (
@@ -77,7 +77,7 @@ def lateness_tradeoff(
 
 def _dropped_by_choice(timed: DataFrame, choices: dict[int, int]) -> DataFrame:
     overdue = F.col("overdue_ms")
-    late = line_stats(record_lines(timed.where(overdue >= min(choices.values())), "overdue_ms"))
+    late = line_stats(raw_lines(timed.where(overdue >= min(choices.values())), "overdue_ms"))
     losses = {
         seconds: [
             F.count_if(overdue >= limit).alias("dropped_rows"),

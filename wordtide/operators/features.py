@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,14 @@ def count_vectors(counts: DataFrame, by: str, vocabulary: Sequence[str]) -> Data
     return sparse.select(by, _with_zeros(F.col("entries"), len(vocabulary)).alias("counts"), "feature_count")
 
 
+def with_features(rows: DataFrame, values: str, size: int) -> DataFrame:
+    """Add the array ``values`` as a vector ``features``. It is sparse if mostly zeros, which models then skip."""
+    dense = VectorSizeHint(inputCol="dense", size=size, handleInvalid="optimistic").transform(
+        rows.withColumn("dense", array_to_vector(values))
+    )
+    return VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense).drop("dense")
+
+
 def _with_zeros(entries: Column, size: int) -> Column:
     """Sorted ``(feature, cnt)`` entries as a full array, by filling the gaps around them."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordtide.operators.centrality import centrality
 from wordtide.operators.components import connected_components
 from wordtide.operators.ranking import top_k
-from wordtide.operators.words import count_words, word_successions
+from wordtide.operators.words import word_successions
 from wordtide.storage import materialize, scratch_folder
 
 

@@ -24,7 +24,7 @@ from wordtide.functions.stats import (
 )
 from wordtide.functions.text import has_words, lines_of, text_of, words_of
 from wordtide.operators.ranking import top_k
-from wordtide.operators.records import record_lines
+from wordtide.operators.records import raw_lines
 from wordtide.operators.scan import running_max, running_min, running_sum, scan
 from wordtide.operators.words import count_words, minute_word_counts, record_words, tokenize
 from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, length_ms
@@ -86,7 +86,7 @@ def site_length_stats(reports: DataFrame) -> DataFrame:
 
 def minute_length_counters(records: DataFrame) -> DataFrame:
     """Length counters for every minute in which a record arrived."""
-    per_record = line_stats(record_lines(records, minute_start("arrival_ts")))
+    per_record = line_stats(raw_lines(records, minute_start("arrival_ts")))
     return per_record.groupBy("minute_start_ms").agg(*summed_counters())
 
 
@@ -100,7 +100,7 @@ def roll_up_length_counters(minutes: DataFrame) -> DataFrame:
 
 def running_aggregate(records: DataFrame) -> DataFrame:
     """The all-time statistics as they stood after each stored record that has words."""
-    per_row = line_stats(record_lines(records, *RECORD_ORDER).where(has_words("line")))
+    per_row = line_stats(raw_lines(records, *RECORD_ORDER).where(has_words("line")))
     per_record = per_row.groupBy(*RECORD_ORDER).agg(
         *summed_counters(), F.max(word_length("longest_word")).alias("longest_length")
     )
@@ -115,7 +115,7 @@ def running_aggregate(records: DataFrame) -> DataFrame:
 
 def longest_word_changes(records: DataFrame) -> DataFrame:
     """The records that changed the longest word so far, each with the word it replaced."""
-    per_row = line_stats(record_lines(records, *RECORD_ORDER).where(has_words("line")))
+    per_row = line_stats(raw_lines(records, *RECORD_ORDER).where(has_words("line")))
     # A word can take the lead only the first time that it is the best of a record.
     debuts = per_row.groupBy("longest_word").agg(F.min(F.struct(*RECORD_ORDER)).alias("first"))
     contender = longest_first("longest_word")
@@ -159,7 +159,7 @@ def word_length_histogram(records: DataFrame) -> DataFrame:
 def window_word_stats(records: DataFrame, window_seconds: float = DEFAULT_WINDOW_SECONDS) -> DataFrame:
     """Volume, vocabulary size, mean length and longest word of every arrival window that has a record."""
     window_ms = length_ms(window_seconds)
-    lines = record_lines(records, window_start("arrival_ts", window_ms))
+    lines = raw_lines(records, window_start("arrival_ts", window_ms))
     counts = (
         tokenize(lines, with_position=True, keep_wordless=True)
         .groupBy("window_start_ms", "word")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions import ColumnOrName
 from wordtide.functions.clock import window_start
-from wordtide.functions.text import is_malformed, joined_line, lines_of, text_of, value_line
+from wordtide.functions.text import is_malformed, joined_line, lines_of, raw_line, text_of, value_line
 from wordtide.functions.wire import bytes_to_long, holds_number
 from wordtide.settings import DEFAULT_WINDOW_SECONDS, length_ms
 from wordtide.sources.tables import RECORD_ID
@@ -33,6 +33,12 @@ def value_lines(records: DataFrame, *keep: ColumnOrName) -> DataFrame:
     return record_lines(records, *keep, include_key=False)
 
 
+def raw_lines(records: DataFrame, *keep: ColumnOrName, include_key: bool = True) -> DataFrame:
+    """Lines with the same words as those of :func:`record_lines`, for jobs that split them and never show them."""
+    parts = ["record_key", "record_value"] if include_key else ["record_value"]
+    return records.select(*keep, raw_line(*parts).alias("line"))
+
+
 def record_is_malformed() -> Column:
     return is_malformed("record_key") | is_malformed("record_value")
 

@@ -1,20 +1,30 @@
-"""Exact top words of overlapping windows, from the word counts of the panes that they are made of."""
+"""Exact top words of overlapping windows, from the word counts of the panes that they are made of.
+
+Copying every count into every window that covers it would multiply the whole vocabulary by the number of
+panes per window. Only words that can reach a list are copied; the result is the same.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.clock import floor_to
 from wordtide.operators.ranking import top_k
+from wordtide.storage import materialize, scratch_folder
 
 
-def sliding_top_k(panes: DataFrame, window_ms: int, slide_ms: int, k: int, wanted: Column | None = None) -> DataFrame:
-    """Top lists of the windows that overlap ``panes``, which has ``(pane_start_ms, word, cnt)`` per slide.
+@contextmanager
+def sliding_top_k(
+    panes: DataFrame, window_ms: int, slide_ms: int, k: int, wanted: Column | None = None
+) -> Iterator[DataFrame]:
+    """Lend out the top lists of the windows over ``panes``, which has ``(pane_start_ms, word, cnt)`` per slide.
 
-    Copying every count into every window that covers it would multiply the whole vocabulary by the number
-    of panes per window. Only words that can reach a list are copied; the result is the same.
-
-    ``wanted`` is a condition on ``window_start_ms``. ``panes`` is read three times and should be cached or stored.
+    ``wanted`` is a condition on ``window_start_ms``. ``panes`` is read three times and should be cached or
+    stored. What it is joined with is stored too, so that Spark knows the size and need not shuffle the panes.
     """
 
     def in_windows(rows: DataFrame) -> DataFrame:
@@ -27,13 +37,17 @@ def sliding_top_k(panes: DataFrame, window_ms: int, slide_ms: int, k: int, wante
         .groupBy("pane_start_ms")
         .agg(F.min("floor").alias("floor"))
     )
-    contending = panes.join(pane_floors, "pane_start_ms").where(F.col("cnt") >= F.col("floor"))
-    counts = (
-        in_windows(panes.join(contending.select("word").distinct(), "word", "left_semi"))
-        .groupBy("window_start_ms", "word")
-        .agg(F.sum("cnt").alias("cnt"))
-    )
-    return top_k(counts, k, ["window_start_ms"])
+    # Time is cut into stretches of one window length. The windows over a pane reach no further than the next ones.
+    stretch = floor_to("pane_start_ms", window_ms)
+    nearby = F.explode(F.array(stretch - window_ms, stretch, stretch + window_ms)).alias("stretch")
+    with scratch_folder(panes.sparkSession, "sliding") as folder:
+        floored = panes.join(materialize(pane_floors, f"{folder}/floors"), "pane_start_ms")
+        contenders = floored.where(F.col("cnt") >= F.col("floor")).select("word", nearby).distinct()
+        contending = panes.withColumn("stretch", stretch).join(
+            materialize(contenders, f"{folder}/contenders"), ["word", "stretch"], "left_semi"
+        )
+        counts = in_windows(contending).groupBy("window_start_ms", "word").agg(F.sum("cnt").alias("cnt"))
+        yield top_k(counts, k, ["window_start_ms"])
 
 
 def _window_floors(leaders: DataFrame, k: int) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.stats import total
-from wordtide.operators.features import count_vectors
+from wordtide.operators.features import count_vectors, with_features
 from wordtide.operators.ranking import top_k
 from wordtide.operators.words import minute_word_counts
 from wordtide.settings import task_slots
@@ -58,8 +58,8 @@ def minute_themes(
         vocabulary = bursty_words(counts, vocabulary_size)
         if not vocabulary:
             return spark.createDataFrame([], THEME_MIX_SCHEMA)
-        vectors = count_vectors(counts, "minute_start_ms", vocabulary)
-        minutes = materialize(vectors.select("minute_start_ms", array_to_vector("counts").alias("features")))
+        vectors = with_features(count_vectors(counts, "minute_start_ms", vocabulary), "counts", len(vocabulary))
+        minutes = materialize(vectors.select("minute_start_ms", "features"))
 
     learner = LDA(k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
     model = learner.fit(minutes.repartition(task_slots(spark), "minute_start_ms"))

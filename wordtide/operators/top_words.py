@@ -13,6 +13,7 @@ from wordtide.operators.ranking import in_rank_order, top_k
 from wordtide.operators.words import (
     count_words,
     minute_word_counts,
+    narrow_down,
     record_words,
     window_word_counts,
     word_successions,
@@ -20,9 +21,6 @@ from wordtide.operators.words import (
 from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, length_ms
 from wordtide.storage import materialize
 
-MAX_BROADCAST_BYTES = 128 << 20
-_BYTES_PER_BROADCAST_ROW = 100
-
 
 def top_words_per_window(
     records: DataFrame,
@@ -115,15 +113,11 @@ def top_word_senders(records: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """For each minute's top words: how many senders used the word, and who used it most.
 
     Counts by minute, word and sender are almost as many as the words themselves. Reading the text twice,
-    and breaking down only the top words the second time, costs far less than shuffling all of them. That needs
-    the top words in every task; if they are too many, all words are counted before the join.
+    and breaking down only the top words the second time, costs far less than shuffling all of them.
     """
     listing, place = ["minute_start_ms", "word", "cnt", "rnk"], ["minute_start_ms", "word"]
     leaders = materialize(top_k(minute_word_counts(records), k, ["minute_start_ms"]))
-    words = record_words(records, minute_start("arrival_ts"), "record_key")
-    leader_bytes = leaders.agg(F.sum(F.octet_length("word") + _BYTES_PER_BROADCAST_ROW)).first()[0] or 0
-    if leader_bytes <= MAX_BROADCAST_BYTES:
-        words = words.join(F.broadcast(leaders.select(*place)), place, "left_semi")
+    words = narrow_down(record_words(records, minute_start("arrival_ts"), "record_key"), leaders.select(*place))
     uses = count_words(words).withColumnRenamed("cnt", "uses").join(leaders, place)
     heaviest = F.min(F.struct((-F.col("uses")).alias("lightness"), "record_key"))
     return uses.groupBy(*listing).agg(

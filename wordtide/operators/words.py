@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from wordtide.functions import ColumnOrName
 from wordtide.functions.clock import minute_start, window_start
-from wordtide.functions.text import value_line, with_successors, words_of
-from wordtide.operators.records import record_lines, value_lines
+from wordtide.functions.text import raw_line, with_successors, words_of
+from wordtide.operators.records import raw_lines
 from wordtide.settings import DEFAULT_WINDOW_SECONDS, length_ms
 
+# The names of the hand-kept lists.
+IGNORE_LIST = "ignore"
+WATCH_LIST = "watch"
+
+# The most memory that a set of words may take in every executor, and what a word needs there besides its letters.
+MAX_BROADCAST_BYTES = 128 << 20
+_BYTES_PER_BROADCAST_ROW = 100
+
 
 def tokenize(lines: DataFrame, with_position: bool = False, keep_wordless: bool = False) -> DataFrame:
     """Replace ``line`` by one row per ``word`` in it, carrying the other columns along.
@@ -30,12 +38,12 @@ def tokenize(lines: DataFrame, with_position: bool = False, keep_wordless: bool
 
 def record_words(records: DataFrame, *keep: ColumnOrName, include_key: bool = True) -> DataFrame:
     """The ``keep`` columns, computed once per record, and one row per ``word`` of the record."""
-    return tokenize(record_lines(records, *keep, include_key=include_key))
+    return tokenize(raw_lines(records, *keep, include_key=include_key))
 
 
 def word_successions(records: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """One row per ``word`` of each record's value, with the ``next_word`` in that value or null."""
-    split = value_lines(records, *keep).withColumn("words", words_of("line"))
+    split = raw_lines(records, *keep, include_key=False).withColumn("words", words_of("line"))
     return split.select("*", F.inline(with_successors("words"))).drop("line", "words")
 
 
@@ -47,6 +55,18 @@ def count_words(words: DataFrame) -> DataFrame:
     return words.groupBy(*words.columns).agg(F.count("*").alias("cnt"))
 
 
+def narrow_down(words: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the words that are not ``wanted`` before they are counted, if that takes only a small broadcast.
+
+    Otherwise all are kept, as a shuffle join would send every occurrence of a frequent word to one task. So this
+    only saves work: the caller still joins the counts with ``wanted``.
+    """
+    size = wanted.agg(F.sum(F.coalesce(F.octet_length("word"), F.lit(0)) + _BYTES_PER_BROADCAST_ROW)).first()[0]
+    if (size or 0) > MAX_BROADCAST_BYTES:
+        return words
+    return words.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def window_word_counts(
     records: DataFrame,
     clock: str = "arrival_ts",
@@ -70,7 +90,7 @@ def key_and_value_counts(records: DataFrame, window_ms: int) -> DataFrame:
     """Per arrival window and word, its count ``with_keys`` and in ``values_only``, from one pass."""
     parts = records.select(
         window_start("arrival_ts", window_ms),
-        F.posexplode(F.array(value_line("record_key"), value_line("record_value"))).alias("in_value", "line"),
+        F.posexplode(F.array(raw_line("record_key"), raw_line("record_value"))).alias("in_value", "line"),
     )
     return (
         tokenize(parts)

@@ -7,11 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.plans import estimates, lengths, live_top_words, models, publishing, reading, running, stored_top_words
+from wordtide.plans import (
+    auditing,
+    estimates,
+    lengths,
+    live_top_words,
+    models,
+    publishing,
+    reading,
+    running,
+    stored_top_words,
+)
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (reading, publishing, live_top_words, running, stored_top_words, lengths, estimates, models)
+_MODULES = (reading, publishing, live_top_words, running, stored_top_words, lengths, estimates, models, auditing)
 
 
 def all_plans() -> dict[str, Plan]:

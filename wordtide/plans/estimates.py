@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators import sketches
-from wordtide.operators.words import words_on_list
+from wordtide.operators.words import WATCH_LIST, words_on_list
 from wordtide.plans.one_off import new_run, stream_in_order
 from wordtide.sources.tables import read_table, read_text_table
 from wordtide.storage import materialize, new_folder
@@ -34,7 +34,7 @@ def approx_top_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_watched_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per hour, and look up in those how often each word on the ``watch`` list occurred."""
     summaries = sketches.frequency_sketches(read_text_table(spark, data_dir))
-    watched = words_on_list(read_table(spark, data_dir, "listed_words"), "watch")
+    watched = words_on_list(read_table(spark, data_dir, "listed_words"), WATCH_LIST)
     return sketches.estimate_word_counts(materialize(summaries, new_folder(spark, "frequency-sketches")), watched)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.functions.text import joined_line
+from wordtide.functions.text import raw_line
 from wordtide.operators import lengths, vocabulary
 from wordtide.plans import sql
 from wordtide.sources.tables import read_table, read_text_table
@@ -16,7 +16,7 @@ _DOCUMENT_WORDS = """(
 
 def _document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as one line, with its source as the key and its text as the value."""
-    return read_text_table(spark, data_dir, "documents").select(joined_line("source", "text").alias("line"))
+    return read_text_table(spark, data_dir, "documents").select(raw_line("source", "text").alias("line"))
 
 
 def longest_word(spark: SparkSession, data_dir: str) -> DataFrame:

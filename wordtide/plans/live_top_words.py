@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.wire import number_header
-from wordtide.operators.words import words_on_list
+from wordtide.operators.words import IGNORE_LIST, WATCH_LIST, words_on_list
 from wordtide.plans import sql
 from wordtide.plans.one_off import new_run, new_topic, stream_in_order, stream_in_place, streams_in_step
 from wordtide.settings import DEFAULT_WINDOW_SECONDS
@@ -22,6 +22,7 @@ from wordtide.streaming.run import StreamRun, await_all
 from wordtide.streaming.sliding import publish_sliding_top_words
 from wordtide.streaming.two_topics import publish_top_words_of_two_topics
 from wordtide.streaming.wall_clock import stop_when_quiet, with_reader_clock
+from wordtide.streaming.watched import publish_watched_word_counts
 
 _LIST = ("window_start_ms", "word", "cnt", "rnk")
 _BOUNDED_LIST = ("window_start_ms", "window_end_ms", "word", "cnt", "rnk")
@@ -152,7 +153,7 @@ SLIDING_TOP_WORDS_SQL = f"SELECT * FROM {sql.top(_SLIDING_COUNTS, 'window_start_
 def top_words_ignoring_listed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top words per window without the filler words on the ``ignore`` list, which would win most windows."""
     output = new_topic(spark)
-    ignored = words_on_list(read_table(spark, data_dir, "listed_words"), "ignore")
+    ignored = words_on_list(read_table(spark, data_dir, "listed_words"), IGNORE_LIST)
     with stream_in_order(spark, data_dir) as records:
         top_words.publish_top_words(records, output, new_run(spark), ignored=ignored).awaitTermination()
     return decode_word_counts(output.read(spark)).select(*_LIST)
@@ -163,6 +164,21 @@ _NOT_IGNORED = f"{sql.WORDS} ANTI JOIN (FROM listed_words WHERE list_name = 'ign
 TOP_WORDS_IGNORING_LISTED_SQL = f"SELECT * FROM {sql.window_top(source=_NOT_IGNORED)}"
 
 
+def watched_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish how often each word on the ``watch`` list occurred in every minute, and return the messages."""
+    output = new_topic(spark)
+    watched = words_on_list(read_table(spark, data_dir, "listed_words"), WATCH_LIST)
+    with stream_in_order(spark, data_dir) as records:
+        publish_watched_word_counts(records, output, new_run(spark), watched=watched).awaitTermination()
+    return decode_word_counts(output.read(spark)).select("window_start_ms", "window_end_ms", "word", "cnt")
+
+
+WATCHED_WORD_COUNTS_SQL = f"""
+SELECT minute_start_ms AS window_start_ms, minute_start_ms + 60000 AS window_end_ms, word, cnt
+FROM {sql.MINUTE_COUNTS} SEMI JOIN (FROM listed_words WHERE list_name = 'watch') USING (word)
+"""
+
+
 def top_words_two_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list of top words per window over the text topic and the numbered topic together."""
     output = new_topic(spark)

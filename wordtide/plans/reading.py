@@ -1,11 +1,11 @@
-"""Plans that read, decode, split, archive and check the input."""
+"""Plans that read, decode, split and archive the input."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators import health, records, words
+from wordtide.operators import records, words
 from wordtide.plans import sql
 from wordtide.plans.one_off import new_run, stream_in_order, stream_in_place
 from wordtide.sources.tables import RECORD_ID, read_table, read_text_table
@@ -13,7 +13,6 @@ from wordtide.storage import new_folder, read_parquet_table
 from wordtide.streaming import landing
 
 _LINE = f"coalesce({sql.text('record_key')}, '') || ' ' || coalesce({sql.text('record_value')}, '')"
-_MALFORMED = f"{sql.malformed('record_key')} OR {sql.malformed('record_value')}"
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +24,7 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 READ_RECORDS_SQL = f"""
 SELECT partition_id, record_offset, {sql.text("record_key")} AS key_text, {sql.text("record_value")} AS value_text,
-       {_LINE} AS line, {_MALFORMED} AS malformed, {sql.millis("event_ts")} AS event_ms
+       {_LINE} AS line, {sql.MALFORMED_RECORD} AS malformed, {sql.millis("event_ts")} AS event_ms
 FROM topic_records
 """
 
@@ -125,38 +124,3 @@ SELECT make_timestamp(epoch_us(arrival_ts))::DATE AS arrival_date,
        coalesce(sum(octet_length(record_value)), 0)::BIGINT AS value_bytes
 FROM (SELECT DISTINCT * FROM topic_records) GROUP BY ALL
 """
-
-
-def topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redeliveries, offset gaps, nulls, malformed text and backward clocks in each partition of the text topic."""
-    return health.audit_topic(read_table(spark, data_dir, "topic_records"))
-
-
-TOPIC_AUDIT_SQL = f"""
-WITH records AS (SELECT *, count(*) AS deliveries FROM topic_records GROUP BY ALL)
-SELECT partition_id, sum(deliveries)::BIGINT AS row_count, count(*) AS record_count,
-       min(record_offset) AS first_offset, max(record_offset) AS last_offset,
-       last_offset - first_offset - record_count + 1 AS missing_offsets,
-       count(*) FILTER (record_key IS NULL) AS null_keys, count(*) FILTER (record_value IS NULL) AS null_values,
-       count(*) FILTER ({_MALFORMED}) AS malformed_records, count(*) FILTER (event_ts IS NULL) AS unstamped_records,
-       count(*) FILTER (event_ts < previous_ts) AS backward_steps
-FROM (SELECT *, lag(event_ts IGNORE NULLS) OVER (PARTITION BY partition_id ORDER BY record_offset) AS previous_ts
-      FROM records)
-GROUP BY partition_id
-"""
-
-
-def idle_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silences of ten seconds or more in each partition, which hold windows open and delay results."""
-    return health.idle_periods(read_table(spark, data_dir, "topic_records"))
-
-
-IDLE_PERIODS_SQL = f"""
-WITH moments AS (
-    SELECT DISTINCT partition_id, {sql.millis("arrival_ts")} AS ms, {sql.start("arrival_ts", 5000)} AS window_ms
-    FROM topic_records)
-SELECT partition_id, lag(ms) OVER in_time AS idle_from_ms, ms AS idle_until_ms,
-       (window_ms - lag(window_ms) OVER in_time) // 5000 - 1 AS empty_windows
-FROM moments WINDOW in_time AS (PARTITION BY partition_id ORDER BY ms)
-QUALIFY idle_until_ms - idle_from_ms >= 10000
-"""

@@ -8,7 +8,7 @@ from wordtide.plans import sql
 from wordtide.plans.one_off import new_run, new_topic, stream_in_order, stream_in_place
 from wordtide.sinks.messages import decode_average_length, decode_longest_word, message_key, value_hex
 from wordtide.storage import new_folder
-from wordtide.streaming import running, sessions, totals
+from wordtide.streaming import running, sessions, sliding, totals
 from wordtide.streaming.current_values import CurrentValues, keep_current_word_counts
 from wordtide.streaming.site_history import SiteHistory, keep_site_history
 
@@ -83,6 +83,24 @@ FROM minutes WINDOW so_far AS (ORDER BY minute_start_ms)
 """
 
 
+def sliding_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean word length and the longest word of the last minute, refreshed every five seconds."""
+    path = new_folder(spark, "sliding-lengths")
+    with stream_in_order(spark, data_dir) as records:
+        sliding.store_sliding_length_stats(records, path, new_run(spark)).awaitTermination()
+    return sliding.sliding_lengths_log(path).read(spark)
+
+
+SLIDING_LENGTH_STATS_SQL = f"""
+SELECT pane_ms - back_ms AS window_start_ms, window_start_ms + 60000 AS window_end_ms,
+       sum(length(word))::BIGINT AS sum_length, count(*) AS word_count, {sql.mean()} AS avg_length,
+       ({sql.LONGEST_WORD}).word AS longest_word
+FROM (SELECT {sql.start("arrival_ts", 5000)} AS pane_ms, unnest(range(0, 60000, 5000)) AS back_ms, word
+      FROM {sql.WORDS})
+GROUP BY window_start_ms
+"""
+
+
 def word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge batch after batch into a table of every word's count and its first and last sighting."""
     path = new_folder(spark, "word-totals")

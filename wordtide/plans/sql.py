@@ -78,6 +78,7 @@ def window_top(clock: str = "arrival_ts", source: str = record_words()) -> str:
     return top(window_counts(clock, source), "window_start_ms")
 
 
+MALFORMED_RECORD = f"{malformed('record_key')} OR {malformed('record_value')}"
 WORDS = record_words()
 VALUE_WORDS = record_words(include_key=False)
 STAMPED_WORDS = record_words("topic_records WHERE event_ts IS NOT NULL")

@@ -117,7 +117,9 @@ _RISES = """(
     LEFT JOIN counts AS earlier ON earlier.word = this.word AND earlier.minute_start_ms = this.minute_start_ms - 60000
     WHERE rise > 0)"""
 
-TRENDING_WORDS_SQL = f"WITH counts AS {sql.MINUTE_COUNTS} SELECT * FROM {sql.top(_RISES, 'minute_start_ms', 'rise DESC, word')}"
+TRENDING_WORDS_SQL = f"""
+WITH counts AS {sql.MINUTE_COUNTS} SELECT * FROM {sql.top(_RISES, "minute_start_ms", "rise DESC, word")}
+"""
 
 
 def top_word_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions.clock import window_start
-from wordtide.functions.text import joined_line
+from wordtide.functions.text import raw_line
 from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, length_ms
 from wordtide.sinks.batches import Batch
 from wordtide.sinks.tables import SnapshotTable
@@ -49,7 +49,7 @@ def publish_top_words_without_repeats(
             lines = chains.where("is_fresh").select(
                 F.col("last_ts").alias("arrival_ts"),
                 window_start("first_ts", window_ms),
-                F.when(~F.col("counted"), joined_line("record_key", "record_value")).alias("line"),
+                F.when(~F.col("counted"), raw_line("record_key", "record_value")).alias("line"),
             )
             with open_windows.add(lines, batch) as counted:
                 write_lists(counted.closed, batch)

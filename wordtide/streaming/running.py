@@ -12,7 +12,7 @@ from wordtide.functions.stats import longest, longest_first, mean_length
 from wordtide.functions.text import has_words, text_of
 from wordtide.operators.lengths import line_stats, merged_stats, summed_counters
 from wordtide.operators.ranking import refresh_top_k, top_k
-from wordtide.operators.records import record_lines, value_lines
+from wordtide.operators.records import raw_lines
 from wordtide.operators.words import count_words, record_words
 from wordtide.settings import DEFAULT_K, check_k
 from wordtide.sinks.batches import Batch, BatchLog
@@ -41,7 +41,7 @@ def publish_longest_word(
     records: DataFrame, output: Topic, run: StreamRun, *, include_key: bool = True
 ) -> StreamingQuery:
     """Publish the longest word so far after every batch that has words."""
-    so_far = running_totals(record_lines(records, include_key=include_key), [longest("longest_word")])
+    so_far = running_totals(raw_lines(records, include_key=include_key), [longest("longest_word")])
     return run.for_each_batch(so_far, lambda rows, batch: output.write(longest_word_messages(rows), batch), "update")
 
 
@@ -49,7 +49,7 @@ def publish_average_length(
     records: DataFrame, output: Topic, run: StreamRun, *, include_key: bool = True
 ) -> StreamingQuery:
     """Publish the mean length of all words so far after every batch that has words."""
-    counters = running_totals(record_lines(records, include_key=include_key), summed_counters())
+    counters = running_totals(raw_lines(records, include_key=include_key), summed_counters())
     return run.for_each_batch(
         counters.select("*", mean_length()),
         lambda rows, batch: output.write(average_length_messages(rows), batch),
@@ -66,7 +66,7 @@ def keep_sender_stats(records: DataFrame, path: str, run: StreamRun) -> Streamin
 
     A batch writes only the senders that had words in it.
     """
-    lines = value_lines(records, text_of("record_key").alias("key_text"))
+    lines = raw_lines(records, text_of("record_key").alias("key_text"), include_key=False)
     stats = running_totals(lines, merged_stats(), by=["key_text"]).select("*", mean_length())
     return run.for_each_batch(stats, sender_stats_table(path).merge, "update")
 
@@ -99,7 +99,7 @@ def minute_history(path: str) -> BatchLog:
 def keep_minute_history(records: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append the all-time results to :func:`minute_history` at the close of every minute that brought words."""
     history = minute_history(path)
-    lines = record_lines(with_arrival_watermark(records, run.disorder_ms), F.window("arrival_ts", "1 minute"))
+    lines = raw_lines(with_arrival_watermark(records, run.disorder_ms), F.window("arrival_ts", "1 minute"))
     minutes = line_stats(lines).groupBy("window").agg(*merged_stats())
 
     def extend(closed: DataFrame, batch: Batch) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions.stats import mean_length
 from wordtide.operators.lengths import line_stats, merged_stats
-from wordtide.operators.records import value_lines
+from wordtide.operators.records import raw_lines
 from wordtide.settings import length_ms
 from wordtide.sinks.batches import Batch, BatchLog
 from wordtide.streaming.run import StreamRun
@@ -32,7 +32,8 @@ def store_key_sessions(records: DataFrame, path: str, run: StreamRun, *, gap_sec
     in_milliseconds = records.withColumn("arrival_ts", F.timestamp_millis(F.unix_millis("arrival_ts")))
     # A record exactly one gap after the last still belongs to the session, so it closes a millisecond later.
     timed = with_arrival_watermark(in_milliseconds, run.disorder_ms + 1)
-    lines = value_lines(timed, "record_key", "arrival_ts", F.unix_millis("arrival_ts").alias("arrival_ms"))
+    arrival_ms = F.unix_millis("arrival_ts").alias("arrival_ms")
+    lines = raw_lines(timed, "record_key", "arrival_ts", arrival_ms, include_key=False)
     sessions = (
         line_stats(lines)
         .groupBy("record_key", F.session_window("arrival_ts", gap))

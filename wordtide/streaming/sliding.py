@@ -1,4 +1,4 @@
-"""The top words of a long window, refreshed at short intervals."""
+"""The three word results over a long window, refreshed at short intervals."""
 
 from __future__ import annotations
 
@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtide.functions.stats import mean_length
+from wordtide.operators.lengths import line_stats, merged_stats
+from wordtide.operators.records import raw_lines
 from wordtide.operators.sliding import sliding_top_k
 from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, check_k, length_ms
-from wordtide.sinks.batches import Batch
+from wordtide.sinks.batches import Batch, BatchLog
 from wordtide.sinks.messages import word_count_messages
 from wordtide.sources.topics import Topic
 from wordtide.storage import cached
 from wordtide.streaming.open_windows import OpenWindows
 from wordtide.streaming.run import StreamRun
-from wordtide.streaming.windows import ArrivalWindows
+from wordtide.streaming.windows import ArrivalWindows, window_bounds, with_arrival_watermark
 
 
 def publish_sliding_top_words(
@@ -31,16 +34,50 @@ def publish_sliding_top_words(
     A word is counted and kept once, in its pane of one slide, and not in each of the windows that overlap there.
     """
     check_k(k)
-    window_ms, slide_ms = length_ms(window_seconds), length_ms(slide_seconds, "slide_seconds")
-    if window_ms % slide_ms:
-        raise ValueError(f"window_seconds must be a multiple of slide_seconds, got {window_seconds}/{slide_seconds}")
+    window_ms, slide_ms = _window_and_slide_ms(window_seconds, slide_seconds)
     open_panes = OpenWindows(run, open_ms=window_ms)
     window_end = F.col("window_start_ms") + window_ms
 
     def publish(lines: DataFrame, batch: Batch) -> None:
         with open_panes.add(lines, batch) as counted, cached(counted.counts):
             panes = counted.counts.withColumnRenamed("window_start_ms", "pane_start_ms")
-            lists = sliding_top_k(panes, window_ms, slide_ms, k, wanted=counted.clock.closes(window_end))
-            output.write(word_count_messages(lists.withColumn("window_end_ms", window_end)), batch)
+            with sliding_top_k(panes, window_ms, slide_ms, k, wanted=counted.clock.closes(window_end)) as lists:
+                output.write(word_count_messages(lists.withColumn("window_end_ms", window_end)), batch)
 
     return run.for_each_batch(ArrivalWindows(slide_seconds).lines(records, "arrival_ts"), publish)
+
+
+def sliding_lengths_log(path: str) -> BatchLog:
+    return BatchLog(
+        path,
+        "window_start_ms long, window_end_ms long, sum_length long, word_count long, avg_length double, "
+        "longest_word string",
+    )
+
+
+def store_sliding_length_stats(
+    records: DataFrame,
+    path: str,
+    run: StreamRun,
+    *,
+    window_seconds: float = 60,
+    slide_seconds: float = DEFAULT_WINDOW_SECONDS,
+) -> StreamingQuery:
+    """Append the mean length and longest word of the last ``window_seconds`` to :func:`sliding_lengths_log`.
+
+    The all-time results soon stop moving, while these show a change in the text at once. Records are added up
+    per slide first, so only those sums go into the overlapping windows. A window without words gives no row.
+    """
+    window, slide = (f"{ms} milliseconds" for ms in _window_and_slide_ms(window_seconds, slide_seconds))
+    lines = raw_lines(with_arrival_watermark(records, run.disorder_ms), F.window("arrival_ts", slide))
+    panes = line_stats(lines).groupBy("window").agg(*merged_stats())
+    windows = panes.groupBy(F.window("window", window, slide)).agg(*merged_stats())
+    stats = windows.where(F.col("word_count") > 0).select("*", *window_bounds(), mean_length())
+    return run.for_each_batch(stats, sliding_lengths_log(path).append)
+
+
+def _window_and_slide_ms(window_seconds: float, slide_seconds: float) -> tuple[int, int]:
+    window_ms, slide_ms = length_ms(window_seconds), length_ms(slide_seconds, "slide_seconds")
+    if window_ms % slide_ms:
+        raise ValueError(f"window_seconds must be a multiple of slide_seconds, got {window_seconds}/{slide_seconds}")
+    return window_ms, slide_ms

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions import ColumnOrName
 from wordtide.functions.clock import overdue_ms, window_start
-from wordtide.functions.text import joined_line
-from wordtide.operators.records import record_lines
+from wordtide.functions.text import raw_line
+from wordtide.operators.records import raw_lines
 from wordtide.operators.words import count_words, record_words, tokenize
 from wordtide.settings import DEFAULT_WINDOW_SECONDS, allowance_ms, length_ms
 from wordtide.sinks.batches import Batch
@@ -29,6 +29,11 @@ def with_arrival_watermark(records: DataFrame, disorder_ms: int = 0) -> DataFram
     return records.withWatermark("arrival_ts", f"{disorder_ms} milliseconds")
 
 
+def window_bounds() -> list[Column]:
+    """Spark's ``window`` column as ``window_start_ms`` and ``window_end_ms``."""
+    return [F.unix_millis(f"window.{bound}").alias(f"window_{bound}_ms") for bound in ("start", "end")]
+
+
 @dataclass(frozen=True)
 class ArrivalWindows:
     """Tumbling windows of arrival time. They admit every record, and close at their end."""
@@ -47,7 +52,7 @@ class ArrivalWindows:
 
     def lines(self, records: DataFrame, *keep: ColumnOrName) -> DataFrame:
         """The ``keep`` columns, and each record's ``window_start_ms`` and ``line``."""
-        return record_lines(records, *keep, window_start("arrival_ts", self.window_ms), include_key=self.include_key)
+        return raw_lines(records, *keep, window_start("arrival_ts", self.window_ms), include_key=self.include_key)
 
     def words(self, records: DataFrame, disorder_ms: int = 0) -> DataFrame:
         """One row per ``word`` with its ``window``, which the watermark closes."""
@@ -99,7 +104,7 @@ class SenderWindows:
 
         A refused record loses its line but is not filtered out, as its arrival must still move time on.
         """
-        line = F.when(self.refusal().isNull(), joined_line("record_key", "record_value")).alias("line")
+        line = F.when(self.refusal().isNull(), raw_line("record_key", "record_value")).alias("line")
         return records.select(*keep, window_start("event_ts", self.window_ms), line)
 
     def watermarked_lines(self, records: DataFrame, *keep: ColumnOrName, disorder_ms: int = 0) -> DataFrame:
