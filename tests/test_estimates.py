@@ -12,6 +12,7 @@ from tests import sample_tables
 from tests.support import record, words_in
 from wordtide.functions.clock import GRAIN_MS, HOUR_MS
 from wordtide.plans import estimates
+from wordtide.settings import side_session
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +78,10 @@ def test_frequent_words(spark, data_dir):
         assert 0 <= estimate - counts[word] <= size / 4000
 
 
+def test_frequent_words_when_some_tasks_have_no_sketch_to_merge(spark, awkward_dir):
+    test_frequent_words(side_session(spark, {"spark.sql.adaptive.enabled": "false"}), awkward_dir)
+
+
 def test_hourly_top_words(spark, data_dir):
     hours, lists = exact_counts(data_dir, HOUR_MS), defaultdict(list)
     for row in sorted(estimates.approx_top_words_per_hour(spark, data_dir).collect()):

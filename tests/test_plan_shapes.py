@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from wordtide.plans import lengths, reading, stored_top_words
+from wordtide.plans import auditing, lengths, stored_top_words
 from wordtide.plans.catalog import all_plans
 
 REPORTS = {name: plan for name, plan in all_plans().items() if inspect.getmodule(plan) in (lengths, stored_top_words)}
@@ -50,7 +50,7 @@ def test_a_running_result_sends_only_one_row_per_block_to_a_single_task(physical
     [
         (stored_top_words.count_words, "record_key:binary,record_value:binary,event_ts:timestamp"),
         (stored_top_words.top_word_pairs, "record_value:binary,arrival_ts:timestamp"),
-        (reading.idle_periods, "partition_id:bigint,arrival_ts:timestamp"),
+        (auditing.idle_periods, "partition_id:bigint,arrival_ts:timestamp"),
     ],
 )
 def test_only_the_columns_in_use_are_read(physical_plan, plan, columns):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, record, tuples
 from wordtide.functions.stats import total
-from wordtide.settings import session_defaults
+from wordtide.settings import session_defaults, side_session
 from wordtide.sinks.batches import Batch, BatchLog
 from wordtide.sinks.tables import HourlyTable, KeyedTable, SnapshotTable
 from wordtide.sources.tables import RECORD_SCHEMA
@@ -50,6 +50,13 @@ def test_session_defaults_yield_to_the_user_and_do_not_linger(spark):
     assert (spark.conf.get(unset, None), spark.conf.get(chosen)) == (None, "8")
 
 
+def test_a_side_session_inherits_settings_and_leaks_none(spark):
+    inherited, changed = "spark.sql.files.maxRecordsPerFile", "spark.sql.shuffle.partitions"
+    with session_defaults(spark, {inherited: "7"}):
+        side = side_session(spark, {changed: "3"})
+    assert (side.conf.get(inherited), side.conf.get(changed), spark.conf.get(changed)) == ("7", "3", "8")
+
+
 def test_a_repeated_batch_is_written_once_and_an_empty_one_not_at_all(spark, out):
     log = BatchLog(out, COUNTS)
     assert log.read(spark).isEmpty()

@@ -70,7 +70,8 @@ def frequent_words(records: DataFrame, one_in: int = 1000) -> DataFrame:
         .agg(F.call_function("approx_top_k_accumulate", "word", tracked).alias("sketch"), F.count("*").alias("cnt"))
     )
     merged = F.call_function("approx_top_k_combine", "sketch", tracked)
-    summary = branches.agg(
+    # Without a key, a task that has no sketch would still hand on a merge of none, which Spark cannot serialize.
+    summary = branches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_estimate", merged, F.lit(candidates)).alias("items"),
         F.sum("cnt").alias("total_words"),
     )
