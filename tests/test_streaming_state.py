@@ -121,6 +121,7 @@ def test_delivering_the_topic_twice_leaves_the_archive_as_it_was(spark, feed, ou
 
 
 def test_a_key_of_the_wrong_size_is_quarantined_with_its_bytes(spark, feed, out, run):
+    # The last record's corrupt bytes are made up for the test.
     feed.add(record(0, "fine", number_key(7)), record(0, "keyless"), record(0, b"\xfe", b"\xff\x00"))
     landing.store_numbered_records(feed.stream(), out, run).awaitTermination()
     assert tuples(landing.numbered_log(out).read(spark), "key_number", "value_text") == [(None, "keyless"), (7, "fine")]

@@ -24,7 +24,8 @@ def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> D
     """A reader that takes every file of a folder once, oldest first, in batches of bounded size."""
     reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch is not None:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
+        # Spark cuts a batch short where its cached listing ends, so that must hold whole batches.
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxCachedFiles=1000 * files_per_batch)
     return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * task_slots(spark))
 
 
