@@ -64,6 +64,17 @@ def test_records_too_far_out_of_order_are_reported(spark, feed, topic, run, capl
     assert "Batch 1 is 2000 ms further out of order" in caplog.text
 
 
+def test_changing_the_allowed_disorder_neither_skips_nor_repeats_a_window(spark, feed, topic, either_run):
+    def after(disorder_seconds, *records):
+        changed = replace(either_run, disorder_seconds=disorder_seconds)
+        top_words.publish_top_words(feed.add(*records).stream(), topic, changed).awaitTermination()
+        return published(spark, topic)
+
+    assert after(60, record(0, "a"), record(6000, None)) == []
+    assert after(0, record(7000, None)) == [(0, "a", 1)]
+    assert after(60, record(1000, "late"), END) == [(0, "a", 1)]
+
+
 def test_a_checkpoint_cannot_change_between_live_and_backlog(spark, feed, topic, either_run):
     top_words.publish_top_words(feed.add(record(0, "a")).stream(), topic, either_run).awaitTermination()
     other = replace(either_run, backlog=not either_run.backlog)

@@ -21,7 +21,7 @@ from wordtide.operators.records import decode_numbered_records
 from wordtide.operators.words import IGNORE_LIST, WATCH_LIST, words_on_list
 from wordtide.plans.catalog import all_plans
 from wordtide.sinks import messages
-from wordtide.sources.folders import ParquetFolder, TextFolder, listing_per_core
+from wordtide.sources.folders import ParquetFolder, TextFolder, many_small_files
 from wordtide.sources.replay import replay
 from wordtide.sources.tables import RECORD_ORDER, REPORT_SCHEMA, SCHEMAS
 from wordtide.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -46,6 +46,25 @@ from wordtide.streaming.wall_clock import with_reader_clock
 
 _KAFKA_PREFIX = "kafka://"
 
+# What each keyword-only parameter of the jobs means as an option.
+_SETTING_HELP = {
+    "window_seconds": "the length of a window",
+    "slide_seconds": "the time from one window's start to the next",
+    "k": "how many words a list holds",
+    "include_key": "whether a record's key counts as text",
+    "ignored": "a table of listed words; those on its ignore list are left out",
+    "watched": "a table of listed words; those on its watch list are counted",
+    "numbered_records": "the second input, whose keys are numbers",
+    "set_aside_path": "a folder for the records that do not count",
+    "lateness_seconds": "how long after its end a window closes",
+    "max_ahead_seconds": "how far a sender's clock may be ahead",
+    "horizon_seconds": "stop correcting a window this long after its end",
+    "repeat_seconds": "how soon a copy must follow to be a repeat",
+    "resend_seconds": "how long a message is remembered, to ignore it if it is sent again",
+    "gap_seconds": "the longest silence within a session",
+    "max_error_share": "the greatest error of a count, as a share of the window's words",
+}
+
 
 def open_topic(location: str, kafka_options: dict[str, str]) -> Topic:
     if not location.startswith(_KAFKA_PREFIX):
@@ -127,7 +146,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"wordtide {args.command}").getOrCreate()
     try:
-        with listing_per_core(spark):
+        with many_small_files(spark):
             args.execute(spark, args)
     except ValueError as error:
         parser.error(str(error))
@@ -140,7 +159,9 @@ def build_parser() -> argparse.ArgumentParser:
     def add(name: str, described_by: Callable, execute: Callable) -> argparse.ArgumentParser:
         summary = _summary(described_by)
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+        command.add_argument(
+            "--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for the connector"
+        )
         command.set_defaults(execute=execute)
         _add_settings(command, described_by)
         return command
@@ -201,9 +222,11 @@ def _add_settings(command: argparse.ArgumentParser, job: Callable) -> None:
     }
     for parameter in _setting_parameters(job):
         required = parameter.default is parameter.empty
-        presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
+        default = None if required else parameter.default
+        meaning = _SETTING_HELP[parameter.name] + ("" if default is None else " (default: %(default)s)")
         kind = kinds[parameter.annotation.removesuffix(" | None")]
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **kind, **presence)
+        option = f"--{parameter.name.replace('_', '-')}"
+        command.add_argument(option, required=required, default=default, help=meaning, **kind)
 
 
 def _settings(job: Callable, args: argparse.Namespace) -> dict:
@@ -211,8 +234,8 @@ def _settings(job: Callable, args: argparse.Namespace) -> dict:
 
 
 def _add_stream_arguments(command: argparse.ArgumentParser, stream: StreamCommand) -> None:
-    command.add_argument("input")
-    command.add_argument("output")
+    command.add_argument("input", help="where the job reads")
+    command.add_argument("output", help="a folder" if stream.open_output is _folder else "a folder or a Kafka topic")
     command.add_argument("--checkpoint", required=True, help="a shared folder; give it again to resume")
     command.add_argument("--catch-up", action="store_true", help="stop once all that has arrived is processed")
     command.add_argument("--interval-seconds", type=float, default=1, help="least time between batches")

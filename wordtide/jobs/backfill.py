@@ -37,5 +37,6 @@ def read_unstamped(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _replace_dates(rows: DataFrame, name: str, date: Column, path: str) -> None:
-    writer = rows.withColumn(name, date).write.partitionBy(name)
+    # Rebalancing gathers a stray date into one file, and splits a busy one over many tasks.
+    writer = rows.withColumn(name, date).hint("rebalance", name).write.partitionBy(name)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -42,6 +42,7 @@ def word_groups(records: DataFrame, min_meetings: int = 3, one_in: int = 10) ->
         members = connected_components(_both_ways(links), folder).join(occurrences, "word")
         members = materialize(members)
     groups = members.groupBy("component").agg(F.min("word").alias("group_word"), F.count("*").alias("group_size"))
+    # Few groups are broadcast. Among many, a giant one is split by Spark's handling of skewed joins.
     return members.join(materialize(groups), "component").select("word", "cnt", "group_word", "group_size")
 
 

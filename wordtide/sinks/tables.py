@@ -37,7 +37,7 @@ class SnapshotTable:
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes.
 
-    A batch stores only the rows it changes, so its cost does not grow with the table. Reading folds those
+    A batch stores only the rows it changes, so a write does not grow with the table. Reading folds those
     changes into the last full copy, and after ``compact_after`` batches a new full copy is stored.
 
     ``combine`` are the aggregates that fold a key's rows into one, such as sums of increments. Without

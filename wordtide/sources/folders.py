@@ -29,10 +29,16 @@ def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> D
     return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * task_slots(spark))
 
 
-def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """A block to run a stream over many small files in. Spark would otherwise list each file in a task of its own."""
-    cores = str(task_slots(spark))
-    return session_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block to run a stream over many small files in.
+
+    Spark would otherwise list each file in a task of its own, and read no more than 32 in one.
+    """
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return session_defaults(spark, defaults)
 
 
 @dataclass(frozen=True)

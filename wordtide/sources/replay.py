@@ -10,7 +10,10 @@ import math
 import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +96,9 @@ def _date_in_order(spark: SparkSession, files: list[str]) -> bool:
     """Date the files a second apart. False on an object store, where a file's age can only come from writing it."""
     oldest = StoredPath(spark, files[0])
     first_ms = (oldest.modified_ms() // SECOND_MS - len(files)) * SECOND_MS
-    oldest.set_modified_ms(first_ms)
+    # Some stores refuse the request and others ignore it.
+    with suppress(Py4JJavaError, UnsupportedOperationException):
+        oldest.set_modified_ms(first_ms)
     if oldest.modified_ms() != first_ms:
         return False
 

@@ -37,38 +37,35 @@ class ArrivalClock:
     """The latest arrival so far, less the run's allowance for disorder. It is stored with the checkpoint.
 
     With several ``sources``, each row names its own in a ``source`` column, and the clock follows the source
-    that is furthest behind.
+    that is furthest behind. It never goes back, even if a later run allows more disorder.
     """
 
     def __init__(self, run: StreamRun, sources: Sequence[str] = ()):
-        self._disorder_ms = run.disorder_ms
-        self._sources = [F.col("source") == source for source in sources] or [F.lit(True)]
         self._readings = SnapshotTable(
-            f"{run.checkpoint}/arrival-clock", "before_ms array<long>, latest_ms array<long>, earliest_ms long"
+            f"{run.checkpoint}/arrival-clock", "before_ms long, now_ms long, earliest_ms long, latest_ms array<long>"
         )
-
-    def advance(self, rows: DataFrame, batch: Batch) -> ClockAdvance:
-        """Move on to the ``arrival_ts`` of a batch's rows. A retried batch gets the same answer again."""
-        spark = rows.sparkSession
         arrival_ms = F.unix_millis("arrival_ts")
-        stored = [F.max(F.get("latest_ms", index)) for index in range(len(self._sources))]
-        fresh = [F.max(F.when(from_source, arrival_ms)) for from_source in self._sources]
-        reading = rows.unionByName(self._readings.read(spark, before=batch), allowMissingColumns=True).agg(
-            F.array(*stored).alias("before_ms"),
-            F.array(*map(F.greatest, stored, fresh)).alias("latest_ms"),
+        by_source = [F.when(F.col("source") == source, arrival_ms) for source in sources] or [arrival_ms]
+        latest = F.array(*[F.max(F.coalesce(fresh, F.get("latest_ms", nth))) for nth, fresh in enumerate(by_source)])
+        all_have_reached = F.when(F.forall(latest, lambda ms: ms.isNotNull()), F.array_min(latest))
+        before = F.coalesce(F.max("now_ms"), F.lit(_BEFORE_ANY_ARRIVAL_MS))
+        # Aggregates over a batch's rows together with the last reading.
+        self._next_reading = [
+            before.alias("before_ms"),
+            F.greatest(before, all_have_reached - run.disorder_ms).alias("now_ms"),
             F.min(arrival_ms).alias("earliest_ms"),
-        )
-        self._readings.replace(reading, batch)
+            latest.alias("latest_ms"),
+        ]
 
-        before_ms, latest_ms, earliest_ms = self._readings.read(spark).first()
-        clock = ClockAdvance(self._position(before_ms), self._position(latest_ms))
-        if earliest_ms is not None and earliest_ms < clock.before_ms:
+    def advance(self, rows: DataFrame, batch: Batch) -> ClockAdvance:
+        """Move on to the ``arrival_ts`` of a batch's rows. A retried batch gets the same answer again."""
+        last_reading = self._readings.read(rows.sparkSession, before=batch)
+        self._readings.replace(rows.unionByName(last_reading, allowMissingColumns=True).agg(*self._next_reading), batch)
+        before_ms, now_ms, earliest_ms, _ = self._readings.read(rows.sparkSession).first()
+        if earliest_ms is not None and earliest_ms < before_ms:
             _log.warning(
                 "Batch %d is %d ms further out of order than disorder_seconds allows; closed windows miss its records",
                 batch.number,
-                clock.before_ms - earliest_ms,
+                before_ms - earliest_ms,
             )
-        return clock
-
-    def _position(self, latest_ms: list[int | None]) -> int:
-        return _BEFORE_ANY_ARRIVAL_MS if None in latest_ms else min(latest_ms) - self._disorder_ms
+        return ClockAdvance(before_ms, now_ms)

@@ -11,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions.stats import total
 from wordtide.operators.words import count_words, record_words, tokenize
+from wordtide.settings import length_ms
 from wordtide.sinks.batches import Batch
 from wordtide.sinks.messages import decode_word_counts
 from wordtide.sinks.tables import KeyedTable
 from wordtide.streaming.run import StreamRun
+from wordtide.streaming.windows import with_arrival_watermark
 
 
 def word_counts_table(path: str) -> KeyedTable:
@@ -71,20 +73,17 @@ def latest_counts_table(path: str) -> KeyedTable:
 
 
 def keep_latest_top_counts(
-    messages: DataFrame, path: str, run: StreamRun, *, resend_horizon: str = "7 days"
+    messages: DataFrame, path: str, run: StreamRun, *, resend_seconds: float = 7 * 86_400
 ) -> StreamingQuery:
     """Consume a top-words topic into :func:`latest_counts_table`. The later window wins, in any order.
 
-    A producer that restarts may send messages again. They count once if they come within ``resend_horizon``,
+    A producer that restarts may send messages again. They count once if they come within ``resend_seconds``,
     which should be at least the topic's retention; the state is ``k`` small rows per window of that time.
     """
     table = latest_counts_table(path)
-    published = (
-        decode_word_counts(messages)
-        .select("arrival_ts", "window_start_ms", "word", "cnt")
-        .withWatermark("arrival_ts", resend_horizon)
-        .dropDuplicatesWithinWatermark(["window_start_ms", "word"])
-    )
+    decoded = decode_word_counts(messages).select("arrival_ts", "window_start_ms", "word", "cnt")
+    timed = with_arrival_watermark(decoded, length_ms(resend_seconds, "resend_seconds"))
+    published = timed.dropDuplicatesWithinWatermark(["window_start_ms", "word"])
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         latest = rows.groupBy("word").agg(

@@ -135,8 +135,8 @@ def on_window_close(
 ) -> StreamingQuery:
     """Start a query that hands ``(window_start_ms, word, cnt)`` of the windows that each batch closes to ``handle``.
 
-    A live window is added to by many batches, so its counts are kept in the state store. In a backlog it is
-    the other way round, and putting every count into the store and taking it out would double the work.
+    A live window is added to by many batches, so its counts are kept in the state store. In a backlog a batch
+    holds many windows, and putting every count into the store and taking it out would double the work.
     """
     kind = "backlog" if run.backlog else "live"
     if run.pinned(records.sparkSession, "windows", kind) != kind:
