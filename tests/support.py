@@ -124,7 +124,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     actual, expected = (connection.sql(f"FROM {name} ORDER BY ALL") for name in ("actual", "expected"))
     assert list(zip(actual.columns, map(str, actual.types))) == list(zip(expected.columns, map(str, expected.types)))
     for got, wanted in itertools.zip_longest(actual.fetchall(), expected.fetchall()):
-        assert got and wanted and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+        assert got and wanted and all(map(_same_value, got, wanted)), f"{got} != {wanted} on {data_dir}"
 
 
 def _same_value(got, wanted) -> bool:

@@ -1,5 +1,7 @@
 """Every plan with an exact result gives what its SQL gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -8,17 +10,22 @@ from wordtide.plans.catalog import all_plans, sql_of
 EXACT_PLANS = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 
 
+@pytest.fixture
+def data_dirs(typical_dir, awkward_dir, wordless_dir, empty_dir):
+    return [typical_dir, awkward_dir, wordless_dir, empty_dir]
+
+
 @pytest.mark.parametrize("name", EXACT_PLANS)
-@pytest.mark.parametrize("tables", ["typical", "awkward", "wordless", "empty"])
-def test_plan_matches_its_sql(spark, request, tables, name):
-    data_dir, plan = request.getfixturevalue(f"{tables}_dir"), EXACT_PLANS[name]
-    assert_matches_sql(plan(spark, data_dir), sql_of(plan), data_dir)
+def test_plan_matches_its_sql(spark, data_dirs, name):
+    """The folders are run side by side, which also shows that plans can share a session."""
+    plan = EXACT_PLANS[name]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda data_dir: assert_matches_sql(plan(spark, data_dir), sql_of(plan), data_dir), data_dirs))
 
 
 @pytest.mark.parametrize("name", ["top_words_per_window", "closed_window_counts", "top_words_event_time"])
-@pytest.mark.parametrize("tables", ["typical", "awkward", "wordless", "empty"])
-def test_a_live_run_gives_the_same_rows_as_a_backlog_run(spark, request, live_runs, tables, name):
-    test_plan_matches_its_sql(spark, request, tables, name)
+def test_a_live_run_gives_the_same_rows_as_a_backlog_run(spark, data_dirs, live_runs, name):
+    test_plan_matches_its_sql(spark, data_dirs, name)
 
 
 def test_only_estimates_models_and_the_wall_clock_lack_sql():

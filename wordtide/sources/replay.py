@@ -26,6 +26,7 @@ from wordtide.storage import OwnFolder, StoredPath, read_parquet
 # The arrival time that says "nothing more will come": about the year 200,000, beyond any sender's clock.
 END_OF_INPUT_MS = 6_250_000_000_000_000
 
+# Even a small table comes in several batches, so that its windows close along the way as they would live.
 DEFAULT_MIN_BATCHES = 3
 
 

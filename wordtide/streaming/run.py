@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -32,6 +33,9 @@ _LOCAL_CHECKPOINT_DEFAULTS = {
     ),
 }
 
+# PySpark sets up its callbacks on the first use of foreachBatch, which two threads must not do at once.
+_CALLBACK_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -72,7 +76,8 @@ class StreamRun:
     ) -> StreamingQuery:
         """Start the query. After a failure ``handle`` gets the same rows and batch again."""
         writer_id = self.pinned(rows.sparkSession, "writer", new_writer_id())
-        writer = rows.writeStream.foreachBatch(lambda part, number: handle(part, Batch(writer_id, number)))
+        with _CALLBACK_LOCK:
+            writer = rows.writeStream.foreachBatch(lambda part, number: handle(part, Batch(writer_id, number)))
         return self._start(rows.sparkSession, writer.outputMode(output_mode))
 
     def append_files(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
