@@ -22,6 +22,12 @@ from wordtide.sources.tables import RECORD_SCHEMA, SCHEMAS
 # 2024-01-01T00:00:00Z. Times in tests are milliseconds after it.
 T0 = 1_704_067_200_000
 
+# The columns of Spark's Kafka connector.
+KAFKA_SCHEMA = (
+    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int, "
+    "headers array<struct<key: string, value: binary>>"
+)
+
 _ARROW_TYPES = {
     "long": pa.int64(),
     "int": pa.int32(),
@@ -112,7 +118,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view on each table of a data folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        table = Path(data_dir, f"{name}.parquet")
+        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
     return connection
 
 

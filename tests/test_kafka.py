@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, SimpleDataSourceStreamReader
 from pyspark.sql.datasource import WriterCommitMessage as Written
 
-from tests.support import number_key, tuples
-from tests.test_sources import KAFKA_SCHEMA
+from tests.support import KAFKA_SCHEMA, number_key, tuples
 from wordtide.jobs.publish import publish_pairs
 from wordtide.sources.topics import KafkaTopic
 from wordtide.streaming.run import StreamRun

@@ -42,6 +42,21 @@ def test_keyword_scores_solve_their_equations_with_hubs_chains_and_islands(spark
         assert (neighbour_count, score) == pytest.approx(expected[word], rel=1e-7)
 
 
+def test_keyword_scores_of_typical_text_equal_plain_iteration(spark, typical_dir):
+    values = pq.read_table(f"{typical_dir}/topic_records.parquet")["record_value"].to_pylist()
+    pairs = {pair for value in values for pair in itertools.pairwise(words_in(value)) if pair[0] != pair[1]}
+    index = {word: position for position, word in enumerate({word for pair in pairs for word in pair})}
+    links = pairs | {pair[::-1] for pair in pairs}
+    sources, targets = np.array([(index[first], index[second]) for first, second in links]).T
+    degrees, scores = np.bincount(sources), np.ones(len(index))
+    for _ in range(300):
+        scores = 0.15 + 0.85 * np.bincount(targets, (scores / degrees)[sources])
+
+    rows = sorted(models.keyword_rank(spark, typical_dir).collect(), key=lambda row: index[row["word"]])
+    assert [row["neighbour_count"] for row in rows] == list(degrees)
+    np.testing.assert_allclose([row["score"] for row in rows], scores, rtol=1e-7)
+
+
 def test_a_long_chain_is_one_group(spark):
     chain = [f"w{number:03}" for number in random.Random(5).sample(range(600), 600)]
     texts = [" ".join(chain), "salt pepper"] * 3 + ["met twice"] * 2

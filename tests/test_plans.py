@@ -2,10 +2,13 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql
 from wordtide.plans.catalog import all_plans, sql_of
+from wordtide.sources import folders, replay
+from wordtide.sources.tables import SCHEMAS
 
 EXACT_PLANS = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 
@@ -28,6 +31,28 @@ def test_a_live_run_gives_the_same_rows_as_a_backlog_run(spark, data_dirs, live_
     test_plan_matches_its_sql(spark, data_dirs, name)
 
 
+@pytest.fixture
+def oversized_dir(spark, awkward_dir, tmp_path, monkeypatch):
+    """The awkward tables as folders of files, under limits so low that they are handled as very large ones are."""
+    for name in SCHEMAS:
+        table = pq.read_table(f"{awkward_dir}/{name}.parquet")
+        (tmp_path / f"{name}.parquet").mkdir()
+        for part in range(3):
+            pq.write_table(table[part::3], tmp_path / f"{name}.parquet" / f"{part}.parquet")
+    for module in (folders, replay):
+        monkeypatch.setattr(module, "BATCH_BYTES_PER_CORE", 12_000 // spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(replay, "MAX_FILES", 10)
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["top_words_two_topics", "running_average_length", "word_totals_upsert", "current_word_counts", "archive_topic"],
+)
+def test_tables_that_need_many_batches(spark, oversized_dir, name):
+    test_plan_matches_its_sql(spark, [oversized_dir], name)
+
+
 def test_only_estimates_models_and_the_wall_clock_lack_sql():
     assert set(all_plans()) - set(EXACT_PLANS) == {
         "approx_delay_quantiles",

@@ -27,6 +27,8 @@ PLANS_THAT_COMMIT_THEIR_OWN_BATCHES = [
     "word_totals_upsert",
     "current_word_counts",
     "key_sessions",
+    "sliding_length_stats",
+    "watched_word_counts",
     "archive_topic",
     "read_numbered_records",
 ]

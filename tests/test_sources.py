@@ -5,7 +5,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import instant, number_key, tuples
+from tests.support import KAFKA_SCHEMA, instant, number_key, tuples
 from wordtide.jobs.publish import publish_pairs
 from wordtide.operators.records import file_lines
 from wordtide.sinks import messages
@@ -16,11 +16,6 @@ from wordtide.sources.tables import RECORD_ID
 from wordtide.sources.topics import FolderTopic, KafkaTopic, records_from_kafka
 from wordtide.storage import StoredPath
 
-KAFKA_SCHEMA = (
-    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int, "
-    "headers array<struct<key: string, value: binary>>"
-)
-
 
 def arrivals_by_batch(stream, run):
     batches = []

@@ -72,6 +72,7 @@ def _chunks(links: DataFrame, nodes: DataFrame) -> DataFrame:
     A node is also among its own targets. That is how its state reaches the next sweep without a second join.
     """
     ends = nodes.select("word", F.struct("node", "neighbour_count"))
+    # The only joins on whole words. A small vocabulary is broadcast; otherwise Spark splits the skewed partitions.
     numbered = links.join(ends.toDF("word", "one"), "word").join(ends.toDF("neighbour", "other"), "neighbour")
     both_ways = F.stack(F.lit(2), "one", "other.node", "other", "one.node").alias("source", "target")
     to_others = numbered.select(both_ways).select("source.*", "target")

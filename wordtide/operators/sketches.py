@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import enclosing_periods, floor_to, hour_start, minute_start
 from wordtide.functions.stats import total
 from wordtide.operators.words import record_words
+from wordtide.settings import task_slots
 
 # 2**14 HyperLogLog registers: 16 KB per summary and a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -122,8 +123,10 @@ def delay_quantiles(
     delay_ms = F.unix_millis("arrival_ts") - F.unix_millis("event_ts")
     delays = F.percentile_approx(delay_ms, [percentile / 100 for percentile in percentiles], accuracy)
     labels = F.lit(list(percentiles)).cast("array<long>")
+    # One task merges all summaries of an hour, so there is one per core and not one per piece of input.
     return (
         records.where(F.col("event_ts").isNotNull())
+        .coalesce(task_slots(records.sparkSession))
         .groupBy(hour_start("arrival_ts"))
         .agg(F.map_from_arrays(labels, delays).alias("delays"), F.count("*").alias("row_count"))
         .select("hour_start_ms", F.explode("delays").alias("percentile", "delay_ms"), "row_count")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from wordtide.sources.folders import ParquetFolder
 from wordtide.sources.replay import DEFAULT_MIN_BATCHES, batches_needed, replay
 from wordtide.sources.tables import RECORD_ORDER, SCHEMAS, table_path
 from wordtide.sources.topics import FolderTopic
-from wordtide.storage import new_folder, scratch_folder
+from wordtide.storage import StoredPath, new_folder, scratch_folder
 from wordtide.streaming.run import StreamRun
 
 
@@ -45,6 +45,16 @@ def stream_in_order(
         yield layout.read_stream(spark)
 
 
+def stream_in_batches(
+    spark: SparkSession, data_dir: str, name: str = "topic_records"
+) -> AbstractContextManager[DataFrame]:
+    """The table in several batches of any order. It is copied only if its own files would not give those."""
+    table = _table(data_dir, name)
+    if len(StoredPath(spark, table.path).names()) > 1 and batches_needed(spark, table, min_batches=1) > 1:
+        return nullcontext(table.read_stream(spark))
+    return stream_in_order(spark, data_dir, name, mark_end=False)
+
+
 @contextmanager
 def streams_in_step(spark: SparkSession, data_dir: str, *names: str) -> Iterator[list[DataFrame]]:
     """Several topics replayed in equally many batches, so that a small one does not run far ahead of a large one."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.plans import sql
-from wordtide.plans.one_off import new_run, new_topic, stream_in_order, stream_in_place
+from wordtide.plans.one_off import new_run, new_topic, stream_in_batches, stream_in_order, stream_in_place
 from wordtide.sinks.messages import decode_average_length, decode_longest_word, message_key, value_hex
 from wordtide.storage import new_folder
 from wordtide.streaming import running, sessions, sliding, totals
@@ -104,7 +104,7 @@ GROUP BY window_start_ms
 def word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge batch after batch into a table of every word's count and its first and last sighting."""
     path = new_folder(spark, "word-totals")
-    with stream_in_order(spark, data_dir, mark_end=False) as records:
+    with stream_in_batches(spark, data_dir) as records:
         totals.keep_word_totals(records, path, new_run(spark)).awaitTermination()
     return totals.word_totals_table(path).read(spark)
 
@@ -119,7 +119,7 @@ FROM {sql.WORDS} GROUP BY word
 def current_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the numbered topic as updates and deletes, and count the words of each key's current text."""
     path = new_folder(spark, "current-values")
-    with stream_in_order(spark, data_dir, "numbered_records", mark_end=False) as records:
+    with stream_in_batches(spark, data_dir, "numbered_records") as records:
         keep_current_word_counts(records, path, new_run(spark)).awaitTermination()
     return CurrentValues(path).counts.read(spark)
 

@@ -29,6 +29,10 @@ END_OF_INPUT_MS = 6_250_000_000_000_000
 # Even a small table comes in several batches, so that its windows close along the way as they would live.
 DEFAULT_MIN_BATCHES = 3
 
+# A batch has one file per core, unless the sort would then have more outputs than this. Its files are larger
+# in that case, and several cores read each.
+MAX_FILES = 20_000
+
 
 def with_end_of_input(records: DataFrame) -> DataFrame:
     """Add the control record that ends a stream. It has no text, and its arrival closes every window."""
@@ -57,7 +61,7 @@ def replay(
     mark_end: bool = True,
     min_batches: int = DEFAULT_MIN_BATCHES,
 ) -> ParquetFolder:
-    """Lay ``table`` out in order under ``path``, one file per core and batch, and return the folder to stream.
+    """Lay ``table`` out in order under ``path`` and return the folder to stream.
 
     A finished layout at ``path`` is used as it is, which lets an interrupted job resume from its checkpoint.
     """
@@ -67,9 +71,9 @@ def replay(
         rows = table.read(spark).withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
         if mark_end:
             rows = with_end_of_input(rows)
-        files_per_batch = task_slots(spark)
-        file_count = files_per_batch * batches_needed(spark, table, min_batches)
-        ranges = rows.repartitionByRange(file_count, *order_by, "place").drop("place")
+        batches = batches_needed(spark, table, min_batches)
+        files_per_batch = max(1, min(task_slots(spark), MAX_FILES // batches))
+        ranges = rows.repartitionByRange(batches * files_per_batch, *order_by, "place").drop("place")
         layout = _write_in_order(ranges, table.schema, path, files_per_batch)
         StoredPath(spark, f"{path}/finished/{layout.name()}.{files_per_batch}").make_folder()
     layout_name, _, files_per_batch = finished.names()[0].partition(".")
