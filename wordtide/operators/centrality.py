@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.operators.joins import join_spread
 from wordtide.settings import side_session, task_slots
 from wordtide.storage import cached, materialize, scratch_folder
 
@@ -72,8 +73,9 @@ def _chunks(links: DataFrame, nodes: DataFrame) -> DataFrame:
     A node is also among its own targets. That is how its state reaches the next sweep without a second join.
     """
     ends = nodes.select("word", F.struct("node", "neighbour_count"))
-    # The only joins on whole words. A small vocabulary is broadcast; otherwise Spark splits the skewed partitions.
-    numbered = links.join(ends.toDF("word", "one"), "word").join(ends.toDF("neighbour", "other"), "neighbour")
+    degrees = nodes.select("word", "neighbour_count")
+    numbered = join_spread(links, ends.toDF("word", "one"), ["word"], sizes=degrees)
+    numbered = join_spread(numbered, ends.toDF("neighbour", "other"), ["neighbour"], sizes=degrees)
     both_ways = F.stack(F.lit(2), "one", "other.node", "other", "one.node").alias("source", "target")
     to_others = numbered.select(both_ways).select("source.*", "target")
     return (

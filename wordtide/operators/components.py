@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
 
-Each level merges every word into one of its neighbours and so shrinks the graph by a constant factor.
+Each level merges every node into one of its neighbours and so shrinks the graph by a constant factor.
 The number of levels grows with the logarithm of a component's size, even if it is one long chain.
 """
 
@@ -9,44 +9,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.storage import materialize
+from wordtide.operators.joins import join_spread
+from wordtide.storage import Store
 
+# Keeping an order for a few levels lets a star of any size collapse in two of them.
+_LEVELS_PER_ORDER = 3
 
-def connected_components(edges: DataFrame, folder: str) -> DataFrame:
-    """``(word, component)`` from ``(word, neighbour)`` rows that hold each link both ways.
 
-    A component is labelled with one of its words. The result reads from tables stored under ``folder``.
+def connected_components(links: DataFrame, store: Store) -> DataFrame:
+    """``(node, component)`` for every node in ``links``, whose two columns hold each link in either direction.
+
+    A component is labelled with one of its nodes. The result reads from tables that ``store`` has written.
     """
-    edges = materialize(edges, f"{folder}/edges-0")
+    links = store(links.toDF("node", "neighbour"))
     levels = []
-    while not levels or not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(levels)), f"{folder}/leaders-{len(levels)}")
-        levels.append(leaders)
-        edges = materialize(_contract(edges, leaders), f"{folder}/edges-{len(levels)}")
+    while not levels or not links.isEmpty():
+        levels.append(store(_choose_leaders(links, seed=len(levels) // _LEVELS_PER_ORDER)))
+        links = store(_contract(links, levels[-1]))
 
-    components = levels.pop().toDF("word", "component")
+    components = levels.pop().select("node", F.col("leader").alias("component"))
     for leaders in reversed(levels):
-        components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
-            "word", F.coalesce("component", "leader").alias("component")
-        )
+        merged = join_spread(leaders.drop("degree"), components.toDF("leader", "component"), ["leader"], "left")
+        components = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each word, the first of itself and its neighbours in an order that looks random but repeats."""
+def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For each node, the first of itself and its neighbours in an order that looks random but repeats."""
+    ends = links.select(F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour"))
     own, other = (
-        F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("word"))
-        for name in ("word", "neighbour")
+        F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("node"))
+        for name in ("node", "neighbour")
     )
-    return edges.groupBy("word").agg(F.min(F.least(own, other))["word"].alias("leader"))
+    return ends.groupBy("node").agg(F.min(F.least(own, other))["node"].alias("leader"), F.count("*").alias("degree"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links that remain between different leaders."""
-    return (
-        edges.join(leaders, "word")
-        .join(leaders.toDF("neighbour", "neighbour_leader"), "neighbour")
-        .where(F.col("leader") != F.col("neighbour_leader"))
-        .select(F.col("leader").alias("word"), F.col("neighbour_leader").alias("neighbour"))
-        .distinct()
-    )
+    for end in ("node", "neighbour"):
+        leader_of_end = leaders.select(F.col("node").alias(end), F.col("leader").alias(f"{end}_leader"))
+        links = join_spread(links, leader_of_end, [end], sizes=leaders.select("node", "degree"))
+    ends = ("node_leader", "neighbour_leader")
+    merged = links.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
+    return merged.where(F.col("node") != F.col("neighbour")).distinct()

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.centrality import centrality
 from wordtide.operators.components import connected_components
+from wordtide.operators.joins import join_spread
 from wordtide.operators.ranking import top_k
 from wordtide.operators.words import word_successions
-from wordtide.storage import materialize, scratch_folder
+from wordtide.storage import materialize, scratch_tables
 
 
 def keyword_rank(records: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -24,9 +25,9 @@ def word_groups(records: DataFrame, min_meetings: int = 3, one_in: int = 10) ->
     Two words are linked if they meet at least ``min_meetings`` times, and at least once for every
     ``one_in`` occurrences of the more frequent of them. A group is whatever is connected through links.
     """
-    with scratch_folder(records.sparkSession, "word-groups") as folder:
-        pairs = materialize(_count_pairs(records), f"{folder}/pairs")
-        occurrences = materialize(_occurrences(pairs).where(2 * F.col("cnt") >= min_meetings), f"{folder}/occurrences")
+    with scratch_tables(records.sparkSession, "word-groups") as store:
+        pairs = store(_count_pairs(records))
+        occurrences = store(_occurrences(pairs).where(2 * F.col("cnt") >= min_meetings))
         meetings = pairs.where((F.col("word") != F.col("neighbour")) & (F.col("meetings") >= min_meetings))
         # An occurrence has two sides, so at most 2 * one_in neighbours can be frequent enough for a word.
         # Cutting to those loses no link and leaves the join without hot keys.
@@ -39,11 +40,12 @@ def word_groups(records: DataFrame, min_meetings: int = 3, one_in: int = 10) ->
             .where(F.col("agreeing_ends") == 2)
             .drop("agreeing_ends")
         )
-        members = connected_components(_both_ways(links), folder).join(occurrences, "word")
-        members = materialize(members)
-    groups = members.groupBy("component").agg(F.min("word").alias("group_word"), F.count("*").alias("group_size"))
-    # Few groups are broadcast. Among many, a giant one is split by Spark's handling of skewed joins.
-    return members.join(materialize(groups), "component").select("word", "cnt", "group_word", "group_size")
+        members = materialize(connected_components(links, store).toDF("word", "component").join(occurrences, "word"))
+    groups = materialize(
+        members.groupBy("component").agg(F.min("word").alias("group_word"), F.count("*").alias("group_size"))
+    )
+    named = join_spread(members, groups, ["component"], sizes=groups.select("component", "group_size"))
+    return named.select("word", "cnt", "group_word", "group_size")
 
 
 def _count_pairs(records: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions import ColumnOrName
+from wordtide.operators.joins import join_null_safe
 from wordtide.settings import shuffle_partitions
 from wordtide.storage import materialize
 
@@ -43,22 +44,28 @@ def scan(
     order_by: Sequence[ColumnOrName],
     folds: Mapping[str, Fold],
     include_current: bool = True,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Set one column per fold to its result over all rows so far. ``order_by`` must tell all rows apart."""
+    """Set one column per fold to its result over all rows so far. Rows equal in ``order_by`` come in any order.
+
+    The folds start afresh for every value of the columns ``within``. Such a group may be of any size.
+    """
     block_count = shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample, so the blocks are stored: both passes must see the same ones.
     blocks = materialize(
-        rows.repartitionByRange(block_count, *order_by).withColumn("_block", F.spark_partition_id())
+        rows.repartitionByRange(block_count, *within, *order_by).withColumn("_block", F.spark_partition_id())
     )
 
-    # One row per block, however large the table: small enough for one task and for a broadcast.
-    totals = blocks.groupBy("_block").agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    stretch = ["_block", *within]
+    totals = blocks.groupBy(*stretch).agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
+    earlier_blocks = Window.partitionBy(*within).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = [fold.aggregate(name).over(earlier_blocks).alias(name) for name, fold in folds.items()]
-    starts = totals.select("_block", F.struct(*carried).alias("_start"))
+    start = F.when(F.count("*").over(earlier_blocks) > 0, F.struct(*carried)).alias("_start")
+    # Only a block's first group can have begun in an earlier one: a row per block at most, however large the table.
+    starts = totals.select(*stretch, start).where(F.col("_start").isNotNull())
 
     so_far = (
-        Window.partitionBy("_block")
+        Window.partitionBy(*stretch)
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     )
@@ -66,9 +73,5 @@ def scan(
         name: fold.combine(F.col("_start")[name], fold.aggregate(fold.value).over(so_far))
         for name, fold in folds.items()
     }
-    return (
-        blocks.repartitionById(block_count, "_block")
-        .join(F.broadcast(starts), "_block")
-        .withColumns(results)
-        .drop("_block", "_start")
-    )
+    placed = join_null_safe(blocks.repartitionById(block_count, "_block"), F.broadcast(starts), stretch, "left")
+    return placed.withColumns(results).drop("_block", "_start")

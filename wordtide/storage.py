@@ -5,14 +5,21 @@ Intermediate results go to the folder named by ``spark.checkpoint.dir``, so they
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.settings import is_single_machine
+from wordtide.settings import is_single_machine, session_defaults
+
+# Computes rows once into shared storage and returns them as read from there.
+Store = Callable[[DataFrame], DataFrame]
+
+# Once a step's result is stored its shuffle files are of no more use, so they need not wait for garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class StoredPath:
@@ -121,6 +128,14 @@ def stored(rows: DataFrame) -> Iterator[DataFrame]:
         yield materialize(rows, folder)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A :func:`materialize` for the steps of a job, whose tables are all removed when the block ends."""
+    numbers = itertools.count()
+    with scratch_folder(spark, label) as folder, session_defaults(spark, _RELEASE_SHUFFLES):
+        yield lambda rows: materialize(rows, f"{folder}/{next(numbers)}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory or disk for a block that reads them several times."""
