@@ -25,7 +25,11 @@ def join_spread(
     ``table`` has few rows per key, and they are repeated for every piece of a hub, so ``how`` is ``inner`` or one
     of the left joins. ``sizes`` has the key columns and then about how many of ``rows`` each key has, one row per
     key. Without it ``rows`` are counted, and so read twice. Sizes only shape the tasks, never the result.
+
+    A ``table`` within ``spark.sql.autoBroadcastJoinThreshold`` is simply broadcast, and then no row moves at all.
     """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
     sizes = rows.groupBy(*on).count() if sizes is None else sizes.toDF(*on, "count")
     hubs = F.broadcast(
         sizes.where(F.col("count") > ROWS_PER_PIECE)
@@ -52,6 +56,11 @@ def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _is_scalar(kind: DataType) -> bool:
     if isinstance(kind, StructType):
         return all(_is_scalar(field.dataType) for field in kind)
