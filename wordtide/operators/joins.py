@@ -16,6 +16,8 @@ ROWS_PER_PIECE = 256
 # This many hubs, the largest, are broadcast. Any other key then holds less than one row in as many.
 MAX_HUBS = 100_000
 
+_BITMAP_WORDS = 1 << 20
+
 
 def join_spread(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
@@ -56,6 +58,19 @@ def join_null_safe(rows: DataFrame, table: DataFrame, on: Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` that equal one of ``keys`` in its columns, and a few more, found without a shuffle of ``rows``.
+
+    This thins out wide rows before a join. The keys are broadcast as a bitmap of 2**26 bits, however many they are;
+    the fuller it gets, the more other rows pass.
+    """
+    place = F.xxhash64(*keys.columns)
+    word, bit = F.pmod(F.shiftright(place, 6), F.lit(_BITMAP_WORDS)), F.pmod(place, F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(bits))
+    return rows.join(bitmap, (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
