@@ -59,8 +59,11 @@ WITH split AS (
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
-windows AS (SELECT n, words, unnest(range(1, len(words) - 6)) AS start FROM split),
-repeated AS (SELECT n, start FROM windows QUALIFY count(*) OVER (PARTITION BY n, words[start:start + 7]) > 1),
+placed AS (SELECT n, unnest(words) AS word, unnest(range(len(words))) AS start FROM split),
+windows AS (
+    SELECT n, start, list(word) OVER (PARTITION BY n ORDER BY start ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS eight
+    FROM placed),
+repeated AS (SELECT n, start FROM windows WHERE len(eight) = 8 QUALIFY count(*) OVER (PARTITION BY n, eight) > 1),
 covered AS (SELECT n, count(DISTINCT start + step) AS repeats FROM repeated, range(8) AS steps(step) GROUP BY n)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
