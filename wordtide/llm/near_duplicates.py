@@ -71,7 +71,8 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
         rows = store(rows.select("row_key", "n_shingles", F.coalesce("component", "digest").alias("component")))
 
         first = F.min(F.struct(F.isnull("row_key.doc_id"), "row_key"))["row_key"]
-        totals = store(rows.where("n_shingles > 0").groupBy("component").agg(first.alias("first"), F.count("*").alias("n")))
+        totals = rows.where("n_shingles > 0").groupBy("component").agg(first.alias("first"), F.count("*").alias("n"))
+        totals = store(totals)
         named = join_spread(rows, totals, ["component"], "left", totals.select("component", "n"))
         alone = {"first": F.coalesce("first", "row_key"), "component_size": F.coalesce("n", F.lit(1))}
         return materialize(named.withColumns(alone).drop("component", "n"))
@@ -167,7 +168,8 @@ def _bucket_members(sets: DataFrame, sketcher: ParitySketcher, store: Store) ->
     band = Window.partitionBy("node", "band")
     from_last = F.row_number().over(band.orderBy(F.desc("is_empty"), F.desc("count"), "key"))
     unshared = F.col("wanted") + F.col("spare") - F.count("*").over(band)
-    ranked = join_spread(blocks, shared, ["key"], sizes=shared).withColumns({"from_last": from_last, "unshared": unshared})
+    counted = join_spread(blocks, shared, ["key"], sizes=shared)
+    ranked = counted.withColumns({"from_last": from_last, "unshared": unshared})
     return ranked.where("from_last > spare").select("key", "node", "unshared")
 
 
@@ -178,7 +180,8 @@ def _distinct_buckets(members: DataFrame) -> DataFrame:
         F.count("*").alias("members"),
         F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
-    return buckets.where("members > 1").groupBy("leader", "members", "roster").agg(F.min("key").alias("key")).drop("roster")
+    alike = buckets.where("members > 1").groupBy("leader", "members", "roster")
+    return alike.agg(F.min("key").alias("key")).drop("roster")
 
 
 def _open_pairs(
@@ -195,7 +198,8 @@ def _open_pairs(
         .where("main.count < members")
     )
     sizes = mixed.select("key", "members")
-    members = store(join_spread(labelled, mixed, ["key"], sizes=sizes)).join(sets.select("node", "size", "sketch"), "node")
+    members = store(join_spread(labelled, mixed, ["key"], sizes=sizes))
+    members = members.join(sets.select("node", "size", "sketch"), "node")
     # The main component ranks last, so its members are never paired with each other.
     rank = F.struct((F.col("component") == F.col("main.component")).alias("is_main"), "component").alias("rank")
     members = members.select("key", "node", rank, "size", "sketch")

@@ -62,7 +62,7 @@ class ParitySketcher:
             yield (parity[ends] ^ parity[ends - counts] ^ position).view(np.int64), counts
 
     def screening_keys(self, shingles: np.ndarray) -> np.ndarray:
-        """The keys of the ``d`` fullest blocks and a margin more. Similar sets share as many as the smaller's margin."""
+        """The keys of the ``d`` fullest blocks and a margin more. Similar sets share the smaller one's margin."""
         wanted = self._screening_count(len(shingles))
         fullest = [keys[np.argsort(-counts, kind="stable")[:wanted]] for keys, counts in self.blocks(shingles)]
         return np.concatenate(fullest)

@@ -2,7 +2,7 @@
 
 A document is a bag of passages, and only the bag has a label. Every passage is encoded by a small network. A gated
 attention layer learns which passages decide the label, and the score is that of their weighted sum. So one bad passage
-can sink a long text, and the heaviest passage says why.
+can outweigh about as many good ones as it had to in training, and the heaviest passage says where to look.
 
 The model is fitted on a bounded sample. Scoring reads every passage of every text and takes no shuffle.
 """

@@ -107,7 +107,8 @@ def flag_outliers(
         raise ValueError("support must be in [0.5, 1) and confidence in (0.5, 1)")
     vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES)))
     widening = [F.to_json(F.struct(F.lit(level), *group_by[:level])) for level in range(len(group_by), -1, -1)]
-    rows = materialize(statistics).select(F.struct("*").alias("row"), vector.alias("x"), F.array(*widening).alias("groups"))
+    groups = F.array(*widening).alias("groups")
+    rows = materialize(statistics).select(F.struct("*").alias("row"), vector.alias("x"), groups)
     with scratch_tables(statistics.sparkSession, "outliers") as store:
         vectors = store(rows.where(F.col("x").isNotNull()).select("groups", "x").distinct())
         models, count = _fit(vectors.select(F.explode("groups").alias("group"), "x"), support, min_group, store)
@@ -116,7 +117,8 @@ def flag_outliers(
         chosen = materialize(chosen.groupBy(F.col("own").alias("group")).agg(F.min_by("model", "level").alias("model")))
     judged = _with_models(rows.withColumn("group", F.col("groups")[0]), chosen, chosen.count(), "left")
     within = F.coalesce(F.col("squared") <= _chi_square_quantile(confidence), F.lit(True))
-    return unpack(_with_squared_distance(judged), {"distance": F.sqrt("squared"), "kept": F.col("x").isNotNull() & within})
+    verdict = {"distance": F.sqrt("squared"), "kept": F.col("x").isNotNull() & within}
+    return unpack(_with_squared_distance(judged), verdict)
 
 
 def drop_low_quality(docs: DataFrame, group_by: Sequence[str] = ("lang", "source"), **settings) -> DataFrame:

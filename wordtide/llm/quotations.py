@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordtide.llm.rows import let
 from wordtide.operators.joins import join_spread
 from wordtide.operators.scan import running_max, running_sum, scan
-from wordtide.storage import Store, materialize, scratch_tables
+from wordtide.storage import Store, scratch_tables
 
 # The marks that begin a quoted line, and a line such as "On Monday, Kim wrote:" just before one.
 _QUOTE_MARKS = r"^[ \t>]*>[ \t]?"
@@ -50,7 +50,8 @@ def link_quotations(messages: DataFrame, thread: str = "conv_id", sent: str = "t
         parsed = store(parsed.dropDuplicates(["id"]))
         parents = store(_parents(parsed))
         placed = parsed.join(parents, "id", "left").join(_roots(parents, store), "id", "left")
-        placed = placed.withColumns({"root": F.coalesce("root", F.struct("sent", "id")), "depth": F.zeroifnull("depth")})
+        root = F.coalesce("root", F.struct("sent", "id"))
+        placed = placed.withColumns({"root": root, "depth": F.zeroifnull("depth")})
         placed = placed.withColumn("n_quotes", F.size(F.filter("passages", lambda passage: passage.level > 0)))
         numbered = scan(placed.drop("passages"), ["depth", "sent", "id"], {"n": running_sum(F.lit(1))}, within=["root"])
     return numbered.select(
@@ -85,7 +86,7 @@ def _parse(text: Column) -> Column:
             joined = F.array_join(F.slice(lines, start + 1, F.coalesce(end, F.size(lines)) - start).body, " ")
             normal = F.trim(F.regexp_replace(F.lower(joined), r"\s+", " "))
             level = F.get(lines, start).level.alias("level")
-            return let(normal, lambda own: F.struct(level, F.xxhash64(own).alias("hash"), F.length(own).alias("length")))
+            return let(normal, lambda it: F.struct(level, F.xxhash64(it).alias("hash"), F.length(it).alias("length")))
 
         starts = F.array_compact(F.transform(lines, begins_run))
         passages = let(starts, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), passage))

@@ -207,7 +207,8 @@ def _hidden_repeats(stretches: DataFrame, spans: DataFrame, rule: PassageRule, s
 
     def uncut_runs(batch: pa.RecordBatch) -> Iterator[tuple]:
         rows = zip(*(batch[name].to_pylist() for name in (*_KEY, "offset", "unanimous", "cuts")))
-        for (doc_id, content, offset, unanimous, cuts), hashes in zip(rows, _list_shingles(batch["words"], rule.min_words)):
+        runs = _list_shingles(batch["words"], rule.min_words)
+        for (doc_id, content, offset, unanimous, cuts), hashes in zip(rows, runs):
             is_open = np.zeros(len(hashes), bool)
             for ranges, value in ((unanimous, True), (cuts or [], False)):
                 for part in ranges:
@@ -244,7 +245,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     words = arrays.split_words(texts)
     owner = np.repeat(np.arange(len(texts)), spans.value_lengths().to_numpy())
     is_cut = np.zeros(len(words.starts), bool)
-    for start, end in zip(*(spans.flatten().field(name).to_numpy() + words.offsets[owner] for name in ("start", "end"))):
+    bounds = [spans.flatten().field(name).to_numpy() + words.offsets[owner] for name in ("start", "end")]
+    for start, end in zip(*bounds):
         is_cut[start:end] = True
     kept = texts.cast(pa.binary()).to_pylist()
     for row in arrays.distinct(owner).tolist():

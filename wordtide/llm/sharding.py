@@ -84,15 +84,19 @@ def _place(nodes: DataFrame, links: DataFrame, shards: int, slack: float, max_ro
     amounts = defaultdict(int, queues.groupBy("kind").agg(F.sum("weight")).collect())
 
     def deal(kind: str, loads: np.ndarray) -> DataFrame:
-        shard = _shard_at(F.col("end") - F.col("weight") / 2, np.cumsum(_fill_levels(loads, amounts[kind]))[:-1].tolist())
+        bounds = np.cumsum(_fill_levels(loads, amounts[kind]))[:-1].tolist()
+        shard = _shard_at(F.col("end") - F.col("weight") / 2, bounds)
         return queues.where(F.col("kind") == kind).select("node", "weight", "degree", shard.alias("shard"))
 
-    linked = _propagate(deal("linked", np.zeros(shards)), edges, shards, total / shards * (1 + slack), max_rounds, store)
+    capacity = total / shards * (1 + slack)
+    linked = _propagate(deal("linked", np.zeros(shards)), edges, shards, capacity, max_rounds, store)
     with_large = linked.union(deal("large", _loads(linked, shards)))
     return with_large.union(deal("small", _loads(with_large, shards)))
 
 
-def _propagate(placed: DataFrame, edges: DataFrame, shards: int, capacity: float, rounds: int, store: Store) -> DataFrame:
+def _propagate(
+    placed: DataFrame, edges: DataFrame, shards: int, capacity: float, rounds: int, store: Store
+) -> DataFrame:
     """Move nodes towards their neighbours until none asks to, or until two rounds in a row grant nothing.
 
     Neighbours that moved at once would only change places. So in the first round a node follows smaller ids alone,

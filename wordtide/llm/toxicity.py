@@ -103,7 +103,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     Only ``text`` is read, all of it, and case and punctuation do not matter. A null or empty text scores as any other
     without a known feature. Equal texts get equal scores; an even chance goes to the higher grade.
     """
-    verdict = arrays.map_texts("text", model.judge, "struct<expected_severity: double, grade: int, toxic_score: double>")
+    verdict_type = "struct<expected_severity: double, grade: int, toxic_score: double>"
+    verdict = arrays.map_texts("text", model.judge, verdict_type)
     judged = docs.select(F.struct("*").alias("row"), verdict.alias("verdict"))
     return unpack(judged, {name: F.col("verdict")[name] for name in ("expected_severity", "grade", "toxic_score")})
 
@@ -164,7 +165,8 @@ def _telling_features(sample: DataFrame, limit: int, store: Store) -> np.ndarray
     if not toxic_total or toxic_total == total:
         return np.zeros(0, np.int64)
     toxic, harmless, expected = F.col("toxic"), F.col("all") - F.col("toxic"), F.col("all") * (toxic_total / total)
-    evidence = 2 * (toxic * F.ln(toxic / expected) + F.zeroifnull(harmless * F.ln(harmless / (F.col("all") - expected))))
+    harmless_term = F.zeroifnull(harmless * F.ln(harmless / (F.col("all") - expected)))
+    evidence = 2 * (toxic * F.ln(toxic / expected) + harmless_term)
     kept = counts.where((toxic > expected) & (evidence >= _MIN_EVIDENCE)).orderBy(F.desc(evidence), "hash").limit(limit)
     return np.sort(kept.toArrow()["hash"].to_numpy())
 
@@ -172,7 +174,8 @@ def _telling_features(sample: DataFrame, limit: int, store: Store) -> np.ndarray
 def _gather(sample: DataFrame, features: np.ndarray) -> tuple[Rates, np.ndarray]:
     def sparse_rows(texts: pa.Array) -> pa.Array:
         rates = _rates(texts, features)
-        entries = pa.StructArray.from_arrays([rates.feature.astype(np.int32), rates.rate.astype(np.float32)], ["i", "x"])
+        fields = [rates.feature.astype(np.int32), rates.rate.astype(np.float32)]
+        entries = pa.StructArray.from_arrays(fields, ["i", "x"])
         return arrays.list_array(entries, np.searchsorted(rates.text, np.arange(len(texts) + 1)))
 
     entries = arrays.map_texts("text", sparse_rows, "array<struct<i: int, x: float>>").alias("entries")

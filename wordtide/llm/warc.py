@@ -11,7 +11,6 @@ Tasks stream through files a record at a time. They reach them through Arrow's f
 from __future__ import annotations
 
 import gzip
-import hashlib
 import io
 import itertools
 import json
