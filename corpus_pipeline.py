@@ -38,7 +38,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     cut = cut_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")))
     untouched = F.col("n_cut_words") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
-    return unpack(cut.where(untouched | (F.col("n_cut_words") < F.col("n_words"))), {"text": cut.text, "n_chars": n_chars})
+    kept = cut.where(untouched | (F.col("n_cut_words") < F.col("n_words")))
+    return unpack(kept, {"text": F.col("text"), "n_chars": n_chars})
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
