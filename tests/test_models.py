@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import T0, frame, record, tuples, words_in
 from wordtide.operators import centrality
@@ -145,7 +146,7 @@ def test_planted_themes_are_found_despite_filler_words(spark):
         for minute in range(45)
     ]
     mixes = defaultdict(list)
-    for row in minute_themes(frame(spark, records), themes=3, vocabulary_size=15, leading_words=5).collect():
+    for row in minute_themes(frame(spark, records), themes=3, leading_words=5).collect():
         mixes[(row["minute_start_ms"] - T0) // 60_000].append((row["share"], sorted(row["leading_words"])))
     assert len(mixes) == 45
     for minute, mix in mixes.items():
@@ -154,6 +155,21 @@ def test_planted_themes_are_found_despite_filler_words(spark):
         assert share > 0.9 and leading_words == subjects[minute % 3]
 
 
+def test_every_minute_with_a_word_has_a_mix_of_themes(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    records = pq.read_table(f"{tables}/topic_records.parquet").to_pylist()
+    worded = [each for each in records if words_in(each["record_key"], each["record_value"])]
+    mixes = models.window_themes(spark, tables).groupBy("minute_start_ms").sum("share").collect()
+    assert dict(mixes) == pytest.approx({each["arrival_ts"].timestamp() // 60 * 60_000: 1 for each in worded})
+
+
+def test_text_without_bursts_still_has_themes(spark):
+    records = frame(spark, [record(60_000 * minute, "a a b") for minute in range(4)])
+    mixes = minute_themes(records, themes=2, iterations=3)
+    expected = [(60_000 * minute, theme, ["a", "b"]) for minute in range(4) for theme in range(2)]
+    assert tuples(mixes, "minute_start_ms", "theme_id", F.sort_array("leading_words")) == expected
+
+
 @pytest.mark.parametrize("plan", [models.keyword_rank, models.key_clusters, models.window_themes])
 @pytest.mark.parametrize("tables", ["wordless", "empty"])
 def test_nothing_is_learnt_without_words(spark, request, tables, plan):

@@ -20,9 +20,13 @@ def count_vectors(counts: DataFrame, by: str, vocabulary: Sequence[str]) -> Data
     features = counts.sparkSession.range(1).select(
         F.posexplode(F.from_json(F.lit(json.dumps(list(vocabulary))), "array<string>")).alias("feature", "word")
     )
+    return feature_vectors(counts.join(F.broadcast(features), "word"), by, len(vocabulary))
+
+
+def feature_vectors(counts: DataFrame, by: str, size: int) -> DataFrame:
+    """As :func:`count_vectors`, from rows that have the number of their ``feature`` in place of a word."""
     sparse = (
-        counts.join(F.broadcast(features), "word")
-        .groupBy(by, "feature")
+        counts.groupBy(by, "feature")
         .agg(F.sum("cnt").alias("cnt"))
         .groupBy(by)
         .agg(
@@ -30,7 +34,7 @@ def count_vectors(counts: DataFrame, by: str, vocabulary: Sequence[str]) -> Data
             F.sum("cnt").alias("feature_count"),
         )
     )
-    return sparse.select(by, _with_zeros(F.col("entries"), len(vocabulary)).alias("counts"), "feature_count")
+    return sparse.select(by, _with_zeros(F.col("entries"), size).alias("counts"), "feature_count")
 
 
 def with_features(rows: DataFrame, values: str, size: int) -> DataFrame:

@@ -2,75 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.stats import total
-from wordtide.operators.features import count_vectors, with_features
+from wordtide.operators.features import feature_vectors, with_features
 from wordtide.operators.ranking import top_k
 from wordtide.operators.words import minute_word_counts
 from wordtide.settings import task_slots
-from wordtide.storage import materialize, stored
+from wordtide.storage import materialize, scratch_tables
 
 THEME_MIX_SCHEMA = "minute_start_ms long, theme_id long, share double, leading_words array<string>"
 
-# A word can carry a theme if at least this share of its occurrences come in bursts.
-_MIN_BURST_SHARE = 0.1
-
-
-def bursty_words(counts: DataFrame, size: int) -> list[str]:
-    """The ``size`` words that most exceed their own usual rate, in more than one minute.
-
-    A filler word is frequent in every minute and says nothing about any of them, so frequency alone
-    would choose badly.
-    """
-    volumes = materialize(counts.groupBy("minute_start_ms").agg(F.sum("cnt").alias("volume")))
-    # After counting, even the most frequent word has only one row per minute.
-    usual_rate = F.sum("cnt").over(Window.partitionBy("word")) / volumes.agg(F.sum("volume")).scalar()
-    expected = F.col("expected")
-    beyond_chance = F.greatest(F.col("cnt") - expected - 2 * F.sqrt(expected) - 1, F.lit(0))
-    evidence = (
-        counts.join(volumes, "minute_start_ms")
-        .withColumn("expected", usual_rate * F.col("volume"))
-        .groupBy("word")
-        .agg(F.sum(beyond_chance).alias("surplus"), F.count_if(beyond_chance > 0).alias("bursts"), total("cnt"))
-        .where((F.col("bursts") > 1) & (F.col("surplus") >= _MIN_BURST_SHARE * F.col("cnt")))
-    )
-    return [row["word"] for row in top_k(evidence, size, order_by=[F.desc("surplus"), "word"]).collect()]
+# What an occurrence of a word weighs if the word is as frequent in every minute.
+_FILLER_WEIGHT = 0.01
 
 
 def minute_themes(
     records: DataFrame,
     themes: int = 8,
-    vocabulary_size: int = 500,
+    vector_size: int = 1 << 14,
     leading_words: int = 10,
     iterations: int = 30,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per minute and theme: the theme's ``share`` of the minute and its ``leading_words``.
+    """One row per minute with a word and per theme: the theme's ``share`` of the minute and its ``leading_words``.
 
-    The shares of a minute add up to 1. A minute that has none of the vocabulary's words gives no rows.
+    The shares of a minute add up to 1. Every word takes part: words are hashed into ``vector_size`` features, which
+    fixes the size of the model whatever the vocabulary.
     """
     spark = records.sparkSession
-    with stored(minute_word_counts(records)) as counts:
-        vocabulary = bursty_words(counts, vocabulary_size)
-        if not vocabulary:
+    with scratch_tables(spark, "themes") as store:
+        feature = F.pmod(F.hash("word"), F.lit(vector_size))
+        weighted = store(_weighted_by_bursts(store(minute_word_counts(records))).withColumn("feature", feature))
+        if weighted.isEmpty():
             return spark.createDataFrame([], THEME_MIX_SCHEMA)
-        vectors = with_features(count_vectors(counts, "minute_start_ms", vocabulary), "counts", len(vocabulary))
+        vectors = with_features(feature_vectors(weighted, "minute_start_ms", vector_size), "counts", vector_size)
         minutes = materialize(vectors.select("minute_start_ms", "features"))
+        learner = LDA(k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
+        model = learner.fit(minutes.repartition(task_slots(spark), "minute_start_ms"))
+        leaders = materialize(_leading_words(model, weighted, leading_words))
+    shares = F.posexplode(vector_to_array("topicDistribution")).alias("theme_id", "share")
+    mix = model.transform(minutes).select("minute_start_ms", shares).join(F.broadcast(leaders), "theme_id")
+    return mix.select("minute_start_ms", F.col("theme_id").cast("long"), "share", "leading_words")
 
-    learner = LDA(k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
-    model = learner.fit(minutes.repartition(task_slots(spark), "minute_start_ms"))
-    described = sorted(model.describeTopics(leading_words).collect())
-    words_by_theme = F.lit([[vocabulary[index] for index in theme["termIndices"]] for theme in described])
-    mix = model.transform(minutes).select(
-        "minute_start_ms", F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share")
+
+def _weighted_by_bursts(counts: DataFrame) -> DataFrame:
+    """Scale each ``cnt`` by the share of the word's occurrences that exceed its own usual rate.
+
+    A filler word is frequent in every minute and says nothing about any of them, so it counts for little.
+    """
+    volumes = counts.groupBy("minute_start_ms").agg(F.sum("cnt").alias("volume"))
+    # After counting, even the most frequent word has only one row per minute.
+    word = Window.partitionBy("word")
+    usual_rate = F.sum("cnt").over(word) / counts.agg(F.sum("cnt")).scalar()
+    expected = F.col("expected")
+    beyond_chance = F.greatest(F.col("cnt") - expected - 2 * F.sqrt(expected) - 1, F.lit(0))
+    weight = _FILLER_WEIGHT + F.sqrt(F.sum(beyond_chance).over(word) / F.sum("cnt").over(word))
+    return (
+        counts.join(F.broadcast(volumes), "minute_start_ms")
+        .withColumn("expected", usual_rate * F.col("volume"))
+        .select("minute_start_ms", "word", (F.col("cnt") * weight).alias("cnt"))
     )
-    return mix.select(
-        "minute_start_ms",
-        F.col("theme").cast("long").alias("theme_id"),
-        "share",
-        words_by_theme[F.col("theme")].alias("leading_words"),
+
+
+def _leading_words(model: LDAModel, weighted: DataFrame, count: int) -> DataFrame:
+    """A word's weight in a theme is that of its feature, times the word's share of the feature."""
+    matrix = model.topicsMatrix().toArray()
+    features = weighted.sparkSession.createDataFrame(pa.table({"feature": range(len(matrix)), "weights": list(matrix)}))
+    totals = weighted.groupBy("feature").agg(F.sum("cnt").alias("feature_cnt")).join(features, "feature")
+    words = weighted.groupBy("word", "feature").agg(F.sum("cnt").alias("cnt")).join(F.broadcast(totals), "feature")
+    scored = words.select("*", F.posexplode("weights").alias("theme_id", "weight")).select(
+        "theme_id", "word", (F.col("weight") * F.col("cnt") / F.col("feature_cnt")).alias("cnt")
     )
+    in_order = F.sort_array(F.collect_list(F.struct("rnk", "word")))["word"]
+    return top_k(scored, count, ["theme_id"]).groupBy("theme_id").agg(in_order.alias("leading_words"))
