@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from wordtide.plans import auditing, lengths, stored_top_words
+from wordtide.operators import scan, sketches
+from wordtide.plans import auditing, estimates, lengths, stored_top_words
 from wordtide.plans.catalog import all_plans
 
 REPORTS = {name: plan for name, plan in all_plans().items() if inspect.getmodule(plan) in (lengths, stored_top_words)}
@@ -59,3 +60,14 @@ def test_only_the_columns_in_use_are_read(physical_plan, plan, columns):
 
 def test_records_without_a_time_are_skipped_by_the_scan(physical_plan):
     assert "PushedFilters: [IsNotNull(event_ts)]" in physical_plan(stored_top_words.count_words, "formatted")
+
+
+def test_vocabulary_growth_splits_the_text_once(physical_plan):
+    plan = physical_plan(lengths.vocabulary_growth)
+    assert plan.count("FileScan") == plan.count("Generate") == 1
+
+
+def test_delay_quantiles_keep_the_tasks_of_the_scan(physical_plan, monkeypatch):
+    for module in (sketches, scan):
+        monkeypatch.setattr(module, "materialize", lambda rows: rows)
+    assert "Coalesce" not in physical_plan(estimates.approx_delay_quantiles)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import enclosing_periods, floor_to, hour_start, minute_start
 from wordtide.functions.stats import total
+from wordtide.operators.scan import running_sum, scan
 from wordtide.operators.words import record_words
-from wordtide.settings import task_slots
+from wordtide.storage import materialize
 
 # 2**14 HyperLogLog registers: 16 KB per summary and a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -116,20 +117,23 @@ def estimate_word_counts(sketches: DataFrame, words: DataFrame) -> DataFrame:
     )
 
 
-def delay_quantiles(
-    records: DataFrame, percentiles: Sequence[int] = DEFAULT_PERCENTILES, accuracy: int = 10_000
-) -> DataFrame:
-    """Hourly percentiles of the time from sending to arrival, each within ``1 / accuracy`` of its true rank."""
-    delay_ms = F.unix_millis("arrival_ts") - F.unix_millis("event_ts")
-    delays = F.percentile_approx(delay_ms, [percentile / 100 for percentile in percentiles], accuracy)
-    labels = F.lit(list(percentiles)).cast("array<long>")
-    # One task merges all summaries of an hour, so there is one per core and not one per piece of input.
+def delay_quantiles(records: DataFrame, percentiles: Sequence[int] = DEFAULT_PERCENTILES) -> DataFrame:
+    """Hourly percentiles of the time from sending to arrival.
+
+    Each task counts its records per hour and millisecond of delay. Those counts are then added up in order of delay,
+    in blocks, so no task holds an hour and the ranks come out exact.
+    """
+    delay_ms = (F.unix_millis("arrival_ts") - F.unix_millis("event_ts")).alias("delay_ms")
+    stamped = records.where(F.col("event_ts").isNotNull())
+    counts = materialize(stamped.groupBy(hour_start("arrival_ts"), delay_ms).count())
+    hours = counts.groupBy("hour_start_ms").agg(F.sum("count").alias("row_count"))
+    rank = F.greatest(F.ceil(F.col("row_count") * F.col("percentile") / 100), F.lit(1))
     return (
-        records.where(F.col("event_ts").isNotNull())
-        .coalesce(task_slots(records.sparkSession))
-        .groupBy(hour_start("arrival_ts"))
-        .agg(F.map_from_arrays(labels, delays).alias("delays"), F.count("*").alias("row_count"))
-        .select("hour_start_ms", F.explode("delays").alias("percentile", "delay_ms"), "row_count")
+        scan(counts, ["delay_ms"], {"last_rank": running_sum("count")}, within=["hour_start_ms"])
+        .join(F.broadcast(hours), "hour_start_ms")
+        .withColumn("percentile", F.explode(F.lit(list(percentiles)).cast("array<long>")))
+        .where(rank.between(F.col("last_rank") - F.col("count") + 1, F.col("last_rank")))
+        .select("hour_start_ms", "percentile", "delay_ms", "row_count")
     )
 
 

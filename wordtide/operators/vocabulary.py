@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import minute_start
-from wordtide.functions.stats import total
 from wordtide.operators.scan import running_sum, scan
 from wordtide.operators.words import count_words, record_words
 
@@ -22,12 +21,12 @@ def rank_vocabulary(records: DataFrame) -> DataFrame:
 def vocabulary_growth(records: DataFrame) -> DataFrame:
     """Per minute: its distinct words, those never seen before, and the size of the vocabulary so far."""
     sightings = record_words(records, minute_start("arrival_ts")).distinct()
-    debuts = sightings.groupBy("word").agg(F.min("minute_start_ms").alias("minute_start_ms"))
+    # A word has one sighting per minute at most, however frequent it is.
+    is_new = F.col("minute_start_ms") == F.min("minute_start_ms").over(Window.partitionBy("word"))
     minutes = (
-        sightings.withColumn("distinct_words", F.lit(1))
-        .unionByName(debuts.withColumn("new_words", F.lit(1)), allowMissingColumns=True)
+        sightings.withColumn("is_new", is_new)
         .groupBy("minute_start_ms")
-        .agg(total("distinct_words"), total("new_words"))
+        .agg(F.count("*").alias("distinct_words"), F.count_if("is_new").alias("new_words"))
     )
     # One row per minute is left, so this window grows with the calendar and not with the traffic.
     return minutes.withColumn("vocabulary_size", F.sum("new_words").over(Window.orderBy("minute_start_ms")))
