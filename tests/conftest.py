@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,9 @@ from pyspark.sql import SparkSession
 
 from tests import sample_tables
 from tests.support import Feed
+from wordtide.operators import joins
 from wordtide.plans import one_off
+from wordtide.settings import session_defaults
 from wordtide.streaming.run import StreamRun
 
 
@@ -31,6 +34,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,6 +75,14 @@ def live_runs(monkeypatch) -> None:
     monkeypatch.setattr(one_off, "StreamRun", lambda checkpoint, **_: StreamRun(checkpoint, catch_up=True))
 
 
+@pytest.fixture
+def spread_joins(spark, monkeypatch) -> Iterator[None]:
+    """Join as on very large tables: nothing is small enough to broadcast, and a few rows make a hub."""
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 8)
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -8,6 +8,7 @@ from tests.support import frame, record, tuples
 from wordtide.jobs import backfill, configured_runs
 from wordtide.sinks.messages import decode_word_counts
 from wordtide.sources.tables import SCHEMAS
+from wordtide.sources.topics import FolderTopic
 
 
 def requests(spark, *settings):
@@ -25,6 +26,31 @@ def test_a_backfill_replaces_its_dates_and_leaves_the_others(spark, out):
     assert tuples(backfill.read_unstamped(spark, out), "record_value") == [(b"lost",)]
 
 
+def test_a_date_that_is_rebuilt_without_words_becomes_empty(spark, out):
+    backfill.backfill_top_words(frame(spark, [record(-1, "eve"), record(0, "draft"), record(5, "x", sent=None)]), out)
+    backfill.backfill_top_words(frame(spark, [record(0, "?!")]), out)
+    assert tuples(backfill.read_backfill(spark, out), "word") == [("eve",)]
+    assert backfill.read_unstamped(spark, out).isEmpty()
+
+
+def test_a_late_record_cannot_replace_a_date_that_was_not_asked_for(spark, out):
+    backfill.backfill_top_words(frame(spark, [record(-9000, "eve"), record(0, "draft"), record(9e7, "next")]), out)
+    arrivals = frame(spark, [record(0, "final"), record(1, "straggler", sent=-1)])
+    backfill.backfill_top_words(arrivals, out, first_date="2024-01-01", last_date="2024-01-02")
+    assert tuples(backfill.read_backfill(spark, out), "word") == [("eve",), ("final",)]
+    with pytest.raises(ValueError, match="both be given"):
+        backfill.backfill_top_words(arrivals, out, first_date="2024-01-01")
+
+
+def test_runs_are_delivered_to_the_topics_they_ask_for(spark, out, tmp_path):
+    wanted = [(1, 5, 1, True, "first"), (2, 5, 2, True, "second"), (3, 5, 1, True, None), (4, 0, 1, True, "first")]
+    wanted = spark.createDataFrame(wanted, SCHEMAS["job_params"])
+    configured_runs.carry_out_runs(frame(spark, [record(0, "a a b")]), wanted, out)
+    topics = {name: FolderTopic(str(tmp_path / name)) for name in ("first", "second")}
+    configured_runs.deliver_runs(spark, out, topics.get)
+    assert [tuples(topic.read(spark), "record_key") for topic in topics.values()] == [[(b"a",)], [(b"a",), (b"b",)]]
+
+
 def test_each_valid_run_has_its_own_output_and_a_bad_one_stops_none(spark, out):
     records = frame(spark, [record(0, "b", key="a"), record(6000, "c c", key="a")])
     configured_runs.carry_out_runs(records, requests(spark, (0, 1, True), (5, 1, None), (10, 2, False)), out)

@@ -3,32 +3,49 @@
 import pickle
 import struct
 import uuid
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, SimpleDataSourceStreamReader
 from pyspark.sql.datasource import WriterCommitMessage as Written
 
-from tests.support import KAFKA_SCHEMA, number_key, tuples
+from tests.support import KAFKA_SCHEMA, instant, number_key, tuples
+from wordtide import cli
 from wordtide.jobs.publish import publish_pairs
-from wordtide.sources.topics import KafkaTopic
+from wordtide.sources.topics import CREATE_TIME, LOG_APPEND_TIME, KafkaTopic
+from wordtide.streaming.landing import archive_table, archive_topic
 from wordtide.streaming.run import StreamRun
 from wordtide.streaming.running import publish_average_length, publish_longest_word
+from wordtide.streaming.top_words import publish_top_words
+from wordtide.streaming.wall_clock import stop_when_quiet
+
+
+def drain(query):
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 @pytest.fixture(scope="module")
 def connector(spark) -> str:
-    """Register the stand-in. Its "servers" are a folder, and it hands out one record per micro-batch."""
-    columns = KAFKA_SCHEMA
+    """Register the stand-in. Its "servers" are a folder, and it hands out one record per micro-batch.
+
+    Records are dealt over three partitions and stamped two seconds apart, by whom the option ``stamped_by`` says.
+    """
+    columns, start = KAFKA_SCHEMA, instant(0)
 
     def folder(options, topic_option):
         return Path(options["kafka.bootstrap.servers"], options[topic_option])
 
     def stored_records(options):
         messages = [each for file in folder(options, "subscribe").iterdir() for each in pickle.loads(file.read_bytes())]
+        topic, stamped_by = options["subscribe"], int(options.get("stamped_by", 0))
         return [
-            (key, value, options["subscribe"], 0, offset, None, -1, headers)
-            for offset, (key, value, headers) in enumerate(sorted(messages))
+            (key, value, topic, nth % 3, nth // 3, start + timedelta(seconds=2 * nth), stamped_by, headers)
+            for nth, (key, value, headers) in enumerate(sorted(messages))
         ]
 
     class WithOptions:
@@ -53,7 +70,9 @@ def connector(spark) -> str:
         def write(self, rows):
             messages = [(row["key"], row["value"], [tuple(header) for header in row["headers"]]) for row in rows]
             folder(self.options, "topic").mkdir(exist_ok=True)
-            (folder(self.options, "topic") / uuid.uuid4().hex).write_bytes(pickle.dumps(messages))
+            draft = folder(self.options, "topic").with_name(uuid.uuid4().hex)
+            draft.write_bytes(pickle.dumps(messages))
+            draft.rename(folder(self.options, "topic") / draft.name)
             return Written()
 
     class StandInKafka(DataSource):
@@ -85,9 +104,34 @@ def test_a_job_reads_one_topic_and_publishes_to_another(spark, connector, tmp_pa
     publish_pairs(spark, [(1, "hi there"), (2, "hi")], source)
     assert tuples(source.read(spark), "record_key", "topic") == [(number_key(key), "greetings") for key in (1, 2)]
 
-    query = job(source.read_stream(spark), output, StreamRun(str(tmp_path / "checkpoint")), include_key=False)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    drain(job(source.read_stream(spark), output, StreamRun(str(tmp_path / "checkpoint")), include_key=False))
     assert tuples(output.read(spark), "record_key", "record_value") == [(b"", value) for value in values]
+
+
+def test_top_words_go_from_topic_to_topic_by_the_brokers_clock(spark, connector, tmp_path):
+    source = KafkaTopic(str(tmp_path), "words", {"stamped_by": str(LOG_APPEND_TIME)}, connector)
+    output = KafkaTopic(str(tmp_path), "top", connector=connector)
+    publish_pairs(spark, list(enumerate(["a b", "a c", "a b", "next window"])), source)
+    run = StreamRun(str(tmp_path / "checkpoint"), interval_seconds=0)
+    drain(publish_top_words(source.read_stream(spark), output, run, k=2, include_key=False))
+    assert tuples(output.read(spark), "record_key", "record_value") == [(b"a", number_key(3)), (b"b", number_key(2))]
+
+
+@pytest.mark.parametrize("stamped_by", [CREATE_TIME, LOG_APPEND_TIME])
+def test_two_deliveries_leave_one_copy_in_the_archive(spark, connector, tmp_path, out, stamped_by):
+    source = KafkaTopic(str(tmp_path), "words", {"stamped_by": str(stamped_by)}, connector)
+    publish_pairs(spark, [(1, "a"), (2, "a")], source)
+    for delivery in ("first", "second"):
+        drain(archive_topic(source.read_stream(spark), out, StreamRun(str(tmp_path / delivery), interval_seconds=0)))
+    assert tuples(archive_table(out).read(spark), "partition_id", "record_offset") == [(0, 0), (1, 0)]
+
+
+def test_a_quiet_topic_closes_its_last_window_by_default(spark, connector, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "KafkaTopic", partial(KafkaTopic, connector=connector))
+    monkeypatch.setattr(cli, "await_all", partial(stop_when_quiet, window_seconds=1))
+    source, output = (KafkaTopic(str(tmp_path), name, connector=connector) for name in ("words", "top"))
+    publish_pairs(spark, [(1, "a a")], source)
+    servers = ["--kafka-option", "kafka.bootstrap.servers", str(tmp_path)]
+    settings = ["--window-seconds", "1", "--checkpoint", str(tmp_path / "checkpoint")]
+    cli.main(["top-words", "kafka://broker/words", "kafka://broker/top", *servers, *settings])
+    assert tuples(output.read(spark), "record_key", "record_value") == [(b"a", number_key(2))]

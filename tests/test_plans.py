@@ -41,7 +41,6 @@ def oversized_dir(spark, awkward_dir, tmp_path, monkeypatch):
             pq.write_table(table[part::3], tmp_path / f"{name}.parquet" / f"{part}.parquet")
     for module in (folders, replay):
         monkeypatch.setattr(module, "BATCH_BYTES_PER_CORE", 12_000 // spark.sparkContext.defaultParallelism)
-    monkeypatch.setattr(replay, "MAX_FILES", 10)
     return str(tmp_path)
 
 

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_sql
 from wordtide.plans.catalog import all_plans, sql_of
 from wordtide.sinks.tables import HourlyTable
-from wordtide.storage import OwnFolder
+from wordtide.storage import StoredPath
 from wordtide.streaming.run import StreamRun
 
 PLANS_THAT_COMMIT_THEIR_OWN_BATCHES = [
@@ -38,16 +38,17 @@ PLANS_THAT_COMMIT_THEIR_OWN_BATCHES = [
 def crashes(monkeypatch):
     """Make a stream fail after each write that takes effect, and restart it. Gives the writes that crashed it."""
     crashed_after, streaming = [], []
-    rename, append, start = OwnFolder.rename, HourlyTable.append, StreamRun._start
+    write_text, append, start = StoredPath.write_text, HourlyTable.append, StreamRun._start
 
     def crash_after(write):
         crashed_after.append(write)
         raise ConnectionError("planned crash")
 
-    def rename_and_crash(folder, target):
-        rename(folder, target)
-        if streaming:
-            crash_after(target)
+    def write_and_crash(file, text):
+        write_text(file, text)
+        # The archive's index is added to by every attempt, which would so never get any further.
+        if streaming and (file.uri(), text) not in crashed_after and "_offsets" not in file.uri():
+            crash_after((file.uri(), text))
 
     def append_and_crash(table, rows):
         append(table, rows)
@@ -67,7 +68,7 @@ def crashes(monkeypatch):
             finally:
                 streaming.pop()
 
-    monkeypatch.setattr(OwnFolder, "rename", rename_and_crash)
+    monkeypatch.setattr(StoredPath, "write_text", write_and_crash)
     monkeypatch.setattr(HourlyTable, "append", append_and_crash)
     monkeypatch.setattr(StreamRun, "_start", start_until_done)
     return crashed_after

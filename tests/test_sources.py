@@ -1,11 +1,12 @@
 """Topics, folders and replays."""
 
 import struct
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import KAFKA_SCHEMA, instant, number_key, tuples
+from tests.support import KAFKA_SCHEMA, T0, Feed, instant, number_key, record, tuples
 from wordtide.jobs.publish import publish_pairs
 from wordtide.operators.records import file_lines
 from wordtide.sinks import messages
@@ -14,7 +15,6 @@ from wordtide.sources.pairs import records_from_pairs
 from wordtide.sources.replay import END_OF_INPUT_MS, _partition_of, replay
 from wordtide.sources.tables import RECORD_ID
 from wordtide.sources.topics import FolderTopic, KafkaTopic, records_from_kafka
-from wordtide.storage import StoredPath
 
 
 def arrivals_by_batch(stream, run):
@@ -84,10 +84,7 @@ def test_text_files_give_the_same_lines_scanned_or_whole(spark, tmp_path):
     assert tuples(folder.read(spark)) == tuples(numbered, "line")
 
 
-@pytest.mark.parametrize("storage", ["file system", "object store"])
-def test_a_replay_delivers_every_row_in_order_and_then_the_end(spark, awkward_dir, out, run, monkeypatch, storage):
-    if storage == "object store":
-        monkeypatch.setattr(StoredPath, "set_modified_ms", lambda file, epoch_ms: None)
+def test_a_replay_delivers_every_row_in_order_and_then_the_end(spark, awkward_dir, out, run):
     table = ParquetFolder(f"{awkward_dir}/topic_records.parquet")
     batches = arrivals_by_batch(replay(spark, table, out, min_batches=4).read_stream(spark), run)
     stored = sorted(ms for (ms,) in table.read(spark).select(F.unix_millis("arrival_ts")).collect())
@@ -95,14 +92,31 @@ def test_a_replay_delivers_every_row_in_order_and_then_the_end(spark, awkward_di
     assert [ms for batch in batches for ms in batch] == [*stored, END_OF_INPUT_MS]
 
 
+def test_files_that_follow_each_other_are_replayed_where_they_lie(spark, tmp_path, out, run):
+    feed = Feed(spark, tmp_path / "hour=0 a%20b")
+    for times in ([90, 99], [0, 30], [50, 60], [10, 40], [60, 70]):
+        feed.add(*[record(at, "x") for at in times])
+    batches = arrivals_by_batch(replay(spark, ParquetFolder(str(feed.path)), out).read_stream(spark), run)
+    expected = [[0, 10, 30, 40], [50, 60], [60, 70], [90, 99, END_OF_INPUT_MS - T0]]
+    assert [[ms - T0 for ms in batch] for batch in batches] == expected
+    assert not list(Path(out).glob("files-*"))
+
+
+def test_a_replay_copies_only_the_columns_asked_for(spark, awkward_dir, out):
+    replay(spark, ParquetFolder(f"{awkward_dir}/topic_records.parquet", "record_key binary, arrival_ts timestamp"), out)
+    (copy,) = Path(out).glob("files-*")
+    assert spark.read.parquet(str(copy)).columns == ["record_key", "arrival_ts"]
+
+
 def test_replay_files_keep_their_order_beyond_five_digits():
     names = ["part-09999-x.parquet", "part-10001-x.parquet", "part-100000-x.parquet"]
     assert sorted(reversed(names), key=_partition_of) == names != sorted(names)
 
 
-def test_a_replay_spreads_copies_of_one_record_over_its_batches(spark, awkward_dir, tmp_path, out, run):
+@pytest.mark.parametrize("in_order", [True, False])
+def test_a_replay_spreads_copies_of_one_record_over_its_batches(spark, awkward_dir, tmp_path, out, run, in_order):
     one = ParquetFolder(f"{awkward_dir}/topic_records.parquet").read(spark).limit(1)
     one.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(6000)))).write.parquet(str(tmp_path / "copies"))
-    source = replay(spark, ParquetFolder(str(tmp_path / "copies")), out, mark_end=False, min_batches=3)
+    source = replay(spark, ParquetFolder(str(tmp_path / "copies")), out, in_order=in_order, min_batches=3)
     sizes = [len(batch) for batch in arrivals_by_batch(source.read_stream(spark), run)]
-    assert sum(sizes) == 6000 and max(sizes) < 3000
+    assert sum(sizes) == 6000 + in_order and max(sizes) < 3000

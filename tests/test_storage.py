@@ -10,7 +10,7 @@ from tests.support import frame, record, tuples
 from wordtide.functions.stats import total
 from wordtide.settings import session_defaults, side_session
 from wordtide.sinks.batches import Batch, BatchLog
-from wordtide.sinks.tables import HourlyTable, KeyedTable, SnapshotTable
+from wordtide.sinks.tables import ExpiringTable, HourlyTable, KeyedTable, SnapshotTable
 from wordtide.sources.tables import RECORD_SCHEMA
 from wordtide.storage import StoredPath, materialize, scratch_folder, shared_root
 
@@ -76,6 +76,14 @@ def test_a_batch_that_fails_midway_shows_nothing(spark, out):
     assert tuples(spark.read.option("recursiveFileLookup", True).parquet(out)) == [("b", 2)]
 
 
+def test_a_half_written_batch_is_hidden_and_then_completed(spark, out):
+    log, rows = BatchLog(out, COUNTS), spark.range(8, numPartitions=4).selectExpr("'a' AS word", "id % 3 AS cnt")
+    rows.where("id < 4").write.parquet(f"{out}/{batch(0).folder_name()}")
+    assert log.read(spark).isEmpty()
+    log.append(rows, batch(0))
+    assert tuples(log.read(spark)) == tuples(spark.read.parquet(out, recursiveFileLookup=True)) == tuples(rows)
+
+
 def test_a_new_checkpoint_appends_to_a_log_but_may_not_take_over_a_table(spark, out):
     log, table = BatchLog(f"{out}/log", COUNTS), KeyedTable(f"{out}/table", COUNTS, ["word"])
     log.append(counts(spark, a=1), batch(0))
@@ -106,6 +114,38 @@ def test_compaction_keeps_sums_right_and_what_a_retry_needs(spark, out):
     assert len(StoredPath(spark, f"{out}/changes").names()) < 6
 
 
+def test_merging_does_not_rewrite_the_whole_table(spark, out):
+    table = KeyedTable(out, COUNTS, ["word"], deleted=F.col("cnt").isNull(), compact_after=2)
+    for number, changes in enumerate([{"a": 1}, {"b": 1}, {"c": 1}, {"d": 1}, {"a": None}, {"e": 1}]):
+        table.merge(counts(spark, **changes), batch(number))
+    newest = spark.read.parquet(f"{out}/merged-1/{batch(5).folder_name()}")
+    assert tuples(newest, "word", "cnt") == [("a", None), ("e", 1)]
+    assert tuples(table.read(spark), "word") == [("b",), ("c",), ("d",), ("e",)]
+
+
+def test_what_a_lookup_reads_does_not_grow_with_the_unrelated_rows(spark, out):
+    def rows_scanned(stored):
+        table = KeyedTable(f"{out}/{stored}", "id long, value long", ["id"])
+        table.merge(spark.range(stored, numPartitions=2).withColumn("value", -F.col("id")), batch(0))
+        with session_defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = table.read(spark, matching=spark.range(7, 8))
+            assert found.collect() == [(7, -7)]
+        file_scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return file_scan.metrics().apply("numOutputRows").value()
+
+    assert rows_scanned(100_000) == rows_scanned(1_000_000) < 100_000
+
+
+def test_an_expiring_table_rewrites_only_parts_that_fall_partly_due(spark, out):
+    table = ExpiringTable(out, COUNTS, due_ms=F.col("cnt"))
+    table.add(counts(spark, a=10, b=30), (10, 30), 0, batch(0))
+    table.add(counts(spark, c=40), (40, 40), 5, batch(1))
+    table.add(counts(spark, d=15, e=50), (15, 50), 20, batch(2))
+    written = [tuples(spark.read.parquet(f"{out}/{batch(number).folder_name()}"), "word") for number in (1, 2)]
+    assert written == [[("c",)], [("b",), ("e",)]]
+    assert tuples(table.read(spark, batch(3)), "word") == [("b",), ("c",), ("e",)]
+
+
 def test_a_snapshot_table_expires_only_versions_of_its_own_run(spark, out):
     SnapshotTable(out, COUNTS).replace(counts(spark, earlier=0), batch(0))
     table = SnapshotTable(out, COUNTS)

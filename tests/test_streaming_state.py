@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.sample_tables import report
 from tests.support import END, Feed, number_key, record, tuples
 from wordtide.sinks.messages import decode_average_length, decode_longest_word, decode_word_counts, word_count_messages
-from wordtide.sources.folders import TextFolder
+from wordtide.sources.folders import ParquetFolder, TextFolder
 from wordtide.sources.tables import REPORT_SCHEMA
 from wordtide.sources.topics import FolderTopic
 from wordtide.streaming import landing, running, totals
@@ -120,6 +120,31 @@ def test_delivering_the_topic_twice_leaves_the_archive_as_it_was(spark, feed, ou
     ]
 
 
+def test_a_record_that_arrives_again_at_another_time_is_archived_once(spark, feed, out, run):
+    feed.add(record(0, "a", offset=5)).add(record(9e9, "a", offset=5), record(9e9, "b", partition=1, offset=5))
+    landing.archive_topic(feed.stream(), out, run).awaitTermination()
+    assert tuples(ParquetFolder(out).read(spark), "partition_id", "record_value") == [(0, b"a"), (1, b"b")]
+
+
+def test_decoding_resumes_without_losing_or_rewriting_rows(spark, feed, out, run):
+    def files_after(text):
+        landing.store_decoded_records(feed.add(record(0, text, key="k")).stream(), out, run).awaitTermination()
+        return {(file, file.stat().st_mtime_ns) for file in Path(out).glob("*.parquet")}
+
+    assert files_after("one") < files_after("two")
+    assert tuples(spark.read.parquet(out), "line") == [("k one",), ("k two",)]
+
+
+def test_a_message_resent_years_later_still_counts_once(spark, tmp_path, out, run):
+    folder = str(tmp_path / "top")
+    for start, year in [(0, 2020), (5000, 2024), (10_000, 2025), (0, 2026), (15_000, 2019)]:
+        listed = spark.sql(f"SELECT {start}L AS window_start_ms, 'a' AS word, {year}L AS cnt")
+        stamp = F.lit(f"{year}-01-01").cast("timestamp")
+        word_count_messages(listed).withColumn("timestamp", stamp).write.parquet(folder, mode="append")
+        totals.keep_latest_top_counts(FolderTopic(folder).read_stream(spark), out, run).awaitTermination()
+    assert [tuple(row) for row in totals.latest_counts_table(out).read(spark).collect()] == [("a", 2019, 15_000, 4)]
+
+
 def test_a_key_of_the_wrong_size_is_quarantined_with_its_bytes(spark, feed, out, run):
     # The last record's corrupt bytes are made up for the test.
     feed.add(record(0, "fine", number_key(7)), record(0, "keyless"), record(0, b"\xfe", b"\xff\x00"))

@@ -1,16 +1,20 @@
 """When windowed jobs publish, and which records they count. Every step is a restart from the checkpoint."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import END, Feed, number_key, record, tuples
+from tests.support import END, T0, Feed, number_key, record, tuples
+from wordtide.cli import STREAM_COMMANDS
 from wordtide.functions.wire import number_header
 from wordtide.operators import words
 from wordtide.sinks.messages import decode_word_counts
 from wordtide.sources.topics import FolderTopic
 from wordtide.streaming import top_words
+from wordtide.streaming.arrival_clock import late_records_log
 from wordtide.streaming.corrections import CorrectedLists, keep_corrected_top_words
 from wordtide.streaming.repeats import publish_top_words_without_repeats
 from wordtide.streaming.run import StreamRun, await_all
@@ -29,8 +33,8 @@ def topic(out):
 
 
 @pytest.fixture(params=["live", "backlog"])
-def either_run(request, run):
-    return replace(run, backlog=request.param == "backlog")
+def either_run(request, run, tmp_path):
+    return replace(run, backlog=request.param == "backlog", late_path=str(tmp_path / "late"))
 
 
 def published(spark, topic, *columns):
@@ -57,11 +61,43 @@ def test_disorder_keeps_a_window_open_for_a_lagging_partition(spark, feed, topic
     assert published(spark, topic) == [(0, "a", 2), (5000, "b", 2)]
 
 
-def test_records_too_far_out_of_order_are_reported(spark, feed, topic, run, caplog):
-    feed.add(record(9000, "b")).add(record(4000, "a")).add(END)
-    top_words.publish_top_words(feed.stream(), topic, replace(run, backlog=True, disorder_seconds=3)).awaitTermination()
-    assert published(spark, topic) == [(5000, "b", 1)]
-    assert "Batch 1 is 2000 ms further out of order" in caplog.text
+def test_every_record_out_of_order_is_either_counted_or_set_aside(spark, feed, topic, either_run):
+    feed.add(record(9000, "b")).add(record(4000, "a1")).add(record(4000, "a2"), record(5000, "b")).add(END)
+    top_words.publish_top_words(feed.stream(), topic, replace(either_run, disorder_seconds=3)).awaitTermination()
+    late = [(0, value.decode(), 1) for (value,) in tuples(late_records_log(either_run).read(spark), "record_value")]
+    assert (0, "a2", 1) in late
+    assert sorted(published(spark, topic) + late) == [(0, "a1", 1), (0, "a2", 1), (5000, "b", 2)]
+
+
+@pytest.mark.parametrize("name", [name for name, command in STREAM_COMMANDS.items() if command.closes_windows])
+def test_catching_up_on_a_file_per_partition_stops_rather_than_lose_records(spark, feed, out, run, tmp_path, name):
+    for partition in range(3):
+        feed.add(*[record(at, "a", key="k", partition=partition) for at in (0, 7_200_000)])
+    extras = {
+        "top-words-sender-time": {"set_aside_path": str(tmp_path / "aside")},
+        "top-words-two-topics": {"numbered_records": feed.stream()},
+        "watched-words": {"watched": spark.sql("SELECT 'a' AS word")},
+    }
+    command = STREAM_COMMANDS[name]
+    with pytest.raises(StreamingQueryException, match="records whose windows have closed"):
+        output = command.open_output(out, SimpleNamespace(kafka_option=[]))
+        await_all(command.job(feed.stream(), output, run, **extras.get(name, {})))
+
+
+def test_a_job_that_keeps_running_sets_late_records_aside_by_default(spark, feed, topic, run):
+    live = replace(run, catch_up=False, interval_seconds=0)
+    feed.add(record(9000, "b")).add(record(9000, "b")).add(record(0, "late"))
+    query = top_words.publish_top_words(feed.stream(), topic, live)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(late_records_log(live).read(spark), "record_value") == [(b"late",)]
+
+
+def test_an_arrival_before_1970_is_an_error_and_not_a_loss(feed, out, run):
+    with pytest.raises(StreamingQueryException, match="before 1970"):
+        store_key_sessions(feed.add(record(-T0 - 1, "a", key="k")).stream(), out, run).awaitTermination()
 
 
 def test_changing_the_allowed_disorder_neither_skips_nor_repeats_a_window(spark, feed, topic, either_run):

@@ -60,7 +60,8 @@ _SETTING_HELP = {
     "max_ahead_seconds": "how far a sender's clock may be ahead",
     "horizon_seconds": "stop correcting a window this long after its end",
     "repeat_seconds": "how soon a copy must follow to be a repeat",
-    "resend_seconds": "how long a message is remembered, to ignore it if it is sent again",
+    "first_date": "the first UTC date to rebuild, as YYYY-MM-DD",
+    "last_date": "the last UTC date to rebuild",
     "gap_seconds": "the longest silence within a session",
     "max_error_share": "the greatest error of a count, as a share of the window's words",
 }
@@ -79,8 +80,14 @@ def _topic(location: str, args: argparse.Namespace) -> Topic:
     return open_topic(location, dict(args.kafka_option))
 
 
+def _topic_under(location: str, args: argparse.Namespace, name: str) -> Topic:
+    if not re.fullmatch(r"[\w-][\w.-]*", name):
+        raise ValueError(f"{name!r} is not the name of a topic")
+    return _topic(f"{location.rstrip('/')}/{name}", args)
+
+
 def _three_topics(location: str, args: argparse.Namespace) -> combined.AnalyticsOutputs:
-    return combined.AnalyticsOutputs.named(lambda name: _topic(f"{location.rstrip('/')}/{name}", args))
+    return combined.AnalyticsOutputs.named(partial(_topic_under, location, args))
 
 
 def _folder(location: str, args: argparse.Namespace) -> str:
@@ -184,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("input", help="a Parquet table of records")
     command.add_argument("requests", help="a Parquet table of requested runs")
     command.add_argument("output", help="a new folder")
+    command.add_argument("--topics", help="kafka://SERVERS or a folder that holds each run's output_topic")
 
     command = add("audit-published", audit_published_top_words, _audit_published)
     command.add_argument("topic", help="the topic that the top words were published to")
@@ -239,27 +247,39 @@ def _add_stream_arguments(command: argparse.ArgumentParser, stream: StreamComman
     command.add_argument("--checkpoint", required=True, help="a shared folder; give it again to resume")
     command.add_argument("--catch-up", action="store_true", help="stop once all that has arrived is processed")
     command.add_argument("--interval-seconds", type=float, default=1, help="least time between batches")
-    command.set_defaults(messages=False, replay=False, reader_clock=False, disorder_seconds=0, backlog=False)
+    command.set_defaults(
+        messages=False, replay=False, reader_clock=None, disorder_seconds=0, backlog=False, late_path=None
+    )
     if stream.open_input is not _records:
         return
     command.add_argument("--messages", action="store_true", help="input folders hold published messages")
     clock = command.add_mutually_exclusive_group()
-    clock.add_argument("--replay", action="store_true", help="sort a stored table by arrival and run to its end")
+    clock.add_argument("--replay", action="store_true", help="run through a stored table, in any order, to its end")
     if stream.closes_windows:
-        clock.add_argument("--reader-clock", action="store_true", help="let records arrive when they are read")
+        clock.add_argument(
+            "--reader-clock",
+            action=argparse.BooleanOptionalAction,
+            help="let records arrive when they are read, so windows close on a quiet topic (default for live Kafka)",
+        )
+        command.add_argument("--late-path", help="a folder for records that are read after their window has closed")
         command.add_argument("--disorder-seconds", type=float, help="how far out of order records may be read")
         command.add_argument("--backlog", action="store_true", help="a batch spans many windows; implied by --replay")
 
 
 def _run_stream(stream: StreamCommand, spark: SparkSession, args: argparse.Namespace) -> None:
+    reader_clock = args.reader_clock
+    if reader_clock is None:
+        keeps_stored_times = args.catch_up or args.backlog or args.disorder_seconds
+        reader_clock = stream.closes_windows and args.input.startswith(_KAFKA_PREFIX) and not keeps_stored_times
+
     def read(location: str, name: str) -> DataFrame:
         source = stream.open_input(location, args)
         if args.replay:
             if not isinstance(source, ParquetFolder):
                 raise ValueError("--replay needs a stored table of records as input")
-            source = replay(spark, source, f"{args.checkpoint}/replay-{name}", mark_end=stream.closes_windows)
+            source = replay(spark, source, f"{args.checkpoint}/replay-{name}", in_order=stream.closes_windows)
         records = source.read_stream(spark)
-        return with_reader_clock(records) if args.reader_clock else records
+        return with_reader_clock(records) if reader_clock else records
 
     settings = _settings(stream.job, args)
     for name, list_name in (("ignored", IGNORE_LIST), ("watched", WATCH_LIST)):
@@ -274,6 +294,8 @@ def _run_stream(stream: StreamCommand, spark: SparkSession, args: argparse.Names
         interval_seconds=args.interval_seconds,
         disorder_seconds=args.disorder_seconds,
         backlog=args.backlog or args.replay,
+        late_path=args.late_path,
+        in_order=args.replay or reader_clock,
     )
     await_all(stream.job(read(args.input, "input"), stream.open_output(args.output, args), run, **settings))
 
@@ -297,6 +319,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _configured_runs(spark: SparkSession, args: argparse.Namespace) -> None:
     requests = ParquetFolder(args.requests, SCHEMAS["job_params"]).read(spark)
     configured_runs.carry_out_runs(ParquetFolder(args.input).read(spark), requests, args.output)
+    if args.topics:
+        configured_runs.deliver_runs(spark, args.output, partial(_topic_under, args.topics, args))
 
 
 def _audit_published(spark: SparkSession, args: argparse.Namespace) -> None:

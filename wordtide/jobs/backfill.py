@@ -1,42 +1,86 @@
-"""Recompute top words from stored records by the senders' clocks. With all records at hand, none is late."""
+"""Recompute top words from stored records by the senders' clocks. With all records at hand, none is late.
+
+Each run writes beside the earlier ones, in a ``run_id`` folder under every date, and then records which dates it
+covers. Readers take each date from the last run that covers it. So a rerun replaces its dates all at once, even with
+nothing, and one that fails replaces none. Superseded folders can be removed at any time.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import utc_date
+from wordtide.functions.clock import utc_date, window_start
 from wordtide.operators.top_words import top_words_per_window
-from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS
+from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, length_ms
+from wordtide.sinks.batches import Batch, BatchLog
 from wordtide.sources.tables import RECORD_SCHEMA
 from wordtide.storage import read_parquet_table
 
 
 def backfill_top_words(
-    records: DataFrame, path: str, *, window_seconds: float = DEFAULT_WINDOW_SECONDS, k: int = DEFAULT_K
+    records: DataFrame,
+    path: str,
+    *,
+    first_date: str | None = None,
+    last_date: str | None = None,
+    window_seconds: float = DEFAULT_WINDOW_SECONDS,
+    k: int = DEFAULT_K,
 ) -> None:
     """Write ``top_words`` under ``path`` with one folder per date, and records without a time to ``unstamped``.
 
-    A run replaces the dates that it has rows for and leaves all others, so it can be repeated safely.
-    ``records`` must therefore hold everything that was sent on the dates it touches.
+    A run rebuilds exactly the UTC dates from ``first_date`` to ``last_date`` and leaves all others, whatever stray
+    records it is given. Without them, it rebuilds every date on which a record was sent, and for ``unstamped`` every
+    date on which one arrived; so name the dates unless ``records`` is the whole history.
     """
-    lists = top_words_per_window(records, "event_ts", window_seconds, k).drop("window_end_ms")
-    _replace_dates(lists, "window_date", utc_date("window_start_ms"), f"{path}/top_words")
-    unstamped = records.where(F.col("event_ts").isNull())
-    _replace_dates(unstamped, "arrival_date", utc_date(F.unix_millis("arrival_ts")), f"{path}/unstamped")
+    window_date = utc_date(window_start("event_ts", length_ms(window_seconds)))
+    arrival_date = utc_date(F.unix_millis("arrival_ts"))
+    stamped, unstamped = records, records.where(F.col("event_ts").isNull())
+    covered = records.select(window_date.alias("window_date"), arrival_date.alias("arrival_date")).distinct()
+    if first_date or last_date:
+        first, last = _date_bounds(first_date, last_date)
+        stamped = stamped.where(window_date.between(first, last))
+        unstamped = unstamped.where(arrival_date.between(first, last))
+        dates = records.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("window_date"))
+        covered = dates.withColumn("arrival_date", F.col("window_date"))
+
+    run = Batch.single()
+    lists = top_words_per_window(stamped, "event_ts", window_seconds, k).drop("window_end_ms")
+    _write_dates(lists, "window_date", utc_date("window_start_ms"), f"{path}/top_words", run)
+    _write_dates(unstamped, "arrival_date", arrival_date, f"{path}/unstamped", run)
+    _coverage(path).append(covered.withColumn("run_id", F.lit(run.writer)), run)
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:
-    schema = "window_date date, window_start_ms long, word string, cnt long, rnk long"
-    table = read_parquet_table(spark, schema, f"{path}/top_words")
+    table = _read_current(spark, path, "top_words", "window_start_ms long, word string, cnt long, rnk long", "window")
     return table.select("window_date", "window_start_ms", "word", "cnt", "rnk")
 
 
 def read_unstamped(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet_table(spark, f"{RECORD_SCHEMA}, arrival_date date", f"{path}/unstamped")
+    return _read_current(spark, path, "unstamped", RECORD_SCHEMA, "arrival")
+
+
+def _date_bounds(first_date: str | None, last_date: str | None) -> tuple[Column, Column]:
+    if not (first_date and last_date) or date.fromisoformat(first_date) > date.fromisoformat(last_date):
+        raise ValueError(f"first_date and last_date must both be given, in order; got {first_date} and {last_date}")
+    return F.lit(date.fromisoformat(first_date)), F.lit(date.fromisoformat(last_date))
 
 
-def _replace_dates(rows: DataFrame, name: str, date: Column, path: str) -> None:
+def _coverage(path: str) -> BatchLog:
+    return BatchLog(f"{path}/coverage", "window_date date, arrival_date date, run_id string")
+
+
+def _write_dates(rows: DataFrame, name: str, day: Column, path: str, run: Batch) -> None:
     # Rebalancing gathers a stray date into one file, and splits a busy one over many tasks.
-    writer = rows.withColumn(name, date).hint("rebalance", name).write.partitionBy(name)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    dated = rows.withColumns({name: day, "run_id": F.lit(run.writer)}).hint("rebalance", name)
+    dated.write.partitionBy(name, "run_id").mode("append").parquet(path)
+
+
+def _read_current(spark: SparkSession, path: str, table: str, schema: str, clock: str) -> DataFrame:
+    name = f"{clock}_date"
+    # One row per date, so the broadcast grows with the calendar alone. It also lets the scan skip superseded folders.
+    current = _coverage(path).read(spark).groupBy(name).agg(F.max("run_id").alias("run_id"))
+    rows = read_parquet_table(spark, f"{schema}, {name} date, run_id string", f"{path}/{table}")
+    return rows.join(F.broadcast(current), [name, "run_id"], "left_semi").drop("run_id")

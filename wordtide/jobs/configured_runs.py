@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -12,7 +13,7 @@ from wordtide.functions.clock import SECOND_MS, floor_to
 from wordtide.operators.ranking import top_k
 from wordtide.operators.words import key_and_value_counts
 from wordtide.sinks.messages import decode_word_counts, word_count_messages
-from wordtide.sources.topics import STORED_MESSAGE_SCHEMA, FolderTopic, stamp_messages
+from wordtide.sources.topics import STORED_MESSAGE_SCHEMA, FolderTopic, Topic, stamp_messages
 from wordtide.storage import materialize, read_parquet_table, stored
 
 # Settings that are ranked in one Spark job. A longer list takes several jobs, which keeps each plan small.
@@ -64,6 +65,14 @@ def run_output(path: str, run_id: int) -> FolderTopic:
     return FolderTopic(f"{path}/messages/run_id={run_id}")
 
 
+def deliver_runs(spark: SparkSession, path: str, open_topic: Callable[[str], Topic]) -> None:
+    """Publish the messages of each valid run under ``path`` to the ``output_topic`` that it asked for, if any."""
+    runs = read_parquet_table(spark, "run_id long, status string, output_topic string", f"{path}/runs")
+    for run in runs.where((F.col("status") == "ok") & (F.col("output_topic") != "")).toLocalIterator():
+        records = run_output(path, run["run_id"]).read(spark).select("record_key", "record_value", "headers")
+        open_topic(run["output_topic"]).write(records.toDF("key", "value", "headers"))
+
+
 def read_run_results(spark: SparkSession, path: str) -> DataFrame:
     """The published rows of every valid run, and one row without results for every rejected run."""
     messages = read_parquet_table(spark, f"{STORED_MESSAGE_SCHEMA}, run_id long", f"{path}/messages")

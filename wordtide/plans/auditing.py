@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.operators import audits, health
 from wordtide.plans import sql
 from wordtide.plans.one_off import new_run, new_topic, stream_in_order
-from wordtide.sources.tables import RECORD_ORDER, read_table, read_text_table
+from wordtide.sources.tables import RECORD_ORDER, read_table
 from wordtide.streaming.top_words import publish_top_words
 
 
@@ -49,7 +49,7 @@ QUALIFY idle_until_ms - idle_from_ms >= 10000
 
 def listed_words_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each entry of the hand-kept lists occurs, and why an entry has no effect."""
-    return audits.audit_word_lists(read_table(spark, data_dir, "listed_words"), read_text_table(spark, data_dir))
+    return audits.audit_word_lists(read_table(spark, data_dir, "listed_words"), read_table(spark, data_dir))
 
 
 LISTED_WORDS_AUDIT_SQL = f"""

@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.operators import sketches
 from wordtide.operators.words import WATCH_LIST, words_on_list
 from wordtide.plans.one_off import new_run, stream_in_order
-from wordtide.sources.tables import read_table, read_text_table
+from wordtide.sources.tables import read_table
 from wordtide.storage import materialize, new_folder
 from wordtide.streaming.approximate import hourly_top_log, store_hourly_top_words
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per minute, and estimate from those the vocabulary of every minute, hour and all time."""
-    summaries = sketches.vocabulary_sketches(read_text_table(spark, data_dir))
+    summaries = sketches.vocabulary_sketches(read_table(spark, data_dir))
     return sketches.estimate_vocabulary_sizes(materialize(summaries, new_folder(spark, "vocabulary-sketches")))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word that makes up at least a thousandth of all text, found in bounded memory."""
-    return sketches.frequent_words(read_text_table(spark, data_dir))
+    return sketches.frequent_words(read_table(spark, data_dir))
 
 
 def approx_top_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def approx_top_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_watched_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per hour, and look up in those how often each word on the ``watch`` list occurred."""
-    summaries = sketches.frequency_sketches(read_text_table(spark, data_dir))
+    summaries = sketches.frequency_sketches(read_table(spark, data_dir))
     watched = words_on_list(read_table(spark, data_dir, "listed_words"), WATCH_LIST)
     return sketches.estimate_word_counts(materialize(summaries, new_folder(spark, "frequency-sketches")), watched)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.functions.text import raw_line
 from wordtide.operators import lengths, vocabulary
 from wordtide.plans import sql
-from wordtide.sources.tables import read_table, read_text_table
+from wordtide.sources.tables import read_table
 from wordtide.storage import materialize, new_folder
 
 _DOCUMENT_WORDS = """(
@@ -16,7 +16,7 @@ _DOCUMENT_WORDS = """(
 
 def _document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as one line, with its source as the key and its text as the value."""
-    return read_text_table(spark, data_dir, "documents").select(raw_line("source", "text").alias("line"))
+    return read_table(spark, data_dir, "documents").select(raw_line("source", "text").alias("line"))
 
 
 def longest_word(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ FROM (SELECT if(grouping(site) = 0, 'site', 'all') AS grain, site, count(*) AS r
 
 def length_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store length counters per minute, and merge the stored ones into means by hour, day and all time."""
-    counters = lengths.minute_length_counters(read_text_table(spark, data_dir))
+    counters = lengths.minute_length_counters(read_table(spark, data_dir))
     return lengths.roll_up_length_counters(materialize(counters, new_folder(spark, "minute-counters")))
 
 
@@ -72,7 +72,7 @@ FROM (SELECT grain, {sql.start("arrival_ts", "grain_ms")} AS period_start_ms,
 
 def running_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time word statistics as they stood after each stored record."""
-    return lengths.running_aggregate(read_text_table(spark, data_dir))
+    return lengths.running_aggregate(read_table(spark, data_dir))
 
 
 _RECORD_STATS = f"""(
@@ -90,7 +90,7 @@ FROM {_RECORD_STATS} WINDOW so_far AS (ORDER BY arrival_ts, partition_id, record
 
 def longest_word_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of the longest word so far, traced back to the record that caused it."""
-    return lengths.longest_word_changes(read_text_table(spark, data_dir))
+    return lengths.longest_word_changes(read_table(spark, data_dir))
 
 
 LONGEST_WORD_CHANGES_SQL = f"""
@@ -104,7 +104,7 @@ QUALIFY previous_word IS NULL OR best < min(best) OVER earlier
 
 def longest_words_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five longest distinct words of every minute, so that one early giant does not hide later ones."""
-    return lengths.longest_words_per_minute(read_text_table(spark, data_dir))
+    return lengths.longest_words_per_minute(read_table(spark, data_dir))
 
 
 LONGEST_WORDS_RANKED_SQL = f"""
@@ -115,7 +115,7 @@ FROM {sql.top(sql.MINUTE_COUNTS, "minute_start_ms", "length(word) DESC, word")}
 
 def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full distribution of word lengths behind the mean and the maximum."""
-    return lengths.word_length_histogram(read_text_table(spark, data_dir))
+    return lengths.word_length_histogram(read_table(spark, data_dir))
 
 
 WORD_LENGTH_HISTOGRAM_SQL = f"""
@@ -127,7 +127,7 @@ FROM (SELECT length(word) AS word_length, count(*) AS word_count, count(DISTINCT
 
 def window_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, vocabulary size, mean word length and longest word of every five-second window."""
-    return lengths.window_word_stats(read_text_table(spark, data_dir))
+    return lengths.window_word_stats(read_table(spark, data_dir))
 
 
 WINDOW_WORD_STATS_SQL = f"""
@@ -142,7 +142,7 @@ FROM windows LEFT JOIN {sql.window_counts()} USING (window_start_ms) GROUP BY wi
 
 def file_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text file's line count, word count, mean word length, most frequent word and longest word."""
-    return lengths.file_word_stats(read_text_table(spark, data_dir, "text_files"))
+    return lengths.file_word_stats(read_table(spark, data_dir, "text_files"))
 
 
 FILE_WORD_STATS_SQL = f"""
@@ -159,7 +159,7 @@ FROM text_files LEFT JOIN lines USING (file_id) LEFT JOIN counts USING (file_id)
 
 def vocabulary_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole vocabulary by frequency, with the share of the text that the top K words cover for every K."""
-    return vocabulary.rank_vocabulary(read_text_table(spark, data_dir))
+    return vocabulary.rank_vocabulary(read_table(spark, data_dir))
 
 
 VOCABULARY_RANKED_SQL = f"""
@@ -171,7 +171,7 @@ FROM {sql.WORD_COUNTS} WINDOW ranking AS (ORDER BY cnt DESC, word)
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many never-seen words each minute brings, and how large the vocabulary has grown."""
-    return vocabulary.vocabulary_growth(read_text_table(spark, data_dir))
+    return vocabulary.vocabulary_growth(read_table(spark, data_dir))
 
 
 VOCABULARY_GROWTH_SQL = f"""

@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from wordtide.functions.wire import number_header
 from wordtide.operators.words import IGNORE_LIST, WATCH_LIST, words_on_list
 from wordtide.plans import sql
-from wordtide.plans.one_off import new_run, new_topic, stream_in_order, stream_in_place, streams_in_step
+from wordtide.plans.one_off import (
+    STAMPED_TEXT_COLUMNS,
+    new_run,
+    new_topic,
+    stream_in_order,
+    stream_in_place,
+    streams_in_step,
+)
 from wordtide.settings import DEFAULT_WINDOW_SECONDS
 from wordtide.sinks.messages import decode_word_counts, message_key, value_hex
-from wordtide.sources.tables import read_table
+from wordtide.sources.tables import RECORD_SCHEMA, read_table
 from wordtide.sources.topics import FolderTopic
 from wordtide.storage import new_folder
 from wordtide.streaming import top_words, totals
@@ -49,7 +56,7 @@ def top_words_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     output = new_topic(spark)
     records = with_reader_clock(stream_in_place(spark, data_dir))
-    query = top_words.publish_top_words(records, output, StreamRun(new_folder(spark, "checkpoint")))
+    query = top_words.publish_top_words(records, output, StreamRun(new_folder(spark, "checkpoint"), in_order=True))
     stop_when_quiet(query, DEFAULT_WINDOW_SECONDS)
     return decode_word_counts(output.read(spark)).select(*_BOUNDED_LIST, value_hex())
 
@@ -79,7 +86,7 @@ UNION ALL SELECT 'averageWordLength', NULL, '', {sql.double_hex("avg_length")} F
 def closed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts by the senders' clocks, without the records that arrive after their window has ended."""
     path = new_folder(spark, "closed-windows")
-    with stream_in_order(spark, data_dir) as records:
+    with stream_in_order(spark, data_dir, STAMPED_TEXT_COLUMNS) as records:
         top_words.store_closed_window_counts(records, path, new_run(spark)).awaitTermination()
     return top_words.closed_counts_log(path).read(spark)
 
@@ -90,7 +97,7 @@ CLOSED_WINDOW_COUNTS_SQL = f"SELECT * FROM {sql.window_counts('event_ts', sql.ON
 def top_words_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top words by the senders' clocks, waiting 30 seconds for late records and refusing clocks a minute ahead."""
     output, set_aside = new_topic(spark), new_folder(spark, "set-aside")
-    with stream_in_order(spark, data_dir) as records:
+    with stream_in_order(spark, data_dir, RECORD_SCHEMA) as records:
         await_all(top_words.publish_top_words_by_sender_time(records, output, new_run(spark), set_aside_path=set_aside))
     return decode_word_counts(output.read(spark)).select(*_LIST)
 
@@ -103,7 +110,7 @@ TOP_WORDS_EVENT_TIME_SQL = f"SELECT * FROM {sql.window_top('event_ts', sql.recor
 def top_words_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's top words as first published, beside the list that late records have made of them."""
     path = new_folder(spark, "corrections")
-    with stream_in_order(spark, data_dir) as records:
+    with stream_in_order(spark, data_dir, STAMPED_TEXT_COLUMNS) as records:
         keep_corrected_top_words(records, path, new_run(spark)).awaitTermination()
     return CorrectedLists(path).compare(spark)
 
@@ -120,7 +127,7 @@ FROM early FULL JOIN whole USING (window_start_ms, word)
 def top_words_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top words per window with redeliveries, and retries within a minute, counted only once."""
     output = new_topic(spark)
-    with stream_in_order(spark, data_dir) as records:
+    with stream_in_order(spark, data_dir, STAMPED_TEXT_COLUMNS) as records:
         publish_top_words_without_repeats(records, output, new_run(spark)).awaitTermination()
     return decode_word_counts(output.read(spark)).select(*_LIST)
 

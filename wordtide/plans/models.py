@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from wordtide.operators import audiences, forecast, graph, themes
 from wordtide.plans import sql
-from wordtide.sources.tables import read_text_table
+from wordtide.sources.tables import read_table
 
 
 def keyword_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words scored by how central they are among their neighbours, as an alternative to raw counts."""
-    return graph.keyword_rank(read_text_table(spark, data_dir))
+    return graph.keyword_rank(read_table(spark, data_dir))
 
 
 def word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of words that keep appearing side by side, so that a phrase can be reported as one item."""
-    return graph.word_groups(read_text_table(spark, data_dir))
+    return graph.word_groups(read_table(spark, data_dir))
 
 
 WORD_GROUPS_SQL = f"""
@@ -40,7 +40,7 @@ SELECT word, cnt, min(reached) AS group_word, count(*) AS group_size FROM reach
 
 def word_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a minute's word volume from the minute before, and predict the last fifth of the minutes."""
-    return forecast.forecast_word_volume(read_text_table(spark, data_dir))
+    return forecast.forecast_word_volume(read_table(spark, data_dir))
 
 
 WORD_VOLUME_FORECAST_SQL = f"""
@@ -61,10 +61,10 @@ FROM examples WHERE NOT for_training AND (SELECT mean_y FROM model) IS NOT NULL
 
 def key_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight groups of senders who use similar words, so that top words can be reported per audience."""
-    clustered = audiences.cluster_senders(audiences.sender_profiles(read_text_table(spark, data_dir)))
+    clustered = audiences.cluster_senders(audiences.sender_profiles(read_table(spark, data_dir)))
     return clustered.select(F.hex("record_key").alias("key_hex"), "feature_count", "cluster_id")
 
 
 def window_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring themes: each theme's leading words, and its share of every minute."""
-    return themes.minute_themes(read_text_table(spark, data_dir))
+    return themes.minute_themes(read_table(spark, data_dir))

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.sources.folders import ParquetFolder
-from wordtide.sources.replay import DEFAULT_MIN_BATCHES, batches_needed, replay
-from wordtide.sources.tables import RECORD_ORDER, SCHEMAS, table_path
+from wordtide.sources.replay import batches_needed, replay
+from wordtide.sources.tables import SCHEMAS, table_path
 from wordtide.sources.topics import FolderTopic
-from wordtide.storage import StoredPath, new_folder, scratch_folder
+from wordtide.storage import new_folder, scratch_folder
 from wordtide.streaming.run import StreamRun
 
+# The columns that most word jobs read, and the same with the sender's clock. A replay copies no others.
+TEXT_COLUMNS = "record_key binary, record_value binary, arrival_ts timestamp"
+STAMPED_TEXT_COLUMNS = f"{TEXT_COLUMNS}, event_ts timestamp"
+
 
 def new_run(spark: SparkSession) -> StreamRun:
     """A run with a fresh checkpoint that stops at the end of its input."""
-    return StreamRun(new_folder(spark, "checkpoint"), catch_up=True, backlog=True)
+    return StreamRun(new_folder(spark, "checkpoint"), catch_up=True, backlog=True, in_order=True)
 
 
 def new_topic(spark: SparkSession) -> FolderTopic:
@@ -26,42 +30,32 @@ def new_topic(spark: SparkSession) -> FolderTopic:
 
 def stream_in_place(spark: SparkSession, data_dir: str, name: str = "topic_records") -> DataFrame:
     """The table's own files as a stream, for jobs that take records in any order. Nothing is copied."""
-    return _table(data_dir, name).read_stream(spark)
+    return ParquetFolder(table_path(data_dir, name), SCHEMAS[name]).read_stream(spark)
 
 
-@contextmanager
 def stream_in_order(
-    spark: SparkSession,
-    data_dir: str,
-    name: str = "topic_records",
-    order_by: Sequence[str] = RECORD_ORDER,
-    mark_end: bool = True,
-    min_batches: int = DEFAULT_MIN_BATCHES,
-) -> Iterator[DataFrame]:
-    """The table replayed in order and in several batches. The sorted copy is removed when the block ends."""
-    with scratch_folder(spark, "replay") as folder:
-        table = _table(data_dir, name)
-        layout = replay(spark, table, folder, order_by=order_by, mark_end=mark_end, min_batches=min_batches)
-        yield layout.read_stream(spark)
+    spark: SparkSession, data_dir: str, columns: str = TEXT_COLUMNS
+) -> AbstractContextManager[DataFrame]:
+    """The ``columns`` of the text topic in several batches, in order of arrival and followed by the end of input."""
+    return _replayed(spark, ParquetFolder(table_path(data_dir, "topic_records"), columns))
 
 
-def stream_in_batches(
-    spark: SparkSession, data_dir: str, name: str = "topic_records"
-) -> AbstractContextManager[DataFrame]:
-    """The table in several batches of any order. It is copied only if its own files would not give those."""
-    table = _table(data_dir, name)
-    if len(StoredPath(spark, table.path).names()) > 1 and batches_needed(spark, table, min_batches=1) > 1:
-        return nullcontext(table.read_stream(spark))
-    return stream_in_order(spark, data_dir, name, mark_end=False)
+def stream_in_batches(spark: SparkSession, data_dir: str) -> AbstractContextManager[DataFrame]:
+    """The text topic in several batches of any order."""
+    return _replayed(spark, ParquetFolder(table_path(data_dir, "topic_records"), TEXT_COLUMNS), in_order=False)
 
 
 @contextmanager
 def streams_in_step(spark: SparkSession, data_dir: str, *names: str) -> Iterator[list[DataFrame]]:
     """Several topics replayed in equally many batches, so that a small one does not run far ahead of a large one."""
-    batches = max(batches_needed(spark, _table(data_dir, name)) for name in names)
+    tables = [ParquetFolder(table_path(data_dir, name), TEXT_COLUMNS) for name in names]
+    batches = max(batches_needed(spark, table) for table in tables)
     with ExitStack() as replays:
-        yield [replays.enter_context(stream_in_order(spark, data_dir, name, min_batches=batches)) for name in names]
+        yield [replays.enter_context(_replayed(spark, table, min_batches=batches)) for table in tables]
 
 
-def _table(data_dir: str, name: str) -> ParquetFolder:
-    return ParquetFolder(table_path(data_dir, name), SCHEMAS[name])
+@contextmanager
+def _replayed(spark: SparkSession, table: ParquetFolder, **settings) -> Iterator[DataFrame]:
+    """Whatever the replay has to write is removed when the block ends."""
+    with scratch_folder(spark, "replay") as folder:
+        yield replay(spark, table, folder, **settings).read_stream(spark)

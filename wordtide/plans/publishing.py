@@ -16,7 +16,7 @@ from wordtide.plans.one_off import new_run, new_topic
 from wordtide.settings import DEFAULT_K
 from wordtide.sinks import messages
 from wordtide.sources import pairs
-from wordtide.sources.tables import read_table, read_text_table
+from wordtide.sources.tables import read_table
 from wordtide.storage import new_folder
 from wordtide.streaming.totals import keep_word_counts, word_counts_table
 
@@ -42,7 +42,7 @@ PUBLISH_RECORDS_SQL = f"SELECT {sql.long_hex('pair_key')} AS key_hex, hex(pair_v
 def publish_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the text files line by line, and describe the messages as read back, per key."""
     topic = new_topic(spark)
-    publish_file_lines(read_text_table(spark, data_dir, "text_files"), topic)
+    publish_file_lines(read_table(spark, data_dir, "text_files"), topic)
     size = F.octet_length("record_value").cast("long")
     return (
         topic.read(spark)
@@ -68,7 +68,7 @@ def publish_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     The keys are numbers whose bytes may look like letters, so only the values are read as text.
     """
     topic, path = new_topic(spark), new_folder(spark, "word-counts")
-    publish_pairs(spark, read_text_table(spark, data_dir, "outbox_pairs"), topic)
+    publish_pairs(spark, read_table(spark, data_dir, "outbox_pairs"), topic)
     keep_word_counts(value_lines(topic.read_stream(spark)), path, new_run(spark)).awaitTermination()
     counts = word_counts_table(path).read(spark)
     overall = F.struct(
@@ -101,7 +101,7 @@ WITH_CONSTANT_KEY_SQL = f"SELECT '' AS key, avg_length FROM {sql.ALL_TIME_STATS}
 
 def write_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the top words of the stored topic, and return key and value as a plain consumer gets them."""
-    return _write_and_read_back(messages.word_count_messages(top_words_per_window(read_text_table(spark, data_dir))))
+    return _write_and_read_back(messages.word_count_messages(top_words_per_window(read_table(spark, data_dir))))
 
 
 WRITE_WORD_COUNTS_SQL = f"SELECT word AS message_key, {sql.long_hex('cnt')} AS value_hex FROM {sql.window_top()}"
@@ -109,7 +109,7 @@ WRITE_WORD_COUNTS_SQL = f"SELECT word AS message_key, {sql.long_hex('cnt')} AS v
 
 def write_longest_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the longest word of the stored topic, and return the message."""
-    found = longest_word(record_lines(read_text_table(spark, data_dir))).where(F.col("longest_word").isNotNull())
+    found = longest_word(record_lines(read_table(spark, data_dir))).where(F.col("longest_word").isNotNull())
     return _write_and_read_back(messages.longest_word_messages(found))
 
 
@@ -127,7 +127,7 @@ SELECT '' AS message_key, {sql.double_hex("avg_length")} AS value_hex FROM {sql.
 
 
 def _mean_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    return average_word_length(record_lines(read_text_table(spark, data_dir)), with_defaults=False)
+    return average_word_length(record_lines(read_table(spark, data_dir)), with_defaults=False)
 
 
 def _write_and_read_back(outgoing: DataFrame) -> DataFrame:

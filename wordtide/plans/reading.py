@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wordtide.operators import records, words
 from wordtide.plans import sql
-from wordtide.plans.one_off import new_run, stream_in_order, stream_in_place
-from wordtide.sources.tables import RECORD_ID, read_table, read_text_table
+from wordtide.plans.one_off import new_run, stream_in_place
+from wordtide.sources.tables import RECORD_ID, read_table
 from wordtide.storage import new_folder, read_parquet_table
 from wordtide.streaming import landing
 
@@ -50,7 +50,7 @@ FROM numbered_records
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every text file, whatever its line endings."""
-    return records.file_lines(read_text_table(spark, data_dir, "text_files"))
+    return records.file_lines(read_table(spark, data_dir, "text_files"))
 
 
 READ_LINES_SQL = f"SELECT file_id, line_no, line FROM {sql.FILE_LINES}"
@@ -76,7 +76,7 @@ SELECT partition_id, record_offset, coalesce({sql.text("record_value")}, '') AS
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every record with its position, the key's words first."""
-    return words.tokenize(records.record_lines(read_text_table(spark, data_dir), *RECORD_ID), with_position=True)
+    return words.tokenize(records.record_lines(read_table(spark, data_dir), *RECORD_ID), with_position=True)
 
 
 TOKENIZE_SQL = f"""
@@ -101,8 +101,7 @@ FROM topic_records WHERE event_ts IS NOT NULL
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw topic in hourly folders, each record once, and describe the archive per hour and partition."""
     path = new_folder(spark, "archive")
-    with stream_in_order(spark, data_dir, mark_end=False, min_batches=1) as stream:
-        landing.archive_topic(stream, path, new_run(spark)).awaitTermination()
+    landing.archive_topic(stream_in_place(spark, data_dir), path, new_run(spark)).awaitTermination()
     sizes = [
         F.coalesce(F.sum(F.octet_length(f"record_{part}")), F.lit(0)).alias(f"{part}_bytes")
         for part in ("key", "value")

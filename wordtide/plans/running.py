@@ -119,8 +119,8 @@ FROM {sql.WORDS} GROUP BY word
 def current_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the numbered topic as updates and deletes, and count the words of each key's current text."""
     path = new_folder(spark, "current-values")
-    with stream_in_batches(spark, data_dir, "numbered_records") as records:
-        keep_current_word_counts(records, path, new_run(spark)).awaitTermination()
+    records = stream_in_place(spark, data_dir, "numbered_records")
+    keep_current_word_counts(records, path, new_run(spark)).awaitTermination()
     return CurrentValues(path).counts.read(spark)
 
 
@@ -136,10 +136,9 @@ FROM {sql.record_words(_CURRENT_RECORDS, include_key=False)} GROUP BY word
 
 
 def running_site_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream collector reports in the order they were sent into each site's history of its mean length so far."""
+    """Stream collector reports, in any order, into each site's history of its mean length so far."""
     path = new_folder(spark, "site-history")
-    with stream_in_order(spark, data_dir, "shard_reports", order_by=["sent_ts"], mark_end=False) as reports:
-        keep_site_history(reports, path, new_run(spark)).awaitTermination()
+    keep_site_history(stream_in_place(spark, data_dir, "shard_reports"), path, new_run(spark)).awaitTermination()
     return SiteHistory(path).history.read(spark)
 
 

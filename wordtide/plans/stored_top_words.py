@@ -8,13 +8,13 @@ from wordtide.jobs import backfill, configured_runs
 from wordtide.operators import comparisons, ranking, top_words, words
 from wordtide.plans import sql
 from wordtide.settings import DEFAULT_K
-from wordtide.sources.tables import read_table, read_text_table
+from wordtide.sources.tables import read_table
 from wordtide.storage import new_folder
 
 
 def count_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every word in every five-second window, by the senders' clocks."""
-    return words.window_word_counts(read_text_table(spark, data_dir), "event_ts")
+    return words.window_word_counts(read_table(spark, data_dir), "event_ts")
 
 
 COUNT_WORDS_SQL = f"""
@@ -25,7 +25,7 @@ FROM {sql.window_counts("event_ts", sql.STAMPED_WORDS)}
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest word counts of every five seconds of arrivals, computed as one batch."""
-    return ranking.top_k(words.window_word_counts(read_text_table(spark, data_dir)), DEFAULT_K, ["window_start_ms"])
+    return ranking.top_k(words.window_word_counts(read_table(spark, data_dir)), DEFAULT_K, ["window_start_ms"])
 
 
 TOP_K_SQL = f"SELECT window_start_ms, window_start_ms + 5000 AS window_end_ms, word, cnt, rnk FROM {sql.window_top()}"
@@ -34,7 +34,7 @@ TOP_K_SQL = f"SELECT window_start_ms, window_start_ms + 5000 AS window_end_ms, w
 def top_words_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the dated table of top words by the senders' clocks, and read it back."""
     path = new_folder(spark, "backfill")
-    backfill.backfill_top_words(read_text_table(spark, data_dir), path)
+    backfill.backfill_top_words(read_table(spark, data_dir), path)
     return backfill.read_backfill(spark, path)
 
 
@@ -46,7 +46,7 @@ SELECT epoch_ms(window_start_ms)::DATE AS window_date, * FROM {sql.window_top("e
 def top_words_configured_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the requested top-words runs, carry out the valid ones, and return what each has published."""
     path = new_folder(spark, "runs")
-    configured_runs.carry_out_runs(read_text_table(spark, data_dir), read_table(spark, data_dir, "job_params"), path)
+    configured_runs.carry_out_runs(read_table(spark, data_dir), read_table(spark, data_dir, "job_params"), path)
     return configured_runs.read_run_results(spark, path)
 
 
@@ -69,7 +69,7 @@ UNION ALL SELECT run_id, 'rejected', NULL, NULL, NULL, NULL FROM job_params ANTI
 
 def top_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five words of every minute, hour and day, as one ordered list per period."""
-    return top_words.top_word_lists(read_text_table(spark, data_dir))
+    return top_words.top_word_lists(read_table(spark, data_dir))
 
 
 _PERIOD_COUNTS = f"""(
@@ -85,7 +85,7 @@ FROM {_PERIOD_COUNTS} GROUP BY ALL
 
 def top_words_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's five most used words."""
-    return top_words.top_words_per_key(read_text_table(spark, data_dir))
+    return top_words.top_words_per_key(read_table(spark, data_dir))
 
 
 _SENDER_COUNTS = f"""(
@@ -96,7 +96,7 @@ TOP_WORDS_PER_KEY_SQL = f"SELECT * FROM {sql.top(_SENDER_COUNTS, 'key_text')}"
 
 def top_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent two-word phrases of every minute."""
-    return top_words.top_word_pairs(read_text_table(spark, data_dir))
+    return top_words.top_word_pairs(read_table(spark, data_dir))
 
 
 _PAIR_COUNTS = f"""(
@@ -108,7 +108,7 @@ TOP_WORD_PAIRS_SQL = f"SELECT * FROM {sql.top(_PAIR_COUNTS, 'minute_start_ms', '
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five words of every minute whose count rose most since the minute before."""
-    return top_words.trending_words(read_text_table(spark, data_dir))
+    return top_words.trending_words(read_table(spark, data_dir))
 
 
 _RISES = """(
@@ -124,7 +124,7 @@ WITH counts AS {sql.MINUTE_COUNTS} SELECT * FROM {sql.top(_RISES, "minute_start_
 
 def top_word_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each word entered the top five and how long it stayed."""
-    return top_words.top_word_streaks(read_text_table(spark, data_dir))
+    return top_words.top_word_streaks(read_table(spark, data_dir))
 
 
 TOP_WORD_STREAKS_SQL = f"""
@@ -140,7 +140,7 @@ GROUP BY word, nth
 
 def top_word_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each minute's top words: how many senders used each, and whether one sender flooded it."""
-    return top_words.top_word_senders(read_text_table(spark, data_dir))
+    return top_words.top_word_senders(read_table(spark, data_dir))
 
 
 _WORD_SENDERS = f"""(
@@ -158,7 +158,7 @@ FROM {sql.top(_WORD_SENDERS, "minute_start_ms")}
 
 def key_effect_on_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's top words with and without record keys, to show where sender names crowd out the text."""
-    return comparisons.key_effect_on_top_words(read_text_table(spark, data_dir))
+    return comparisons.key_effect_on_top_words(read_table(spark, data_dir))
 
 
 KEY_EFFECT_ON_TOP_WORDS_SQL = f"""
@@ -171,7 +171,7 @@ FROM keyed FULL JOIN bare USING (window_start_ms, word)
 
 def clock_effect_on_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the live top words (arrival time) with a backfill (sender time), window by window."""
-    return comparisons.clock_effect_on_top_words(read_text_table(spark, data_dir))
+    return comparisons.clock_effect_on_top_words(read_table(spark, data_dir))
 
 
 CLOCK_EFFECT_ON_TOP_WORDS_SQL = f"""
@@ -187,7 +187,7 @@ FROM arrived FULL JOIN sent USING (window_start_ms)
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """For several choices of allowed lateness: the rows and words lost and the top lists that would be wrong."""
-    return comparisons.lateness_tradeoff(read_text_table(spark, data_dir))
+    return comparisons.lateness_tradeoff(read_table(spark, data_dir))
 
 
 _KEPT_COUNTS = f"""(

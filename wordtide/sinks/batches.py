@@ -1,21 +1,25 @@
 """Exactly-once Parquet output for ``foreachBatch``.
 
-Spark may run a micro-batch again after a failure. So a batch is written under a hidden name and then
-renamed to a name made from its number: readers never see half of it, and a second attempt finds it done.
+Spark may run a micro-batch again after a failure. So a batch is written to a folder named after its number, and
+then committed by a marker. A second attempt that finds the marker writes nothing, and one that finds the folder
+without it adds just the rows that are missing. Nothing is renamed, so this also holds on an object store.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wordtide.storage import OwnFolder, StoredPath, read_parquet
+from wordtide.storage import OwnFolder, StoredPath, cached, read_parquet
 
 _PREFIX = "batch-"
+_MARKER = "_COMMITTED"
 
 
 def new_writer_id() -> str:
@@ -43,21 +47,46 @@ class Batch(NamedTuple):
         return f"{_PREFIX}{self.writer}-{self.number:010d}"
 
 
+class BatchNotes:
+    """A few numbers that each batch of a stream leaves for the next. Reading and writing them takes no Spark job.
+
+    Only the latest batch is ever retried, so two files in turn are enough.
+    """
+
+    def __init__(self, path: str):
+        self._path = path
+
+    def write(self, spark: SparkSession, batch: Batch, note: list) -> None:
+        StoredPath(spark, f"{self._path}/{batch.number % 2}.json").write_text(json.dumps(note))
+
+    def before(self, spark: SparkSession, batch: Batch) -> list:
+        """The note of the batch before ``batch``, and an empty one for the first."""
+        if not batch.number:
+            return []
+        return json.loads(StoredPath(spark, f"{self._path}/{(batch.number - 1) % 2}.json").read_text())
+
+
 class BatchLog:
-    """A folder with one subfolder of Parquet files per batch."""
+    """A folder with one subfolder of Parquet files per batch.
+
+    A retried batch must bring the same rows. ``stamp`` adds the columns that may differ, such as the time of writing.
+    """
 
-    def __init__(self, path: str, schema: str):
+    def __init__(self, path: str, schema: str, stamp: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self.path = path.rstrip("/")
         self.schema = schema
+        self._stamp = stamp
         self._written: dict[Batch, OwnFolder] = {}
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the batch's rows for good. A batch without rows leaves no trace."""
-        self._commit(rows, batch, keep_empty=False)
+        with cached(self._own_columns(rows)) as rows:
+            if not rows.isEmpty():
+                self._commit(rows, batch)
 
     def add_version(self, rows: DataFrame, batch: Batch) -> None:
         """Add the batch's rows, even if there are none, as something that :meth:`expire` may remove later."""
-        if folder := self._commit(rows, batch, keep_empty=True):
+        if folder := self._commit(self._own_columns(rows), batch):
             self._written[batch] = folder
 
     def expire(self, before: Batch) -> None:
@@ -73,6 +102,10 @@ class BatchLog:
         """
         names = [name for name in StoredPath(spark, self.path).names() if name.startswith(_PREFIX)]
         folders = {Batch.from_folder_name(name): f"{self.path}/{name}" for name in names}
+        # A writer finishes each batch before it starts the next, so only its last can lack the marker.
+        for last in {batch.writer: batch for batch in folders}.values():
+            if not StoredPath(spark, f"{folders[last]}/{_MARKER}").exists():
+                del folders[last]
         if before is None:
             return folders
         if any(batch.writer != before.writer for batch in folders):
@@ -86,17 +119,22 @@ class BatchLog:
         """The rows of the newest batch alone."""
         return read_parquet(spark, self.schema, list(self.folders(spark, before).values())[-1:])
 
-    def _commit(self, rows: DataFrame, batch: Batch, keep_empty: bool) -> OwnFolder | None:
-        spark = rows.sparkSession
-        target = f"{self.path}/{batch.folder_name()}"
-        if StoredPath(spark, target).exists():
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType([field for field in StructType.fromDDL(self.schema) if field.name in rows.columns]))
+
+    def _commit(self, rows: DataFrame, batch: Batch) -> OwnFolder | None:
+        """Returns the batch's folder if this attempt has made it."""
+        spark, target = rows.sparkSession, f"{self.path}/{batch.folder_name()}"
+        marker = StoredPath(spark, f"{target}/{_MARKER}")
+        if marker.exists():
             # A stateful stream saves its state only while its rows are computed, so they still have to be.
             rows.write.format("noop").mode("append").save()
             return None
-        draft = OwnFolder(spark, f"{self.path}/_drafts", "draft")
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(draft.path)
-        if not keep_empty and read_parquet(spark, self.schema, [draft.path]).isEmpty():
-            draft.remove()
-            return None
-        draft.rename(target)
-        return draft
+        if is_retry := StoredPath(spark, target).exists():
+            rows = rows.exceptAll(read_parquet(spark, self.schema, [target]).select(*rows.columns))
+            folder = OwnFolder(spark, target, "rest")
+        else:
+            folder = OwnFolder(spark, self.path, batch.folder_name(), exact=True)
+        self._stamp(rows).write.parquet(folder.path)
+        marker.write_text("")
+        return None if is_retry else folder

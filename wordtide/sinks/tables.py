@@ -1,18 +1,23 @@
-"""Parquet tables that a stream keeps current: replaced whole, merged by key, or filled hour by hour."""
+"""Parquet tables that a stream keeps current: replaced whole, merged by key, expiring, or filled hour by hour."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import utc_date, utc_hour
-from wordtide.sinks.batches import Batch, BatchLog
+from wordtide.operators.joins import join_null_safe
+from wordtide.sinks.batches import Batch, BatchLog, BatchNotes
 from wordtide.storage import StoredPath, read_parquet, read_parquet_table
 
+# Up to this many keys are handed to a Parquet scan one by one. Beyond that, it gets their range.
+_MAX_PUSHED_KEYS = 1000
+
+# Changes are merged into this many levels of ever larger parts. The last is reached after millions of batches.
+_MERGED_LEVELS = 5
+
 # Superseded versions stay for this many batches, so that a query that is reading one can finish.
 _RETAINED_BATCHES = 10
 
@@ -37,8 +42,8 @@ class SnapshotTable:
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes.
 
-    A batch stores only the rows it changes, so a write does not grow with the table. Reading folds those
-    changes into the last full copy, and after ``compact_after`` batches a new full copy is stored.
+    A batch stores only the rows it changes. Every ``compact_after`` such parts are merged into one, and so on up, so
+    a row is rewritten a logarithmic number of times. Parts are sorted by key, which lets a lookup skip other keys.
 
     ``combine`` are the aggregates that fold a key's rows into one, such as sums of increments. Without
     them the row of the newest batch wins. A folded row that meets ``deleted`` is no longer in the table.
@@ -56,48 +61,100 @@ class KeyedTable:
         self._schema = f"{schema}, batch_number long"
         self._keys, self._combine, self._deleted = list(keys), list(combine), deleted
         self._compact_after = compact_after
-        self._copies = BatchLog(f"{path}/full", self._schema)
-        self._changes = BatchLog(f"{path}/changes", self._schema)
+        names = ["changes", *(f"merged-{level + 1}" for level in range(_MERGED_LEVELS))]
+        self._levels = [BatchLog(f"{path}/{name}", self._schema) for name in names]
 
-    def read(
-        self, spark: SparkSession, before: Batch | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
+    def read(self, spark: SparkSession, before: Batch | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` started from.
 
-        ``matching`` holds some or all of the key columns and selects rows before they are folded.
+        ``matching`` holds the first or more of the key columns, and selects the rows that are read at all.
         """
-        rows = self._stored_rows(spark, before)
+        rows = self._rows_of(spark, self._parts(spark, before))
         if matching is not None:
-            same_key = reduce(and_, [rows[name].eqNullSafe(matching[name]) for name in matching.columns])
-            rows = rows.join(matching, same_key, "left_semi")
-        return self._fold(rows).drop("batch_number")
+            nearby = rows.where(_may_match(matching, self._keys[0]))
+            rows = join_null_safe(nearby, matching, matching.columns, "left_semi")
+        return self._without_deleted(self._fold(rows)).drop("batch_number")
 
-    def merge(self, changes: DataFrame, batch: Batch) -> None:
-        """Apply a batch's changes, at most one row per key. Applying the same batch again does nothing."""
+    def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Apply a batch's changes, at most one row per key. Applying the same batch again does nothing.
+
+        A table whose changes can be applied twice without harm needs no ``batch``, and then belongs to no checkpoint.
+        """
         spark = changes.sparkSession
-        last_copy, pending = self._current_folders(spark, before=batch)
-        self._changes.add_version(changes.withColumn("batch_number", F.lit(batch.number)), batch)
-        if len(pending) + 1 >= self._compact_after:
-            self._copies.add_version(self._fold(self._stored_rows(spark, None)), batch)
-            for previous in last_copy:
-                self._copies.expire(before=previous)
-                self._changes.expire(before=previous)
-
-    def _current_folders(self, spark: SparkSession, before: Batch | None) -> tuple[dict, dict]:
-        """The last full copy, if there is one, and the changes made since."""
-        last_copy = dict(list(self._copies.folders(spark, before).items())[-1:])
-        changes = self._changes.folders(spark, before).items()
-        return last_copy, {batch: path for batch, path in changes if all(batch > done for done in last_copy)}
-
-    def _stored_rows(self, spark: SparkSession, before: Batch | None) -> DataFrame:
-        last_copy, pending = self._current_folders(spark, before)
-        return read_parquet(spark, self._schema, [*last_copy.values(), *pending.values()])
+        batch = batch or Batch("any", max((done.number for done in self._levels[0].folders(spark)), default=-1) + 1)
+        parts = self._parts(spark, before=batch)
+        numbered = changes.withColumn("batch_number", F.lit(batch.number))
+        self._levels[0].add_version(numbered.sortWithinPartitions(*self._keys), batch)
+        for number, (level, above) in enumerate(zip(self._levels, self._levels[1:])):
+            parts[number][batch] = f"{level.path}/{batch.folder_name()}"
+            if len(parts[number]) < self._compact_after:
+                break
+            merged = self._fold(self._rows_of(spark, [parts[number]]).repartitionByRange(*self._keys))
+            if not any(parts[number + 1 :]):
+                merged = self._without_deleted(merged)
+            above.add_version(merged.sortWithinPartitions(*self._keys), batch)
+            level.expire(before=min(parts[number]))
+
+    def _parts(self, spark: SparkSession, before: Batch | None) -> list[dict[Batch, str]]:
+        """For each level, the folders that are not yet merged into a higher one."""
+        levels = [level.folders(spark, before) for level in self._levels]
+        return [
+            {batch: folder for batch, folder in own.items() if not above or batch > max(above)}
+            for own, above in zip(levels, [*levels[1:], {}])
+        ]
+
+    def _rows_of(self, spark: SparkSession, parts: list[dict[Batch, str]]) -> DataFrame:
+        return read_parquet(spark, self._schema, [folder for level in parts for folder in level.values()])
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self._keys, "batch_number")]
         combine = self._combine or [F.max_by(name, "batch_number").alias(name) for name in values]
-        folded = rows.groupBy(*self._keys).agg(*combine, F.max("batch_number").alias("batch_number"))
-        return folded if self._deleted is None else folded.where(~self._deleted)
+        return rows.groupBy(*self._keys).agg(*combine, F.max("batch_number").alias("batch_number"))
+
+    def _without_deleted(self, rows: DataFrame) -> DataFrame:
+        return rows if self._deleted is None else rows.where(~self._deleted)
+
+
+def _may_match(wanted: DataFrame, name: str) -> Column:
+    """A condition that Parquet can test against its statistics, and that all ``wanted`` values of a column meet."""
+    keys = [key for (key,) in wanted.select(name).distinct().limit(_MAX_PUSHED_KEYS + 1).collect()]
+    if len(keys) > _MAX_PUSHED_KEYS:
+        return F.col(name).between(*wanted.agg(F.min(name), F.max(name)).first()) | F.col(name).isNull()
+    return F.col(name).isin([key for key in keys if key is not None]) | (F.col(name).isNull() & F.lit(None in keys))
+
+
+class ExpiringTable:
+    """Rows that a stream needs until time reaches their ``due_ms``. Every batch of the stream must add to it.
+
+    A batch writes its own rows as one part. An earlier part is not touched until some of its rows fall due.
+    """
+
+    def __init__(self, path: str, schema: str, due_ms: Column):
+        self._parts, self._due_ms = BatchLog(path, schema), due_ms
+        # Per part: its batch number, and its first and last due time.
+        self._index = BatchNotes(f"{path}/index")
+
+    def read(self, spark: SparkSession, before: Batch) -> DataFrame:
+        """The rows that were not yet due when batch ``before`` started."""
+        return self._rows_of(spark, self._index.before(spark, before), before.writer)
+
+    def add(self, rows: DataFrame, span_ms: Sequence[int] | None, now_ms: int, batch: Batch) -> None:
+        """Add ``rows``, which are due within ``span_ms`` if there are any, and forget all that is due by ``now_ms``."""
+        spark = rows.sparkSession
+        earlier = self._index.before(spark, batch)
+        kept = [part for part in earlier if part[1] > now_ms]
+        partly_due = [part for part in earlier if part[1] <= now_ms < part[2]]
+        bounds_ms = [*(span_ms or ()), *(ms for _, *span in partly_due for ms in span)]
+        if max(bounds_ms, default=now_ms) > now_ms:
+            rows = rows.unionByName(self._rows_of(spark, partly_due, batch.writer))
+            self._parts.add_version(rows.where(self._due_ms > now_ms), batch)
+            kept.append([batch.number, max(min(bounds_ms), now_ms + 1), max(bounds_ms)])
+        self._index.write(spark, batch, kept)
+        self._parts.expire(before=Batch(batch.writer, min((part[0] for part in earlier), default=batch.number)))
+
+    def _rows_of(self, spark: SparkSession, parts: list, writer: str) -> DataFrame:
+        folders = [f"{self._parts.path}/{Batch(writer, number).folder_name()}" for number, *_ in parts]
+        return read_parquet(spark, self._parts.schema, folders)
 
 
 class HourlyTable:
@@ -115,16 +172,19 @@ class HourlyTable:
         """All rows with their date and hour columns, which a filter can use to skip folders."""
         return read_parquet_table(spark, f"{self._schema}, {self._date} date, {self._hour} long", self._path)
 
+    def read_hours_of(self, rows: DataFrame) -> DataFrame:
+        """What is stored in the hours that the times in ``rows`` fall in. No other folder is listed."""
+        spark = rows.sparkSession
+        hours = self._with_hour(rows).select(F.col(self._date).cast("string"), self._hour).distinct().collect()
+        folders = [f"{self._path}/{self._date}={date}/{self._hour}={hour}" for date, hour in hours]
+        return read_parquet(spark, self._schema, [path for path in folders if StoredPath(spark, path).exists()])
+
     def read_times_of(self, rows: DataFrame) -> DataFrame:
-        """What is stored from the first to the last time in ``rows``. Only the folders of their hours are listed."""
-        spark, micros = rows.sparkSession, F.unix_micros(self._timestamp)
-        spans = self._with_hour(rows).groupBy(F.col(self._date).cast("string"), self._hour)
-        hours = spans.agg(F.min(micros).alias("first"), F.max(micros).alias("last")).collect()
-        folders = [f"{self._path}/{self._date}={date}/{self._hour}={hour}" for date, hour, *_ in hours]
-        stored = read_parquet(spark, self._schema, [path for path in folders if StoredPath(spark, path).exists()])
-        first = F.timestamp_micros(F.lit(min((hour["first"] for hour in hours), default=0)))
-        last = F.timestamp_micros(F.lit(max((hour["last"] for hour in hours), default=0)))
-        return stored.where(F.col(self._timestamp).between(first, last))
+        """:meth:`read_hours_of`, but only from the first to the last time in ``rows``."""
+        micros = F.unix_micros(self._timestamp)
+        bounds = rows.agg(F.min(micros), F.max(micros)).first()
+        first, last = (F.timestamp_micros(F.lit(bound or 0)) for bound in bounds)
+        return self.read_hours_of(rows).where(F.col(self._timestamp).between(first, last))
 
     def _with_hour(self, rows: DataFrame) -> DataFrame:
         epoch_ms = F.unix_millis(self._timestamp)

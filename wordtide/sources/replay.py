@@ -1,27 +1,23 @@
 """Replay a stored table as a stream, so that the live jobs can also work through history.
 
-A table has no order, while a job that closes windows needs its records in order of arrival. A replay
-therefore sorts the table into files that each cover one stretch of time and streams those in turn.
+A table has no order, while a job that closes windows needs its batches in order of arrival. A replay lists the table's
+files in a manifest, in slices that each cover one stretch of time, and the stream takes a slice per batch. An archive
+in hourly folders, or any table whose files follow each other, is so read where it lies. Only a table whose files
+cannot be cut into such slices is laid out anew, once and with just the columns that are asked for.
 """
 
 from __future__ import annotations
 
+import json
 import math
-import time
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import UnsupportedOperationException
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import SECOND_MS
 from wordtide.settings import task_slots
-from wordtide.sources.folders import BATCH_BYTES_PER_CORE, ParquetFolder
-from wordtide.sources.tables import RECORD_ORDER
-from wordtide.storage import OwnFolder, StoredPath, read_parquet
+from wordtide.sources.folders import BATCH_BYTES_PER_CORE, ParquetFolder, folder_watcher
+from wordtide.storage import OwnFolder, StoredPath
 
 # The arrival time that says "nothing more will come": about the year 200,000, beyond any sender's clock.
 END_OF_INPUT_MS = 6_250_000_000_000_000
@@ -29,27 +25,26 @@ END_OF_INPUT_MS = 6_250_000_000_000_000
 # Even a small table comes in several batches, so that its windows close along the way as they would live.
 DEFAULT_MIN_BATCHES = 3
 
-# A batch has one file per core, unless the sort would then have more outputs than this. Its files are larger
-# in that case, and several cores read each.
-MAX_FILES = 20_000
 
+def is_end_of_input() -> Column:
+    return F.unix_millis("arrival_ts") == END_OF_INPUT_MS
 
-def with_end_of_input(records: DataFrame) -> DataFrame:
-    """Add the control record that ends a stream. It has no text, and its arrival closes every window."""
-    marker = records.sparkSession.range(1, numPartitions=1).select(
-        F.timestamp_millis(F.lit(END_OF_INPUT_MS)).alias("arrival_ts")
-    )
-    return records.unionByName(marker, allowMissingColumns=True)
 
+@dataclass(frozen=True)
+class Replay:
+    """The manifest in the folder ``path``, ready to be streamed."""
 
-def is_end_of_input() -> Column:
-    return F.unix_millis("arrival_ts") == END_OF_INPUT_MS
+    path: str
+    schema: str
+
+    def read_stream(self, spark: SparkSession) -> DataFrame:
+        one_slice = folder_watcher(spark).options(maxBytesPerTrigger=1, maxCachedFiles=0)
+        return one_slice.schema(self.schema).parquet(self.path)
 
 
 def batches_needed(spark: SparkSession, table: ParquetFolder, min_batches: int = DEFAULT_MIN_BATCHES) -> int:
     """The number of batches grows with the table, so that the work and state of each stay the same."""
-    batch_bytes = BATCH_BYTES_PER_CORE * task_slots(spark)
-    return max(min_batches, math.ceil(StoredPath(spark, table.path).size() / batch_bytes))
+    return max(min_batches, math.ceil(StoredPath(spark, table.path).size() / _batch_bytes(spark)))
 
 
 def replay(
@@ -57,70 +52,94 @@ def replay(
     table: ParquetFolder,
     path: str,
     *,
-    order_by: Sequence[str] = RECORD_ORDER,
-    mark_end: bool = True,
+    in_order: bool = True,
     min_batches: int = DEFAULT_MIN_BATCHES,
-) -> ParquetFolder:
-    """Lay ``table`` out in order under ``path`` and return the folder to stream.
+) -> Replay:
+    """Prepare ``table`` under ``path`` to be streamed in at least ``min_batches`` batches, if it has as many rows.
 
-    A finished layout at ``path`` is used as it is, which lets an interrupted job resume from its checkpoint.
+    ``in_order`` makes the batches follow each other in ``arrival_ts``, and ends the last with a control record that
+    has no text and closes every window. A finished replay at ``path`` is used as it is, which lets an interrupted
+    job resume from its checkpoint.
     """
-    finished = StoredPath(spark, f"{path}/finished")
-    if not finished.names():
-        # Where a row is stored breaks ties, so that even copies of one record spread over many files.
-        rows = table.read(spark).withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        if mark_end:
-            rows = with_end_of_input(rows)
+    finished = StoredPath(spark, f"{path}/_FINISHED")
+    if not finished.exists():
         batches = batches_needed(spark, table, min_batches)
-        files_per_batch = max(1, min(task_slots(spark), MAX_FILES // batches))
-        ranges = rows.repartitionByRange(batches * files_per_batch, *order_by, "place").drop("place")
-        layout = _write_in_order(ranges, table.schema, path, files_per_batch)
-        StoredPath(spark, f"{path}/finished/{layout.name()}.{files_per_batch}").make_folder()
-    layout_name, _, files_per_batch = finished.names()[0].partition(".")
-    return ParquetFolder(f"{path}/{layout_name}", table.schema, int(files_per_batch))
-
-
-def _write_in_order(ranges: DataFrame, schema: str, path: str, files_per_batch: int) -> OwnFolder:
-    """Write one file per partition, such that the batches are in order of age, which is how streams take files."""
-    spark = ranges.sparkSession
-    layout = OwnFolder(spark, path, "files")
-    ranges.write.parquet(layout.path)
-    files = [f"{layout.path}/{name}" for name in sorted(layout.names(), key=_partition_of)]
-    if _date_in_order(spark, files):
-        return layout
-    copy = OwnFolder(spark, path, "files")
-    for first in range(0, len(files), files_per_batch):
-        _copy_files(spark, schema, files[first : first + files_per_batch], f"{copy.path}/{first}")
-        # Object stores keep modification times in whole seconds.
-        time.sleep(1)
-    layout.remove()
-    return copy
-
-
-def _date_in_order(spark: SparkSession, files: list[str]) -> bool:
-    """Date the files a second apart. False on an object store, where a file's age can only come from writing it."""
-    oldest = StoredPath(spark, files[0])
-    first_ms = (oldest.modified_ms() // SECOND_MS - len(files)) * SECOND_MS
-    # Some stores refuse the request and others ignore it.
-    with suppress(Py4JJavaError, UnsupportedOperationException):
-        oldest.set_modified_ms(first_ms)
-    if oldest.modified_ms() != first_ms:
-        return False
-
-    def date(position: int) -> None:
-        StoredPath(spark, files[position]).set_modified_ms(first_ms + position * SECOND_MS)
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(date, range(1, len(files))))
-    return True
-
-
-def _copy_files(spark: SparkSession, schema: str, files: list[str], target: str) -> None:
-    """Have the executors copy the files one for one."""
-    first, last = _partition_of(files[0]), _partition_of(files[-1])
-    place = F.split("_metadata.file_name", "-")[1].cast("int") - first
-    rows = read_parquet(spark, schema, files).withColumn("place", place)
-    rows.repartitionById(last - first + 1, "place").drop("place").write.parquet(target)
+        groups = _inseparable_files(table.read(spark), in_order)
+        sizes = [sum(file.size for file in group) for group in groups]
+        if len(groups) >= min_batches and max(sizes) <= _batch_bytes(spark):
+            slices = _packed(groups, sizes, sum(sizes) / batches)
+        else:
+            slices = _laid_out(table.read(spark), OwnFolder(spark, path, "files"), in_order, batches)
+        if in_order:
+            end = spark.range(1, numPartitions=1).select(F.timestamp_millis(F.lit(END_OF_INPUT_MS)).alias("arrival_ts"))
+            slices[-1] += _written(end, OwnFolder(spark, path, "end"))
+        _write_manifest(StoredPath(spark, f"{path}/_spark_metadata/0"), slices)
+        finished.write_text("")
+    return Replay(path, table.schema)
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * task_slots(spark)
+
+
+def _inseparable_files(rows: DataFrame, in_order: bool) -> list[list[Row]]:
+    """The table's files, grouped with those that they overlap in time. This reads one column at most."""
+    arrival = F.unix_micros("arrival_ts") if in_order else F.lit(0)
+    files = rows.groupBy(F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size").alias("size"))
+    spans = files.agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")).fillna(0).collect()
+    groups, reached = [], -math.inf
+    for file in sorted(spans, key=lambda file: (file.first, file.last, file.uri)):
+        if file.first >= reached:
+            groups.append([])
+        groups[-1].append(file)
+        reached = max(reached, file.last)
+    return groups
+
+
+def _packed(groups: list[list[Row]], sizes: list[int], slice_bytes: float) -> list[list[str]]:
+    slices, room = [], 0.0
+    for group, size in zip(groups, sizes):
+        if size > room:
+            slices.append([])
+            room = slice_bytes
+        slices[-1] += [file.uri for file in group]
+        room -= size
+    return slices
+
+
+def _laid_out(rows: DataFrame, folder: OwnFolder, in_order: bool, batches: int) -> list[list[str]]:
+    """Write the rows as ``batches`` slices of a file per core."""
+    cores = task_slots(rows.sparkSession)
+    # Where a row is stored breaks ties, so that even copies of one record spread over many files.
+    rows = rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    if in_order:
+        rows = rows.repartitionByRange(batches * cores, "arrival_ts", "place")
+    else:
+        rows = rows.repartition(batches * cores, "place")
+    files = _written(rows.drop("place"), folder)
+    cuts = sorted({len(files) * number // batches for number in range(batches + 1)})
+    return [files[start:end] for start, end in zip(cuts, cuts[1:])]
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> list[str]:
+    """Write the rows, and return the files in the order of their partitions."""
+    rows.write.parquet(folder.path)
+    return sorted(rows.sparkSession.read.schema(rows.schema).parquet(folder.path).inputFiles(), key=_partition_of)
+
+
+def _write_manifest(manifest: StoredPath, slices: list[list[str]]) -> None:
+    """List the files as Spark's own file sink does, which a stream then trusts instead of the file system.
+
+    A stream takes the listed files by time and fills a batch by size. So each file's time is its slice's number, and
+    the one unit of size that a batch may take is charged to the slice's first file.
+    """
+    fixed = {"isDir": False, "blockReplication": 1, "blockSize": 1, "action": "add"}
+    entries = [
+        json.dumps({"path": uri, "size": int(at == 0), "modificationTime": number, **fixed})
+        for number, files in enumerate(slices)
+        for at, uri in enumerate(files)
+    ]
+    manifest.write_text("\n".join(["v1", *entries]))
 
 
 def _partition_of(file: str) -> int:

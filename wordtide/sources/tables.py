@@ -3,10 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from wordtide.settings import task_slots
-from wordtide.storage import StoredPath
 
 # One record of a topic. event_ts is the sender's clock; arrival_ts is when the topic took the record in.
 RECORD_SCHEMA = (
@@ -37,37 +33,10 @@ SCHEMAS = {
     "documents": "doc_id long, source string, text string",
 }
 
-# Below this size, a shuffle takes longer than splitting all the text in one task.
-_SPREAD_FROM_BYTES = 1 << 20
-
-# The least and the most that Spark gives one scan task by default.
-_MIN_SPLIT_BYTES = 4 << 20
-_MAX_SPLIT_BYTES = 128 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str = "topic_records") -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_text_table(spark: SparkSession, data_dir: str, name: str = "topic_records") -> DataFrame:
-    """A table whose text is about to be split into words.
-
-    A Parquet row group is read by a single task. A table with so few that half the cores would stay idle is
-    spread over all of them first. Any larger table is read as it lies, and its text is never shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = task_slots(spark)
-    size = StoredPath(spark, table_path(data_dir, name)).size()
-    if not _SPREAD_FROM_BYTES <= size < cores * _MAX_SPLIT_BYTES:
-        return rows
-    few_tasks = size <= cores // 2 * _MIN_SPLIT_BYTES or _tasks_with_rows(rows) <= cores // 2
-    return rows.repartition(cores) if few_tasks else rows
-
-
-def _tasks_with_rows(rows: DataFrame) -> int:
-    """No column is asked for, so only the files' footers are read."""
-    return rows.select(F.spark_partition_id()).distinct().count()

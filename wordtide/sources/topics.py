@@ -101,14 +101,14 @@ def records_from_kafka(rows: DataFrame) -> DataFrame:
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. Each batch appears whole and exactly once, even if it is retried.
+    """A topic kept as Parquet files. Each message appears exactly once, even if its batch is retried.
 
     On reading, a file plays the part of a partition and a row's place in it that of the offset.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self._log = BatchLog(self.path, STORED_MESSAGE_SCHEMA)
+        self._log = BatchLog(self.path, STORED_MESSAGE_SCHEMA, stamp_messages)
         self._files = ParquetFolder(self.path, STORED_MESSAGE_SCHEMA)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -127,7 +127,7 @@ class FolderTopic:
         return self._as_records(ParquetFolder(folders[-1], STORED_MESSAGE_SCHEMA).read(spark))
 
     def write(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        self._log.append(stamp_messages(messages), batch or Batch.single())
+        self._log.append(messages, batch or Batch.single())
 
     def _as_records(self, messages: DataFrame) -> DataFrame:
         return messages.select(

@@ -26,16 +26,12 @@ class StoredPath:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._make_path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         return self._fs.makeQualified(self._path).toString()
 
-    def name(self) -> str:
-        return self._path.getName()
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -56,27 +52,32 @@ class StoredPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def rename(self, target: str) -> None:
-        if not self._fs.rename(self._path, self._make_path(target)):
-            raise OSError(f"could not rename {self.uri()} to {target}")
-
-    def modified_ms(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
+    def write_text(self, text: str) -> None:
+        stream = self._fs.create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
-    def set_modified_ms(self, epoch_ms: int) -> None:
-        self._fs.setTimes(self._path, epoch_ms, -1)
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
 
 class OwnFolder(StoredPath):
-    """A folder under a fresh random name. It is the only kind of path that the library ever removes."""
+    """A folder that did not exist before. It is the only kind of path that the library ever removes.
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        super().__init__(spark, self.path)
+    Its name is ``label`` and a random suffix. An ``exact`` name has none, and is refused if it is taken.
+    """
 
-    def rename(self, target: str) -> None:
-        super().rename(target)
-        self.path, self._path = target, self._make_path(target)
+    def __init__(self, spark: SparkSession, parent: str, label: str, exact: bool = False):
+        self.path = f"{parent.rstrip('/')}/{label}" + ("" if exact else f"-{uuid.uuid4().hex}")
+        super().__init__(spark, self.path)
+        if exact and self.exists():
+            raise FileExistsError(self.path)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
@@ -147,10 +148,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def read_parquet(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
-    """The rows of the given folders; no folders give no rows."""
-    return spark.read.schema(schema).parquet(*paths)
+    """The rows of all files at any depth below the given folders; no folders give no rows."""
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
 def read_parquet_table(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    """The rows of a table that is empty until something is first written to it."""
-    return read_parquet(spark, schema, [path] if StoredPath(spark, path).exists() else [])
+    """The rows of a table, partitioned or not, that is empty until something is first written to it."""
+    return spark.read.schema(schema).parquet(*([path] if StoredPath(spark, path).exists() else []))

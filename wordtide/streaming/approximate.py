@@ -10,6 +10,7 @@ from wordtide.operators.ranking import top_k
 from wordtide.operators.sketches import frequent_items
 from wordtide.settings import DEFAULT_K, check_k
 from wordtide.sinks.batches import BatchLog
+from wordtide.streaming.arrival_clock import for_each_watermarked_batch
 from wordtide.streaming.run import StreamRun
 from wordtide.streaming.windows import ArrivalWindows
 
@@ -27,9 +28,9 @@ def store_hourly_top_words(
     frequent-item sketches, each for its own part of the vocabulary, however many words there are.
     """
     check_k(k)
+    hours = ArrivalWindows(window_seconds=3600)
     parts = (
-        ArrivalWindows(window_seconds=3600)
-        .words(records, run.disorder_ms)
+        hours.words(records, run.disorder_ms)
         .groupBy("window", F.pmod(F.xxhash64("word"), F.lit(k)).alias("part"))
         .agg(
             frequent_items("word", k, max_error_share / 2).alias("items"),
@@ -38,7 +39,9 @@ def store_hourly_top_words(
         )
     )
     log = hourly_top_log(path)
-    return run.for_each_batch(parts, lambda closed, batch: log.append(_rank_parts(closed, k), batch))
+    return for_each_watermarked_batch(
+        parts, lambda closed, batch: log.append(_rank_parts(closed, k), batch), run, records, hours.deadline_ms()
+    )
 
 
 def _rank_parts(parts: DataFrame, k: int) -> DataFrame:

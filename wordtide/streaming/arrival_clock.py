@@ -1,30 +1,34 @@
-"""How far arrival time has come, for jobs that close windows inside ``foreachBatch``, where no watermark is at hand."""
+"""How far arrival time has come, and which records have come too late for their window."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.sinks.batches import Batch
-from wordtide.sinks.tables import SnapshotTable
+from wordtide.sinks.batches import Batch, BatchLog, BatchNotes
 from wordtide.sources.replay import END_OF_INPUT_MS
+from wordtide.sources.tables import RECORD_SCHEMA
+from wordtide.storage import cached
 from wordtide.streaming.run import StreamRun
 
-_log = logging.getLogger(__name__)
-
 _BEFORE_ANY_ARRIVAL_MS = -END_OF_INPUT_MS
 
 
+class OutOfOrderError(RuntimeError):
+    """The input is further out of arrival order than the run allows, so the results would miss records."""
+
+
 @dataclass(frozen=True)
 class ClockAdvance:
-    """Where the clock stood before a batch, and where it stands with it."""
+    """Where the clock stood before a batch and stands with it, and the span of its records' deadlines, if any."""
 
     before_ms: int
     now_ms: int
+    deadlines_ms: tuple[int, int] | None
 
     def closes(self, closing_ms: Column) -> Column:
         return (closing_ms > self.before_ms) & (closing_ms <= self.now_ms)
@@ -33,39 +37,73 @@ class ClockAdvance:
         return closing_ms > self.now_ms
 
 
+def late_records_log(run: StreamRun) -> BatchLog:
+    """The records that a run has read after their window had closed."""
+    return BatchLog(run.late_path or f"{run.checkpoint}/late-records", RECORD_SCHEMA)
+
+
 class ArrivalClock:
-    """The latest arrival so far, less the run's allowance for disorder. It is stored with the checkpoint.
+    """The latest arrival so far, less the run's allowance for disorder. It is noted with the checkpoint.
+
+    ``deadline_ms`` is the time by which a record must be read to count in full; null exempts it. A record that misses
+    it goes to :func:`late_records_log`, or stops a catch-up run that has no ``late_path``. ``lagging`` judges by the
+    clock of a batch earlier, as Spark's watermark does.
 
     With several ``sources``, each row names its own in a ``source`` column, and the clock follows the source
     that is furthest behind. It never goes back, even if a later run allows more disorder.
     """
 
-    def __init__(self, run: StreamRun, sources: Sequence[str] = ()):
-        self._readings = SnapshotTable(
-            f"{run.checkpoint}/arrival-clock", "before_ms long, now_ms long, earliest_ms long, latest_ms array<long>"
-        )
+    def __init__(self, run: StreamRun, deadline_ms: Column, sources: Sequence[str] = (), lagging: bool = False):
+        self._run, self._deadline_ms, self._lagging = run, deadline_ms, lagging
+        self._readings = BatchNotes(f"{run.checkpoint}/arrival-clock")
         arrival_ms = F.unix_millis("arrival_ts")
-        by_source = [F.when(F.col("source") == source, arrival_ms) for source in sources] or [arrival_ms]
-        latest = F.array(*[F.max(F.coalesce(fresh, F.get("latest_ms", nth))) for nth, fresh in enumerate(by_source)])
-        all_have_reached = F.when(F.forall(latest, lambda ms: ms.isNotNull()), F.array_min(latest))
-        before = F.coalesce(F.max("now_ms"), F.lit(_BEFORE_ANY_ARRIVAL_MS))
-        # Aggregates over a batch's rows together with the last reading.
-        self._next_reading = [
-            before.alias("before_ms"),
-            F.greatest(before, all_have_reached - run.disorder_ms).alias("now_ms"),
-            F.min(arrival_ms).alias("earliest_ms"),
-            latest.alias("latest_ms"),
-        ]
-
-    def advance(self, rows: DataFrame, batch: Batch) -> ClockAdvance:
-        """Move on to the ``arrival_ts`` of a batch's rows. A retried batch gets the same answer again."""
-        last_reading = self._readings.read(rows.sparkSession, before=batch)
-        self._readings.replace(rows.unionByName(last_reading, allowMissingColumns=True).agg(*self._next_reading), batch)
-        before_ms, now_ms, earliest_ms, _ = self._readings.read(rows.sparkSession).first()
-        if earliest_ms is not None and earliest_ms < before_ms:
-            _log.warning(
-                "Batch %d is %d ms further out of order than disorder_seconds allows; closed windows miss its records",
-                batch.number,
-                before_ms - earliest_ms,
+        self._arrivals = [F.when(F.col("source") == source, arrival_ms) for source in sources] or [arrival_ms]
+
+    def advance(self, records: DataFrame, batch: Batch) -> ClockAdvance:
+        """Move on to the ``arrival_ts`` of a batch's records. A retried batch gets the same answer again."""
+        spark, deadline_ms = records.sparkSession, self._deadline_ms
+        start = [_BEFORE_ANY_ARRIVAL_MS] * (2 + len(self._arrivals))
+        earlier_ms, before_ms, *latest_ms = self._readings.before(spark, batch) or start
+        is_late = deadline_ms <= (earlier_ms if self._lagging else before_ms)
+        late_count, first_ms, last_ms, *fresh_ms = records.agg(
+            F.count_if(is_late), F.min(deadline_ms), F.max(deadline_ms), *map(F.max, self._arrivals)
+        ).first()
+        if late_count:
+            self._set_aside(records.where(is_late), late_count, batch)
+        latest_ms = [old if new is None else max(old, new) for old, new in zip(latest_ms, fresh_ms)]
+        now_ms = max(before_ms, min(latest_ms) - self._run.disorder_ms)
+        self._readings.write(spark, batch, [before_ms, now_ms, *latest_ms])
+        return ClockAdvance(before_ms, now_ms, None if first_ms is None else (first_ms, last_ms))
+
+    def _set_aside(self, late: DataFrame, count: int, batch: Batch) -> None:
+        if self._run.catch_up and not self._run.late_path:
+            raise OutOfOrderError(
+                f"batch {batch.number} holds {count} records whose windows have closed. Replay the input in order, "
+                "start again with more disorder_seconds, or give a late_path to set such records aside"
             )
-        return ClockAdvance(before_ms, now_ms)
+        late_records_log(self._run).append(late, batch)
+
+
+def for_each_watermarked_batch(
+    results: DataFrame,
+    handle: Callable[[DataFrame, Batch], None],
+    run: StreamRun,
+    records: DataFrame,
+    deadline_ms: Column,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a query over ``results``, an aggregation of ``records`` from which Spark would silently drop late ones.
+
+    Unless they are known to be in order, the records come along in each batch for an :class:`ArrivalClock` to judge.
+    """
+    if run.in_order:
+        return run.for_each_batch(results, handle, output_mode)
+    clock = ArrivalClock(run, deadline_ms, lagging=output_mode == "append")
+
+    def judge_and_handle(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            clock.advance(rows.select("record.*"), batch)
+            handle(rows.where(F.col("result").isNotNull()).select("result.*"), batch)
+
+    results, records = results.select(F.struct("*").alias("result")), records.select(F.struct("*").alias("record"))
+    return run.for_each_batch(results.unionByName(records, allowMissingColumns=True), judge_and_handle, output_mode)

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions.stats import mean_length
-from wordtide.functions.text import has_words
 from wordtide.operators.lengths import line_stats, merged_stats
 from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS
-from wordtide.sinks.batches import Batch
+from wordtide.sinks.batches import Batch, BatchNotes
 from wordtide.sinks.messages import average_length_messages, longest_word_messages
-from wordtide.sinks.tables import SnapshotTable
 from wordtide.sources.topics import Topic
+from wordtide.storage import cached
+from wordtide.streaming.arrival_clock import ArrivalClock
 from wordtide.streaming.open_windows import OpenWindows
 from wordtide.streaming.run import StreamRun
 from wordtide.streaming.top_words import list_writer
@@ -24,6 +25,8 @@ from wordtide.streaming.windows import ArrivalWindows
 # The topics on which consumers expect the top words, the longest word and the mean length.
 OUTPUT_TOPIC_NAMES = ("topK", "maxWordLength", "averageWordLength")
 
+_STATS = {"sum_length": "long", "word_count": "long", "longest_word": "string"}
+
 
 class AnalyticsOutputs(NamedTuple):
     top_words: Topic
@@ -48,18 +51,27 @@ def publish_all_analytics(
     """Publish the same messages as the three separate jobs, from one read of each batch."""
     windows = ArrivalWindows(window_seconds, include_key)
     write_lists = list_writer(outputs.top_words, windows.window_ms, k)
-    open_windows = OpenWindows(run, windows.open_ms)
-    all_time = SnapshotTable(f"{run.checkpoint}/all-time", "sum_length long, word_count long, longest_word string")
+    clock, open_windows = ArrivalClock(run, windows.deadline_ms()), OpenWindows(run, windows.window_ms, windows.open_ms)
+    all_time = BatchNotes(f"{run.checkpoint}/all-time")
+
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        spark = rows.sparkSession
+        before = all_time.before(spark, batch) or [0, 0, None]
+        with cached(rows):
+            lines = windows.lines(rows)
+            if closed := open_windows.add(lines, clock.advance(rows, batch), batch):
+                write_lists(closed, batch)
+            parts = line_stats(lines.select("line")).unionByName(_stats_row(spark, before))
+            stats = list(parts.agg(*merged_stats()).select(*_STATS).first())
+        all_time.write(spark, batch, stats)
+        if stats != before:
+            so_far = _stats_row(spark, stats).select("*", mean_length())
+            outputs.longest_word.write(longest_word_messages(so_far), batch)
+            outputs.average_length.write(average_length_messages(so_far), batch)
+
+    return run.for_each_batch(records, publish)
 
-    def publish(lines: DataFrame, batch: Batch) -> None:
-        spark = lines.sparkSession
-        with open_windows.add(lines, batch) as counted:
-            write_lists(counted.closed, batch)
-            if not lines.where(has_words("line")).isEmpty():
-                parts = line_stats(lines.select("line")).unionByName(all_time.read(spark, before=batch))
-                all_time.replace(parts.agg(*merged_stats()), batch)
-                so_far = all_time.read(spark).select("*", mean_length())
-                outputs.longest_word.write(longest_word_messages(so_far), batch)
-                outputs.average_length.write(average_length_messages(so_far), batch)
 
-    return run.for_each_batch(windows.lines(records, "arrival_ts"), publish)
+def _stats_row(spark: SparkSession, stats: list) -> DataFrame:
+    columns = [F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(stats, _STATS.items())]
+    return spark.range(1, numPartitions=1).select(*columns)

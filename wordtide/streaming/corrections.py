@@ -13,7 +13,7 @@ from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, check_k, length
 from wordtide.sinks.batches import Batch, BatchLog
 from wordtide.sinks.tables import KeyedTable, SnapshotTable
 from wordtide.storage import cached, stored
-from wordtide.streaming.arrival_clock import ArrivalClock, ClockAdvance
+from wordtide.streaming.arrival_clock import ArrivalClock, ClockAdvance, for_each_watermarked_batch
 from wordtide.streaming.run import StreamRun
 from wordtide.streaming.windows import SenderWindows
 
@@ -37,7 +37,8 @@ def keep_corrected_top_words(
     a window's counts are dropped and its list is final.
     """
     windows = SenderWindows(window_seconds, lateness_seconds=horizon_seconds)
-    lists, arrival_clock = CorrectedLists(path, window_seconds, k), ArrivalClock(run)
+    lists = CorrectedLists(path, window_seconds, k)
+    arrival_clock = ArrivalClock(run.part("first-lists"), deadline_ms=F.lit(None).cast("long"))
 
     def apply(totals: DataFrame, batch: Batch) -> None:
         marked = totals.withColumn("is_word", F.col("word").isNotNull())
@@ -47,7 +48,9 @@ def keep_corrected_top_words(
             lists.publish_first(thinned.where("is_word"), clock, batch)
             lists.correct(thinned.where("is_word"), batch)
 
-    return run.for_each_batch(_running_totals(records, windows, run.disorder_ms), apply, "update")
+    totals = _running_totals(records, windows, run.disorder_ms)
+    first_list_ms = SenderWindows(window_seconds).deadline_ms()
+    return for_each_watermarked_batch(totals, apply, run, records, first_list_ms, "update")
 
 
 def _running_totals(records: DataFrame, windows: SenderWindows, disorder_ms: int) -> DataFrame:

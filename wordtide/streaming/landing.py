@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtide.functions.clock import floor_to, hour_start
 from wordtide.operators.records import NUMBERED_SCHEMA, decode_numbered_records, decode_records, key_status
 from wordtide.sinks.batches import Batch, BatchLog
-from wordtide.sinks.tables import HourlyTable
+from wordtide.sinks.tables import HourlyTable, KeyedTable
 from wordtide.sources.tables import RECORD_ID, RECORD_SCHEMA
 from wordtide.storage import cached
 from wordtide.streaming.run import StreamRun
 
+_OFFSETS_PER_BLOCK = 1 << 16
+
 
 def store_decoded_records(records: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append every record of a text topic to a table in readable form, exactly once."""
@@ -47,14 +51,27 @@ def archive_table(path: str) -> HourlyTable:
 def archive_topic(records: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Store each record once, unchanged, in :func:`archive_table`.
 
-    All deliveries of a record have the same arrival time, so a batch is checked against just the time it
-    spans. That needs no state, catches a copy however late it comes, and makes a retried batch add only
-    what its first attempt did not.
+    A record that is delivered again may have a new arrival time, so copies are looked up by partition and offset. An
+    index says in which hours each block of offsets was stored, and only those hours are searched. That needs no stream
+    state, catches a copy however late it comes, and makes a retried batch add only what its first attempt did not.
     """
-    archive = archive_table(path)
+    archive, block = archive_table(path), ["offset_block", "partition_id"]
+    index = KeyedTable(
+        f"{path}/_offsets", "offset_block long, partition_id long, hour_start_ms long", [*block, "hour_start_ms"]
+    )
+
+    def places(rows: DataFrame) -> DataFrame:
+        offset_block = floor_to("record_offset", _OFFSETS_PER_BLOCK).alias("offset_block")
+        return rows.select(offset_block, "partition_id", hour_start("arrival_ts")).distinct()
 
     def store(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.dropDuplicates(list(RECORD_ID))) as delivered:
-            archive.append(delivered.join(archive.read_times_of(delivered), list(RECORD_ID), "left_anti"))
+        with cached(rows.dropDuplicates(list(RECORD_ID))) as delivered, cached(places(delivered)) as touched:
+            known = index.read(rows.sparkSession, matching=touched.select(*block))
+            nearby = archive.read_hours_of(known.select(F.timestamp_millis("hour_start_ms").alias("arrival_ts")))
+            offsets = delivered.agg(F.min("record_offset"), F.max("record_offset")).first()
+            # The index comes first, so that a retry finds whatever a failed attempt has stored.
+            index.merge(touched)
+            stored = nearby.where(F.col("record_offset").between(*offsets))
+            archive.append(delivered.join(stored, list(RECORD_ID), "left_anti"))
 
     return run.for_each_batch(records, store)

@@ -2,14 +2,12 @@
 
 This serves the jobs that a streaming aggregation cannot, as it has a single output, cannot follow a step that
 reads stored data, and saves only one watermark. It also suits a backlog: most windows then begin and end within
-one batch, and their counts need never be stored.
+one batch, and their counts need never be stored. A batch stores its own counts, which are merged when a window closes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,49 +15,49 @@ from pyspark.sql import functions as F
 from wordtide.functions.stats import total
 from wordtide.operators.words import tokenize
 from wordtide.sinks.batches import Batch
-from wordtide.sinks.tables import SnapshotTable
-from wordtide.storage import cached
-from wordtide.streaming.arrival_clock import ArrivalClock, ClockAdvance
+from wordtide.sinks.tables import ExpiringTable
+from wordtide.streaming.arrival_clock import ClockAdvance
 from wordtide.streaming.run import StreamRun
 
 
-class CountedBatch(NamedTuple):
-    """The ``counts`` so far of all windows at hand, and the final ones of those that the batch has ``closed``."""
-
-    counts: DataFrame
-    closed: DataFrame
-    clock: ClockAdvance
-
-
 class OpenWindows:
-    """Word counts of windows that close when arrival time is ``open_ms`` past their start.
+    """Word counts of windows that start every ``step_ms`` and are kept until arrival time is ``open_ms`` past that.
 
-    With several ``sources``, each line names its own in a ``source`` column, the counts are also kept apart
-    as ``<source>_cnt``, and a window closes when all sources have passed it.
+    The clock that comes with a batch gives each record the deadline ``deadline_ms`` after its window's start, by
+    default when it closes. With several ``sources``, each line names its own in a ``source`` column, and the counts
+    are also kept apart as ``<source>_cnt``.
     """
 
-    def __init__(self, run: StreamRun, open_ms: int, sources: Sequence[str] = ()):
+    def __init__(
+        self, run: StreamRun, step_ms: int, open_ms: int, deadline_ms: int | None = None, sources: Sequence[str] = ()
+    ):
+        self._step_ms, self._open_ms, self._after_deadline_ms = step_ms, open_ms, open_ms - (deadline_ms or open_ms)
         self._closing_ms = F.col("window_start_ms") + open_ms
-        self._clock = ArrivalClock(run, sources)
         self._tallies = {"cnt": F.lit(1)} | {f"{name}_cnt": F.when(F.col("source") == name, 1) for name in sources}
-        counts = ", ".join(f"{name} long" for name in self._tallies)
-        self._carried = SnapshotTable(f"{run.checkpoint}/open-windows", f"window_start_ms long, word string, {counts}")
+        schema = ", ".join(["window_start_ms long", "word string", *(f"{name} long" for name in self._tallies)])
+        self._carried = ExpiringTable(f"{run.checkpoint}/open-windows", schema, self._closing_ms)
+
+    def closing_count(self, clock: ClockAdvance) -> int:
+        """How many window starts the clock has just left behind, with or without words."""
+        return (clock.now_ms - self._open_ms) // self._step_ms - (clock.before_ms - self._open_ms) // self._step_ms
 
-    @contextmanager
-    def add(self, lines: DataFrame, batch: Batch) -> Iterator[CountedBatch]:
-        """Count a batch of ``(arrival_ts, window_start_ms, line)`` in. The lines stay cached during the block.
+    def add(self, lines: DataFrame, clock: ClockAdvance, batch: Batch) -> DataFrame | None:
+        """Count a batch of ``(window_start_ms, line)`` in, and return the final counts of the windows that it closes.
 
-        A filter on the window reaches the lines before they are split, so each is split only once: either
-        for a window that closes or for one that stays open.
+        None means that it closes none. A filter on the window reaches the lines before they are split, so each is
+        split only once: either for a window that closes or for one that stays open.
         """
-        with cached(lines):
-            clock = self._clock.advance(lines, batch)
-            counts = (
-                tokenize(lines)
-                .withColumns(self._tallies)
-                .unionByName(self._carried.read(lines.sparkSession, before=batch), allowMissingColumns=True)
-                .groupBy("window_start_ms", "word")
-                .agg(*map(total, self._tallies))
-            )
-            yield CountedBatch(counts, counts.where(clock.closes(self._closing_ms)), clock)
-            self._carried.replace(counts.where(clock.leaves_open(self._closing_ms)), batch)
+        counts = self.add_and_merge(lines, clock, batch)
+        return None if counts is None else counts.where(clock.closes(self._closing_ms))
+
+    def add_and_merge(self, lines: DataFrame, clock: ClockAdvance, batch: Batch) -> DataFrame | None:
+        """As :meth:`add`, but the counts are those so far of all windows that were open before the batch."""
+        words = tokenize(lines).withColumns(self._tallies)
+        span_ms = clock.deadlines_ms and [ms + self._after_deadline_ms for ms in clock.deadlines_ms]
+        self._carried.add(self._merged(words), span_ms, clock.now_ms, batch)
+        if not self.closing_count(clock):
+            return None
+        return self._merged(words.unionByName(self._carried.read(lines.sparkSession, batch), allowMissingColumns=True))
+
+    def _merged(self, tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("window_start_ms", "word").agg(*map(total, self._tallies))

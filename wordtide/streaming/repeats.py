@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,15 +10,14 @@ from wordtide.functions.clock import window_start
 from wordtide.functions.text import raw_line
 from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS, length_ms
 from wordtide.sinks.batches import Batch
-from wordtide.sinks.tables import SnapshotTable
+from wordtide.sinks.tables import ExpiringTable
 from wordtide.sources.topics import Topic
 from wordtide.storage import cached
+from wordtide.streaming.arrival_clock import ArrivalClock
 from wordtide.streaming.open_windows import OpenWindows
 from wordtide.streaming.run import StreamRun
 from wordtide.streaming.top_words import list_writer
-
-# Records equal in these columns are copies of one message, whatever their partition and offset.
-_CONTENT = ("event_ts", "record_key", "record_value")
+from wordtide.streaming.windows import ArrivalWindows
 
 
 def publish_top_words_without_repeats(
@@ -34,50 +33,55 @@ def publish_top_words_without_repeats(
 
     A copy that was left out still shields the next one, so a sender that keeps retrying counts once. Spark's
     ``dropDuplicatesWithinWatermark`` does neither that nor keep an exact limit, hence the table of the
-    messages seen in the last ``repeat_seconds``.
+    digests seen in the last ``repeat_seconds``.
     """
-    repeat_ms, window_ms = length_ms(repeat_seconds, "repeat_seconds"), length_ms(window_seconds)
-    write_lists = list_writer(output, window_ms, k)
-    open_windows = OpenWindows(run, open_ms=window_ms)
-    recent = SnapshotTable(
-        f"{run.checkpoint}/recent-messages",
-        "record_key binary, record_value binary, event_ts timestamp, arrival_ts timestamp",
+    repeat_ms, windows = length_ms(repeat_seconds, "repeat_seconds"), ArrivalWindows(window_seconds)
+    write_lists = list_writer(output, windows.window_ms, k)
+    clock, open_windows = ArrivalClock(run, windows.deadline_ms()), OpenWindows(run, windows.window_ms, windows.open_ms)
+    recent = ExpiringTable(
+        f"{run.checkpoint}/recent-messages", "digest binary, arrival_ts timestamp", windows.deadline_ms() + repeat_ms
     )
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        with cached(_chains(rows, recent.read(rows.sparkSession, before=batch), repeat_ms)) as chains:
-            lines = chains.where("is_fresh").select(
-                F.col("last_ts").alias("arrival_ts"),
-                window_start("first_ts", window_ms),
-                F.when(~F.col("counted"), raw_line("record_key", "record_value")).alias("line"),
-            )
-            with open_windows.add(lines, batch) as counted:
-                write_lists(counted.closed, batch)
-            unfinished = chains.where(F.unix_millis("last_ts") >= counted.clock.now_ms - repeat_ms)
-            recent.replace(unfinished.withColumnRenamed("last_ts", "arrival_ts"), batch)
+        with cached(rows):
+            advance, fresh = clock.advance(rows, batch), rows.select("digest", "arrival_ts")
+            span_ms = advance.deadlines_ms and [ms + repeat_ms for ms in advance.deadlines_ms]
+            # A record may still come for the window that the clock stands in, so copies are remembered from its start.
+            recent.add(fresh, span_ms, advance.now_ms - windows.window_ms, batch)
+            firsts = _chains(fresh, recent.read(rows.sparkSession, batch), repeat_ms).where(~F.col("counted"))
+            texts = rows.groupBy("digest").agg(F.first(raw_line("record_key", "record_value")).alias("line"))
+            lines = firsts.join(texts, "digest").select(window_start("first_ts", windows.window_ms), "line")
+            with cached(lines):
+                if closed := open_windows.add(lines, advance, batch):
+                    write_lists(closed, batch)
+
+    return run.for_each_batch(records.withColumn("digest", _digest()), publish)
+
 
-    return run.for_each_batch(records.select(*_CONTENT, "arrival_ts"), publish)
+def _digest() -> Column:
+    """Equal for copies of one message: the same time, key and value, whatever their partition and offset."""
+    parts = [F.unix_micros("event_ts").cast("string"), F.sha2("record_key", 256), F.sha2("record_value", 256)]
+    return F.unhex(F.sha2(F.array_join(F.array(*parts), ",", "null"), 256))
 
 
 def _chains(fresh: DataFrame, seen: DataFrame, repeat_ms: int) -> DataFrame:
     """One row per chain of copies that follow each other closely.
 
-    A chain is ``counted`` if it began in an earlier batch, and ``is_fresh`` if this one adds to it.
+    A chain is ``counted`` if it began in an earlier batch.
     """
     copies = (
         fresh.withColumn("counted", F.lit(False))
         .unionByName(seen.withColumn("counted", F.lit(True)))
-        .withColumns({"first_ts": F.col("arrival_ts"), "last_ts": F.col("arrival_ts"), "is_fresh": ~F.col("counted")})
+        .withColumns({"first_ts": F.col("arrival_ts"), "last_ts": F.col("arrival_ts")})
     )
     merged = [
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.bool_or("counted").alias("counted"),
-        F.bool_or("is_fresh").alias("is_fresh"),
     ]
     # Copies within one stretch of repeat_ms are surely one chain. Each task merges those before the shuffle,
     # so a message that floods the topic is down to a row per stretch when the stretches are linked.
-    stretches = copies.groupBy(*_CONTENT, window_start("arrival_ts", repeat_ms)).agg(*merged)
+    stretches = copies.groupBy("digest", window_start("arrival_ts", repeat_ms)).agg(*merged)
     reach_micros = F.unix_micros("last_ts") - F.unix_micros("first_ts") + 1000 * repeat_ms
     reach = F.make_interval(secs=reach_micros.cast("decimal(18, 0)") / 1_000_000)
-    return stretches.groupBy(*_CONTENT, F.session_window("first_ts", reach)).agg(*merged)
+    return stretches.groupBy("digest", F.session_window("first_ts", reach)).agg(*merged)

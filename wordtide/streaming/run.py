@@ -22,6 +22,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Spark's usual way to store a timestamp has no statistics, so a filter on time could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small batch that is cached still becomes few tasks and few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A busy sender's records become sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -48,6 +50,9 @@ class StreamRun:
         lags behind the others. Windows stay open that much longer.
     backlog: the input is history, so a batch spans many windows. The results are the same, but windowed word
         counts come much faster. This cannot be changed for an existing checkpoint.
+    late_path: a folder for records that are read after their window has closed. Without it they stop a catch-up run
+        with an error, and a job that keeps running puts them in ``late-records`` under its checkpoint.
+    in_order: the input is known to come in arrival order, as a replay does, which saves looking for late records.
     """
 
     checkpoint: str
@@ -55,6 +60,8 @@ class StreamRun:
     interval_seconds: float = 1
     disorder_seconds: float = 0
     backlog: bool = False
+    late_path: str | None = None
+    in_order: bool = False
 
     @property
     def disorder_ms(self) -> int:

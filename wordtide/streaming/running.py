@@ -20,8 +20,9 @@ from wordtide.sinks.messages import average_length_messages, longest_word_messag
 from wordtide.sinks.tables import KeyedTable, SnapshotTable
 from wordtide.sources.topics import Topic
 from wordtide.storage import cached
+from wordtide.streaming.arrival_clock import for_each_watermarked_batch
 from wordtide.streaming.run import StreamRun
-from wordtide.streaming.windows import with_arrival_watermark
+from wordtide.streaming.windows import ArrivalWindows, with_arrival_watermark
 
 _STATS_SCHEMA = "sum_length long, word_count long, avg_length double, longest_word string"
 
@@ -99,16 +100,20 @@ def minute_history(path: str) -> BatchLog:
 def keep_minute_history(records: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append the all-time results to :func:`minute_history` at the close of every minute that brought words."""
     history = minute_history(path)
+    latest = SnapshotTable(f"{run.checkpoint}/last-entry", history.schema)
     lines = raw_lines(with_arrival_watermark(records, run.disorder_ms), F.window("arrival_ts", "1 minute"))
     minutes = line_stats(lines).groupBy("window").agg(*merged_stats())
 
     def extend(closed: DataFrame, batch: Batch) -> None:
         fresh = closed.where(F.col("word_count") > 0).withColumn("minute_start_ms", F.unix_millis("window.start"))
-        last_entry = history.read_last(closed.sparkSession, before=batch).orderBy(F.desc("minute_start_ms")).limit(1)
+        last_entry = latest.read(closed.sparkSession, before=batch)
         entries = _accumulate(fresh.unionByName(last_entry.drop("avg_length"), allowMissingColumns=True))
-        history.append(entries.where(F.col("window").isNotNull()), batch)
+        with cached(entries.where(F.col("window").isNotNull())) as added:
+            if added.count():
+                history.append(added, batch)
+                latest.replace(added.orderBy(F.desc("minute_start_ms")).limit(1), batch)
 
-    return run.for_each_batch(minutes, extend)
+    return for_each_watermarked_batch(minutes, extend, run, records, ArrivalWindows(60).deadline_ms())
 
 
 def _accumulate(minutes: DataFrame) -> DataFrame:

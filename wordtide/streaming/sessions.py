@@ -11,6 +11,7 @@ from wordtide.operators.lengths import line_stats, merged_stats
 from wordtide.operators.records import raw_lines
 from wordtide.settings import length_ms
 from wordtide.sinks.batches import Batch, BatchLog
+from wordtide.streaming.arrival_clock import for_each_watermarked_batch
 from wordtide.streaming.run import StreamRun
 from wordtide.streaming.windows import with_arrival_watermark
 
@@ -28,7 +29,7 @@ def store_key_sessions(records: DataFrame, path: str, run: StreamRun, *, gap_sec
 
     Records without a key have no sender and give no session.
     """
-    gap = f"{length_ms(gap_seconds, 'gap_seconds')} milliseconds"
+    gap_ms = length_ms(gap_seconds, "gap_seconds")
     in_milliseconds = records.withColumn("arrival_ts", F.timestamp_millis(F.unix_millis("arrival_ts")))
     # A record exactly one gap after the last still belongs to the session, so it closes a millisecond later.
     timed = with_arrival_watermark(in_milliseconds, run.disorder_ms + 1)
@@ -36,7 +37,7 @@ def store_key_sessions(records: DataFrame, path: str, run: StreamRun, *, gap_sec
     lines = raw_lines(timed, "record_key", "arrival_ts", arrival_ms, include_key=False)
     sessions = (
         line_stats(lines)
-        .groupBy("record_key", F.session_window("arrival_ts", gap))
+        .groupBy("record_key", F.session_window("arrival_ts", f"{gap_ms} milliseconds"))
         .agg(
             F.min("arrival_ms").alias("first_ms"),
             F.max("arrival_ms").alias("last_ms"),
@@ -51,4 +52,5 @@ def store_key_sessions(records: DataFrame, path: str, run: StreamRun, *, gap_sec
         keyed = closed.where(F.col("record_key").isNotNull())
         log.append(keyed.select("*", F.hex("record_key").alias("key_hex"), mean_length()), batch)
 
-    return run.for_each_batch(sessions, store)
+    deadline_ms = F.when(F.col("record_key").isNotNull(), F.unix_millis("arrival_ts") + gap_ms + 1)
+    return for_each_watermarked_batch(sessions, store, run, records, deadline_ms)

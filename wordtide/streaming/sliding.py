@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.functions.stats import mean_length
+from wordtide.functions.stats import mean_length, total
 from wordtide.operators.lengths import line_stats, merged_stats
 from wordtide.operators.records import raw_lines
 from wordtide.operators.sliding import sliding_top_k
@@ -15,8 +15,10 @@ from wordtide.sinks.batches import Batch, BatchLog
 from wordtide.sinks.messages import word_count_messages
 from wordtide.sources.topics import Topic
 from wordtide.storage import cached
+from wordtide.streaming.arrival_clock import ArrivalClock, for_each_watermarked_batch
 from wordtide.streaming.open_windows import OpenWindows
 from wordtide.streaming.run import StreamRun
+from wordtide.streaming.top_words import list_writer
 from wordtide.streaming.windows import ArrivalWindows, window_bounds, with_arrival_watermark
 
 
@@ -35,16 +37,29 @@ def publish_sliding_top_words(
     """
     check_k(k)
     window_ms, slide_ms = _window_and_slide_ms(window_seconds, slide_seconds)
-    open_panes = OpenWindows(run, open_ms=window_ms)
+    slides = ArrivalWindows(slide_seconds)
+    clock, open_panes = ArrivalClock(run, slides.deadline_ms()), OpenWindows(run, slide_ms, window_ms, slide_ms)
     window_end = F.col("window_start_ms") + window_ms
+    write_lists = list_writer(output, window_ms, k)
 
-    def publish(lines: DataFrame, batch: Batch) -> None:
-        with open_panes.add(lines, batch) as counted, cached(counted.counts):
-            panes = counted.counts.withColumnRenamed("window_start_ms", "pane_start_ms")
-            with sliding_top_k(panes, window_ms, slide_ms, k, wanted=counted.clock.closes(window_end)) as lists:
-                output.write(word_count_messages(lists.withColumn("window_end_ms", window_end)), batch)
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            advance = clock.advance(rows, batch)
+            panes = open_panes.add_and_merge(slides.lines(rows), advance, batch)
+            if open_panes.closing_count(advance) == 1:
+                # Live, windows close one at a time, and each count is needed only once.
+                start_ms = advance.now_ms // slide_ms * slide_ms - window_ms
+                inside = panes.where(F.col("window_start_ms").between(start_ms, start_ms + window_ms - slide_ms))
+                counts = inside.groupBy("word").agg(total("cnt"))
+                write_lists(counts.withColumn("window_start_ms", F.lit(start_ms).cast("long")), batch)
+            elif panes:
+                with (
+                    cached(panes.withColumnRenamed("window_start_ms", "pane_start_ms")) as panes,
+                    sliding_top_k(panes, window_ms, slide_ms, k, wanted=advance.closes(window_end)) as lists,
+                ):
+                    output.write(word_count_messages(lists.withColumn("window_end_ms", window_end)), batch)
 
-    return run.for_each_batch(ArrivalWindows(slide_seconds).lines(records, "arrival_ts"), publish)
+    return run.for_each_batch(records, publish)
 
 
 def sliding_lengths_log(path: str) -> BatchLog:
@@ -73,7 +88,8 @@ def store_sliding_length_stats(
     panes = line_stats(lines).groupBy("window").agg(*merged_stats())
     windows = panes.groupBy(F.window("window", window, slide)).agg(*merged_stats())
     stats = windows.where(F.col("word_count") > 0).select("*", *window_bounds(), mean_length())
-    return run.for_each_batch(stats, sliding_lengths_log(path).append)
+    deadline_ms = ArrivalWindows(slide_seconds).deadline_ms()
+    return for_each_watermarked_batch(stats, sliding_lengths_log(path).append, run, records, deadline_ms)
 
 
 def _window_and_slide_ms(window_seconds: float, slide_seconds: float) -> tuple[int, int]:

@@ -11,12 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions.stats import total
 from wordtide.operators.words import count_words, record_words, tokenize
-from wordtide.settings import length_ms
 from wordtide.sinks.batches import Batch
 from wordtide.sinks.messages import decode_word_counts
 from wordtide.sinks.tables import KeyedTable
+from wordtide.storage import cached
 from wordtide.streaming.run import StreamRun
-from wordtide.streaming.windows import with_arrival_watermark
 
 
 def word_counts_table(path: str) -> KeyedTable:
@@ -72,25 +71,25 @@ def latest_counts_table(path: str) -> KeyedTable:
     )
 
 
-def keep_latest_top_counts(
-    messages: DataFrame, path: str, run: StreamRun, *, resend_seconds: float = 7 * 86_400
-) -> StreamingQuery:
+def keep_latest_top_counts(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Consume a top-words topic into :func:`latest_counts_table`. The later window wins, in any order.
 
-    A producer that restarts may send messages again. They count once if they come within ``resend_seconds``,
-    which should be at least the topic's retention; the state is ``k`` small rows per window of that time.
+    A producer that restarts may send messages again. They count once however late they come: a ledger holds every
+    window and word that was merged, and a batch looks up just its own windows there.
     """
-    table = latest_counts_table(path)
-    decoded = decode_word_counts(messages).select("arrival_ts", "window_start_ms", "word", "cnt")
-    timed = with_arrival_watermark(decoded, length_ms(resend_seconds, "resend_seconds"))
-    published = timed.dropDuplicatesWithinWatermark(["window_start_ms", "word"])
+    table, key = latest_counts_table(path), ["window_start_ms", "word"]
+    ledger = KeyedTable(f"{path}/ledger", "window_start_ms long, word string", key)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        latest = rows.groupBy("word").agg(
-            F.max_by("cnt", "window_start_ms").alias("cnt"),
-            F.max("window_start_ms").alias("last_window_start_ms"),
-            F.count("*").alias("times_published"),
-        )
-        table.merge(latest, batch)
-
-    return run.for_each_batch(published, merge)
+        with cached(rows.dropDuplicates(key)) as received:
+            merged = ledger.read(rows.sparkSession, before=batch, matching=received.select(*key))
+            with cached(received.join(merged, key, "left_anti")) as fresh:
+                latest = fresh.groupBy("word").agg(
+                    F.max_by("cnt", "window_start_ms").alias("cnt"),
+                    F.max("window_start_ms").alias("last_window_start_ms"),
+                    F.count("*").alias("times_published"),
+                )
+                table.merge(latest, batch)
+                ledger.merge(fresh, batch)
+
+    return run.for_each_batch(decode_word_counts(messages).select(*key, "cnt"), merge)

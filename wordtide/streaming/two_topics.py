@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtide.settings import DEFAULT_K, DEFAULT_WINDOW_SECONDS
 from wordtide.sinks.batches import Batch
 from wordtide.sources.topics import Topic
+from wordtide.storage import cached
+from wordtide.streaming.arrival_clock import ArrivalClock
 from wordtide.streaming.open_windows import OpenWindows
 from wordtide.streaming.run import StreamRun
 from wordtide.streaming.top_words import list_writer
@@ -32,14 +34,18 @@ def publish_top_words_of_two_topics(
     How far each topic has come is stored with the checkpoint. Two watermarks would not do: a restart
     keeps only the lower one, and a topic that had ended before it would then hold every window open.
     """
-    windows, keyless = ArrivalWindows(window_seconds), ArrivalWindows(window_seconds, include_key=False)
+    windows, sources = ArrivalWindows(window_seconds), ["text", "numbered"]
     write_lists = list_writer(output, windows.window_ms, k)
-    open_windows = OpenWindows(run, windows.open_ms, sources=["text", "numbered"])
-    text = windows.lines(text_records, "arrival_ts", F.lit("text").alias("source"))
-    numbered = keyless.lines(numbered_records, "arrival_ts", F.lit("numbered").alias("source"))
-
-    def publish(lines: DataFrame, batch: Batch) -> None:
-        with open_windows.add(lines, batch) as counted:
-            write_lists(counted.closed, batch)
-
-    return run.for_each_batch(text.unionByName(numbered), publish)
+    clock = ArrivalClock(run, windows.deadline_ms(), sources)
+    open_windows = OpenWindows(run, windows.window_ms, windows.open_ms, sources=sources)
+    text_key = F.when(F.col("source") == "text", F.col("record_key"))
+
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            lines = windows.lines(rows.withColumn("record_key", text_key), "source")
+            if closed := open_windows.add(lines, clock.advance(rows, batch), batch):
+                write_lists(closed, batch)
+
+    text = text_records.withColumn("source", F.lit("text"))
+    numbered = numbered_records.withColumn("source", F.lit("numbered"))
+    return run.for_each_batch(text.unionByName(numbered, allowMissingColumns=True), publish)

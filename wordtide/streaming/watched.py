@@ -9,6 +9,7 @@ from wordtide.operators.words import count_words, narrow_down
 from wordtide.sinks.batches import Batch
 from wordtide.sinks.messages import word_count_messages
 from wordtide.sources.topics import Topic
+from wordtide.streaming.arrival_clock import for_each_watermarked_batch
 from wordtide.streaming.run import StreamRun
 from wordtide.streaming.windows import ArrivalWindows, window_bounds
 
@@ -20,10 +21,11 @@ def publish_watched_word_counts(
 
     ``watched`` is a table with a ``word`` column. A word that does not occur in a window gives no message.
     """
-    words = ArrivalWindows(window_seconds).words(records, run.disorder_ms)
+    windows = ArrivalWindows(window_seconds)
+    words = windows.words(records, run.disorder_ms)
     counts = count_words(narrow_down(words, watched.select("word"))).select(*window_bounds(), "word", "cnt")
 
     def publish(closed: DataFrame, batch: Batch) -> None:
         output.write(word_count_messages(closed.join(watched, "word", "left_semi")), batch)
 
-    return run.for_each_batch(counts, publish)
+    return for_each_watermarked_batch(counts, publish, run, records, windows.deadline_ms())

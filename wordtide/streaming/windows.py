@@ -20,13 +20,20 @@ from wordtide.operators.records import raw_lines
 from wordtide.operators.words import count_words, record_words, tokenize
 from wordtide.settings import DEFAULT_WINDOW_SECONDS, allowance_ms, length_ms
 from wordtide.sinks.batches import Batch
+from wordtide.storage import cached
+from wordtide.streaming.arrival_clock import ArrivalClock, for_each_watermarked_batch
 from wordtide.streaming.open_windows import OpenWindows
 from wordtide.streaming.run import StreamRun
 
 
 def with_arrival_watermark(records: DataFrame, disorder_ms: int = 0) -> DataFrame:
-    """Set the watermark on whole records, before they are split, so that wordless ones move it too."""
-    return records.withWatermark("arrival_ts", f"{disorder_ms} milliseconds")
+    """Set the watermark on whole records, before they are split, so that wordless ones move it too.
+
+    A watermark starts in 1970. An earlier arrival would be dropped as late, so it stops the job instead.
+    """
+    too_early = F.raise_error(F.lit("a record arrived before 1970, which a watermark cannot handle"))
+    checked = F.when(F.unix_micros("arrival_ts") < 0, too_early).otherwise(F.col("arrival_ts"))
+    return records.withColumn("arrival_ts", checked).withWatermark("arrival_ts", f"{disorder_ms} milliseconds")
 
 
 def window_bounds() -> list[Column]:
@@ -50,6 +57,10 @@ class ArrivalWindows:
         """The time from a window's start until it closes."""
         return self.window_ms
 
+    def deadline_ms(self) -> Column:
+        """When a record's window closes."""
+        return window_start("arrival_ts", self.window_ms) + self.open_ms
+
     def lines(self, records: DataFrame, *keep: ColumnOrName) -> DataFrame:
         """The ``keep`` columns, and each record's ``window_start_ms`` and ``line``."""
         return raw_lines(records, *keep, window_start("arrival_ts", self.window_ms), include_key=self.include_key)
@@ -99,6 +110,10 @@ class SenderWindows:
             reason = reason.when(overdue_ms("event_ts", "arrival_ts", self.window_ms) >= self._wait_ms(), "late")
         return reason
 
+    def deadline_ms(self) -> Column:
+        """When a record's window closes. Null if the record is refused anyway."""
+        return F.when(self.refusal().isNull(), window_start("event_ts", self.window_ms) + self.open_ms)
+
     def lines(self, records: DataFrame, *keep: ColumnOrName) -> DataFrame:
         """The ``keep`` columns, and each record's ``window_start_ms`` and ``line``.
 
@@ -142,12 +157,14 @@ def on_window_close(
     if run.pinned(records.sparkSession, "windows", kind) != kind:
         raise ValueError(f"{run.checkpoint} was not started as a {kind} run and cannot become one")
     if not run.backlog:
-        return run.for_each_batch(windows.counts(records, run.disorder_ms), handle)
+        counts = windows.counts(records, run.disorder_ms)
+        return for_each_watermarked_batch(counts, handle, run, records, windows.deadline_ms())
 
-    open_windows = OpenWindows(run, windows.open_ms)
+    clock, open_windows = ArrivalClock(run, windows.deadline_ms()), OpenWindows(run, windows.window_ms, windows.open_ms)
 
-    def count(lines: DataFrame, batch: Batch) -> None:
-        with open_windows.add(lines, batch) as counted:
-            handle(counted.closed, batch)
+    def count(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            if closed := open_windows.add(windows.lines(rows), clock.advance(rows, batch), batch):
+                handle(closed, batch)
 
-    return run.for_each_batch(windows.lines(records, "arrival_ts"), count)
+    return run.for_each_batch(records, count)
