@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm.rows import let
-from wordtide.operators.joins import join_spread
+from wordtide.operators.joins import join_spread, possible_matches
 from wordtide.operators.scan import running_max, running_sum, scan
 from wordtide.storage import Store, scratch_tables
 
@@ -48,8 +48,7 @@ def link_quotations(messages: DataFrame, thread: str = "conv_id", sent: str = "t
     parsed = rows.select(identity.alias("id"), "thread", "sent", "role", F.inline(F.array(_parse(F.col("text")))))
     with scratch_tables(messages.sparkSession, "quotations") as store:
         parsed = store(parsed.dropDuplicates(["id"]))
-        parents = store(_parents(parsed))
-        placed = parsed.join(parents, "id", "left").join(_roots(parents, store), "id", "left")
+        placed = parsed.join(_with_roots(store(_parents(parsed)), store), "id", "left")
         root = F.coalesce("root", F.struct("sent", "id"))
         placed = placed.withColumns({"root": root, "depth": F.zeroifnull("depth")})
         placed = placed.withColumn("n_quotes", F.size(F.filter("passages", lambda passage: passage.level > 0)))
@@ -108,21 +107,29 @@ def _parents(parsed: DataFrame) -> DataFrame:
     is_original = F.col("level") == 0
     author = running_max(F.when(is_original, F.struct("sent", "id")))
     traced = scan(passages, ["sent", is_original, "id"], {"author": author}, within=["hash", "thread"])
-    quoted = traced.where(~is_original & F.col("author").isNotNull())
+    quoted = traced.where(~is_original & F.col("author").isNotNull()).repartition("id")
     votes = quoted.groupBy("id", "level", "author").agg(F.sum("length").alias("length"), F.count("*").alias("passages"))
     best = F.max(F.struct(-F.col("level"), "length", "author"))["author"]
     return votes.groupBy("id").agg(best.alias("parent"), F.sum("passages").alias("n_linked"))
 
 
-def _roots(parents: DataFrame, store: Store) -> DataFrame:
-    """``(id, root, depth)`` for each reply. Every round doubles the reach of the links, so long chains take few."""
-    reach = parents.select("id", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
-    while True:
-        onward = reach.toDF("via", "further_root", "further_depth")
-        jumped = join_spread(reach.withColumn("via", F.col("root.id")), onward, ["via"], "left")
-        root, depth = F.coalesce("further_root", "root"), F.col("depth") + F.zeroifnull("further_depth")
-        moved = F.col("further_root").isNotNull()
-        step = store(jumped.select("id", root.alias("root"), depth.alias("depth"), moved.alias("moved")))
-        reach = step.drop("moved")
-        if step.where("moved").isEmpty():
-            return reach
+def _with_roots(parents: DataFrame, store: Store) -> DataFrame:
+    """Add each reply's ``root`` and ``depth``.
+
+    Every round doubles the reach of the replies that have not found their root yet, so long chains take few rounds
+    and the many short ones take no part in the later of them.
+    """
+    searching = parents.withColumns({"root": F.col("parent"), "depth": F.lit(1).cast("long"), "found": F.lit(False)})
+    settled, further = searching.limit(0), F.struct("root", "depth", "found").alias("further")
+    jump = {
+        "root": F.coalesce("further.root", "root"),
+        "depth": F.col("depth") + F.zeroifnull("further.depth"),
+        "found": F.coalesce("further.found", F.lit(True)),
+    }
+    while not searching.isEmpty():
+        asking = searching.withColumn("via", F.col("root.id"))
+        known = settled.union(searching).select(F.col("id").alias("via"), further)
+        jumped = join_spread(asking, possible_matches(known, asking.select("via")), ["via"], "left")
+        step = store(jumped.withColumns(jump).select(searching.columns))
+        settled, searching = settled.union(step.where("found")), step.where("NOT found")
+    return settled.drop("found")
