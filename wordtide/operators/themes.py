@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
@@ -19,13 +21,18 @@ THEME_MIX_SCHEMA = "minute_start_ms long, theme_id long, share double, leading_w
 # What an occurrence of a word weighs if the word is as frequent in every minute.
 _FILLER_WEIGHT = 0.01
 
+# Minutes start as even mixes and the random first guess is forgotten at once. Otherwise the theme that happens to grow
+# first outweighs the prior of the many features, and takes all the minutes.
+_GENTLE_START = {"docConcentration": [1.0], "topicConcentration": 0.001, "learningOffset": 0.001}
+
 
 def minute_themes(
     records: DataFrame,
     themes: int = 8,
-    vector_size: int = 1 << 14,
+    vector_size: int = 4096,
     leading_words: int = 10,
     iterations: int = 30,
+    starts: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """One row per minute with a word and per theme: the theme's ``share`` of the minute and its ``leading_words``.
@@ -40,15 +47,27 @@ def minute_themes(
         if weighted.isEmpty():
             return spark.createDataFrame([], THEME_MIX_SCHEMA)
         vectors = with_features(feature_vectors(weighted, "minute_start_ms", vector_size), "counts", vector_size)
-        minutes = materialize(vectors.select("minute_start_ms", "features"))
-        learner = LDA(k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
-        model = learner.fit(minutes.repartition(task_slots(spark), "minute_start_ms"))
-        leaders = materialize(_leading_words(model, weighted, leading_words))
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("theme_id", "share")
-    mix = model.transform(minutes).select("minute_start_ms", shares).join(F.broadcast(leaders), "theme_id")
+        minutes = store(vectors.select("minute_start_ms", "features"))
+        model = _best_model(minutes, themes, iterations, seeds=range(seed, seed + starts))
+        shares = vector_to_array("topicDistribution").alias("shares")
+        mixes = materialize(model.transform(minutes).select("minute_start_ms", shares))
+        leaders = materialize(_leading_words(model, weighted, mixes, leading_words))
+    mix = mixes.select("*", F.posexplode("shares").alias("theme_id", "share")).join(F.broadcast(leaders), "theme_id")
     return mix.select("minute_start_ms", F.col("theme_id").cast("long"), "share", "leading_words")
 
 
+def _best_model(minutes: DataFrame, themes: int, iterations: int, seeds: range) -> LDAModel:
+    """The likeliest of several fits, as a single one often leaves two themes merged and another unused."""
+
+    def fit(seed: int) -> tuple[float, int, LDAModel]:
+        model = LDA(k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, **_GENTLE_START).fit(minutes)
+        return model.logLikelihood(minutes), seed, model
+
+    minutes = minutes.repartition(task_slots(minutes.sparkSession), "minute_start_ms")
+    with ThreadPoolExecutor() as pool:
+        return max(pool.map(fit, seeds))[2]
+
+
 def _weighted_by_bursts(counts: DataFrame) -> DataFrame:
     """Scale each ``cnt`` by the share of the word's occurrences that exceed its own usual rate.
 
@@ -68,14 +87,18 @@ def _weighted_by_bursts(counts: DataFrame) -> DataFrame:
     )
 
 
-def _leading_words(model: LDAModel, weighted: DataFrame, count: int) -> DataFrame:
-    """A word's weight in a theme is that of its feature, times the word's share of the feature."""
+def _leading_words(model: LDAModel, weighted: DataFrame, mixes: DataFrame, count: int) -> DataFrame:
+    """Divide each word's count in each minute among the themes, by how likely each is to have produced it there.
+
+    Words that share a feature are so told apart by their minutes. Only rows per feature and per minute are broadcast.
+    """
     matrix = model.topicsMatrix().toArray()
-    features = weighted.sparkSession.createDataFrame(pa.table({"feature": range(len(matrix)), "weights": list(matrix)}))
-    totals = weighted.groupBy("feature").agg(F.sum("cnt").alias("feature_cnt")).join(features, "feature")
-    words = weighted.groupBy("word", "feature").agg(F.sum("cnt").alias("cnt")).join(F.broadcast(totals), "feature")
-    scored = words.select("*", F.posexplode("weights").alias("theme_id", "weight")).select(
-        "theme_id", "word", (F.col("weight") * F.col("cnt") / F.col("feature_cnt")).alias("cnt")
-    )
+    features = pa.table({"feature": range(len(matrix)), "rates": list(matrix / matrix.sum(axis=0))})
+    features = weighted.sparkSession.createDataFrame(features)
+    rows = weighted.join(F.broadcast(features), "feature").join(F.broadcast(mixes), "minute_start_ms")
+    odds = F.zip_with("rates", "shares", lambda rate, share: rate * share)
+    scale = F.try_divide("cnt", F.aggregate(odds, F.lit(0.0), lambda total, part: total + part)).alias("scale")
+    parts = rows.select("word", scale, odds.alias("odds")).select("*", F.posexplode("odds").alias("theme_id", "part"))
+    scored = parts.groupBy("theme_id", "word").agg(F.sum(F.col("part") * F.col("scale")).alias("cnt"))
     in_order = F.sort_array(F.collect_list(F.struct("rnk", "word")))["word"]
     return top_k(scored, count, ["theme_id"]).groupBy("theme_id").agg(in_order.alias("leading_words"))
