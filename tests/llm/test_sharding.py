@@ -48,7 +48,7 @@ def test_propagation_finds_planted_communities_within_the_capacity(spark, dice):
     placed = shard_documents(docs, 4, edges, slack=0.1).collect()
     shard = {row["doc_id"]: row["shard"] for row in placed}
     assert max(checked_loads(placed).values()) <= 1.1 * 100 * 20
-    assert sum(shard[one] != shard[other] for one, other in links) < 0.25 * len(links)
+    assert sum(shard[one] != shard[other] for one, other in links) < 0.05 * len(links)
 
 
 def test_tables_with_fewer_rows_than_shards(spark):

@@ -4,8 +4,8 @@ Linked documents start out dealt evenly. In each round, every one of them asks t
 its neighbours, and moves are granted, greatest gain first, as far as the shards' capacities allow. Documents without
 links cut no edge wherever they go, so they are placed last and fill the shards to the same level.
 
-Only totals per pair of shards are gathered to set the quotas. A group of any size is handled: one that is larger than
-a shard fills it, and the rest stay elsewhere.
+Only totals per bucket of ids and per pair of shards are gathered. A group of any size is handled: one that is larger
+than a shard fills it, and the rest stay elsewhere.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wordtide.operators.joins import join_spread
@@ -28,16 +28,22 @@ ROW_BYTES = 16
 _MAX_GAIN = 8
 _DRAWS = 32
 
+# Documents are dealt in buckets, by a hash of the id. There are this many for each shard.
+_BUCKETS_PER_SHARD = 1024
+
+# The kinds of documents, in the order in which they are dealt.
+_LINKED, _LARGE, _SMALL = range(3)
+
 
 def shard_documents(
-    docs: DataFrame, shards: int, links: DataFrame | None = None, slack: float = 0.03, max_rounds: int = 12
+    docs: DataFrame, shards: int, links: DataFrame | None = None, slack: float = 0.03, max_rounds: int = 30
 ) -> DataFrame:
     """Per row: ``doc_id``, ``size``, ``text_crc32``, its ``shard`` and its ``slot`` there, counted from 0.
 
     ``links`` has two columns of ids; by default, documents with equal texts are linked. Links to null or unknown ids
     are ignored, and repeated ones count once. A row's size is the UTF-8 bytes of its text plus 16, where a null text is
-    empty. No move takes a shard more than ``slack`` above the mean size, and dealing may add one document to that.
-    Moves need room, so allow some slack if nearly all documents are linked.
+    empty. No move takes a shard more than ``slack`` above the mean size, and dealing may add to that one document or
+    about a thousandth, whichever is more. Moves need room, so allow some slack if nearly all documents are linked.
 
     Rows with the same id, and those with a null id and the same text, stay together and get a slot each. Other columns
     are ignored. Ties are settled by hashes of the ids, so the result does not depend on the order of the rows.
@@ -55,10 +61,9 @@ def shard_documents(
     with scratch_tables(docs.sparkSession, "shards") as store:
         rows = store(described)
         links = _equal_text_links(rows, store) if links is None else links.toDF("node", "neighbour")
-        nodes = rows.groupBy("node").agg(F.sum("size").alias("weight"))
-        placed = _place(nodes, links, shards, slack, max_rounds, store).select("node", "shard")
-        order = [F.xxhash64("node"), "text_hash"]
-        numbered = scan(join_spread(rows, placed, ["node"]), order, {"n": running_sum(F.lit(1))}, within=["shard"])
+        placed = _place(rows, links, shards, slack, max_rounds, store)
+        rows = join_spread(rows, placed.select("node", "shard"), ["node"], sizes=placed.select("node", "rows"))
+        numbered = scan(rows, [F.xxhash64("node"), "text_hash"], {"n": running_sum(F.lit(1))}, within=["shard"])
     return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("n") - 1).alias("slot"))
 
 
@@ -70,71 +75,74 @@ def _equal_text_links(rows: DataFrame, store: Store) -> DataFrame:
     return join_spread(rows, groups, text, sizes=groups.drop("neighbour")).select("node", "neighbour")
 
 
-def _place(nodes: DataFrame, links: DataFrame, shards: int, slack: float, max_rounds: int, store: Store) -> DataFrame:
+def _place(rows: DataFrame, links: DataFrame, shards: int, slack: float, max_rounds: int, store: Store) -> DataFrame:
+    """The ``shard`` of each ``node``, with its ``weight``, ``rows`` and ``degree``."""
     both_ways = links.select(F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour"))
     edges = store(both_ways.where("node != neighbour").distinct())
-    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    nodes = store(nodes.join(degrees, "node", "left"))
-    total, mean = nodes.agg(F.zeroifnull(F.sum("weight")), F.zeroifnull(F.avg("weight"))).first()
+    totals = [F.sum("size").alias("weight"), F.count("size").alias("rows"), F.count("neighbour").alias("degree")]
+    nodes = store(rows.unionByName(edges, allowMissingColumns=True).groupBy("node").agg(*totals).where("rows > 0"))
 
     # Small documents are dealt after large ones, and so even out what those leave.
-    kind = F.when(F.col("degree").isNotNull(), "linked").when(F.col("weight") > mean, "large").otherwise("small")
-    queues = scan(nodes.withColumn("kind", kind), [F.xxhash64("node")], {"end": running_sum("weight")}, within=["kind"])
-    queues = store(queues)
-    amounts = defaultdict(int, queues.groupBy("kind").agg(F.sum("weight")).collect())
-
-    def deal(kind: str, loads: np.ndarray) -> DataFrame:
-        bounds = np.cumsum(_fill_levels(loads, amounts[kind]))[:-1].tolist()
-        shard = _shard_at(F.col("end") - F.col("weight") / 2, bounds)
-        return queues.where(F.col("kind") == kind).select("node", "weight", "degree", shard.alias("shard"))
-
-    capacity = total / shards * (1 + slack)
-    linked = _propagate(deal("linked", np.zeros(shards)), edges, shards, capacity, max_rounds, store)
-    with_large = linked.union(deal("large", _loads(linked, shards)))
-    return with_large.union(deal("small", _loads(with_large, shards)))
+    is_large = F.col("weight") > nodes.agg(F.avg("weight")).first()[0]
+    kind = F.when(F.col("degree") > 0, _LINKED).when(is_large, _LARGE).otherwise(_SMALL).alias("kind")
+    bucket = F.pmod(F.xxhash64("node"), F.lit(shards * _BUCKETS_PER_SHARD)).alias("bucket")
+    histogram = nodes.groupBy(kind, bucket).agg(F.sum("weight")).toArrow()
+    weights = np.zeros((3, shards * _BUCKETS_PER_SHARD))
+    weights[histogram[0].to_numpy(), histogram[1].to_numpy()] = histogram[2].to_numpy()
+
+    def deal(which: int, loads: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+        owners = _fill(loads, weights[which])
+        firsts = F.lit(np.searchsorted(owners, np.arange(1, shards)).tolist()).cast("array<long>")
+        shard = F.size(F.filter(firsts, lambda first: first <= bucket))
+        dealt = nodes.where(kind == which).withColumn("shard", shard)
+        return dealt, loads + np.bincount(owners, weights[which], shards)
+
+    capacity = weights.sum() / shards * (1 + slack)
+    linked, loads = _propagate(*deal(_LINKED, np.zeros(shards)), edges, capacity, max_rounds, store)
+    large, loads = deal(_LARGE, loads)
+    return linked.union(large).union(deal(_SMALL, loads)[0])
 
 
 def _propagate(
-    placed: DataFrame, edges: DataFrame, shards: int, capacity: float, rounds: int, store: Store
-) -> DataFrame:
-    """Move nodes towards their neighbours until none asks to, or until two rounds in a row grant nothing.
+    placed: DataFrame, loads: np.ndarray, edges: DataFrame, capacity: float, rounds: int, store: Store
+) -> tuple[DataFrame, np.ndarray]:
+    """Move nodes towards their neighbours until no wish can be granted. Returns the nodes and the shards' new loads.
 
     Neighbours that moved at once would only change places. So in the first round a node follows smaller ids alone,
     which gathers each group of copies in one step, and later a coin decides who may move.
     """
-    idle_rounds = 0
+    shards = len(loads)
     for number in range(rounds):
         wishes = store(_wishes(placed, edges if number else edges.where("neighbour < node"), number))
-        lots = wishes.groupBy("shard", "target", "ticket").agg(F.sum("weight").alias("weight")).collect()
-        granted = grant_moves([lot for lot in lots if lot.ticket is not None], _loads(placed, shards), capacity)
-        idle_rounds = 0 if granted else idle_rounds + 1
-        if idle_rounds == 2 or (number and not lots):
+        lots = wishes.where("gain > 0").groupBy("shard", "target", "ticket").agg(F.sum("weight").alias("weight"))
+        lots = lots.collect()
+        if number and not grant_moves(lots, loads, capacity)[0]:
             break
-        if granted:
-            # A shard's quota is the last lot that it takes, by ticket and then by the shard that the lot comes from.
-            quotas = {lot.target: lot.ticket * shards + lot.shard for lot in granted}
-            quota = F.array(*[F.lit(quotas.get(shard)).cast("long") for shard in range(shards)])[F.col("target")]
-            moves = wishes.where(F.col("ticket") * shards + F.col("shard") >= quota).select("node", "target")
-            moved = placed.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
-            placed = store(moved.drop("target"))
-    return placed
+        granted, loads = grant_moves([lot for lot in lots if lot.ticket], loads, capacity)
+        # A shard's quota is the last lot that it takes, by ticket and then by the shard that the lot comes from.
+        quotas = {lot.target: lot.ticket * shards + lot.shard for lot in granted}
+        quota = F.lit([quotas.get(shard) for shard in range(shards)]).cast("array<long>")[F.col("target")]
+        moves = (F.col("gain") > 0) & (F.col("ticket") * shards + F.col("shard") >= quota)
+        shard = F.when(moves, F.col("target")).otherwise(F.col("shard"))
+        placed = wishes.withColumn("shard", shard).select(placed.columns)
+    return placed, loads
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, number: int) -> DataFrame:
-    """The nodes that would cut fewer edges in a ``target`` shard, with a ``ticket`` if they may ask in this round."""
+    """Each node's best ``target`` shard, its ``gain`` in uncut edges, and a ``ticket`` that is 0 if it must wait."""
     located = placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
     votes = join_spread(edges, located, ["neighbour"], sizes=placed.select("node", "degree"))
-    votes = votes.groupBy("node", "target").count().join(placed, "node")
+    votes = placed.join(votes.groupBy("node", "target").count(), "node", "left")
     best = F.max(F.struct("count", F.xxhash64("target", F.lit(number)), "target"))
     gain = best["count"] - F.zeroifnull(F.max(F.when(F.col("target") == F.col("shard"), F.col("count"))))
-    wishes = votes.groupBy("node", "shard", "weight").agg(best["target"].alias("target"), gain.alias("gain"))
+    wishes = votes.groupBy(*placed.columns).agg(best["target"].alias("target"), gain.alias("gain"))
     draw = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(2 * _DRAWS if number else _DRAWS))
-    ticket = F.when(draw < _DRAWS, F.least("gain", F.lit(_MAX_GAIN)) * _DRAWS + draw)
-    return wishes.where("gain > 0").withColumn("ticket", ticket)
+    ticket = F.when(draw < _DRAWS, F.least("gain", F.lit(_MAX_GAIN)) * _DRAWS + draw).otherwise(0)
+    return wishes.withColumn("ticket", ticket)
 
 
-def grant_moves(lots: Sequence[Row], loads: np.ndarray, capacity: float) -> list[Row]:
-    """The lots of ``weight`` that may go from ``shard`` to ``target``, the best ``ticket`` of each target first.
+def grant_moves(lots: Sequence[Row], loads: np.ndarray, capacity: float) -> tuple[list[Row], np.ndarray]:
+    """The lots of ``weight`` that may go from ``shard`` to ``target``, best ``ticket`` first, and the loads after that.
 
     All are granted at first, so that full shards can trade. Then every shard that would be over its capacity turns
     away its worst lot, which may in turn overfill the shard where that stays, until none is.
@@ -146,20 +154,10 @@ def grant_moves(lots: Sequence[Row], loads: np.ndarray, capacity: float) -> list
     while overfull := [shard for shard, queue in arriving.items() if queue and loads[shard] > capacity]:
         for lot in (arriving[shard].pop() for shard in overfull):
             loads[[lot.shard, lot.target]] += (lot.weight, -lot.weight)
-    return [lot for queue in arriving.values() for lot in queue]
-
-
-def _loads(placed: DataFrame, shards: int) -> np.ndarray:
-    loads = dict(placed.groupBy("shard").agg(F.sum("weight")).collect())
-    return np.array([loads.get(shard, 0) for shard in range(shards)], float)
-
-
-def _fill_levels(loads: np.ndarray, amount: float) -> np.ndarray:
-    """How much of ``amount`` each shard takes if the emptiest are filled up to a common level."""
-    level = ((amount + np.cumsum(np.sort(loads))) / np.arange(1, len(loads) + 1)).min()
-    return np.maximum(level - loads, 0)
+    return [lot for queue in arriving.values() for lot in queue], loads
 
 
-def _shard_at(position: Column, bounds: list[float]) -> Column:
-    """The number of the ascending ``bounds`` that ``position`` has reached."""
-    return F.size(F.filter(F.lit(bounds).cast("array<double>"), lambda bound: bound <= position))
+def _fill(loads: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """The shard of each bucket of the given weight, if runs of them fill the emptiest shards to a common level."""
+    level = ((buckets.sum() + np.cumsum(np.sort(loads))) / np.arange(1, len(loads) + 1)).min()
+    return np.searchsorted(np.cumsum(np.maximum(level - loads, 0))[:-1], np.cumsum(buckets) - buckets / 2, "right")
