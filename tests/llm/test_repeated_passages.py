@@ -53,6 +53,7 @@ def test_exactly_the_repeats_are_cut_even_where_an_earlier_document_holds_part_o
         return [f"w{dice.random()}" for _ in range(dice.randint(0, 90))] + passage + [f"w{dice.random()}"] * 30
 
     passages = [prose(dice, length) for length in (49, 50, 50, 51, 52, 55, 60, 120)] + [["on", "and"] * 30]
+    passages.append(["on"] * 70)
     texts = [around(passage[:48]) for passage in passages] + [around(passage[-48:]) for passage in passages]
     texts += [around(dice.choice(passages)) + around(dice.choice(passages)) for _ in range(60)]
     texts += [prose(dice, 40_000) + around(passages[1]), prose(dice, 80) * 3]

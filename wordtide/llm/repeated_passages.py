@@ -49,8 +49,10 @@ class PassageRule:
     min_votes: int = 2
 
     def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.min_words < 1 << 16 and 1 <= self.min_votes <= self.hash_count):
-            raise ValueError("1 <= shingle_words <= min_words < 65536 and 1 <= min_votes <= hash_count must hold")
+        if not 1 <= self.shingle_words <= self.min_words <= 4096:
+            raise ValueError("1 <= shingle_words <= min_words <= 4096 must hold")
+        if not 1 <= self.min_votes <= self.hash_count <= 256:
+            raise ValueError("1 <= min_votes <= hash_count <= 256 must hold")
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must be in (0, 1]")
 
@@ -95,7 +97,8 @@ def _shared_windows(texts: DataFrame, rule: PassageRule, store: Store) -> DataFr
             starts, ends = words.offsets[:-1], words.offsets[1:] - rule.shingle_words + 1
             for seed in range(rule.hash_count):
                 text, signature, centre, first, last = compact_windows(tokens, starts, ends, rule.width, seed)
-                place = centre << 32 | (centre - first) << 16 | (centre - last)
+                # The seed keeps windows apart that several hash functions have in the very same place.
+                place = centre << 32 | seed << 24 | (centre - first) << 12 | (centre - last)
                 yield pa.record_batch({"signature": signature, "doc_id": batch["doc_id"].take(text), "place": place})
 
     windows = store(texts.select("doc_id", "text").mapInArrow(emit_windows, "signature long, doc_id long, place long"))
@@ -124,7 +127,7 @@ def _shared_stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     def stretches_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         place, source, anchor = (field.to_numpy() for field in batch["windows"].flatten().flatten())
         centre = place >> 32
-        windows = np.stack((centre - (place >> 16 & 0xFFFF), centre - (place & 0xFFFF), source, anchor - centre))
+        windows = np.stack((centre - (place >> 12 & 0xFFF), centre - (place & 0xFFF), source, anchor - centre))
         bounds = arrays.offsets_of(batch["windows"].value_lengths().to_numpy())
         for row in np.flatnonzero(np.diff(bounds) >= rule.min_votes).tolist():
             own = windows[:, bounds[row] : bounds[row + 1]]
