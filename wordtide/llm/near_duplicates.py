@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.arrays import long_lists, map_to_rows, small_batches
 from wordtide.llm.parity_sketch import FOLDED_WORDS, ParitySketcher, folded_sketch
-from wordtide.llm.rows import pack, row_key, unpack
+from wordtide.llm.rows import join_findings, pack, row_key, unpack
 from wordtide.operators.components import connected_components
 from wordtide.operators.joins import join_null_safe, join_spread
 from wordtide.storage import Store, materialize, scratch_tables
@@ -50,7 +50,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """
     grouped = _groups(docs, shingle_words, threshold).where(F.col("component_size") > 1)
     verdicts = materialize(grouped.select("row_key", (F.col("row_key") == F.col("first")).alias("is_first")).distinct())
-    rows = pack(docs).join(verdicts, "row_key", "left").where(F.coalesce("is_first", F.lit(True)))
+    rows = join_findings(pack(docs), verdicts).where(F.coalesce("is_first", F.lit(True)))
     repeat = F.row_number().over(Window.partitionBy("row_key").orderBy(F.to_json(F.col("row").dropFields("text"))))
     return unpack(rows.withColumn("repeat", repeat).where(F.col("is_first").isNull() | (F.col("repeat") == 1)))
 

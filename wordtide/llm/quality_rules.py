@@ -19,7 +19,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.llm.rows import let, pack, row_key, unpack
+from wordtide.llm.rows import join_findings, let, pack, row_key, unpack
 from wordtide.operators.joins import join_spread
 from wordtide.storage import Store, materialize, scratch_tables
 
@@ -125,7 +125,7 @@ def drop_low_quality(docs: DataFrame, group_by: Sequence[str] = ("lang", "source
     """The rows of ``docs`` that :func:`flag_outliers` keeps, unchanged. Only their statistics are stored."""
     statistics = with_text_statistics(docs.select(row_key(*group_by), "text", *group_by)).drop("text")
     rejected = flag_outliers(statistics, group_by, **settings).where(~F.col("kept")).select("row_key").distinct()
-    return unpack(pack(docs, group_by).join(materialize(rejected), "row_key", "left_anti"))
+    return unpack(join_findings(pack(docs, group_by), materialize(rejected), "left_anti"))
 
 
 def _replaced(text: Column, characters: str, by: str) -> Column:

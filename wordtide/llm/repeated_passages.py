@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm import arrays
 from wordtide.llm.compact_windows import compact_windows, similar_spans, voted_ranges
-from wordtide.llm.rows import pack, row_key, unpack
+from wordtide.llm.rows import join_findings, pack, row_key, unpack
 from wordtide.operators.joins import join_spread
 from wordtide.storage import Store, materialize, scratch_tables
 
@@ -75,13 +75,14 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(row_key(), "text").select("row_key.*", "text")
     with scratch_tables(docs.sparkSession, "passages") as store:
-        stretches = store(_shared_stretches(texts.join(store(_shared_windows(texts, rule, store)), "doc_id"), rule))
+        windows = store(_shared_windows(texts, rule, store))
+        stretches = store(_shared_stretches(texts.join(windows.hint("shuffle_hash"), "doc_id"), rule))
         spans = store(_verified_spans(stretches, rule))
         spans = spans.unionByName(_hidden_repeats(stretches, spans, rule, store))
         span = F.struct("start", "end", "source_id", "similarity")
         cuts = materialize(spans.groupBy(F.struct(*_KEY).alias("row_key")).agg(F.collect_set(span).alias("spans")))
     no_spans = F.array().cast(cuts.schema["spans"].dataType)
-    rows = pack(docs).join(cuts, "row_key", "left").withColumn("spans", F.sort_array(F.coalesce("spans", no_spans)))
+    rows = join_findings(pack(docs), cuts).withColumn("spans", F.sort_array(F.coalesce("spans", no_spans)))
     rows = rows.withColumn("cut", _without_spans(F.col("row.text"), F.col("spans")))
     counts = {name: F.col("cut")[name] for name in ("text", "n_words", "n_cut_words")}
     return unpack(rows, counts | {"cut_spans": F.col("spans")})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def row_key(*also: str) -> Column:
     """Tells documents apart by id, text and the columns ``also``. It is never null, and equal for repeated rows."""
     content = F.xxhash64(*[part for name in ("text", *also) for part in (F.isnull(name), name)])
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content")).alias("row_key")
+    return F.struct("doc_id", content).cast("struct<doc_id: long, content: long>").alias("row_key")
 
 
 def pack(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -19,6 +19,14 @@ def pack(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return docs.select(row_key(*also), F.struct("*").alias("row"))
 
 
+def join_findings(packed: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join packed documents with findings on a share of them, which grow with the corpus and so are never broadcast.
+
+    Each task hashes its narrow findings and streams the texts past them, so the texts are moved once and not sorted.
+    """
+    return packed.join(findings.hint("shuffle_hash"), "row_key", how)
+
+
 def unpack(packed: DataFrame, columns: Mapping[str, Column] | None = None) -> DataFrame:
     """The packed rows again, with ``columns`` added or replaced."""
     row = F.col("row")
