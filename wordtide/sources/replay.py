@@ -63,13 +63,13 @@ def replay(
     """
     finished = StoredPath(spark, f"{path}/_FINISHED")
     if not finished.exists():
-        batches = batches_needed(spark, table, min_batches)
-        groups = _inseparable_files(table.read(spark), in_order)
+        rows, batches = table.read(spark), batches_needed(spark, table, min_batches)
+        groups = _inseparable_files(rows, in_order) if len(rows.inputFiles()) >= min_batches else []
         sizes = [sum(file.size for file in group) for group in groups]
         if len(groups) >= min_batches and max(sizes) <= _batch_bytes(spark):
             slices = _packed(groups, sizes, sum(sizes) / batches)
         else:
-            slices = _laid_out(table.read(spark), OwnFolder(spark, path, "files"), in_order, batches)
+            slices = _laid_out(rows, OwnFolder(spark, path, "files"), in_order, batches)
         if in_order:
             end = spark.range(1, numPartitions=1).select(F.timestamp_millis(F.lit(END_OF_INPUT_MS)).alias("arrival_ts"))
             slices[-1] += _written(end, OwnFolder(spark, path, "end"))
