@@ -24,7 +24,7 @@ from wordtide.llm.arrays import long_lists, map_to_rows, small_batches
 from wordtide.llm.parity_sketch import FOLDED_WORDS, ParitySketcher, folded_sketch
 from wordtide.llm.rows import join_findings, pack, row_key, unpack
 from wordtide.operators.components import connected_components
-from wordtide.operators.joins import join_null_safe, join_spread
+from wordtide.operators.joins import join_null_safe, join_spread, possible_matches
 from wordtide.storage import Store, materialize, scratch_tables
 
 
@@ -63,7 +63,8 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     docs = docs.select(row_key(), F.col("doc_id").cast("long"), "text")
     with scratch_tables(docs.sparkSession, "near-duplicates") as store:
         rows = store(_describe(docs, sketcher))
-        suspects = join_null_safe(docs, store(_screen(docs, rows, sketcher)), ["doc_id"], "left_semi")
+        ids = store(_screen(docs, rows, sketcher))
+        suspects = join_null_safe(possible_matches(docs, ids), ids.hint("shuffle_hash"), ["doc_id"], "left_semi")
         sets = store(_distinct_sets(suspects, sketcher))
         labels = sets.select("node", "digest").join(_components(sets, sketcher, store), "node", "left")
         labels = labels.select("digest", F.col("component").cast("string").cast("binary").alias("component"))
