@@ -87,11 +87,11 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in itertools.pairwise(cuts) if start < end)
 
 
-def text_slices(column: pa.Array) -> Iterator[slice]:
-    """Stretches of about ``SLICE_BYTES`` of a column of texts, or of lists of numbers."""
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Stretches of about ``limit`` bytes of a column of texts, or of lists of numbers."""
     is_list = pa.types.is_list(column.type)
     sizes = (column.value_lengths() if is_list else pc.binary_length(column)).fill_null(0).to_numpy()
-    return slices(sizes, SLICE_BYTES // 8 if is_list else SLICE_BYTES)
+    return slices(sizes, limit // 8 if is_list else limit)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], sized_by: str = "text") -> Iterator[pa.RecordBatch]:
@@ -154,11 +154,16 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def joined_bytes(texts: pa.Array, ending: str = "") -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, each followed by ``ending``, and the offsets between them. A null is empty."""
+    texts = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", ending)
+    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    return np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1]), bounds
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Find the words in the UTF-8 bytes of ``texts``. ``lower`` turns A-Z into a-z."""
-    texts = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
-    bounds = offsets_of(pc.binary_length(texts).to_numpy())
-    data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
+    data, bounds = joined_bytes(texts, " ")
     if lower:
         data = data | ((data - ord("A") < 26).view(np.uint8) << 5)
     starts, ends = runs((data != ord(" ")) & (data - ord("\t") > 4))

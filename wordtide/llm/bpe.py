@@ -13,29 +13,34 @@ import json
 import re
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wordtide.llm.arrays import batch_function, list_array, offsets_of, share, text_slices
+from wordtide.llm.arrays import batch_function, joined_bytes, list_array, offsets_of, share, text_slices
 
 # A task remembers the tokens of this many short words, and then starts afresh.
 _CACHED_WORDS = 500_000
 _CACHED_WORD_LENGTH = 64
 
+# The distinct words are found for this much text at a time.
+_BYTES_AT_ONCE = 1 << 22
+
 # The key under which a node of the prefix tree holds the longest label on the way to it.
 _LABEL = -1
 
 # The letters up to U+017F that stay letters in lower case, and the punctuation that commonly follows a word.
 _LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
 _CLOSING_MARKS = ".,;:!?"
+_SPACE_AND_LETTERS = re.compile(f" [{_LATIN_LETTERS}]+")
+
+# The first byte of U+00C0 to U+00FF. All are letters but the signs for times and division, which end in 0x97 and 0xB7.
+_LATIN_1_LEAD, _DIVISION_SIGN_END = 0xC3, 0xB7
 
 # Byte-level vocabularies write these bytes as the same code point, and all others as U+0100 onwards.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -159,23 +164,12 @@ def _check_supported(settings: dict) -> None:
         raise ValueError("added tokens with spaces are not supported")
 
 
-class _Remembered(dict):
-    """The results of a function for recent short strings."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(key) <= _CACHED_WORD_LENGTH:
-            self[key] = value
-        return value
-
-
 class _TextEncoder:
-    """Encodes the texts of one task. Token ids are handled as the bytes of 32-bit integers, which join quickly."""
+    """Encodes the texts of one task.
+
+    Texts are cut into stretches, mostly single words, at places where the tokenizer is sure to split too. Each distinct
+    stretch is encoded once, and its token ids are kept as the bytes of 32-bit integers.
+    """
 
     def __init__(self, tokenizer: BpeTokenizer):
         splitter = Tokenizer.from_str(tokenizer.splitter_json)
@@ -184,61 +178,70 @@ class _TextEncoder:
         self._split = splitter.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(tokenizer.added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._at_spaces = re.compile(r" (?=\S)").split
-        self._alone = _Remembered(self._encode_stretch)
-        self._after_space = _Remembered(self._encode_after_space)
-        self._space_image, self._letter_images = self._probe_letters()
+        self._images = self._probe_letters()
+        self._cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encoded = []
-        for text in texts.to_pylist():
-            first, *others = self._at_spaces(text or "")
-            encoded.append(self._encode_stretch(first) + b"".join(map(self._after_space.__getitem__, others)))
-        return list_array(np.frombuffer(b"".join(encoded), np.int32), offsets_of([len(ids) // 4 for ids in encoded]))
-
-    def close(self) -> None:
-        """Free the caches now, as they and the encoder refer to each other."""
-        self._alone.clear()
-        self._after_space.clear()
+        data, bounds = joined_bytes(texts)
+        cuts = _safe_cuts(data, bounds, before_marks=bool(self._images))
+        stretches = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data))).dictionary_encode()
+        if len(self._cache) > _CACHED_WORDS:
+            self._cache.clear()
+        known = self._cache.get
+        distinct = [known(stretch) or self._encode_stretch(stretch) for stretch in stretches.dictionary.to_numpy(False)]
+        ids = pa.array(distinct, pa.binary()).take(stretches.indices)
+        ends = offsets_of(pc.binary_length(ids).to_numpy())[np.searchsorted(cuts, bounds)] // 4
+        return list_array(np.frombuffer(ids.buffers()[2], np.int32, ends[-1]), ends)
 
     def _words(self, text: str) -> list[str]:
         return [word for word, _ in self._split(self._normalise(text))]
 
-    def _probe_letters(self) -> tuple[str, dict[str, str]]:
+    def _probe_letters(self) -> dict[int, str]:
         """What the splitter makes of a space and of each Latin letter, if it keeps a run of them as one word.
 
         Most words then need no call to the splitter, which costs as much as their encoding.
         """
-        images = {letter: "".join(self._words(letter)) for letter in _LATIN_LETTERS}
-        space = "".join(self._words(" a")).removesuffix(images["a"])
-        run = _LATIN_LETTERS + _LATIN_LETTERS[::-1]
-        word = space + "".join(map(images.get, run))
-        holds = all(self._words(f" {run}{mark}") == [word, *self._words(mark)] for mark in _CLOSING_MARKS)
-        may_hide_added = any(not token.strip(_LATIN_LETTERS + _CLOSING_MARKS) for token in self._tokenizer.added)
-        return (space, images) if holds and not may_hide_added else ("", {})
-
-    def _encode_after_space(self, stretch: str) -> bytes:
-        letters = stretch.rstrip(_CLOSING_MARKS)
-        images = list(map(self._letter_images.get, letters))
-        if not images or not all(images):
-            return self._encode_stretch(f" {stretch}")
-        if letters != stretch:
-            return self._after_space[letters] + self._alone[stretch[len(letters) :]]
-        return self._encode_word(self._space_image + "".join(images))
+        images = {ord(letter): "".join(self._words(letter)) for letter in _LATIN_LETTERS}
+        images[ord(" ")] = "".join(self._words(" a")).removesuffix(images[ord("a")])
+        run = f" {_LATIN_LETTERS}{_LATIN_LETTERS[::-1]}"
+        holds = all(self._words(run + mark) == [run.translate(images), *self._words(mark)] for mark in _CLOSING_MARKS)
+        may_hide_added = any(token.isalpha() or set(token) & set(_CLOSING_MARKS) for token in self._tokenizer.added)
+        return images if holds and not may_hide_added else {}
 
     def _encode_stretch(self, stretch: str) -> bytes:
-        encoded = []
-        for number, part in enumerate(self._around_added(stretch)):
-            if number % 2:
-                encoded.append(array("i", [self._tokenizer.added[part]]).tobytes())
-            else:
-                encoded += map(self._encode_word, self._words(part))
-        return b"".join(encoded)
-
-    def _encode_word(self, word: str) -> bytes:
+        if self._images and _SPACE_AND_LETTERS.fullmatch(stretch):
+            ids = self._encode_word(stretch.translate(self._images))
+        else:
+            ids = []
+            for number, part in enumerate(self._around_added(stretch)):
+                if number % 2:
+                    ids.append(self._tokenizer.added[part])
+                else:
+                    ids += [token for word in self._words(part) for token in self._encode_word(word)]
+        packed = array("i", ids).tobytes()
+        if len(stretch) <= _CACHED_WORD_LENGTH:
+            self._cache[stretch] = packed
+        return packed
+
+    def _encode_word(self, word: str) -> list[int]:
         known = self._tokenizer.symbols
         symbols = [known[label] for label in (*word[:-1], word[-1] + self._tokenizer.word_end) if label in known]
-        return array("i", self._tokenizer.automaton.tokens_of(symbols)).tobytes()
+        return self._tokenizer.automaton.tokens_of(symbols)
+
+
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray, before_marks: bool) -> np.ndarray:
+    """The texts' ``bounds``, the spaces before a word, and the closing marks after a Latin letter.
+
+    In UTF-8, all white space begins with a byte up to 0x20, with 0xC2, or with 0xE1 to 0xE3.
+    """
+    is_ascii_letter = (data | 0x20) - ord("a") < 26
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & (data[1:] > ord(" ")) & (data[1:] != 0xC2) & (data[1:] - 0xE1 > 2)
+    if before_marks:
+        ends_letter = is_ascii_letter[1:] | ((data[:-1] == _LATIN_1_LEAD) & (data[1:] | 0x20 != _DIVISION_SIGN_END))
+        is_cut[2:-1] |= ends_letter[:-1] & np.any([data[2:] == ord(mark) for mark in _CLOSING_MARKS], axis=0)
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut).astype(np.int32)
 
 
 def encode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -250,8 +253,8 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     shared = share(docs.sparkSession, tokenizer)
 
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        with closing(_TextEncoder(shared.value)) as encoder:
-            yield from (encoder.encode(texts[part]) for texts in batches for part in text_slices(texts))
+        encoder = _TextEncoder(shared.value)
+        return (encoder.encode(texts[part]) for texts in batches for part in text_slices(texts, _BYTES_AT_ONCE))
 
     return docs.withColumn("token_ids", batch_function(encode_texts, "array<int>")("text"))
 
