@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_own_columns_survive, documents, edited, prose, with_clashing_columns, words_of
+from wordtide.llm import repeated_passages
 from wordtide.llm.arrays import offsets_of
-from wordtide.llm.compact_windows import compact_windows, voted_ranges
+from wordtide.llm.compact_windows import compact_windows, possible_spans, similar_spans, voted_ranges
 from wordtide.llm.repeated_passages import PassageRule, cut_repeated_passages
 
 
@@ -78,6 +79,41 @@ def test_near_copies_are_cut_and_distant_ones_stay(spark, dice):
     assert sum(cut == set(range(40, 170)) for cut in cuts[30:60]) >= 28
 
 
+def jaccard(one, other):
+    one, other = ({tuple(words[at : at + 5]) for at in range(len(words) - 4)} for words in (one, other))
+    return len(one & other) / len(one | other)
+
+
+def test_near_copies_are_cut_although_distant_variants_hold_their_shingles_first(spark, dice, monkeypatch):
+    def scattered(words):
+        return [word for at in range(0, 130, 10) for word in words[at : at + 14] + prose(dice, 50)]
+
+    def changed(words, every, first):
+        return [f"new{dice.random()}" if at % every == first else word for at, word in enumerate(words)]
+
+    monkeypatch.setattr(repeated_passages, "_HOLDER_GROWTH", 4, raising=False)
+    # Made-up passages, changed on purpose. Half have variants in earlier documents, half earlier in their own.
+    originals = [prose(dice, 130) for _ in range(20)]
+    texts = [changed(words, 12, first) for words in originals[:10] for first in (0, 4, 8)] + originals[:10]
+    texts += [[word for _ in range(12) for word in scattered(words)] + words for words in originals[10:]]
+    copies = [changed(words, 45, 44) for words in originals]
+    sources = [[at for at, words in enumerate(texts) if jaccard(copy, words[-130:]) >= 0.8] for copy in copies]
+    assert sources == [[at] for at in range(30, 50)]
+    texts += [prose(dice, 40) + words + prose(dice, 40) for words in copies]
+    rows = cut_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [cut_positions(row) for row in rows] == [set()] * 50 + [set(range(40, 170))] * 20
+    assert [sorted({span["source_id"] for span in row["cut_spans"]}) for row in rows[50:]] == sources
+
+
+@given(*[st.lists(st.integers(0, 15), min_size=1, max_size=50)] * 2, st.integers(1, 9), st.sampled_from([0.5, 0.8, 1]))
+@settings(deadline=None, max_examples=500)
+def test_no_similar_span_is_ruled_out_beforehand(own, source, width, threshold):
+    own, source = np.array(own), np.array(source)
+    possible = list(possible_spans(own, np.flatnonzero(np.isin(own, source)), width, threshold))
+    for start, end, _ in similar_spans(own, source, 0, width, threshold):
+        assert any(low <= start and end <= high for low, high in possible)
+
+
 def test_odd_rows(spark, dice):
     passage, other = " ".join(prose(dice, 60)), " ".join(edited(dice, prose(dice, 60), 60))
     rows = [(1, passage), (1, passage), (2, f" é\r\n{passage}\n\n ü "), (3, passage), (3, passage), (3, other)]

@@ -96,6 +96,25 @@ def similar_spans(
             pending += [(cut + 1, high), (low, cut)]
 
 
+def possible_spans(own: np.ndarray, held: np.ndarray, width: int, threshold: float) -> Iterator[tuple[int, int]]:
+    """Ranges that cover whatever :func:`similar_spans` can find if sources have only the tokens ``own[held]``.
+
+    ``held`` is in ascending order. A span is at most as similar as the share of its different tokens that are held.
+    Held tokens count once per run and others only where they first occur, so that share is never underrated.
+    """
+    gains = np.zeros(len(own))
+    gains[np.unique(own, return_index=True)[1]] = -threshold
+    gains[held] = (1 - threshold) * (own[held] != own[held - 1])
+    totals = np.append(0, np.cumsum(gains))
+    for places in np.split(held, np.flatnonzero(np.diff(held) - 1 > width // 2) + 1):
+        if not len(places) or places[-1] + 1 - places[0] < width:
+            continue
+        best_from_end = np.maximum.accumulate(totals[places[::-1] + 1])
+        last = len(places) - 1 - np.searchsorted(best_from_end, totals[places + 1] - (1 - threshold) - 1e-6)
+        is_wide = (last >= 0) & (places[last] + 1 - places >= width)
+        yield from zip(*voted_ranges(places[is_wide], places[last[is_wide]], 1, 1))
+
+
 def _nearest(values: np.ndarray, value: int, position: int) -> int:
     places = np.flatnonzero(values == value)
     return int(places[np.abs(places - position).argmin()])

@@ -8,12 +8,15 @@
 4. A candidate is verified against the words of its source.
 5. A first holder may have only part of a passage, and so hide the true source. An exact check therefore follows on
    what is left of the stretches in which every hash function found a shared signature.
+6. The windows around words that are still uncut are then paired with all earlier holders of their signatures, in all
+   places, and verified in the same way. A holder is left out only if it lacks too many shingles to be a source.
 
 Words are compared by 64-bit hashes. Every join on a key that many documents may share is spread over tasks.
 """
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,15 +26,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.llm import arrays
-from wordtide.llm.compact_windows import compact_windows, similar_spans, voted_ranges
+from wordtide.llm.compact_windows import compact_windows, possible_spans, similar_spans, voted_ranges
 from wordtide.llm.rows import join_findings, pack, row_key, unpack
-from wordtide.operators.joins import join_spread
+from wordtide.operators.joins import join_spread, possible_matches
 from wordtide.storage import Store, materialize, scratch_tables
 
 _KEY = ["doc_id", "content"]
 _RANGE = "start: int, end: int"
 _MATCH = f"struct<{_RANGE}, source_id: long, source_start: int, source_end: int>"
+_MATCH_SCHEMA = "start int, end int, source_id long, source_start int, source_end int"
 _SPAN_SCHEMA = "doc_id long, content long, start int, end int, source_id long, similarity double"
+_PART = [*_KEY, "offset"]
+_PART_SCHEMA = "doc_id long, content long, offset int, words array<long>, places array<long>, open array<int>"
+
+# Each pass tries this many times more holders of a shingle than the one before, until it has tried them all.
+_HOLDER_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -77,8 +86,10 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     with scratch_tables(docs.sparkSession, "passages") as store:
         windows = store(_shared_windows(texts, rule, store))
         stretches = store(_shared_stretches(texts.join(windows.hint("shuffle_hash"), "doc_id"), rule))
-        spans = store(_verified_spans(stretches, rule))
-        spans = spans.unionByName(_hidden_repeats(stretches, spans, rule, store))
+        matches = stretches.select(*_PART, "words", F.inline("matches"))
+        spans = store(_verified_spans(matches, stretches, rule))
+        spans = spans.unionByName(store(_hidden_repeats(stretches, spans, rule, store)))
+        spans = _with_other_holders(stretches, spans, rule, store)
         span = F.struct("start", "end", "source_id", "similarity")
         cuts = materialize(spans.groupBy(F.struct(*_KEY).alias("row_key")).agg(F.collect_set(span).alias("spans")))
     no_spans = F.array().cast(cuts.schema["spans"].dataType)
@@ -122,13 +133,13 @@ def _shared_stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The parts of each text that enough shared windows cover, with a margin into which a passage may reach.
 
     A stretch has its ``words`` from position ``offset`` on, its candidate ``matches``, and the ``unanimous`` ranges in
-    which the windows of all hash functions are shared.
+    which the windows of all hash functions are shared. Its windows are at ``places`` if an earlier document has
+    their signature, and else at ``first_places``.
     """
 
     def stretches_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         place, source, anchor = (field.to_numpy() for field in batch["windows"].flatten().flatten())
-        centre = place >> 32
-        windows = np.stack((centre - (place >> 12 & 0xFFF), centre - (place & 0xFFF), source, anchor - centre))
+        windows = _paired_windows(place, source, anchor)
         bounds = arrays.offsets_of(batch["windows"].value_lengths().to_numpy())
         for row in np.flatnonzero(np.diff(bounds) >= rule.min_votes).tolist():
             own = windows[:, bounds[row] : bounds[row + 1]]
@@ -141,22 +152,34 @@ def _shared_stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
                 inside = own[:, slice(*np.searchsorted(own[0], (start, end)))]
                 unanimous = list(zip(*voted_ranges(inside[0], inside[1], rule.hash_count, rule.min_words)))
                 doc_id, content = (batch[name][row].as_py() for name in _KEY)
-                matches = list(_matches(inside[:, inside[2] != doc_id], rule))
-                yield doc_id, content, start, words[start:end], matches, unanimous
+                later, first = inside[:, inside[2] != doc_id], inside[:, inside[2] == doc_id]
+                matches = list(_matches(later, rule))
+                yield doc_id, content, start, words[start:end], matches, unanimous, later[4], first[4]
 
     schema = (
         f"doc_id long, content long, offset int, words array<long>, matches array<{_MATCH}>, "
-        f"unanimous array<struct<{_RANGE}>>"
+        f"unanimous array<struct<{_RANGE}>>, places array<long>, first_places array<long>"
     )
     stretches = arrays.map_to_rows(texts, stretches_of, schema, sized_by="text")
     return stretches.dropDuplicates([*_KEY, "offset"])
 
 
+def _starts_of(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last start position of each window."""
+    centre = place >> 32
+    return centre - (place >> 12 & 0xFFF), centre - (place & 0xFFF)
+
+
+def _paired_windows(place: np.ndarray, source: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """A column per window: its first and last start, its source, the shift to the source's centre, and its place."""
+    return np.stack((*_starts_of(place), source, anchor - (place >> 32), place))
+
+
 def _matches(windows: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
     """Ranges in which enough windows point to one source at about one offset, and the source's range for each."""
     windows = windows[:, np.lexsort((windows[3], windows[2]))]
     breaks = np.flatnonzero((windows[2, 1:] != windows[2, :-1]) | (np.diff(windows[3]) > rule.min_words)) + 1
-    for first, last, source, shift in np.split(windows, breaks, axis=1):
+    for first, last, source, shift, _ in np.split(windows, breaks, axis=1):
         if len(first) < rule.min_votes:
             continue
         starts, ends = voted_ranges(first, last, rule.min_votes, 3 * rule.min_words)
@@ -165,7 +188,7 @@ def _matches(windows: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
             yield start, end, source[0], start + shift[voters[0]], end + shift[voters[-1]]
 
 
-def _verified_spans(stretches: DataFrame, rule: PassageRule) -> DataFrame:
+def _verified_spans(matches: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
     """The spans of candidates that are similar enough to their sources. Only the words in question are compared."""
 
     def verify(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -175,7 +198,6 @@ def _verified_spans(stretches: DataFrame, rule: PassageRule) -> DataFrame:
             for start, end, similarity in similar_spans(tokens, source, shift, rule.width, rule.threshold):
                 yield doc_id, content, offset + start, offset + end + rule.shingle_words - 1, source_id, similarity
 
-    matches = stretches.select(*_KEY, "offset", "words", F.inline("matches"))
     candidates = matches.withColumn("words", _words_between("words", "offset", "start", "end"))
     sources = stretches.select("doc_id", "offset", "words").toDF("source_id", "source_offset", "source_words")
     own_start, source_start = F.greatest("start", "offset"), F.greatest("source_start", "source_offset")
@@ -220,11 +242,9 @@ def _hidden_repeats(stretches: DataFrame, spans: DataFrame, rule: PassageRule, s
             for start, end in zip(*arrays.runs(is_open)):
                 yield doc_id, content, offset + start, hashes[start:end].view(np.int64)
 
-    cuts = spans.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-    nearby = F.filter("cuts", lambda cut: (cut.end > F.col("offset")) & (cut.start < F.col("offset") + F.size("words")))
-    remainders = stretches.drop("matches").where(F.size("unanimous") > 0).join(cuts, _KEY, "left")
+    remainders = _with_cuts(stretches.select(*_PART, "words", "unanimous").where(F.size("unanimous") > 0), spans)
     schema = "doc_id long, content long, offset int, runs array<long>"
-    remainders = store(arrays.map_to_rows(remainders.withColumn("cuts", nearby), uncut_runs, schema, sized_by="words"))
+    remainders = store(arrays.map_to_rows(remainders, uncut_runs, schema, sized_by="words"))
     runs = remainders.select(*_KEY, "offset", F.posexplode("runs").alias("at", "run"))
     counts = runs.groupBy("run").agg(F.count("*").alias("count"), F.min("doc_id").alias("source_id"))
     repeated = store(counts.where("count > 1"))
@@ -238,6 +258,197 @@ def _hidden_repeats(stretches: DataFrame, spans: DataFrame, rule: PassageRule, s
     return by_source.select(*_KEY, F.inline(joined), "source_id", F.lit(1.0).alias("similarity"))
 
 
+def _with_cuts(parts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the ``cuts`` that reach into each row's ``words``; null if its document has none."""
+    cuts = spans.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    nearby = F.filter("cuts", lambda cut: (cut.end > F.col("offset")) & (cut.start < F.col("offset") + F.size("words")))
+    return parts.join(cuts.hint("shuffle_hash"), _KEY, "left").withColumn("cuts", nearby)
+
+
+def _with_other_holders(stretches: DataFrame, spans: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+    """``spans``, and those whose source is not the first holder of their signatures or not its first place.
+
+    A part stays in the search until its open words are cut or it has met every holder. In a crowd of near copies one
+    of the first few holders is a source, so the crowd is not compared pair by pair.
+    """
+    parts = store(_uncut_parts(stretches, spans, rule))
+    if parts.isEmpty():
+        return spans
+    sources = store(_distinct_stretches(stretches))
+    theirs = _with_shingles(sources.select("doc_id", "last_id", "words"), rule)
+    theirs = theirs.select(F.col("doc_id").alias("source_id"), "last_id", F.explode("shingles").alias("shingle"))
+    parts = store(_with_probes(_with_held_shingles(parts, theirs, rule, store), rule))
+    if parts.isEmpty():
+        return spans
+    holders = possible_matches(_signed_windows(sources, rule), _signed_windows(parts, rule).select("signature"))
+    anchor = F.shiftright("place", 32).alias("anchor")
+    holders = store(holders.select("signature", F.col("doc_id").alias("source_id"), anchor))
+    sizes = store(parts.select(F.inline("probes")).distinct())
+    # A document has the same relative turn for all its shingles, so that a part's probes tend to name the same ones.
+    turn = F.pmod(F.xxhash64("source_id"), F.lit(1 << 32)) / (1 << 32) * F.col("count")
+    queue = join_spread(possible_matches(theirs, sizes.select("shingle")), sizes, ["shingle"], sizes=sizes)
+    queue = store(queue.select("shingle", "source_id", turn.alias("turn")).distinct())
+    tried, limit = 0, _HOLDER_GROWTH
+    while not parts.isEmpty():
+        due = queue.where((F.col("turn") >= tried) & (F.col("turn") < limit))
+        named = join_spread(parts.select(*_PART, F.inline("probes")).drop("count"), due, ["shingle"])
+        named = store(named.where("source_id < doc_id").select(*_PART, "source_id").distinct())
+        windows = store(join_spread(named, store(_signed_windows(parts, rule)), _PART))
+        pairs = join_spread(windows, holders, ["signature", "source_id"])
+        matches = join_spread(store(_matches_of_pairs(pairs, rule)), parts.select(*_PART, "words"), _PART)
+        found = store(_new_spans(_verified_spans(matches, sources, rule), parts))
+        spans = spans.unionByName(found)
+        unfinished = parts.where(F.array_max("probes.count") > limit)
+        parts = store(_with_probes(_still_open(unfinished, found), rule))
+        parts = parts.where(F.array_max("probes.count") > limit)
+        tried, limit = limit, limit * _HOLDER_GROWTH
+    return spans
+
+
+def _distinct_stretches(stretches: DataFrame) -> DataFrame:
+    """Of equal stretches the earliest, with the ``places`` of all its windows and the ``last_id`` that has it."""
+    whole = F.struct(*_PART, "words", F.concat("places", "first_places").alias("places"))
+    earliest, last_id = F.min_by(whole, "doc_id").alias("earliest"), F.max("doc_id").alias("last_id")
+    return stretches.groupBy(F.xxhash64("words")).agg(earliest, last_id).select("earliest.*", "last_id")
+
+
+def _places_over(places: np.ndarray, positions: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The windows in one of whose shortest passages lies any of the ascending word ``positions``."""
+    first, last = _starts_of(places)
+    return places[np.searchsorted(positions, first) < np.searchsorted(positions, last + rule.min_words)]
+
+
+def _uncut_parts(stretches: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
+    """The parts of stretches where enough windows with an earlier holder lie over uncut words, which are ``open``."""
+
+    def parts_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        rows = zip(*(batch[name].to_pylist() for name in (*_PART, "cuts")), batch["words"], batch["places"])
+        for doc_id, content, offset, cuts, words, places in rows:
+            is_open = np.ones(len(words), bool)
+            for cut in cuts or []:
+                is_open[max(cut["start"] - offset, 0) : cut["end"] - offset] = False
+            uncut = offset + np.flatnonzero(is_open).astype(np.int32)
+            places = _places_over(places.values.to_numpy(), uncut, rule)
+            first, last = _starts_of(places)
+            starts, ends = voted_ranges(first, last, rule.min_votes, 3 * rule.min_words)
+            for start, end in zip(np.maximum(starts - rule.min_words, offset), ends - rule.min_words):
+                own, inside = words.values.to_numpy()[start - offset : end - offset], (start <= first) & (first < end)
+                yield doc_id, content, start, own, places[inside], uncut[(start <= uncut) & (uncut < end)]
+
+    rows = _with_cuts(stretches.select(*_PART, "words", "places").where(F.size("places") >= rule.min_votes), spans)
+    start, end = F.col("offset"), F.col("offset") + F.size("words")
+    is_all_cut = F.exists("cuts", lambda cut: (cut.start <= start) & (cut.end >= end)).eqNullSafe(True)
+    return arrays.map_to_rows(rows.where(~is_all_cut), parts_of, _PART_SCHEMA, sized_by="words")
+
+
+def _with_held_shingles(parts: DataFrame, theirs: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+    """Add the shingles ``held`` by earlier documents, with their counts. Parts where they span no passage go."""
+    own = _with_shingles(parts.select(*_PART, "words"), rule)
+    own = own.select(*_PART, F.posexplode("shingles").alias("at", "shingle"))
+    summary = F.min("source_id").alias("source_id"), F.max("last_id").alias("last_id"), F.count("*").alias("count")
+    counts = possible_matches(theirs, own.select("shingle")).groupBy("shingle").agg(*summary)
+    repeated = store(counts.where("source_id < last_id").drop("last_id"))
+    own = possible_matches(own, repeated.select("shingle"))
+    later = join_spread(own, repeated, ["shingle"], sizes=repeated.select("shingle", "count"))
+    held = later.where("doc_id > source_id").groupBy(*_PART).agg(F.collect_list(F.struct("at", "count")).alias("held"))
+    held = held.where(F.array_max("held.at") - F.array_min("held.at") + 1 >= rule.width)
+    return parts.join(held.hint("shuffle_hash"), _PART)
+
+
+def _possible_words(tokens: np.ndarray, held: np.ndarray, positions: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The word ``positions`` that might be cut for a source which has only the shingles ``tokens[held]``."""
+    is_possible = np.zeros(len(tokens) + rule.shingle_words, bool)
+    for start, end in possible_spans(tokens, np.sort(held), rule.width, rule.threshold):
+        is_possible[start : end + rule.shingle_words - 1] = True
+    return positions[is_possible[positions]]
+
+
+def _probes(tokens: np.ndarray, held: np.ndarray, counts: np.ndarray, uncut: np.ndarray, rule: PassageRule) -> list:
+    """The rarest shingles with their counts, so many that a source with none of them can cut no ``uncut`` word."""
+    order = np.lexsort((tokens[held], counts))
+    held, counts = held[order], counts[order]
+    shingles = tokens[held].view(np.int64)
+    firsts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+    needed = bisect.bisect_left(firsts, True, key=lambda at: not len(_possible_words(tokens, held[at:], uncut, rule)))
+    return list(zip(shingles[firsts[:needed]].tolist(), counts[firsts[:needed]].tolist()))
+
+
+def _with_probes(parts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Leave open only the words around which enough shingles are held, and add ``probes`` of which any source has one.
+
+    This settles a frequent line, or the edge of a widely shared passage, without a comparison with each holder.
+    """
+
+    def narrow(batch: pa.RecordBatch) -> Iterator[tuple]:
+        keys = zip(*(batch[name].to_pylist() for name in _PART))
+        lists = zip(*([row.values.to_numpy() for row in batch[name]] for name in ("words", "places", "open")))
+        rows = zip(keys, lists, batch["held"], _list_shingles(batch["words"], rule.shingle_words))
+        for (doc_id, content, offset), (words, places, uncut), held, tokens in rows:
+            at, counts = (field.to_numpy() for field in held.values.flatten())
+            if len(uncut := _possible_words(tokens, at, uncut - offset, rule)):
+                part = doc_id, content, offset, words, _places_over(places, offset + uncut, rule), offset + uncut
+                yield *part, list(zip(at.tolist(), counts.tolist())), _probes(tokens, at, counts, uncut, rule)
+
+    schema = (
+        f"{_PART_SCHEMA}, held array<struct<at: int, count: long>>, probes array<struct<shingle: long, count: long>>"
+    )
+    return arrays.map_to_rows(parts, narrow, schema, sized_by="words")
+
+
+def _new_spans(spans: DataFrame, parts: DataFrame) -> DataFrame:
+    """The spans that cut an open word, each with the earliest of the sources found for it."""
+    earliest = F.min(F.struct("source_id", "similarity")).alias("source")
+    spans = spans.groupBy(*_KEY, "start", "end").agg(earliest).join(parts.select(*_KEY, "open"), _KEY)
+    is_new = F.exists("open", lambda at: (F.col("start") <= at) & (at < F.col("end")))
+    return spans.where(is_new).select(*_KEY, "start", "end", "source.*")
+
+
+def _still_open(parts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The parts in which ``spans`` leave an open word."""
+
+    def is_uncut(at: Column) -> Column:
+        return ~F.exists("cuts", lambda cut: (cut.start <= at) & (at < cut.end)).eqNullSafe(True)
+
+    left = _with_cuts(parts, spans).withColumn("open", F.filter("open", is_uncut))
+    return left.where(F.size("open") > 0).drop("cuts")
+
+
+def _with_shingles(parts: DataFrame, rule: PassageRule) -> DataFrame:
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        slices = (words[part] for words in batches for part in arrays.text_slices(words))
+        return (arrays.long_lists(_list_shingles(words, rule.shingle_words)) for words in slices)
+
+    return parts.withColumn("shingles", arrays.batch_function(shingles, "array<long>")("words"))
+
+
+def _signed_windows(parts: DataFrame, rule: PassageRule) -> DataFrame:
+    """A row per window, with a ``signature`` made of its hash function and the shingle at its centre."""
+
+    def signed(place: Column) -> Column:
+        shingle = F.get("shingles", (F.shiftright(place, 32) - F.col("offset")).cast("int"))
+        seed = F.shiftright(place, 24).bitwiseAND(0xFF)
+        return F.struct(place.alias("place"), shingle.bitwiseXOR(seed).alias("signature"))
+
+    windows = _with_shingles(parts, rule).select(*_PART, F.inline(F.transform("places", signed)))
+    return windows.where(F.col("signature").isNotNull())
+
+
+def _matches_of_pairs(pairs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The interval join of each part's windows with those of each of their holders."""
+
+    def matches_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        windows = _paired_windows(*(field.to_numpy() for field in batch["windows"].flatten().flatten()))
+        bounds = arrays.offsets_of(batch["windows"].value_lengths().to_numpy())
+        for row, part in enumerate(zip(*(batch[name].to_pylist() for name in _PART))):
+            for match in _matches(windows[:, bounds[row] : bounds[row + 1]], rule):
+                yield *part, *match
+
+    windows = F.collect_set(F.struct("place", "source_id", "anchor")).alias("windows")
+    voted = pairs.groupBy(*_PART, "source_id").agg(windows).where(F.size("windows") >= rule.min_votes)
+    schema = f"doc_id long, content long, offset int, {_MATCH_SCHEMA}"
+    return arrays.map_to_rows(voted, matches_of, schema, sized_by="windows")
+
+
 def _without_spans(text: Column, spans: Column) -> Column:
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         return (_cut(texts[part], spans[part]) for texts, spans in batches for part in arrays.text_slices(texts))
