@@ -14,11 +14,11 @@ from wordtide.llm.decontamination import QGramIndex, drop_contaminated, flag_con
 ITEM_SCHEMA = "item_id long, text string"
 
 
-def fewest_edits(passage, text):
-    letters, steps = np.array(list(text)), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for letter in passage:
-        costs = np.append(costs[0] + 1, np.minimum(costs[:-1] + (letters != letter), costs[1:] + 1))
+def fewest_edits(passages, text):
+    letters, steps = np.array(list(text))[:, None], np.arange(len(text) + 1)[:, None]
+    costs = np.zeros((len(text) + 1, len(passages)), int)
+    for letter in np.array(list(zip(*passages))):
+        costs = np.vstack((costs[0] + 1, np.minimum(costs[:-1] + (letters != letter), costs[1:] + 1)))
         costs = np.minimum.accumulate(costs - steps) + steps
     return int(costs.min())
 
@@ -27,7 +27,7 @@ def aligned_in_full(items, text, rate, width):
     found, text = [], re.sub(" +", " ", text)
     for item_id, item in items:
         spare = max(len(item) - width, 0)
-        edits = min(fewest_edits(item[at : at + width], text) for at in {*range(0, spare, width // 5), spare})
+        edits = fewest_edits([item[at : at + width] for at in range(spare + 1)], text)
         if edits <= rate * min(len(item), width):
             found.append({"item_id": item_id, "edits": edits})
     return found
@@ -57,12 +57,29 @@ def test_the_filter_loses_no_match_and_invents_none(dice, monkeypatch, rate, wid
     assert QGramIndex(items, rate, width, 32).search(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_passage_with_typos_is_found_wherever_it_begins_in_the_item(dice):
+    item = "".join(prose(dice, 60))
+    # Made-up excerpts, each corrupted on purpose by as many typos as are allowed.
+    texts = ["".join("0" if at % 10 == 5 else item[start + at] for at in range(100)) for start in range(60)]
+    found = QGramIndex([(1, item)], 0.1, 100, 32).search(pa.array(texts)).to_pylist()
+    assert found == [[{"item_id": 1, "edits": 10}]] * 60
+
+
+def test_short_excerpts_and_short_items_are_found_word_for_word(spark, dice):
+    words = prose(dice, 60, syllables=(2, 2))
+    benchmark = table(spark, [(2, "Who wrote Qué?"), (1, " ".join(words)), (3, "?!")], ITEM_SCHEMA)
+    leaks = [["so", *words[at : at + 13], "on"] for at in range(48)]
+    others = [words[:12], words[12:24], "Say: WHO wrote qué.", "who wrote quéx", "who wrote", "qué"]
+    flagged = flag_contaminated(documents(spark, enumerate(leaks + others)).coalesce(1), benchmark)
+    assert [ids for _, ids in tuples(flagged, "doc_id", "item_ids")] == [[1]] * 48 + [[], [], [2], [], [], []]
+
+
 @pytest.mark.parametrize("block_chars", [2_000_000, 250])
 def test_odd_rows(spark, dice, block_chars):
     first, second, unnamed = (" ".join(prose(dice, 30)) for _ in range(3))
     benchmark = table(spark, [(1, first), (1, first), (2, second), (None, unnamed), (3, None), (4, "ba")], ITEM_SCHEMA)
     shouted, buried = first.upper().replace(" ", "!!\n"), " ".join([*prose(dice, 100_000), second, first[:130]])
-    rows = [(1, shouted), (1, shouted), (1, "ba"), (2, buried), (None, unnamed), (3, None), (4, "")]
+    rows = [(1, shouted), (1, shouted), (1, "ba"), (1, "bace"), (2, buried), (None, unnamed), (3, None), (4, "")]
     docs = with_clashing_columns(documents(spark, rows), "edits")
     flagged = flag_contaminated(docs, benchmark, block_chars=block_chars)
     assert tuples(flagged, "doc_id", "contaminated", "item_ids", "edits") == [
@@ -70,7 +87,8 @@ def test_odd_rows(spark, dice, block_chars):
         (1, False, [], None),
         (1, True, [1], 0),
         (1, True, [1], 0),
-        (2, True, [1, 2], 0),
+        (1, True, [4], 0),
+        (2, True, [1, 2, 4], 0),
         (3, False, [], None),
         (4, False, [], None),
     ]

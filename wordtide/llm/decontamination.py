@@ -3,6 +3,7 @@
 A passage of ``m`` characters that is found with at most ``e`` edits still shares ``m + 1 - q * (e + 1)`` of its
 q-grams with the place where it is found, and those lie on ``e + 1`` neighbouring diagonals. So shared q-grams are
 counted in overlapping bands of diagonals, and only the bands that reach this bound are aligned. No match is lost.
+Shorter excerpts and short items are found word for word, by 64-bit hashes of runs of words.
 
 The benchmark is indexed in blocks of bounded size. Each block is broadcast and takes one scan of the documents.
 """
@@ -10,7 +11,6 @@ The benchmark is indexed in blocks of bounded size. Each block is broadcast and
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from unicodedata import category
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.llm import arrays
 from wordtide.llm.arrays import BYTE_MASKS, GOLDEN, distinct, list_array, map_texts, octets, offsets_of, ranges, share
 from wordtide.llm.rows import pack, row_key, unpack
 from wordtide.storage import materialize, scratch_tables
@@ -52,13 +53,15 @@ def flag_contaminated(
     passage_chars: int = 100,
     min_chars: int = 32,
     block_chars: int = 2_000_000,
+    excerpt_words: int = 13,
 ) -> DataFrame:
     """Add ``contaminated``, the sorted ``item_ids`` of ``benchmark`` that were found, and the fewest ``edits`` needed.
 
     Texts are compared in lower case, with every run of punctuation, symbols and white space as one space. An item is
-    cut into passages of ``passage_chars`` that begin every fifth of that length; a shorter item is one passage. It is
-    found if any passage occurs anywhere in a document with at most ``max_edit_rate`` edits per character, so part of
-    an item is enough. Items that are null or shorter than ``min_chars`` prove nothing and are not searched for.
+    found if a passage of ``passage_chars`` that begins anywhere in it occurs anywhere in a document with at most
+    ``max_edit_rate`` edits per character; a shorter item is one passage. It is also found, with no edits, if a document
+    has ``excerpt_words`` of its words in a row. An item shorter than ``min_chars`` is allowed no edits and must occur
+    as whole words, so one that is a common word flags every document with that word. Wordless items match nothing.
 
     Null and empty documents are clean, with no ids and null ``edits``. So are all if the benchmark is empty. A null
     ``item_id`` still contaminates but is not listed. Repeated documents each get their row; repeated items count once.
@@ -66,11 +69,13 @@ def flag_contaminated(
     """
     if not 0 <= max_edit_rate < 0.5 or not 2 <= min_chars <= passage_chars:
         raise ValueError("max_edit_rate must be in [0, 0.5) and min_chars between 2 and passage_chars")
+    if excerpt_words < 1:
+        raise ValueError("excerpt_words must be at least 1")
     spark = docs.sparkSession
     with scratch_tables(spark, "contamination") as store:
         found = []
         for block in _blocks(benchmark, block_chars):
-            shared = share(spark, QGramIndex(block, max_edit_rate, passage_chars, min_chars))
+            shared = share(spark, QGramIndex(block, max_edit_rate, passage_chars, min_chars, excerpt_words))
             matches = map_texts("text", lambda texts, index=shared: index.value.search(texts), _MATCHES_TYPE)
             found.append(store(docs.select(row_key(), matches.alias("found")).select("row_key", F.inline("found"))))
             shared.destroy()
@@ -103,20 +108,72 @@ def _folding() -> np.ndarray:
     return np.array([ord(c.upper().lower()[0]) if category(c)[0] in "LMN" else 32 for c in characters], np.uint32)
 
 
+def _hashed_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the position of each word in normalised text."""
+    data = np.frombuffer(codes.astype("<u4", copy=False).tobytes().decode("utf-32-le").encode(), np.uint8)
+    starts, ends = arrays.runs(data > 32)
+    words = arrays.Words(data, starts, ends, np.array([0, len(starts)]), np.array([0, len(data)]))
+    return arrays.word_hashes(words), arrays.runs(codes > 32)[0]
+
+
+class _WordRuns:
+    """Runs of words to be found as they are: in each of the normalised ``items``, all runs of its ``widths`` words."""
+
+    def __init__(self, items: Sequence[np.ndarray], widths: Sequence[int]):
+        by_width: dict[int, dict[int, np.ndarray]] = {}
+        for item, (codes, width) in enumerate(zip(items, widths)):
+            if width:
+                by_width.setdefault(width, {})[item] = distinct(arrays.shingle_hashes(_hashed_words(codes)[0], width))
+        self._tables = []
+        for width, runs in by_width.items():
+            hashes, item = np.concatenate(list(runs.values())), np.repeat(list(runs), list(map(len, runs.values())))
+            occupied = np.zeros(1 << min((32 * len(hashes)).bit_length(), 23), bool)
+            occupied[hashes.view(np.int64) & (len(occupied) - 1)] = True
+            order = np.argsort(hashes)
+            self._tables.append((width, occupied, hashes[order], item[order]))
+
+    def search(self, codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs of a text and an item that share a run. Text ``t`` begins at ``codes[starts[t]]``."""
+        words, positions = _hashed_words(codes)
+        for width, occupied, hashes, item in self._tables:
+            runs = arrays.shingle_hashes(words, width)
+            at = np.flatnonzero(occupied[runs.view(np.int64) & (len(occupied) - 1)])
+            text, last_text = (np.searchsorted(starts, positions[at + step], "right") - 1 for step in (0, width - 1))
+            first, end = np.searchsorted(hashes, runs[at]), np.searchsorted(hashes, runs[at], "right")
+            found = np.stack((text, first, end - first))[:, (text == last_text) & (first < end)]
+            text, first, counts = np.unique(found, axis=1)
+            yield from zip(np.repeat(text, counts).tolist(), item[ranges(first, counts)].tolist())
+
+
 class QGramIndex:
-    """The q-grams of a block of benchmark items, and the search for the items' passages in documents."""
+    """The q-grams of a block of benchmark items, and the search for the items' passages in documents.
+
+    Items shorter than ``min_chars`` are searched word for word, and so are all runs of ``excerpt_words`` if given.
+    """
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], max_edit_rate: float, passage: int, min_chars: int):
+    def __init__(
+        self,
+        items: Sequence[tuple[int | None, str]],
+        max_edit_rate: float,
+        passage: int,
+        min_chars: int,
+        excerpt_words: int = 0,
+    ):
         self._folding = _folding()
         normalised = ((item_id, self._normalise([text], 0)[0]) for item_id, text in items)
         trimmed = ((item_id, np.trim_zeros(codes ^ 32) ^ 32) for item_id, codes in normalised)
-        items = [(item_id, codes) for item_id, codes in trimmed if len(codes) >= min_chars]
+        # Short items come last, so that the others have the same numbers in both searches.
+        items = sorted((item for item in trimmed if len(item[1])), key=lambda item: len(item[1]) < min_chars)
         self._item_ids = pa.array([item_id for item_id, _ in items], pa.int64())
+        short = [int((codes == 32).sum()) + 1 for _, codes in items if len(codes) < min_chars]
+        widths = [excerpt_words] * (len(items) - len(short)) + [min(words, excerpt_words or words) for words in short]
+        self._word_runs = _WordRuns([codes for _, codes in items], widths)
+
+        items = items[: len(items) - len(short)]
         self._lengths = np.array([len(codes) for _, codes in items], np.int64)
         self._starts = offsets_of(self._lengths)
         self._codes = np.concatenate([*(codes for _, codes in items), np.zeros(passage, np.uint32)])
 
-        self._stride = math.ceil(passage / 5)
         self._widths = np.minimum(self._lengths, passage)
         self._budgets = np.floor(self._widths * max_edit_rate + 1e-9).astype(np.int64)
         self._q = int((self._widths // (self._budgets + 1)).min(initial=_MAX_Q))
@@ -138,9 +195,10 @@ class QGramIndex:
         """For each text, the ``item_id`` of every item in it and the fewest ``edits`` that a passage of it needs."""
         # No alignment can afford to cross a gap that is longer than its budget.
         codes, starts = self._normalise(texts.to_pylist(), gap=(1 << self._strip_bits) + 1)
-        best: dict[tuple[int, int], int] = {}
+        best = dict.fromkeys(self._word_runs.search(codes, starts), 0)
+        verbatim = np.array([text * len(self._item_ids) + item for text, item in best], np.int64)
         for hits in self._shared_grams(codes, 0):
-            bands = self._full_bands(hits)
+            bands = self._full_bands(hits, starts, verbatim)
             for first in range(0, len(bands), _BANDS_AT_ONCE):
                 item, position, edits = self._align(codes, *bands[first : first + _BANDS_AT_ONCE].T)
                 text = np.searchsorted(starts, position, "right") - 1
@@ -201,21 +259,32 @@ class QGramIndex:
         cells, offset = np.divmod(packed, 1 << offset_bits)
         return _Hits(*np.divmod(cells, 1 << strip_bits), offset)
 
-    def _full_bands(self, hits: _Hits) -> np.ndarray:
-        """Rows of item, passage offset and first strip, for the bands in which a passage meets the q-gram bound."""
-        width, spare = self._widths[hits.item], (self._lengths - self._widths)[hits.item]
-        # The last passage of an item ends with the item, so it may begin off the stride.
-        first = np.maximum(-((width - self._q - hits.offset) // self._stride), 0)
-        last = np.where(hits.offset >= spare, -(-spare // self._stride), hits.offset // self._stride)
-        counts = np.maximum(last - first + 1, 0)
-        hit = np.repeat(np.arange(len(counts)), counts)
-        passage = self._starts[hits.item[hit]] + np.minimum(ranges(first, counts) * self._stride, spare[hit])
-        strip = hits.strip[hit]
-        places = np.concatenate((strip, strip - 1)) * len(self._codes) + np.tile(passage, 2)
-        places, shared = np.unique(places, return_counts=True)
-        strip, passage = np.divmod(places, len(self._codes))
-        item = np.searchsorted(self._starts, passage, "right") - 1
-        return np.column_stack((item, passage - self._starts[item], strip))[shared >= self._needed[item]]
+    def _full_bands(self, hits: _Hits, starts: np.ndarray, verbatim: np.ndarray) -> np.ndarray:
+        """Rows of item, passage offset and first strip, for the bands in which a passage meets the q-gram bound.
+
+        No alignment can improve on the ``verbatim`` pairs of text and item, so bands within such a text are left out.
+        """
+        item, offset = np.tile(hits.item, 2), np.tile(hits.offset, 2)
+        strip = np.concatenate((hits.strip, hits.strip - 1))
+        ordered = np.stack((item, strip, offset))[:, np.lexsort((offset, strip, item))]
+        # The bound counts a passage's own q-grams, so one that a repetitive text has on many diagonals counts once.
+        item, strip, offset = ordered[:, np.diff(ordered, prepend=-1).any(axis=0)]
+        # A passage meets the bound if it holds a hit and the one that comes ``needed - 1`` places later in the band.
+        far = np.arange(len(item)) + self._needed[item] - 1
+        near = np.flatnonzero(far < len(item))
+        near = near[(item[near] == item[far[near]]) & (strip[near] == strip[far[near]])]
+        item, strip, width = item[near], strip[near], self._widths[item[near]]
+        first = np.maximum(offset[far[near]] + self._q - width, 0)
+        last = np.minimum(offset[near], self._lengths[item] - width)
+        follows = np.flatnonzero((item[1:] == item[:-1]) & (strip[1:] == strip[:-1])) + 1
+        first[follows] = np.maximum(first[follows], last[follows - 1] + 1)
+
+        middle = (strip << self._strip_bits) - self._longest + width // 2
+        reach = middle + first, middle + last + (2 << self._strip_bits)
+        text, last_text = np.searchsorted(starts, reach, "right") - 1
+        is_settled = (text == last_text) & np.isin(text * len(self._item_ids) + item, verbatim)
+        counts = np.where(is_settled, 0, np.maximum(last - first + 1, 0))
+        return np.column_stack((np.repeat(item, counts), ranges(first, counts), np.repeat(strip, counts)))
 
     def _align(self, codes: np.ndarray, item: np.ndarray, offset: np.ndarray, strip: np.ndarray) -> tuple:
         """Align passages within their bands, all at once. Gives item, a position in the text and edits per match."""
