@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_own_columns_survive, documents, edited, prose, with_clashing_columns, words_of
+from wordtide import storage
 from wordtide.llm import repeated_passages
 from wordtide.llm.arrays import offsets_of
-from wordtide.llm.compact_windows import compact_windows, possible_spans, similar_spans, voted_ranges
+from wordtide.llm.compact_windows import TokenIndex, compact_windows, possible_spans, similar_spans, voted_ranges
 from wordtide.llm.repeated_passages import PassageRule, cut_repeated_passages
 
 
@@ -114,6 +115,64 @@ def test_no_similar_span_is_ruled_out_beforehand(own, source, width, threshold):
         assert any(low <= start and end <= high for low, high in possible)
 
 
+def plain_spans(own, source, shift, width, threshold):
+    """The rule of ``similar_spans`` on lists and sets."""
+
+    def nearest(values, value, aim):
+        return min((at for at, other in enumerate(values) if other == value), key=lambda at: abs(at - aim))
+
+    def search(shared):
+        if not shared or shared[-1] + 1 - shared[0] < width:
+            return []
+        start, end = shared[0], shared[-1] + 1
+        breaks = [at for at in range(1, len(shared)) if shared[at] > shared[at - 1] + 1]
+        gaps = [shared[at] - shared[at - 1] - 1 for at in breaks]
+        low = nearest(source, own[start], start + shift)
+        one, other = set(own[start:end]), set(source[low : nearest(source, own[end - 1], low + end - start - 1) + 1])
+        if max(gaps, default=0) <= width // 2 and len(one & other) / len(one | other) >= threshold:
+            return [(start, end, len(one & other) / len(one | other))]
+        cut = breaks[nearest(gaps, max(gaps), len(gaps) // 2)] if gaps else None
+        return search(shared[:cut]) + search(shared[cut:]) if gaps else []
+
+    return search([at for at, token in enumerate(own) if token in source])
+
+
+@pytest.mark.parametrize(("vocabulary", "width", "threshold"), [(3, 2, 1), (12, 4, 0.5), (40, 6, 0.8), (500, 9, 0.8)])
+def test_pairs_verified_together_give_what_each_gives_alone(dice, vocabulary, width, threshold):
+    original = [dice.randrange(vocabulary) for _ in range(80)]
+    tokens = [dice.randrange(vocabulary) if dice.random() < 0.1 else token for token in original * 6]
+    pairs, expected = [], []
+    for number in range(300):
+        own, source = (80 * text for text in dice.sample(range(6), 2))
+        start, end, low, high = (text + edge + dice.randrange(31) for text in (own, source) for edge in (0, 50))
+        shift = dice.randint(-40, 40)
+        pairs.append((start, end, low, high, low - start + shift))
+        spans = plain_spans(tokens[start:end], tokens[low:high], shift, width, threshold)
+        expected += [(number, start + first, start + after, similarity) for first, after, similarity in spans]
+    index = TokenIndex(np.array(tokens), np.arange(7) * 80)
+    for is_wanted in (np.ones(480, bool), np.arange(480) % 37 == 0):
+        found = index.similar_spans(np.array(pairs).T, width, threshold, is_wanted)
+        wanted = [span for span in expected if is_wanted[span[1] : span[2]].any()]
+        assert wanted and sorted(span for columns in found for span in zip(*columns)) == wanted
+
+
+def test_a_crowd_of_near_copies_is_searched_in_blocks_whose_size_changes_nothing(spark, dice, monkeypatch):
+    def counted(rows, path, materialize=storage.materialize):
+        sizes.append((table := materialize(rows, path)).count())
+        return table
+
+    # A made-up text, changed on purpose so often that its copies are close to the threshold.
+    original, sizes = prose(dice, 300), []
+    crowd = documents(spark, [(number, edited(dice, original, 7)) for number in range(150)])
+    monkeypatch.setattr(storage, "materialize", counted)
+    rows = cut_repeated_passages(crowd).orderBy("doc_id").collect()
+    assert max(sizes) <= 150 * 300
+    monkeypatch.setattr(repeated_passages, "_BLOCK_WORD_BITS", 12)
+    monkeypatch.setattr(repeated_passages, "_WORDS_PER_PIECE", 5000)
+    monkeypatch.setattr(repeated_passages, "_WINDOW_PAIRS_PER_SLICE", 500)
+    assert cut_repeated_passages(crowd).orderBy("doc_id").collect() == rows
+
+
 def test_odd_rows(spark, dice):
     passage, other = " ".join(prose(dice, 60)), " ".join(edited(dice, prose(dice, 60), 60))
     rows = [(1, passage), (1, passage), (2, f" é\r\n{passage}\n\n ü "), (3, passage), (3, passage), (3, other)]

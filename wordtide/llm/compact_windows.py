@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wordtide.llm.arrays import GOLDEN, distinct, mix, runs
+from wordtide.llm.arrays import GOLDEN, mix, offsets_of, ranges, runs, slices
 
 # An odd number and its inverse modulo 2**32. They scramble positions to settle ties, which keeps the tree of
 # a repetitive text as shallow as any other.
@@ -20,6 +20,9 @@ _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 _LOW_HALF = (1 << 32) - 1
 
+# Pairs are verified together until their own ranges hold about this many tokens.
+_TOKENS_PER_SLICE = 1 << 17
+
 
 class Windows(NamedTuple):
     """The subsequences of ``width`` tokens that start at ``first`` to ``last`` have the min-hash at ``centre``."""
@@ -66,6 +69,116 @@ def voted_ranges(first: np.ndarray, last: np.ndarray, votes: int, width: int) ->
     return starts[is_apart[:-1]], ends[is_apart[1:]]
 
 
+def voted_ranges_by_group(
+    group: np.ndarray, first: np.ndarray, last: np.ndarray, votes: int, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`voted_ranges` within each numbered ``group``: the group, start and end of every range, in that order."""
+    starts, ends = voted_ranges(group << 32 | first, group << 32 | last, votes, width)
+    return starts >> 32, starts & _LOW_HALF, ends & _LOW_HALF
+
+
+class TokenIndex:
+    """Texts laid end to end, text ``t`` from ``bounds[t]`` on, in which many pairs of ranges are compared at once."""
+
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray):
+        self._bounds = bounds
+        self._ids = np.unique(tokens, return_inverse=True)[1]
+        keys = np.sort(self._ids << 32 | np.arange(len(tokens)))
+        self._keys = np.concatenate(([-1], keys, [1 << 62]))
+        # Where each token occurred last before; negative if nowhere.
+        self._previous = np.empty(len(tokens), np.int64)
+        self._previous[keys & _LOW_HALF] = self._keys[:-2] - (keys >> 32 << 32)
+        self._new_before = offsets_of(self._previous < np.repeat(bounds[:-1], np.diff(bounds)))
+
+    def similar_spans(
+        self, pairs: np.ndarray, width: int, threshold: float, is_wanted: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Arrays of the pair, start, end and similarity of what :func:`similar_spans` finds in each of the ``pairs``.
+
+        A pair is a column: the start and end of its own range, those of a range within one source text, and the shift
+        from the one to the other. With ``is_wanted``, only the spans that hold such a token are looked for.
+        """
+        wanted_before = np.arange(len(self._ids) + 1) if is_wanted is None else offsets_of(is_wanted)
+        numbers = np.flatnonzero(pairs[1] - pairs[0] >= width)
+        numbers = numbers[np.argsort(pairs[2, numbers])]
+        for part in slices((pairs[1] - pairs[0])[numbers], _TOKENS_PER_SLICE):
+            for pair, *span in self._spans(pairs[:, numbers[part]], width, threshold, wanted_before):
+                yield numbers[part][pair], *span
+
+    def _spans(self, pairs: np.ndarray, width: int, threshold: float, wanted_before: np.ndarray) -> Iterator[tuple]:
+        """Each step judges the spans from run ``low`` to run ``high`` of shared tokens, and halves those that fail."""
+        # An unshared token after each range keeps the runs of different pairs apart.
+        sizes = pairs[1] - pairs[0] + 1
+        offsets, at = offsets_of(sizes), ranges(pairs[0], sizes)
+        ids = self._ids.take(at, mode="clip")
+        seen = self._places_in_sources(ids, offsets, pairs[2])
+        seen[offsets[1:] - 1] = -1
+        starts, ends = runs(self._occur(ids, seen, np.repeat(pairs[2], sizes), np.repeat(pairs[3], sizes)))
+        gaps, shared_before = starts[1:] - ends[:-1], offsets_of(ends - starts)
+        edges = np.searchsorted(starts, offsets)
+        pending = np.stack((np.arange(len(sizes)), edges[:-1], edges[1:] - 1))[:, np.diff(edges) > 0]
+        while pending.size:
+            start, end = at[starts[pending[1]]], at[ends[pending[2]]]
+            is_open = (end - start >= width) & (wanted_before[end] > wanted_before[start])
+            (pair, low, high), start, end = pending[:, is_open], start[is_open], end[is_open]
+            longest, cut = _longest_gaps(gaps, low, high)
+            *source, shift = pairs[2:, pair]
+            source_start = self._nearest(start, start + shift, *source)
+            source_end = np.maximum(self._nearest(end - 1, source_start + end - start - 1, *source) + 1, source_start)
+            # Running sums bound the similarity from above, so that only promising spans are counted token by token.
+            most_shared, new = shared_before[high + 1] - shared_before[low], self._new_before
+            least_union = new[end] - new[start] + new[source_end] - new[source_start] - most_shared
+            tried = (longest <= width // 2) & (most_shared + 1e-6 >= threshold * least_union)
+            inside = ranges(starts[low[tried]], (end - start)[tried])
+            similarity = np.zeros(len(pair))
+            similarity[tried] = self._jaccard(seen[inside], *np.stack((start, end, source_start, source_end))[:, tried])
+            is_similar = similarity >= threshold
+            if is_similar.any():
+                yield pair[is_similar], start[is_similar], end[is_similar], similarity[is_similar]
+            is_split = ~is_similar & (low < high)
+            pending = np.hstack([np.stack(half)[:, is_split] for half in ((pair, low, cut), (pair, cut + 1, high))])
+
+    def _places_in_sources(self, ids: np.ndarray, offsets: np.ndarray, source_starts: np.ndarray) -> np.ndarray:
+        """For the tokens of each pair, some place in the whole text of its source that has them, or -1."""
+        text = np.searchsorted(self._bounds, source_starts, "right") - 1
+        firsts = np.flatnonzero(np.diff(text, prepend=-1))
+        cuts = [*offsets[firsts].tolist(), len(ids)]
+        places, table = np.empty(len(ids), np.int64), np.full(len(self._ids), -1)
+        for number, start, end in zip(text[firsts].tolist(), cuts, cuts[1:]):
+            low, high = self._bounds[number : number + 2].tolist()
+            table[self._ids[low:high]] = np.arange(low, high)
+            places[start:end] = table[ids[start:end]]
+            table[self._ids[low:high]] = -1
+        return places
+
+    def _occur(self, ids: np.ndarray, seen: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Whether each token occurs from ``low`` to before ``high``. Only one ``seen`` elsewhere needs a search."""
+        is_inside = (seen >= low) & (seen < high)
+        unsure = np.flatnonzero(~is_inside & (seen >= 0))
+        base = ids[unsure] << 32
+        is_inside[unsure] = self._keys[np.searchsorted(self._keys, base + low[unsure])] < base + high[unsure]
+        return is_inside
+
+    def _nearest(self, at: np.ndarray, aim: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The place closest to ``aim``, from ``low`` to before ``high``, that has the same token as ``at``."""
+        base, aim = self._ids[at] << 32, np.clip(aim, low, high - 1)
+        following = np.searchsorted(self._keys, base + aim)
+        left, right = self._keys[following - 1] - base, self._keys[following] - base
+        return np.where((left >= low) & ((right >= high) | (aim - left <= right - aim)), left, right)
+
+    def _jaccard(
+        self, seen: np.ndarray, start: np.ndarray, end: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
+        """The similarity of the tokens from ``start`` to before ``end`` and those from ``low`` to before ``high``."""
+        sizes, other_sizes = end - start, high - low
+        own = ranges(start, sizes)
+        is_new = self._previous[own] < np.repeat(start, sizes)
+        is_new_in_other = self._previous[ranges(low, other_sizes)] < np.repeat(low, other_sizes)
+        is_shared = self._occur(self._ids[own], seen, np.repeat(low, sizes), np.repeat(high, sizes))
+        shared = _counts(is_new & is_shared, sizes)
+        return shared / (_counts(is_new, sizes) + _counts(is_new_in_other, other_sizes) - shared)
+
+
 def similar_spans(
     own: np.ndarray, source: np.ndarray, shift: int, width: int, threshold: float
 ) -> Iterator[tuple[int, int, float]]:
@@ -74,26 +187,10 @@ def similar_spans(
     ``own[i]`` is expected near ``source[i + shift]``. A span begins and ends with a shared token. One that falls short
     of ``threshold``, or that holds half a width of new tokens in a row, is cut at its longest such stretch.
     """
-    known = distinct(source)
-    starts, ends = runs(known[np.searchsorted(known, own) % len(known)] == own)
-    gaps = starts[1:] - ends[:-1]
-    pending = [(0, len(starts) - 1)] if len(starts) else []
-    while pending:
-        low, high = pending.pop()
-        start, end = int(starts[low]), int(ends[high])
-        if end - start < width:
-            continue
-        longest = gaps[low:high].max(initial=0)
-        if longest <= width // 2:
-            source_start = _nearest(source, own[start], start + shift)
-            source_end = _nearest(source, own[end - 1], source_start + end - start - 1) + 1
-            similarity = _jaccard(own[start:end], source[source_start:source_end])
-            if similarity >= threshold:
-                yield start, end, similarity
-                continue
-        if low < high:
-            cut = low + _nearest(gaps[low:high], longest, (high - low) // 2)
-            pending += [(cut + 1, high), (low, cut)]
+    _, middle, end = bounds = offsets_of([len(own), len(source)])
+    pair = np.array([[0, middle, middle, end, middle + shift]]).T
+    found = TokenIndex(np.concatenate((own, source)), bounds).similar_spans(pair, width, threshold)
+    yield from sorted(span for _, *spans in found for span in zip(*(column.tolist() for column in spans)))
 
 
 def possible_spans(own: np.ndarray, held: np.ndarray, width: int, threshold: float) -> Iterator[tuple[int, int]]:
@@ -115,12 +212,18 @@ def possible_spans(own: np.ndarray, held: np.ndarray, width: int, threshold: flo
         yield from zip(*voted_ranges(places[is_wide], places[last[is_wide]], 1, 1))
 
 
-def _nearest(values: np.ndarray, value: int, position: int) -> int:
-    places = np.flatnonzero(values == value)
-    return int(places[np.abs(places - position).argmin()])
+def _longest_gaps(gaps: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest of each ``gaps[low:high]``, or 0, and its index. Of equal ones, that nearest the middle counts."""
+    counts, middle = high - low, (low + high) // 2
+    index = ranges(low, counts)
+    away = index - np.repeat(middle, counts)
+    ranks = gaps[index] << 32 | _LOW_HALF - (2 * np.abs(away) + (away > 0))
+    best = np.full(len(low), _LOW_HALF)
+    best[counts > 0] = np.maximum.reduceat(ranks, offsets_of(counts[counts > 0])[:-1])
+    distance, is_after = np.divmod(_LOW_HALF - (best & _LOW_HALF), 2)
+    return best >> 32, middle + np.where(is_after, distance, -distance)
 
 
-def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
-    one, other = distinct(one), distinct(other)
-    union = len(distinct(np.concatenate((one, other))))
-    return (len(one) + len(other) - union) / union
+def _counts(mask: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often ``mask`` is true in consecutive groups of the given sizes."""
+    return np.diff(offsets_of(mask)[offsets_of(sizes)])

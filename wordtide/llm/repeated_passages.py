@@ -10,6 +10,7 @@
    what is left of the stretches in which every hash function found a shared signature.
 6. The windows around words that are still uncut are then paired with all earlier holders of their signatures, in all
    places, and verified in the same way. A holder is left out only if it lacks too many shingles to be a source.
+   Texts with the same holders form blocks, and a holder's words travel once to a block, not once to each text in it.
 
 Words are compared by 64-bit hashes. Every join on a key that many documents may share is spread over tasks.
 """
@@ -19,14 +20,23 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from wordtide.llm import arrays
-from wordtide.llm.compact_windows import compact_windows, possible_spans, similar_spans, voted_ranges
+from wordtide.llm.compact_windows import (
+    TokenIndex,
+    compact_windows,
+    possible_spans,
+    voted_ranges,
+    voted_ranges_by_group,
+)
 from wordtide.llm.rows import join_findings, pack, row_key, unpack
 from wordtide.operators.joins import join_spread, possible_matches
 from wordtide.storage import Store, materialize, scratch_tables
@@ -34,7 +44,6 @@ from wordtide.storage import Store, materialize, scratch_tables
 _KEY = ["doc_id", "content"]
 _RANGE = "start: int, end: int"
 _MATCH = f"struct<{_RANGE}, source_id: long, source_start: int, source_end: int>"
-_MATCH_SCHEMA = "start int, end int, source_id long, source_start int, source_end int"
 _SPAN_SCHEMA = "doc_id long, content long, start int, end int, source_id long, similarity double"
 _PART = [*_KEY, "offset"]
 _PART_SCHEMA = "doc_id long, content long, offset int, words array<long>, places array<long>, open array<int>"
@@ -42,6 +51,16 @@ _PART_SCHEMA = "doc_id long, content long, offset int, words array<long>, places
 # Each pass tries this many times more holders of a shingle than the one before, until it has tried them all.
 _HOLDER_GROWTH = 32
 
+# A block has up to 2**6 parts, so that a set of them fits in one number, and up to 2**18 words unless it has one part.
+_SLOT_BITS = 6
+_BLOCK_WORD_BITS = 18
+
+# A block meets its sources in pieces of about this many words, which different tasks work on.
+_WORDS_PER_PIECE = 1 << 17
+
+# A task joins windows for so many sources at a time that they make about this many pairs.
+_WINDOW_PAIRS_PER_SLICE = 1 << 17
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -137,31 +156,45 @@ def _shared_stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
     their signature, and else at ``first_places``.
     """
 
-    def stretches_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+    def stretches_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         place, source, anchor = (field.to_numpy() for field in batch["windows"].flatten().flatten())
-        windows = _paired_windows(place, source, anchor)
-        bounds = arrays.offsets_of(batch["windows"].value_lengths().to_numpy())
-        for row in np.flatnonzero(np.diff(bounds) >= rule.min_votes).tolist():
-            own = windows[:, bounds[row] : bounds[row + 1]]
-            starts, ends = voted_ranges(own[0], own[1], rule.min_votes, 3 * rule.min_words)
-            if not len(starts):
-                continue
-            words = arrays.word_hashes(arrays.split_words(batch["text"][row : row + 1])).view(np.int64)
-            own = own[:, np.argsort(own[0])]
-            for start, end in zip(np.maximum(starts - rule.min_words, 0).tolist(), (ends - rule.min_words).tolist()):
-                inside = own[:, slice(*np.searchsorted(own[0], (start, end)))]
-                unanimous = list(zip(*voted_ranges(inside[0], inside[1], rule.hash_count, rule.min_words)))
-                doc_id, content = (batch[name][row].as_py() for name in _KEY)
-                later, first = inside[:, inside[2] != doc_id], inside[:, inside[2] == doc_id]
-                matches = list(_matches(later, rule))
-                yield doc_id, content, start, words[start:end], matches, unanimous, later[4], first[4]
+        row, (first, last) = _owners(batch["windows"]), _starts_of(place)
+        owner, start, end = voted_ranges_by_group(row, first, last, rule.min_votes, 3 * rule.min_words)
+        if not len(owner):
+            return {}
+        start, end = np.maximum(start - rule.min_words, 0), end - rule.min_words
+        inside, stretch = _overlaps(row, first, first, owner, start, end - 1)
+        place, source, anchor, first, last = (values[inside] for values in (place, source, anchor, first, last))
+        rows, text = np.unique(owner, return_inverse=True)
+        words = arrays.split_words(batch["text"].take(rows))
+        sizes = np.minimum(end, np.diff(words.offsets)[text]) - start
+        hashes = arrays.word_hashes(words).view(np.int64)[arrays.ranges(words.offsets[text] + start, sizes)]
+        is_later = source != batch["doc_id"].to_numpy()[owner[stretch]]
+        matches = _matches(*(values[is_later] for values in (stretch, source, place, anchor)), rule)
+        agreed, *unanimous = voted_ranges_by_group(stretch, first, last, rule.hash_count, rule.min_words)
+
+        def lists(owners: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+            return arrays.list_array(values, np.searchsorted(owners, np.arange(len(owner) + 1)))
+
+        return {name: batch[name].take(owner) for name in _KEY} | {
+            "offset": start,
+            "words": arrays.list_array(hashes, arrays.offsets_of(sizes)),
+            "matches": lists(matches.part, pa.StructArray.from_arrays(matches[1:], matches._fields[1:])),
+            "unanimous": lists(agreed, pa.StructArray.from_arrays(unanimous, ["start", "end"])),
+            "places": lists(stretch[is_later], place[is_later]),
+            "first_places": lists(stretch[~is_later], place[~is_later]),
+        }
+
+    def emit_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = map(stretches_of, arrays.small_batches(batches))
+        return (pa.record_batch(columns).cast(fields) for columns in found if columns)
 
     schema = (
         f"doc_id long, content long, offset int, words array<long>, matches array<{_MATCH}>, "
         f"unanimous array<struct<{_RANGE}>>, places array<long>, first_places array<long>"
     )
-    stretches = arrays.map_to_rows(texts, stretches_of, schema, sized_by="text")
-    return stretches.dropDuplicates([*_KEY, "offset"])
+    fields = to_arrow_schema(DataType.fromDDL(schema))
+    return texts.mapInArrow(emit_stretches, schema).dropDuplicates(_PART)
 
 
 def _starts_of(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,34 +203,77 @@ def _starts_of(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return centre - (place >> 12 & 0xFFF), centre - (place & 0xFFF)
 
 
-def _paired_windows(place: np.ndarray, source: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """A column per window: its first and last start, its source, the shift to the source's centre, and its place."""
-    return np.stack((*_starts_of(place), source, anchor - (place >> 32), place))
+def _owners(lists: pa.Array) -> np.ndarray:
+    """The row of each element in a column of lists."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def _overlaps(
+    group: np.ndarray, first: np.ndarray, last: np.ndarray, owner: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each interval that touches one of its group's ascending ranges ``low`` to ``high``, and the range, by range."""
+    found = np.searchsorted(owner << 32 | low, group << 32 | last, "right") - 1
+    inside = np.flatnonzero(group << 32 | first <= np.append(owner << 32 | high, -1)[found])
+    inside = inside[np.argsort(found[inside], kind="stable")]
+    return inside, found[inside]
+
+
+class _Matches(NamedTuple):
+    part: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    source_id: np.ndarray
+    source_start: np.ndarray
+    source_end: np.ndarray
 
 
-def _matches(windows: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
-    """Ranges in which enough windows point to one source at about one offset, and the source's range for each."""
-    windows = windows[:, np.lexsort((windows[3], windows[2]))]
-    breaks = np.flatnonzero((windows[2, 1:] != windows[2, :-1]) | (np.diff(windows[3]) > rule.min_words)) + 1
-    for first, last, source, shift, _ in np.split(windows, breaks, axis=1):
-        if len(first) < rule.min_votes:
-            continue
-        starts, ends = voted_ranges(first, last, rule.min_votes, 3 * rule.min_words)
-        for start, end in zip((starts - rule.min_words).tolist(), (ends - rule.min_words).tolist()):
-            voters = np.flatnonzero((last >= start + rule.min_words) & (first <= end - 2 * rule.min_words))
-            yield start, end, source[0], start + shift[voters[0]], end + shift[voters[-1]]
+def _matches(
+    part: np.ndarray, source: np.ndarray, place: np.ndarray, anchor: np.ndarray, rule: PassageRule
+) -> _Matches:
+    """Ranges in which enough windows of a part point to one source at about one offset, and the source's ranges."""
+    shift = anchor - (place >> 32)
+    order = np.lexsort((shift, source, part))
+    part, source, shift, (first, last) = part[order], source[order], shift[order], _starts_of(place[order])
+    is_apart = np.ones(len(order), bool)
+    is_apart[1:] = (part[1:] != part[:-1]) | (source[1:] != source[:-1]) | (np.diff(shift) > rule.min_words)
+    group, margin = np.cumsum(is_apart), 3 * rule.min_words
+    owner, start, end = voted_ranges_by_group(group, first, last, rule.min_votes, margin)
+    voters, voted = _overlaps(group, first, last, owner, start, end - margin)
+    edges = np.searchsorted(voted, np.arange(len(owner) + 1))
+    least, most = voters[edges[:-1]], voters[edges[1:] - 1]
+    start, end = start - rule.min_words, end - rule.min_words
+    return _Matches(part[least], start, end, source[least], start + shift[least], end + shift[most])
+
+
+def _indexed(words: pa.Array, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, TokenIndex]:
+    """Lists of words end to end: the shingle that begins at each word, where each list begins, and their index."""
+    hashes = np.append(words.flatten().to_numpy().view(np.uint64), np.zeros(rule.shingle_words - 1, np.uint64))
+    tokens = arrays.shingle_hashes(hashes, rule.shingle_words)
+    bounds = arrays.offsets_of(words.value_lengths().to_numpy())
+    return tokens.view(np.int64), bounds, TokenIndex(tokens, bounds)
+
+
+def _span_rows(
+    parts: pa.RecordBatch, start: np.ndarray, end: np.ndarray, source_id: np.ndarray, similarity: np.ndarray
+) -> pa.RecordBatch:
+    columns = {"start": start.astype(np.int32), "end": end.astype(np.int32), "source_id": source_id}
+    return pa.record_batch({name: parts[name] for name in _KEY} | columns | {"similarity": similarity})
 
 
 def _verified_spans(matches: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
     """The spans of candidates that are similar enough to their sources. Only the words in question are compared."""
 
-    def verify(batch: pa.RecordBatch) -> Iterator[tuple]:
-        own, theirs = (_list_shingles(batch[name], rule.shingle_words) for name in ("words", "source_words"))
-        places = zip(*(batch[name].to_pylist() for name in (*_KEY, "start", "source_id", "shift")))
-        for (doc_id, content, offset, source_id, shift), tokens, source in zip(places, own, theirs):
-            for start, end, similarity in similar_spans(tokens, source, shift, rule.width, rule.threshold):
-                yield doc_id, content, offset + start, offset + end + rule.shingle_words - 1, source_id, similarity
-
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches, "words"):
+            _, bounds, index = _indexed(pa.concat_arrays([batch["words"], batch["source_words"]]), rule)
+            (low, source_low), (high, source_high) = np.split(bounds[:-1], 2), np.split(bounds[1:] - overhang, 2)
+            offset, source_id, shift = (batch[name].to_numpy() for name in ("start", "source_id", "shift"))
+            ranges = np.stack((low, high, source_low, source_high, source_low - low + shift))
+            for row, start, end, similarity in index.similar_spans(ranges, rule.width, rule.threshold):
+                keys, origin = batch.select(_KEY).take(row), (low - offset)[row]
+                yield _span_rows(keys, start - origin, end - origin + overhang, source_id[row], similarity)
+
+    overhang = rule.shingle_words - 1
     candidates = matches.withColumn("words", _words_between("words", "offset", "start", "end"))
     sources = stretches.select("doc_id", "offset", "words").toDF("source_id", "source_offset", "source_words")
     own_start, source_start = F.greatest("start", "offset"), F.greatest("source_start", "source_offset")
@@ -214,7 +290,7 @@ def _verified_spans(matches: DataFrame, stretches: DataFrame, rule: PassageRule)
             _words_between("source_words", "source_offset", "source_start", "source_end").alias("source_words"),
         )
     )
-    return arrays.map_to_rows(pairs, verify, _SPAN_SCHEMA, sized_by="words")
+    return pairs.mapInArrow(verify, _SPAN_SCHEMA)
 
 
 def _words_between(words: str, offset: str, start: str, end: str) -> Column:
@@ -275,28 +351,23 @@ def _with_other_holders(stretches: DataFrame, spans: DataFrame, rule: PassageRul
     if parts.isEmpty():
         return spans
     sources = store(_distinct_stretches(stretches))
-    theirs = _with_shingles(sources.select("doc_id", "last_id", "words"), rule)
-    theirs = theirs.select(F.col("doc_id").alias("source_id"), "last_id", F.explode("shingles").alias("shingle"))
+    sources = sources.withColumnRenamed("doc_id", "source_id")
+    theirs = _with_shingles(sources.select("source_id", "last_id", "words"), rule)
+    theirs = theirs.select("source_id", "last_id", F.size("words").alias("size"), "shingles")
+    theirs = theirs.select("source_id", "last_id", "size", F.explode("shingles").alias("shingle"))
     parts = store(_with_probes(_with_held_shingles(parts, theirs, rule, store), rule))
     if parts.isEmpty():
         return spans
-    holders = possible_matches(_signed_windows(sources, rule), _signed_windows(parts, rule).select("signature"))
-    anchor = F.shiftright("place", 32).alias("anchor")
-    holders = store(holders.select("signature", F.col("doc_id").alias("source_id"), anchor))
     sizes = store(parts.select(F.inline("probes")).distinct())
     # A document has the same relative turn for all its shingles, so that a part's probes tend to name the same ones.
-    turn = F.pmod(F.xxhash64("source_id"), F.lit(1 << 32)) / (1 << 32) * F.col("count")
+    turn = F.floor(F.pmod(F.xxhash64("source_id"), F.lit(1 << 32)) / (1 << 32) * F.col("count"))
     queue = join_spread(possible_matches(theirs, sizes.select("shingle")), sizes, ["shingle"], sizes=sizes)
-    queue = store(queue.select("shingle", "source_id", turn.alias("turn")).distinct())
+    queue = store(queue.select("shingle", "source_id", "size", turn.alias("turn")))
     tried, limit = 0, _HOLDER_GROWTH
     while not parts.isEmpty():
-        due = queue.where((F.col("turn") >= tried) & (F.col("turn") < limit))
-        named = join_spread(parts.select(*_PART, F.inline("probes")).drop("count"), due, ["shingle"])
-        named = store(named.where("source_id < doc_id").select(*_PART, "source_id").distinct())
-        windows = store(join_spread(named, store(_signed_windows(parts, rule)), _PART))
-        pairs = join_spread(windows, holders, ["signature", "source_id"])
-        matches = join_spread(store(_matches_of_pairs(pairs, rule)), parts.select(*_PART, "words"), _PART)
-        found = store(_new_spans(_verified_spans(matches, sources, rule), parts))
+        blocks = store(_in_blocks(parts))
+        named = store(_named_sources(blocks, queue.where((F.col("turn") >= tried) & (F.col("turn") < limit))))
+        found = store(_new_spans(blocks, named, sources, rule))
         spans = spans.unionByName(found)
         unfinished = parts.where(F.array_max("probes.count") > limit)
         parts = store(_with_probes(_still_open(unfinished, found), rule))
@@ -350,7 +421,8 @@ def _with_held_shingles(parts: DataFrame, theirs: DataFrame, rule: PassageRule,
     repeated = store(counts.where("source_id < last_id").drop("last_id"))
     own = possible_matches(own, repeated.select("shingle"))
     later = join_spread(own, repeated, ["shingle"], sizes=repeated.select("shingle", "count"))
-    held = later.where("doc_id > source_id").groupBy(*_PART).agg(F.collect_list(F.struct("at", "count")).alias("held"))
+    holding = F.collect_list(F.struct("at", "count", "source_id")).alias("held")
+    held = later.where("doc_id > source_id").groupBy(*_PART).agg(holding)
     held = held.where(F.array_max("held.at") - F.array_min("held.at") + 1 >= rule.width)
     return parts.join(held.hint("shuffle_hash"), _PART)
 
@@ -363,44 +435,152 @@ def _possible_words(tokens: np.ndarray, held: np.ndarray, positions: np.ndarray,
     return positions[is_possible[positions]]
 
 
-def _probes(tokens: np.ndarray, held: np.ndarray, counts: np.ndarray, uncut: np.ndarray, rule: PassageRule) -> list:
-    """The rarest shingles with their counts, so many that a source with none of them can cut no ``uncut`` word."""
+def _probes(
+    tokens: np.ndarray, held: np.ndarray, counts: np.ndarray, uncut: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """Which ``held`` shingles are the rarest, so many that a source with none of them can cut no ``uncut`` word."""
     order = np.lexsort((tokens[held], counts))
-    held, counts = held[order], counts[order]
-    shingles = tokens[held].view(np.int64)
+    held = held[order]
+    shingles = tokens[held]
     firsts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
     needed = bisect.bisect_left(firsts, True, key=lambda at: not len(_possible_words(tokens, held[at:], uncut, rule)))
-    return list(zip(shingles[firsts[:needed]].tolist(), counts[firsts[:needed]].tolist()))
+    return order[firsts[:needed]]
 
 
 def _with_probes(parts: DataFrame, rule: PassageRule) -> DataFrame:
     """Leave open only the words around which enough shingles are held, and add ``probes`` of which any source has one.
 
     This settles a frequent line, or the edge of a widely shared passage, without a comparison with each holder.
+    A part's ``crowd`` is the first holder of its most frequent probe.
     """
 
     def narrow(batch: pa.RecordBatch) -> Iterator[tuple]:
-        keys = zip(*(batch[name].to_pylist() for name in _PART))
-        lists = zip(*([row.values.to_numpy() for row in batch[name]] for name in ("words", "places", "open")))
-        rows = zip(keys, lists, batch["held"], _list_shingles(batch["words"], rule.shingle_words))
-        for (doc_id, content, offset), (words, places, uncut), held, tokens in rows:
-            at, counts = (field.to_numpy() for field in held.values.flatten())
+        lists = zip(*([row.values.to_numpy() for row in batch[name]] for name in ("places", "open")))
+        shingles = _list_shingles(batch["words"], rule.shingle_words)
+        rows = zip(batch["offset"].to_pylist(), lists, batch["held"], shingles)
+        for row, (offset, (places, uncut), held, tokens) in enumerate(rows):
+            at, counts, holders = (field.to_numpy() for field in held.values.flatten())
             if len(uncut := _possible_words(tokens, at, uncut - offset, rule)):
-                part = doc_id, content, offset, words, _places_over(places, offset + uncut, rule), offset + uncut
-                yield *part, list(zip(at.tolist(), counts.tolist())), _probes(tokens, at, counts, uncut, rule)
+                probes = _probes(tokens, at, counts, uncut, rule)
+                places = _places_over(places, offset + uncut, rule)
+                yield row, places, offset + uncut, tokens[at[probes]], counts[probes], holders[probes[-1]]
+
+    def emit_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches, "words"):
+            if found := list(zip(*narrow(batch))):
+                rows, places, uncut, shingles, counts, crowd = found
+                columns = {name: batch[name].take(list(rows)) for name in (*_PART, "words")}
+                columns["places"] = arrays.long_lists(places)
+                columns["open"] = pa.array(uncut, pa.list_(pa.int32()))
+                columns["held"] = batch["held"].take(list(rows))
+                columns |= {"shingle": arrays.long_lists(shingles), "count": arrays.long_lists(counts)}
+                yield pa.record_batch(columns | {"crowd": np.array(crowd)})
+
+    held_type = "array<struct<at: int, count: long, source_id: long>>"
+    schema = f"{_PART_SCHEMA}, held {held_type}, shingle array<long>, count array<long>, crowd long"
+    narrowed = parts.withColumn("held", F.col("held").cast(held_type)).mapInArrow(emit_parts, schema)
+    return narrowed.withColumn("probes", F.arrays_zip("shingle", "count")).drop("shingle", "count")
+
+
+def _in_blocks(parts: DataFrame) -> DataFrame:
+    """Give each part a ``slot`` in a ``block``, if possible among others of its crowd. Results do not depend on it."""
+    fitting = _BLOCK_WORD_BITS - F.ceil(F.log2(F.size("words")))
+    bits = F.greatest(F.least(fitting, F.lit(_SLOT_BITS)), F.lit(0)).cast("int")
+    ordered = parts.drop("held").withColumn("bits", bits).orderBy("bits", "crowd", *_PART)
+    numbered = ordered.withColumn("number", F.monotonically_increasing_id())
+    block = F.call_function("shiftright", F.col("number"), F.col("bits")) * (_SLOT_BITS + 1) + F.col("bits")
+    slot = (F.col("number") % (1 << _SLOT_BITS)).cast("int")
+    return numbered.select(*_PART, "words", "places", "open", "probes", block.alias("block"), slot.alias("slot"))
+
+
+def _named_sources(blocks: DataFrame, holders: DataFrame) -> DataFrame:
+    """A row per block and holder of one of its probes, with a bit in ``slots`` for each part that has such a probe."""
+    slots = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot"))).alias("slots")
+    probes = blocks.select("block", "slot", "doc_id", F.explode("probes.shingle").alias("shingle"))
+    probes = probes.groupBy("block", "shingle").agg(slots, F.max("doc_id").alias("last_id"))
+    named = join_spread(probes, holders, ["shingle"]).where("source_id < last_id")
+    return named.groupBy("block", "source_id").agg(F.bit_or("slots").alias("slots"), F.max("size").alias("size"))
+
+
+def _new_spans(blocks: DataFrame, named: DataFrame, sources: DataFrame, rule: PassageRule) -> DataFrame:
+    """The spans that cut an open word, each with the earliest of the ``named`` sources found for it."""
+
+    def compare(parts: pa.Table, stretches: pa.Table) -> pa.Table:
+        if not len(parts) or not len(stretches):
+            return fields.empty_table()
+        batches = (table.combine_chunks().to_batches()[0] for table in (parts, stretches.sort_by("source_id")))
+        return pa.Table.from_batches(_compare_block(*batches, rule), fields).combine_chunks()
+
+    fields = to_arrow_schema(DataType.fromDDL(_SPAN_SCHEMA))
+    sizes = named.groupBy("block").agg(F.ceil(F.sum("size") / _WORDS_PER_PIECE).alias("pieces"))
+    one_piece, every_piece = F.pmod(F.hash("source_id"), "pieces"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
+    dealt = join_spread(named, sizes, ["block"]).select("block", one_piece.alias("piece"), "source_id", "slots")
+    stretches = sources.select("source_id", "offset", "words", "places")
+    theirs = join_spread(dealt, stretches, ["source_id"], sizes=named.groupBy("source_id").count())
+    own = blocks.drop("probes").join(sizes.hint("shuffle_hash"), "block").withColumn("piece", every_piece)
+    spans = own.groupBy("block", "piece").cogroup(theirs.groupBy("block", "piece")).applyInArrow(compare, _SPAN_SCHEMA)
+    earliest = F.min(F.struct("source_id", "similarity")).alias("source")
+    return spans.groupBy(*_KEY, "start", "end").agg(earliest).select(*_KEY, "start", "end", "source.*")
 
-    schema = (
-        f"{_PART_SCHEMA}, held array<struct<at: int, count: long>>, probes array<struct<shingle: long, count: long>>"
-    )
-    return arrays.map_to_rows(parts, narrow, schema, sized_by="words")
 
+def _compare_block(parts: pa.RecordBatch, stretches: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """The spans over open words that the ``parts`` share with the ``stretches`` of their sources, sorted by source.
 
-def _new_spans(spans: DataFrame, parts: DataFrame) -> DataFrame:
-    """The spans that cut an open word, each with the earliest of the sources found for it."""
-    earliest = F.min(F.struct("source_id", "similarity")).alias("source")
-    spans = spans.groupBy(*_KEY, "start", "end").agg(earliest).join(parts.select(*_KEY, "open"), _KEY)
-    is_new = F.exists("open", lambda at: (F.col("start") <= at) & (at < F.col("end")))
-    return spans.where(is_new).select(*_KEY, "start", "end", "source.*")
+    Parts and then stretches are numbered as texts, and ``origin`` leads from a text's word positions into the index.
+    """
+    words, places, offset = (pa.concat_arrays([parts[name], stretches[name]]) for name in ("words", "places", "offset"))
+    tokens, bounds, index = _indexed(words, rule)
+    origin, overhang = bounds[:-1] - offset.to_numpy(), rule.shingle_words - 1
+    low, high = bounds[:-1], bounds[1:] - overhang
+    uncut = parts["open"].flatten().to_numpy() + origin[_owners(parts["open"])]
+    is_wanted = np.zeros(len(tokens), bool)
+    for step in range(rule.shingle_words):
+        is_wanted[np.maximum(uncut - step, 0)] = True
+    # A window's signature is made of its hash function and the shingle at its centre.
+    text, place = _owners(places), places.flatten().to_numpy()
+    centre = origin[text] + (place >> 32)
+    windows = np.stack((tokens.take(centre, mode="clip") ^ (place >> 24 & 0xFF), text, place))[:, centre < high[text]]
+    source_ids = stretches["source_id"].to_numpy()
+    for paired in _window_pairs(windows, parts, stretches):
+        matches = _matches(*paired, rule)
+        first, after = (np.searchsorted(source_ids, matches.source_id, side) for side in ("left", "right"))
+        part, start, end, source_id, source_start, source_end = np.repeat(matches, after - first, axis=1)
+        source = len(parts) + arrays.ranges(first, after - first)
+        own = np.maximum(origin[part] + start, low[part]), np.minimum(origin[part] + end - overhang, high[part])
+        source_start, source_end = origin[source] + source_start, origin[source] + source_end
+        theirs = np.maximum(source_start, low[source]), np.minimum(source_end - overhang, high[source])
+        met = np.flatnonzero(theirs[0] < theirs[1])
+        ranges = np.stack((*own, *theirs, source_start - start - origin[part]))[:, met]
+        for pair, *span, similarity in index.similar_spans(ranges, rule.width, rule.threshold, is_wanted):
+            row = part[met[pair]]
+            span = span[0] - origin[row], span[1] - origin[row] + overhang
+            yield _span_rows(parts.select(_KEY).take(row), *span, source_id[met[pair]], similarity)
+
+
+def _window_pairs(windows: np.ndarray, parts: pa.RecordBatch, stretches: pa.RecordBatch) -> Iterator[tuple]:
+    """The part, source, place and anchor of the windows with one signature, for a few whole sources at a time.
+
+    ``windows`` has a column each: signature, text and place. A part meets only the earlier sources that it named.
+    """
+    is_own = windows[1] < len(parts)
+    own, theirs = windows[:, is_own], windows[:, ~is_own]
+    signatures, part, place = own[:, np.argsort(own[0])]
+    doc_id, slot = (parts[name].to_numpy()[part] for name in ("doc_id", "slot"))
+    source_id, slots = (stretches[name].to_numpy()[theirs[1] - len(parts)] for name in ("source_id", "slots"))
+    first, after = (np.searchsorted(signatures, theirs[0], side) for side in ("left", "right"))
+    holders = np.stack((theirs[2] >> 32, first, source_id, slots, after - first))[:, first < after]
+    holders = holders[:, np.lexsort(holders[:3])]
+    # Different texts with one id may have a window in the same place, which must vote once.
+    is_new = np.ones(holders.shape[1], bool)
+    is_new[1:] = (holders[:, 1:] != holders[:, :-1]).any(axis=0)
+    anchor, first, source_id, slots, counts = holders[:, is_new]
+    edges = np.append(np.unique(source_id, return_index=True)[1], len(source_id))
+    for some in arrays.slices(np.diff(arrays.offsets_of(counts)[edges]), _WINDOW_PAIRS_PER_SLICE):
+        held = np.arange(edges[some.start], edges[some.stop])
+        one, other = arrays.ranges(first[held], counts[held]), np.repeat(held, counts[held])
+        is_named = (slots[other] >> slot[one] & 1 == 1) & (source_id[other] < doc_id[one])
+        one, other = one[is_named], other[is_named]
+        yield part[one], source_id[other], place[one], anchor[other]
 
 
 def _still_open(parts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -421,34 +601,6 @@ def _with_shingles(parts: DataFrame, rule: PassageRule) -> DataFrame:
     return parts.withColumn("shingles", arrays.batch_function(shingles, "array<long>")("words"))
 
 
-def _signed_windows(parts: DataFrame, rule: PassageRule) -> DataFrame:
-    """A row per window, with a ``signature`` made of its hash function and the shingle at its centre."""
-
-    def signed(place: Column) -> Column:
-        shingle = F.get("shingles", (F.shiftright(place, 32) - F.col("offset")).cast("int"))
-        seed = F.shiftright(place, 24).bitwiseAND(0xFF)
-        return F.struct(place.alias("place"), shingle.bitwiseXOR(seed).alias("signature"))
-
-    windows = _with_shingles(parts, rule).select(*_PART, F.inline(F.transform("places", signed)))
-    return windows.where(F.col("signature").isNotNull())
-
-
-def _matches_of_pairs(pairs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The interval join of each part's windows with those of each of their holders."""
-
-    def matches_of(batch: pa.RecordBatch) -> Iterator[tuple]:
-        windows = _paired_windows(*(field.to_numpy() for field in batch["windows"].flatten().flatten()))
-        bounds = arrays.offsets_of(batch["windows"].value_lengths().to_numpy())
-        for row, part in enumerate(zip(*(batch[name].to_pylist() for name in _PART))):
-            for match in _matches(windows[:, bounds[row] : bounds[row + 1]], rule):
-                yield *part, *match
-
-    windows = F.collect_set(F.struct("place", "source_id", "anchor")).alias("windows")
-    voted = pairs.groupBy(*_PART, "source_id").agg(windows).where(F.size("windows") >= rule.min_votes)
-    schema = f"doc_id long, content long, offset int, {_MATCH_SCHEMA}"
-    return arrays.map_to_rows(voted, matches_of, schema, sized_by="windows")
-
-
 def _without_spans(text: Column, spans: Column) -> Column:
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         return (_cut(texts[part], spans[part]) for texts, spans in batches for part in arrays.text_slices(texts))
