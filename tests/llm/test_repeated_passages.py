@@ -173,6 +173,20 @@ def test_a_crowd_of_near_copies_is_searched_in_blocks_whose_size_changes_nothing
     assert cut_repeated_passages(crowd).orderBy("doc_id").collect() == rows
 
 
+def test_the_tables_of_single_windows_and_runs_are_gone_before_the_search_ends(spark, dice, monkeypatch):
+    def noted(rows, path, materialize=storage.materialize):
+        columns[path] = set(rows.columns)
+        table = materialize(rows, path)
+        on_disk.append({name for path in columns if storage.StoredPath(spark, path).exists() for name in columns[path]})
+        return table
+
+    passage, columns, on_disk = prose(dice, 60), {}, []
+    monkeypatch.setattr(storage, "materialize", noted)
+    rows = cut_repeated_passages(documents(spark, [(1, passage), (2, passage)])).orderBy("doc_id").collect()
+    assert [row["n_cut_words"] for row in rows] == [0, 60]
+    assert {"signature", "runs"} <= set().union(*on_disk) - on_disk[-1]
+
+
 def test_odd_rows(spark, dice):
     passage, other = " ".join(prose(dice, 60)), " ".join(edited(dice, prose(dice, 60), 60))
     rows = [(1, passage), (1, passage), (2, f" é\r\n{passage}\n\n ü "), (3, passage), (3, passage), (3, other)]

@@ -39,6 +39,7 @@ from wordtide.llm.compact_windows import (
 )
 from wordtide.llm.rows import join_findings, pack, row_key, unpack
 from wordtide.operators.joins import join_spread, possible_matches
+from wordtide.settings import session_defaults
 from wordtide.storage import Store, materialize, scratch_tables
 
 _KEY = ["doc_id", "content"]
@@ -48,6 +49,9 @@ _SPAN_SCHEMA = "doc_id long, content long, start int, end int, source_id long, s
 _PART = [*_KEY, "offset"]
 _PART_SCHEMA = "doc_id long, content long, offset int, words array<long>, places array<long>, open array<int>"
 
+# Where all partitions of one side prove to be this small, a join hashes them and does not sort the other side.
+_JOIN_DEFAULTS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 # Each pass tries this many times more holders of a shingle than the one before, until it has tried them all.
 _HOLDER_GROWTH = 32
 
@@ -102,12 +106,15 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
     no place in the order; they are neither cut nor a source.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(row_key(), "text").select("row_key.*", "text")
-    with scratch_tables(docs.sparkSession, "passages") as store:
-        windows = store(_shared_windows(texts, rule, store))
+    spark = docs.sparkSession
+    with session_defaults(spark, _JOIN_DEFAULTS), scratch_tables(spark, "passages") as store:
+        with scratch_tables(spark, "windows") as briefly:
+            windows = store(_shared_windows(texts, rule, briefly))
         stretches = store(_shared_stretches(texts.join(windows.hint("shuffle_hash"), "doc_id"), rule))
         matches = stretches.select(*_PART, "words", F.inline("matches"))
         spans = store(_verified_spans(matches, stretches, rule))
-        spans = spans.unionByName(store(_hidden_repeats(stretches, spans, rule, store)))
+        with scratch_tables(spark, "runs") as briefly:
+            spans = spans.unionByName(store(_hidden_repeats(stretches, spans, rule, briefly)))
         spans = _with_other_holders(stretches, spans, rule, store)
         span = F.struct("start", "end", "source_id", "similarity")
         cuts = materialize(spans.groupBy(F.struct(*_KEY).alias("row_key")).agg(F.collect_set(span).alias("spans")))
@@ -134,17 +141,15 @@ def _shared_windows(texts: DataFrame, rule: PassageRule, store: Store) -> DataFr
 
     windows = store(texts.select("doc_id", "text").mapInArrow(emit_windows, "signature long, doc_id long, place long"))
     # Most signatures occur once. They are weeded out by an aggregation on plain numbers, which is the cheapest.
-    counts = windows.groupBy("signature").agg(F.count("*").alias("count"), F.min("doc_id").alias("source_id"))
-    repeated = store(counts.where("count > 1"))
+    summary = F.count("*").alias("count"), F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    counts = windows.groupBy("signature").agg(*summary)
+    repeated = store(counts.where("source_id < last_id").drop("last_id"))
     sizes = repeated.select("signature", "count")
-    windows = store(join_spread(windows, repeated, ["signature"], sizes=sizes))
-    sources = (
-        windows.where("doc_id = source_id")
-        .groupBy("signature")
-        .agg(F.min(F.shiftright("place", 32)).alias("anchor"), (F.count("*") < F.max("count")).alias("is_shared"))
-        .where("is_shared")
-    )
-    shared = join_spread(windows.drop("count"), sources.drop("is_shared"), ["signature"], sizes=sizes)
+    windows = possible_matches(windows, repeated.select("signature"))
+    windows = store(join_spread(windows, repeated.drop("count"), ["signature"], sizes=sizes))
+    anchor = F.min(F.shiftright("place", 32)).alias("anchor")
+    sources = windows.where("doc_id = source_id").groupBy("signature").agg(anchor)
+    shared = join_spread(windows, sources, ["signature"], sizes=sizes)
     return shared.groupBy("doc_id").agg(F.collect_set(F.struct("place", "source_id", "anchor")).alias("windows"))
 
 
@@ -276,6 +281,7 @@ def _verified_spans(matches: DataFrame, stretches: DataFrame, rule: PassageRule)
     overhang = rule.shingle_words - 1
     candidates = matches.withColumn("words", _words_between("words", "offset", "start", "end"))
     sources = stretches.select("doc_id", "offset", "words").toDF("source_id", "source_offset", "source_words")
+    sources = possible_matches(sources, matches.select("source_id"))
     own_start, source_start = F.greatest("start", "offset"), F.greatest("source_start", "source_offset")
     overlap = F.least("source_end", F.col("source_offset") + F.size("source_words")) - source_start
     pairs = (
@@ -324,6 +330,7 @@ def _hidden_repeats(stretches: DataFrame, spans: DataFrame, rule: PassageRule, s
     runs = remainders.select(*_KEY, "offset", F.posexplode("runs").alias("at", "run"))
     counts = runs.groupBy("run").agg(F.count("*").alias("count"), F.min("doc_id").alias("source_id"))
     repeated = store(counts.where("count > 1"))
+    runs = possible_matches(runs, repeated.select("run"))
     later = join_spread(runs, repeated, ["run"], sizes=repeated.select("run", "count")).where("doc_id > source_id")
     starts = F.sort_array(F.collect_set(F.col("offset") + F.col("at"))).alias("starts")
     own = F.col("starts")
@@ -355,7 +362,8 @@ def _with_other_holders(stretches: DataFrame, spans: DataFrame, rule: PassageRul
     theirs = _with_shingles(sources.select("source_id", "last_id", "words"), rule)
     theirs = theirs.select("source_id", "last_id", F.size("words").alias("size"), "shingles")
     theirs = theirs.select("source_id", "last_id", "size", F.explode("shingles").alias("shingle"))
-    parts = store(_with_probes(_with_held_shingles(parts, theirs, rule, store), rule))
+    with scratch_tables(parts.sparkSession, "shingles") as briefly:
+        parts = store(_with_probes(_with_held_shingles(parts, theirs, rule, briefly), rule))
     if parts.isEmpty():
         return spans
     sizes = store(parts.select(F.inline("probes")).distinct())
@@ -515,7 +523,7 @@ def _new_spans(blocks: DataFrame, named: DataFrame, sources: DataFrame, rule: Pa
     sizes = named.groupBy("block").agg(F.ceil(F.sum("size") / _WORDS_PER_PIECE).alias("pieces"))
     one_piece, every_piece = F.pmod(F.hash("source_id"), "pieces"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     dealt = join_spread(named, sizes, ["block"]).select("block", one_piece.alias("piece"), "source_id", "slots")
-    stretches = sources.select("source_id", "offset", "words", "places")
+    stretches = possible_matches(sources.select("source_id", "offset", "words", "places"), named.select("source_id"))
     theirs = join_spread(dealt, stretches, ["source_id"], sizes=named.groupBy("source_id").count())
     own = blocks.drop("probes").join(sizes.hint("shuffle_hash"), "block").withColumn("piece", every_piece)
     spans = own.groupBy("block", "piece").cogroup(theirs.groupBy("block", "piece")).applyInArrow(compare, _SPAN_SCHEMA)
