@@ -43,6 +43,22 @@ def test_keyword_scores_solve_their_equations_with_hubs_chains_and_islands(spark
         assert (neighbour_count, score) == pytest.approx(expected[word], rel=1e-7)
 
 
+def test_sweeps_work_on_a_few_chunks_and_not_on_a_row_per_word(spark, monkeypatch):
+    def counted(rows, cached=centrality.cached):
+        sizes.append(rows.count())
+        return cached(rows)
+
+    dice, sizes = random.Random(6), []
+    monkeypatch.setattr(centrality, "LINKS_PER_CHUNK", 1000)
+    monkeypatch.setattr(centrality, "cached", counted)
+    texts = [f"the w{number} w{dice.randrange(1000)}" for number in range(1000)]
+    expected = solve_scores(texts)
+    rows = keyword_rank(frame(spark, [record(0, text) for text in texts])).collect()
+    assert sizes == [3] and len(rows) == len(expected)
+    for word, neighbour_count, score in rows:
+        assert (neighbour_count, score) == pytest.approx(expected[word], rel=1e-7)
+
+
 def test_keyword_scores_of_typical_text_equal_plain_iteration(spark, typical_dir):
     values = pq.read_table(f"{typical_dir}/topic_records.parquet")["record_value"].to_pylist()
     pairs = {pair for value in values for pair in itertools.pairwise(words_in(value)) if pair[0] != pair[1]}

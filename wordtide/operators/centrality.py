@@ -1,4 +1,9 @@
-"""PageRank on a graph of words whose links have no direction or weight."""
+"""PageRank on a graph of words whose links have no direction or weight.
+
+Words are dealt into stripes by their hash, and the links between two stripes form a chunk. A chunk stays in its task as
+an array of word numbers. In a sweep it gets the scores of its two stripes and hands back what their words receive, so
+Spark moves a few arrays per chunk and no row per link. A common word's links are spread over many chunks.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +11,18 @@ import itertools
 import math
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.operators.joins import join_spread
 from wordtide.settings import side_session, task_slots
 from wordtide.storage import cached, materialize, scratch_folder
 
-# A common word neighbours much of the vocabulary. Its links are split into chunks of about this size,
-# which different tasks work on.
-LINKS_PER_CHUNK = 4096
+# A chunk has up to about this many links, and a stripe this many words. Together they bound the memory of a task.
+LINKS_PER_CHUNK = 4_000_000
+_WORDS_PER_STRIPE = 1_000_000
 
 # The most sweeps that run as one plan before the scores are stored and checked.
 _SWEEPS_PER_CHECK = 10
@@ -24,13 +31,17 @@ _SWEEPS_PER_CHECK = 10
 _FINEST_TOLERANCE = 1e-10
 
 # All sweeps are alike and evenly spread, so they share their generated code and need no replanning.
-_SWEEP_SETTINGS = {"spark.sql.codegen.useIdInClassName": "false", "spark.sql.adaptive.enabled": "false"}
+_SWEEP_SETTINGS = {
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
-# A sweep uses all cores, as long as that gives each task between this few and this many links.
-_MIN_LINKS_PER_TASK = 50_000
-_MAX_LINKS_PER_TASK = 5_000_000
+# A sweep uses all cores, as long as that gives each task this many links.
+_MIN_LINKS_PER_TASK = 500_000
 
 _STATE = ("neighbour_count", "score", "previous", "weight")
+_STATE_SCHEMA = "stripe int, neighbour_count array<long>, score array<double>, previous array<double>, weight double"
 
 
 def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -49,54 +60,88 @@ def centrality(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
         links = materialize(links, f"{folder}/links")
         ends = links.select(F.explode(F.array("word", "neighbour")).alias("word"))
         degrees = ends.groupBy("word").agg(F.count("*").alias("neighbour_count"))
-        nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()), f"{folder}/nodes")
-        materialize(_chunks(links, nodes), f"{folder}/chunks")
-        reader = _sweep_session(spark, links.count()).read
-        first_guess = _first_guess(reader.parquet(f"{folder}/nodes"), damping)
-        solution = _solve(first_guess, reader.parquet(f"{folder}/chunks"), damping, tolerance, folder)
-        scores = spark.read.parquet(solution).select("node", F.col("previous").alias("score"))
-        return materialize(nodes.join(scores, "node").select("word", "neighbour_count", "score"))
+        nodes = materialize(degrees, f"{folder}/nodes")
+        word_count, link_count = nodes.count(), links.count()
+        count = _stripe_count(spark, word_count, link_count)
+        reader = side_session(spark, {**_SWEEP_SETTINGS, "spark.sql.shuffle.partitions": str(_chunk_count(count))}).read
+        stripes = materialize(_stripes(reader.parquet(f"{folder}/nodes"), count), f"{folder}/stripes")
+        chunks = materialize(_chunks(reader.parquet(f"{folder}/links"), stripes, count), f"{folder}/chunks")
+        first_guess = _first_guess(stripes, 2 * link_count / word_count if word_count else 1.0, damping)
+        solution = spark.read.parquet(_solve(first_guess, chunks, count, damping, tolerance, folder))
+        words = spark.read.parquet(f"{folder}/stripes").hint("merge")
+        scores = words.join(solution.select("stripe", F.col("previous").alias("score")), "stripe")
+        return materialize(scores.select(F.inline(F.arrays_zip("word", "neighbour_count", "score"))))
 
 
-def _sweep_session(spark: SparkSession, link_count: int) -> SparkSession:
-    tasks = max(min(task_slots(spark), link_count // _MIN_LINKS_PER_TASK), link_count // _MAX_LINKS_PER_TASK + 1)
-    return side_session(spark, {**_SWEEP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)})
+def _stripe_count(spark: SparkSession, word_count: int, link_count: int) -> int:
+    for_cores = math.floor(_stripes_for(min(task_slots(spark), link_count // _MIN_LINKS_PER_TASK)))
+    return max(for_cores, math.ceil(_stripes_for(link_count / LINKS_PER_CHUNK)), word_count // _WORDS_PER_STRIPE + 1)
 
 
-def _chunk_count() -> Column:
-    return F.ceil(F.col("neighbour_count") / LINKS_PER_CHUNK)
+def _stripes_for(chunk_count: float) -> float:
+    return (math.sqrt(8 * chunk_count + 1) - 1) / 2
 
 
-def _chunks(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``targets`` of each ``(node, chunk)``.
+def _chunk_count(stripe_count: int) -> int:
+    return stripe_count * (stripe_count + 1) // 2
+
+
+def _stripe(word: str, stripe_count: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(stripe_count)).cast("int")
+
+
+def _chunk(stripe: Column, other: Column) -> Column:
+    """The number of the chunk between two stripes, the same whichever comes first."""
+    greater = F.greatest(stripe, other)
+    return F.shiftright(greater * (greater + 1), 1) + F.least(stripe, other)
+
+
+def _to_chunks(stripes: DataFrame, stripe_count: int) -> DataFrame:
+    """Repeat each stripe for every ``chunk`` that it has with an ``other`` stripe or with itself."""
+    repeated = stripes.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(stripe_count - 1))))
+    return repeated.withColumn("chunk", _chunk(F.col("stripe"), F.col("other")))
 
-    A node is also among its own targets. That is how its state reaches the next sweep without a second join.
-    """
-    ends = nodes.select("word", F.struct("node", "neighbour_count"))
-    degrees = nodes.select("word", "neighbour_count")
-    numbered = join_spread(links, ends.toDF("word", "one"), ["word"], sizes=degrees)
-    numbered = join_spread(numbered, ends.toDF("neighbour", "other"), ["neighbour"], sizes=degrees)
-    both_ways = F.stack(F.lit(2), "one", "other.node", "other", "one.node").alias("source", "target")
-    to_others = numbered.select(both_ways).select("source.*", "target")
-    return (
-        to_others.unionByName(nodes.withColumn("target", F.col("node")).drop("word"))
-        .groupBy("node", F.pmod(F.xxhash64("target"), _chunk_count()).alias("chunk"))
-        .agg(F.collect_list("target").alias("targets"))
-    )
 
+def _by_chunk(rows: DataFrame, stripe_count: int) -> DataFrame:
+    return rows.repartitionById(_chunk_count(stripe_count), "chunk")
 
-def _first_guess(nodes: DataFrame, damping: float) -> DataFrame:
+
+def _stripes(nodes: DataFrame, stripe_count: int) -> DataFrame:
+    """A row per ``stripe``, with the arrays ``word`` and ``neighbour_count``. A word's place there is its number."""
+    dealt = nodes.withColumn("stripe", _stripe("word", stripe_count)).repartitionById(stripe_count, "stripe")
+    members = F.sort_array(F.collect_list(F.struct("neighbour_count", "word"))).alias("members")
+    return dealt.groupBy("stripe").agg(members).select("stripe", "members.word", "members.neighbour_count")
+
+
+def _chunks(links: DataFrame, stripes: DataFrame, stripe_count: int) -> DataFrame:
+    """The ``ends`` of each ``chunk``: per link two 32-bit numbers, which count through both its stripes in turn."""
+
+    def number(links: pa.Table, stripes: pa.Table) -> pa.Table:
+        words = stripes.sort_by("stripe")["word"].combine_chunks().flatten()
+        ends = pa.chunked_array(links["word"].chunks + links["neighbour"].chunks, words.type)
+        one, other = np.split(pc.index_in(ends, words).to_numpy().astype(np.int64), 2)
+        return pa.table({"chunk": stripes["chunk"][:1], "ends": [np.sort(one << 32 | other).tobytes()]})
+
+    links = links.withColumn("chunk", _chunk(_stripe("word", stripe_count), _stripe("neighbour", stripe_count)))
+    words = _to_chunks(stripes.select("stripe", "word"), stripe_count)
+    own, theirs = (_by_chunk(rows, stripe_count).groupBy("chunk") for rows in (links, words))
+    return own.cogroup(theirs).applyInArrow(number, "chunk int, ends binary")
+
+
+def _first_guess(stripes: DataFrame, mean_count: float, damping: float) -> DataFrame:
     """Without direction, scores are close to proportional to the number of neighbours."""
-    mean_count = nodes.agg(F.avg("neighbour_count")).first()[0] or 1.0
-    guess = 1 - damping + damping * F.col("neighbour_count") / mean_count
-    return nodes.withColumns({"score": guess, "previous": guess, "weight": F.lit(1.0)})
+    guess = F.transform("neighbour_count", lambda count: 1 - damping + damping * count / mean_count)
+    state = stripes.drop("word").withColumns({"score": guess, "previous": guess, "weight": F.lit(1.0)})
+    return state.withColumn("share", F.zip_with("score", "neighbour_count", lambda score, count: score / count))
 
 
-def _solve(scores: DataFrame, chunks: DataFrame, damping: float, tolerance: float, folder: str) -> str:
+def _solve(
+    scores: DataFrame, chunks: DataFrame, stripe_count: int, damping: float, tolerance: float, folder: str
+) -> str:
     """Sweep until the ``previous`` scores are good enough, and return the path that they are stored at."""
     # Cached in join order, the links are never shuffled or sorted again: only scores move.
-    with cached(chunks.repartition("node", "chunk").sortWithinPartitions("node", "chunk")) as placed:
-        sweep, sweeps = _sweeper(placed, damping), _SWEEPS_PER_CHECK
+    with cached(_by_chunk(chunks, stripe_count).sortWithinPartitions("chunk")) as placed:
+        sweep, sweeps = _sweeper(placed, stripe_count, damping), _SWEEPS_PER_CHECK
         for check in itertools.count():
             for _ in range(sweeps):
                 scores = sweep(scores)
@@ -112,33 +157,46 @@ def _shrinkage(damping: float) -> float:
     return damping / (1 + math.sqrt(1 - damping**2))
 
 
-def _sweeper(chunks: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+def _sweeper(chunks: DataFrame, stripe_count: int, damping: float) -> Callable[[DataFrame], DataFrame]:
     """A function that passes every score on once.
 
     In its result, ``residual`` says by how much the ``previous`` score missed its equation. New scores are
     extrapolated with a Chebyshev ``weight`` (Golub and Varga, 1961), which at damping 0.85 saves seven sweeps
-    in ten. The weight is a column so that every sweep runs the very same code.
+    in ten. The weight is a column so that every sweep runs the very same code. A stripe's state travels through
+    the chunk that it has with itself. That is how it reaches the next sweep without a second join.
     """
-    chunk = F.explode(F.sequence(F.lit(0).cast("long"), _chunk_count() - 1)).alias("chunk")
-    target = F.explode("targets").alias("target")
-    to_self = F.col("target") == F.col("node")
-    received = [
-        F.sum(F.when(~to_self, F.col("score") / F.col("neighbour_count"))).alias("inflow"),
-        *[F.max(F.when(to_self, F.col(name))).alias(name) for name in _STATE],
-    ]
-    weight, balanced = F.col("weight"), 1 - damping + damping * F.col("inflow")
-    next_state = [
-        F.col("target").alias("node"),
-        F.col("neighbour_count"),
-        (weight * balanced + (1 - weight) * F.col("previous")).alias("score"),
-        F.col("score").alias("previous"),
-        (1 / (1 - damping**2 / 4 * F.when(weight == 1, 2).otherwise(weight))).alias("weight"),
-        (balanced - F.col("score")).alias("residual"),
-    ]
+
+    def vector(lists: pa.ChunkedArray) -> np.ndarray:
+        return pc.list_flatten(lists).to_numpy()
+
+    def pass_on(chunk: pa.Table, stripes: pa.Table) -> pa.Table:
+        stripes = stripes.sort_by("stripe")
+        shares, ends = vector(stripes["share"]), np.frombuffer(chunk["ends"][0].as_buffer(), np.int32)
+        one, other = ends[::2].astype(np.intp), ends[1::2].astype(np.intp)
+        inflow = np.bincount(one, shares[other], len(shares)) + np.bincount(other, shares[one], len(shares))
+        inflows = pa.ListArray.from_arrays(stripes["share"].combine_chunks().offsets, inflow.astype(float))
+        return stripes.select(["stripe", *_STATE]).append_column("inflow", inflows)
+
+    def update(received: pa.Table) -> pa.Table:
+        state = received.filter(received["weight"].is_valid())
+        (count, score, previous), weight = (vector(state[name]) for name in _STATE[:-1]), state["weight"][0].as_py()
+        balanced = 1 - damping + damping * sum(part.values.to_numpy() for part in received["inflow"])
+        following = weight * balanced + (1 - weight) * previous
+        vectors = {"neighbour_count": count, "score": following, "previous": score}
+        vectors |= {"share": following / count, "residual": balanced - score}
+        columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in vectors.items()}
+        next_weight = 1 / (1 - damping**2 / 4 * (2 if weight == 1 else weight))
+        return pa.table(columns | {"stripe": state["stripe"], "weight": [next_weight]})
+
+    carried = [F.when(F.col("stripe") == F.col("other"), F.col(name)).alias(name) for name in _STATE]
 
     def sweep(scores: DataFrame) -> DataFrame:
-        sent = scores.select("*", chunk).join(chunks.hint("merge"), ["node", "chunk"]).select("*", target)
-        return sent.groupBy("target").agg(*received).select(*next_state)
+        sent = _by_chunk(_to_chunks(scores, stripe_count).select("chunk", "stripe", "share", *carried), stripe_count)
+        # Fresh names keep this use of the chunks apart from those of earlier sweeps in the same plan.
+        met = chunks.toDF("number", "ends").groupBy("number").cogroup(sent.groupBy("chunk"))
+        received = met.applyInArrow(pass_on, f"{_STATE_SCHEMA}, inflow array<double>")
+        by_stripe = received.repartitionById(stripe_count, "stripe").groupBy("stripe")
+        return by_stripe.applyInArrow(update, f"{_STATE_SCHEMA}, share array<double>, residual array<double>")
 
     return sweep
 
@@ -152,4 +210,5 @@ def _error_bound(scores: DataFrame, damping: float) -> float:
     worst = F.max(F.abs("residual") / F.col("neighbour_count")) * F.max(
         F.col("neighbour_count") / F.greatest("previous", F.lit(1 - damping))
     )
-    return (scores.agg(worst).first()[0] or 0.0) / (1 - damping)
+    words = scores.select(F.inline(F.arrays_zip("neighbour_count", "previous", "residual")))
+    return (words.agg(worst).first()[0] or 0.0) / (1 - damping)
