@@ -173,6 +173,26 @@ def test_a_crowd_of_near_copies_is_searched_in_blocks_whose_size_changes_nothing
     assert cut_repeated_passages(crowd).orderBy("doc_id").collect() == rows
 
 
+def test_holders_are_looked_up_once_for_all_blocks_of_a_band(spark, dice, monkeypatch):
+    def counted(rows, table, on, join=repeated_passages.join_spread, **options):
+        joined = join(rows, table, on, **options)
+        if "slots" in joined.columns:
+            sizes.append((joined.count(), max(rows.count(), table.count())))
+        return joined
+
+    # A made-up text, changed on purpose so often that its copies are close to the threshold.
+    original, sizes = prose(dice, 150), []
+    crowd = documents(spark, [(number, edited(dice, original, 5)) for number in range(300)])
+    with monkeypatch.context() as patch:
+        patch.setattr(repeated_passages, "_BLOCK_WORD_BITS", 12)
+        patch.setattr(repeated_passages, "join_spread", counted)
+        rows = cut_repeated_passages(crowd).orderBy("doc_id").collect()
+    assert sizes and all(made <= given for made, given in sizes)
+    # With a block for each part, the crowd takes several bands.
+    monkeypatch.setattr(repeated_passages, "_BLOCK_WORD_BITS", 0)
+    assert cut_repeated_passages(crowd).orderBy("doc_id").collect() == rows
+
+
 def test_the_tables_of_single_windows_and_runs_are_gone_before_the_search_ends(spark, dice, monkeypatch):
     def noted(rows, path, materialize=storage.materialize):
         columns[path] = set(rows.columns)

@@ -11,6 +11,7 @@
 6. The windows around words that are still uncut are then paired with all earlier holders of their signatures, in all
    places, and verified in the same way. A holder is left out only if it lacks too many shingles to be a source.
    Texts with the same holders form blocks, and a holder's words travel once to a block, not once to each text in it.
+   A shingle's holders are looked up once for a whole band of blocks.
 
 Words are compared by 64-bit hashes. Every join on a key that many documents may share is spread over tasks.
 """
@@ -24,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -55,10 +56,13 @@ _JOIN_DEFAULTS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64
 # Each pass tries this many times more holders of a shingle than the one before, until it has tried them all.
 _HOLDER_GROWTH = 32
 
-# A block has up to 2**6 parts, so that a set of them fits in one number, and up to 2**18 words unless it has one part.
-_SLOT_BITS = 6
+# A block has up to 2**9 parts, and up to 2**18 words unless it has one part.
+_BLOCK_PART_BITS = 9
 _BLOCK_WORD_BITS = 18
 
+# A band has 2**6 blocks, so that a set of them fits in one number.
+_BAND_BITS = 6
+
 # A block meets its sources in pieces of about this many words, which different tasks work on.
 _WORDS_PER_PIECE = 1 << 17
 
@@ -367,15 +371,15 @@ def _with_other_holders(stretches: DataFrame, spans: DataFrame, rule: PassageRul
     if parts.isEmpty():
         return spans
     sizes = store(parts.select(F.inline("probes")).distinct())
-    # A document has the same relative turn for all its shingles, so that a part's probes tend to name the same ones.
-    turn = F.floor(F.pmod(F.xxhash64("source_id"), F.lit(1 << 32)) / (1 << 32) * F.col("count"))
+    turn = F.floor(_relative_turn() * F.col("count"))
     queue = join_spread(possible_matches(theirs, sizes.select("shingle")), sizes, ["shingle"], sizes=sizes)
     queue = store(queue.select("shingle", "source_id", "size", turn.alias("turn")))
     tried, limit = 0, _HOLDER_GROWTH
     while not parts.isEmpty():
-        blocks = store(_in_blocks(parts))
+        with scratch_tables(parts.sparkSession, "order") as briefly:
+            blocks = store(_in_blocks(parts, briefly))
         named = store(_named_sources(blocks, queue.where((F.col("turn") >= tried) & (F.col("turn") < limit))))
-        found = store(_new_spans(blocks, named, sources, rule))
+        found = store(_new_spans(blocks, named, sources, range(tried, limit), rule))
         spans = spans.unionByName(found)
         unfinished = parts.where(F.array_max("probes.count") > limit)
         parts = store(_with_probes(_still_open(unfinished, found), rule))
@@ -384,6 +388,11 @@ def _with_other_holders(stretches: DataFrame, spans: DataFrame, rule: PassageRul
     return spans
 
 
+def _relative_turn() -> Column:
+    """A source's place, from 0 to 1, among the holders of any shingle. Probes so tend to name the same ones."""
+    return F.pmod(F.xxhash64("source_id"), F.lit(1 << 32)) / (1 << 32)
+
+
 def _distinct_stretches(stretches: DataFrame) -> DataFrame:
     """Of equal stretches the earliest, with the ``places`` of all its windows and the ``last_id`` that has it."""
     whole = F.struct(*_PART, "words", F.concat("places", "first_places").alias("places"))
@@ -490,48 +499,64 @@ def _with_probes(parts: DataFrame, rule: PassageRule) -> DataFrame:
     return narrowed.withColumn("probes", F.arrays_zip("shingle", "count")).drop("shingle", "count")
 
 
-def _in_blocks(parts: DataFrame) -> DataFrame:
-    """Give each part a ``slot`` in a ``block``, if possible among others of its crowd. Results do not depend on it."""
+def _in_blocks(parts: DataFrame, store: Store) -> DataFrame:
+    """Put each part in a ``block``, if possible among others of its crowd. Results do not depend on it.
+
+    Parts are numbered without gaps, so blocks and bands are full however many partitions there are.
+    """
     fitting = _BLOCK_WORD_BITS - F.ceil(F.log2(F.size("words")))
-    bits = F.greatest(F.least(fitting, F.lit(_SLOT_BITS)), F.lit(0)).cast("int")
+    bits = F.greatest(F.least(fitting, F.lit(_BLOCK_PART_BITS)), F.lit(0)).cast("int")
     ordered = parts.drop("held").withColumn("bits", bits).orderBy("bits", "crowd", *_PART)
-    numbered = ordered.withColumn("number", F.monotonically_increasing_id())
-    block = F.call_function("shiftright", F.col("number"), F.col("bits")) * (_SLOT_BITS + 1) + F.col("bits")
-    slot = (F.col("number") % (1 << _SLOT_BITS)).cast("int")
-    return numbered.select(*_PART, "words", "places", "open", "probes", block.alias("block"), slot.alias("slot"))
+    ordered = store(ordered.withColumns({"partition": F.spark_partition_id(), "id": F.monotonically_increasing_id()}))
+    partitions = ordered.groupBy("partition").agg(F.count("*").alias("count"), F.max("id").alias("last"))
+    shift = F.sum("count").over(Window.orderBy("partition")) - 1 - F.col("last")
+    numbered = ordered.join(F.broadcast(partitions.select("partition", shift.alias("shift"))), "partition")
+    number = F.call_function("shiftright", F.col("id") + F.col("shift"), F.col("bits"))
+    block = F.shiftleft(F.col("bits").cast("long"), 48) + number
+    return numbered.select(*_PART, "words", "places", "open", "probes", block.alias("block"))
 
 
 def _named_sources(blocks: DataFrame, holders: DataFrame) -> DataFrame:
-    """A row per block and holder of one of its probes, with a bit in ``slots`` for each part that has such a probe."""
-    slots = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("slot"))).alias("slots")
-    probes = blocks.select("block", "slot", "doc_id", F.explode("probes.shingle").alias("shingle"))
-    probes = probes.groupBy("block", "shingle").agg(slots, F.max("doc_id").alias("last_id"))
-    named = join_spread(probes, holders, ["shingle"]).where("source_id < last_id")
-    return named.groupBy("block", "source_id").agg(F.bit_or("slots").alias("slots"), F.max("size").alias("size"))
+    """A row per block and holder of one of its probes.
 
-
-def _new_spans(blocks: DataFrame, named: DataFrame, sources: DataFrame, rule: PassageRule) -> DataFrame:
+    A holder meets one row per shingle and band, with a bit for each of the band's blocks that has this probe.
+    """
+    band, slot = F.shiftright("block", _BAND_BITS).alias("band"), (F.col("block") % (1 << _BAND_BITS)).cast("int")
+    slots = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot)).alias("slots")
+    probes = blocks.select("block", "doc_id", F.explode("probes.shingle").alias("shingle"))
+    probes = probes.groupBy(band, "shingle").agg(slots, F.max("doc_id").alias("last_id"))
+    named = join_spread(holders, probes, ["shingle"]).where("source_id < last_id")
+    named = named.groupBy("band", "source_id").agg(F.bit_or("slots").alias("slots"), F.max("size").alias("size"))
+    taken = F.filter(F.sequence(F.lit(0), F.lit((1 << _BAND_BITS) - 1)), lambda at: F.getbit("slots", at) == 1)
+    block = F.shiftleft("band", _BAND_BITS) + F.col("slot")
+    return named.withColumn("slot", F.explode(taken)).select(block.alias("block"), "source_id", "size")
+
+
+def _new_spans(blocks: DataFrame, named: DataFrame, sources: DataFrame, turns: range, rule: PassageRule) -> DataFrame:
     """The spans that cut an open word, each with the earliest of the ``named`` sources found for it."""
 
     def compare(parts: pa.Table, stretches: pa.Table) -> pa.Table:
         if not len(parts) or not len(stretches):
             return fields.empty_table()
         batches = (table.combine_chunks().to_batches()[0] for table in (parts, stretches.sort_by("source_id")))
-        return pa.Table.from_batches(_compare_block(*batches, rule), fields).combine_chunks()
+        return pa.Table.from_batches(_compare_block(*batches, turns, rule), fields).combine_chunks()
 
     fields = to_arrow_schema(DataType.fromDDL(_SPAN_SCHEMA))
     sizes = named.groupBy("block").agg(F.ceil(F.sum("size") / _WORDS_PER_PIECE).alias("pieces"))
     one_piece, every_piece = F.pmod(F.hash("source_id"), "pieces"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    dealt = join_spread(named, sizes, ["block"]).select("block", one_piece.alias("piece"), "source_id", "slots")
+    dealt = join_spread(named, sizes, ["block"]).select("block", one_piece.alias("piece"), "source_id")
     stretches = possible_matches(sources.select("source_id", "offset", "words", "places"), named.select("source_id"))
     theirs = join_spread(dealt, stretches, ["source_id"], sizes=named.groupBy("source_id").count())
-    own = blocks.drop("probes").join(sizes.hint("shuffle_hash"), "block").withColumn("piece", every_piece)
+    theirs = theirs.withColumn("relative_turn", _relative_turn())
+    own = blocks.join(sizes.hint("shuffle_hash"), "block").withColumn("piece", every_piece)
     spans = own.groupBy("block", "piece").cogroup(theirs.groupBy("block", "piece")).applyInArrow(compare, _SPAN_SCHEMA)
     earliest = F.min(F.struct("source_id", "similarity")).alias("source")
     return spans.groupBy(*_KEY, "start", "end").agg(earliest).select(*_KEY, "start", "end", "source.*")
 
 
-def _compare_block(parts: pa.RecordBatch, stretches: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _compare_block(
+    parts: pa.RecordBatch, stretches: pa.RecordBatch, turns: range, rule: PassageRule
+) -> Iterator[pa.RecordBatch]:
     """The spans over open words that the ``parts`` share with the ``stretches`` of their sources, sorted by source.
 
     Parts and then stretches are numbered as texts, and ``origin`` leads from a text's word positions into the index.
@@ -549,7 +574,8 @@ def _compare_block(parts: pa.RecordBatch, stretches: pa.RecordBatch, rule: Passa
     centre = origin[text] + (place >> 32)
     windows = np.stack((tokens.take(centre, mode="clip") ^ (place >> 24 & 0xFF), text, place))[:, centre < high[text]]
     source_ids = stretches["source_id"].to_numpy()
-    for paired in _window_pairs(windows, parts, stretches):
+    is_paired = _named_pairs(parts, stretches, turns, rule)
+    for paired in _window_pairs(windows, is_paired, source_ids):
         matches = _matches(*paired, rule)
         first, after = (np.searchsorted(source_ids, matches.source_id, side) for side in ("left", "right"))
         part, start, end, source_id, source_start, source_end = np.repeat(matches, after - first, axis=1)
@@ -565,30 +591,50 @@ def _compare_block(parts: pa.RecordBatch, stretches: pa.RecordBatch, rule: Passa
             yield _span_rows(parts.select(_KEY).take(row), *span, source_id[met[pair]], similarity)
 
 
-def _window_pairs(windows: np.ndarray, parts: pa.RecordBatch, stretches: pa.RecordBatch) -> Iterator[tuple]:
+def _named_pairs(parts: pa.RecordBatch, stretches: pa.RecordBatch, turns: range, rule: PassageRule) -> np.ndarray:
+    """Per part and stretch, whether its source is earlier and has one of ``turns`` among the holders of a probe."""
+    shingle, count = (field.to_numpy() for field in parts["probes"].flatten().flatten())
+    probes, first, probe = np.unique(shingle, return_index=True, return_inverse=True)
+    # Each probe, and then each source, has a row of bits: one for every part that names it.
+    part, askers = _owners(parts["probes"]), np.zeros((len(probes), (len(parts) + 63) // 64), "<i8")
+    np.bitwise_or.at(askers, (probe, part // 64), 1 << part % 64)
+    shingles = arrays.long_lists(_list_shingles(stretches["words"], rule.shingle_words))
+    tokens, stretch = shingles.flatten().to_numpy(), _owners(shingles)
+    found = np.minimum(np.searchsorted(probes, tokens), len(probes) - 1)
+    turn = stretches["relative_turn"].to_numpy()[stretch] * count[first[found]]
+    is_due = (probes[found] == tokens) & (turns.start <= turn) & (turn < turns.stop)
+    source_ids = stretches["source_id"].to_numpy()
+    source, named = np.searchsorted(source_ids, source_ids), np.zeros((len(stretches), askers.shape[1]), "<i8")
+    due, starts = np.unique(source[stretch[is_due]], return_index=True)
+    named[due] = np.bitwise_or.reduceat(askers[found[is_due]], starts)
+    is_named = np.unpackbits(named[source].view(np.uint8), axis=1, count=len(parts), bitorder="little").view(bool)
+    return is_named.T & (source_ids < parts["doc_id"].to_numpy()[:, None])
+
+
+def _window_pairs(windows: np.ndarray, is_paired: np.ndarray, source_ids: np.ndarray) -> Iterator[tuple]:
     """The part, source, place and anchor of the windows with one signature, for a few whole sources at a time.
 
-    ``windows`` has a column each: signature, text and place. A part meets only the earlier sources that it named.
+    ``windows`` has a column each: signature, text and place. ``is_paired`` tells which stretches each part meets.
     """
-    is_own = windows[1] < len(parts)
+    windows = windows[:, np.append(is_paired.any(axis=1), is_paired.any(axis=0))[windows[1]]]
+    is_own = windows[1] < len(is_paired)
     own, theirs = windows[:, is_own], windows[:, ~is_own]
     signatures, part, place = own[:, np.argsort(own[0])]
-    doc_id, slot = (parts[name].to_numpy()[part] for name in ("doc_id", "slot"))
-    source_id, slots = (stretches[name].to_numpy()[theirs[1] - len(parts)] for name in ("source_id", "slots"))
+    source = np.searchsorted(source_ids, source_ids)[theirs[1] - len(is_paired)]
     first, after = (np.searchsorted(signatures, theirs[0], side) for side in ("left", "right"))
-    holders = np.stack((theirs[2] >> 32, first, source_id, slots, after - first))[:, first < after]
+    holders = np.stack((theirs[2] >> 32, first, source, after - first))[:, first < after]
     holders = holders[:, np.lexsort(holders[:3])]
     # Different texts with one id may have a window in the same place, which must vote once.
     is_new = np.ones(holders.shape[1], bool)
     is_new[1:] = (holders[:, 1:] != holders[:, :-1]).any(axis=0)
-    anchor, first, source_id, slots, counts = holders[:, is_new]
-    edges = np.append(np.unique(source_id, return_index=True)[1], len(source_id))
+    anchor, first, source, counts = holders[:, is_new]
+    edges = np.append(np.unique(source, return_index=True)[1], len(source))
     for some in arrays.slices(np.diff(arrays.offsets_of(counts)[edges]), _WINDOW_PAIRS_PER_SLICE):
         held = np.arange(edges[some.start], edges[some.stop])
         one, other = arrays.ranges(first[held], counts[held]), np.repeat(held, counts[held])
-        is_named = (slots[other] >> slot[one] & 1 == 1) & (source_id[other] < doc_id[one])
-        one, other = one[is_named], other[is_named]
-        yield part[one], source_id[other], place[one], anchor[other]
+        is_met = is_paired[part[one], source[other]]
+        one, other = one[is_met], other[is_met]
+        yield part[one], source_ids[source[other]], place[one], anchor[other]
 
 
 def _still_open(parts: DataFrame, spans: DataFrame) -> DataFrame:
