@@ -84,6 +84,19 @@ def test_text_files_give_the_same_lines_scanned_or_whole(spark, tmp_path):
     assert tuples(folder.read(spark)) == tuples(numbered, "line")
 
 
+def test_a_stream_of_whole_files_gives_every_line_once_across_restarts(spark, tmp_path, run):
+    # Made-up contents, one of them ill-formed on purpose.
+    contents = [b"\xef\xbb\xbfa\r\n\xef\xbb\xbfb\r\rc\n", b"", b"\n", b"caf\xe9 au\x00lait", b"same", b"same"]
+    folder, lines = tmp_path / "some texts", []
+    texts = TextFolder(str(folder), files_per_batch=4, whole_files=True)
+    for day in ("monday", "tuesday"):
+        (folder / day).mkdir(parents=True)
+        for number, content in enumerate(contents):
+            (folder / day / f"{number}.txt").write_bytes(content)
+        run.for_each_batch(texts.read_stream(spark), lambda rows, _: lines.extend(tuples(rows))).awaitTermination()
+    assert len(lines) == 16 and sorted(lines) == tuples(texts.read(spark))
+
+
 def test_a_replay_delivers_every_row_in_order_and_then_the_end(spark, awkward_dir, out, run):
     table = ParquetFolder(f"{awkward_dir}/topic_records.parquet")
     batches = arrivals_by_batch(replay(spark, table, out, min_batches=4).read_stream(spark), run)

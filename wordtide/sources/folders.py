@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from wordtide.functions.text import lines_of, text_of
 from wordtide.settings import session_defaults, task_slots
 from wordtide.sources.tables import RECORD_SCHEMA
 from wordtide.storage import StoredPath
@@ -19,6 +20,8 @@ BATCH_BYTES_PER_CORE = 128 << 20
 # Spark skips files a week older than the newest it has seen. A copied-in backlog must count too.
 _ANY_FILE_AGE = "365000d"
 
+_WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def folder_watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every file of a folder once, oldest first, in batches of bounded size."""
@@ -62,16 +65,28 @@ class ParquetFolder:
 
 @dataclass(frozen=True)
 class TextFolder:
-    """Plain text files at any depth below ``path``, as a ``line`` column. Large files are read in parallel."""
+    """Plain text files at any depth below ``path``, as a ``line`` column. Large files are read in parallel.
+
+    With ``whole_files`` a stream takes each file in one piece and then splits it into lines. That is faster for many
+    small files, as Spark's line reader copies the whole Hadoop configuration for each. Every file must then be
+    uncompressed and fit in a task's memory, and ill-formed bytes become U+FFFD.
+    """
 
     path: str
     files_per_batch: int | None = None
+    whole_files: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.text(self.path, recursiveFileLookup=True).toDF("line")
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return folder_watcher(spark, self.files_per_batch).text(self.path).toDF("line")
+        watcher = folder_watcher(spark, self.files_per_batch)
+        if not self.whole_files:
+            return watcher.text(self.path).toDF("line")
+        files = watcher.format("binaryFile").schema(_WHOLE_FILE_SCHEMA).load(self.path)
+        # The line reader also drops a byte order mark at the start.
+        text = F.regexp_replace(text_of("content"), r"\A\uFEFF", "")
+        return files.select(F.explode(lines_of(text)).alias("line"))
 
     def read_files(self, spark: SparkSession) -> DataFrame:
         """One row per file, shaped like the ``text_files`` table. A file's number is a hash of its path."""
