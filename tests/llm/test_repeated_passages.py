@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import assert_own_columns_survive, documents, edited, prose, with_clashing_columns, words_of
 from wordtide import storage
 from wordtide.llm import repeated_passages
-from wordtide.llm.arrays import offsets_of
+from wordtide.llm.arrays import offsets_of, shingle_hashes
 from wordtide.llm.compact_windows import TokenIndex, compact_windows, possible_spans, similar_spans, voted_ranges
 from wordtide.llm.repeated_passages import PassageRule, cut_repeated_passages
 
@@ -156,6 +156,50 @@ def test_pairs_verified_together_give_what_each_gives_alone(dice, vocabulary, wi
         assert wanted and sorted(span for columns in found for span in zip(*columns)) == wanted
 
 
+def promising_and_similar(texts, width, threshold, is_wanted, trim=0, shift=0):
+    """Of all pairs of ``texts``, those that are not ruled out and those that have a wanted span."""
+    bounds = offsets_of(list(map(len, texts)))
+    index, whole = TokenIndex(np.concatenate(texts), bounds), np.stack((bounds[:-1], bounds[1:]))
+    is_paired = ~np.eye(len(texts), dtype=bool)
+    own, source = np.nonzero(is_paired)
+    low = bounds[source] + trim
+    pairs = np.stack((bounds[own], bounds[own + 1] - trim, low, bounds[source + 1], low - bounds[own] + shift))
+    is_similar = np.zeros_like(is_paired)
+    for pair, *_ in index.similar_spans(pairs, width, threshold, is_wanted):
+        is_similar[own[pair], source[pair]] = True
+    return index.promising_pairs(whole, whole, is_paired, width, threshold, is_wanted), is_similar
+
+
+@pytest.mark.parametrize(("vocabulary", "width", "threshold"), [(3, 2, 1), (12, 1, 0.5), (40, 6, 0.8), (500, 20, 0.8)])
+def test_no_pair_with_a_similar_span_is_ruled_out(dice, monkeypatch, vocabulary, width, threshold):
+    def variant(tokens):
+        tokens = list(tokens)
+        for _ in range(dice.randrange(8)):
+            at, other = dice.randrange(len(tokens)), dice.randrange(len(tokens))
+            new = dice.choice([[], [dice.randrange(vocabulary)], tokens[other : other + 6]])
+            tokens[at : at + dice.randrange(4)] = new
+        return tokens
+
+    monkeypatch.setattr("wordtide.llm.compact_windows._CELLS_PER_TABLE", 40 * 80)
+    for _ in range(15):
+        original = [dice.randrange(vocabulary) for _ in range(60)]
+        texts, share = [variant(original) for _ in range(40)], dice.choice([0.02, 1])
+        is_wanted = np.array([dice.random() < share for text in texts for _ in text])
+        trim, shift = dice.randrange(10), dice.randint(-20, 20)
+        is_promising, is_similar = promising_and_similar(texts, width, threshold, is_wanted, trim, shift)
+        assert is_similar.any() and is_promising[is_similar].all()
+
+
+def test_few_pairs_of_a_crowd_below_the_threshold_are_left_to_verify(dice):
+    # Made-up copies of 150 numbered words, with one word in every 20 changed on purpose.
+    words = np.tile(np.arange(150, dtype=np.uint64), (100, 1))
+    for copy in words:
+        copy[[start + dice.randrange(20) for start in range(0, 140, 20)]] = dice.randrange(150, 10**9)
+    texts = [shingle_hashes(copy, 5) for copy in words]
+    is_promising, is_similar = promising_and_similar(texts, 46, 0.8, np.ones(100 * 146, bool))
+    assert is_promising[is_similar].all() and is_promising.mean() < 0.02
+
+
 def test_a_crowd_of_near_copies_is_searched_in_blocks_whose_size_changes_nothing(spark, dice, monkeypatch):
     def counted(rows, path, materialize=storage.materialize):
         sizes.append((table := materialize(rows, path)).count())

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wordtide.llm.arrays import GOLDEN, mix, offsets_of, ranges, runs, slices
+from wordtide.llm.arrays import GOLDEN, distinct, mix, offsets_of, ranges, runs, slices
 
 # An odd number and its inverse modulo 2**32. They scramble positions to settle ties, which keeps the tree of
 # a repetitive text as shallow as any other.
@@ -23,6 +23,10 @@ _LOW_HALF = (1 << 32) - 1
 # Pairs are verified together until their own ranges hold about this many tokens.
 _TOKENS_PER_SLICE = 1 << 17
 
+# Ruling out pairs pays for a text with this many sources or more. It works on tables of about so many cells.
+_MANY_SOURCES = 32
+_CELLS_PER_TABLE = 1 << 20
+
 
 class Windows(NamedTuple):
     """The subsequences of ``width`` tokens that start at ``first`` to ``last`` have the min-hash at ``centre``."""
@@ -105,6 +109,53 @@ class TokenIndex:
             for pair, *span in self._spans(pairs[:, numbers[part]], width, threshold, wanted_before):
                 yield numbers[part][pair], *span
 
+    def promising_pairs(
+        self,
+        own: np.ndarray,
+        sources: np.ndarray,
+        is_paired: np.ndarray,
+        width: int,
+        threshold: float,
+        is_wanted: np.ndarray,
+    ) -> np.ndarray:
+        """``is_paired``, a row per ``own`` range and a column per source, less pairs that can have no wanted span.
+
+        A range is a column: its start and end within one text. Whatever :meth:`similar_spans` could find between
+        parts of two ranges, their pair stays. This pays where the same texts are in many pairs, and others all stay.
+        """
+        is_paired, sizes, source_sizes = is_paired.copy(), own[1] - own[0], np.maximum(sources[1] - sources[0], 0)
+        is_crowded = (is_paired.sum(axis=1) >= _MANY_SOURCES) & (sizes * len(source_sizes) <= _CELLS_PER_TABLE)
+        crowded = np.flatnonzero(is_crowded & (sizes >= width))
+        at, source = ranges(sources[0], source_sizes), np.repeat(np.arange(len(source_sizes)), source_sizes)
+        ids, new = self._ids[at], self._new_before
+        is_held = np.zeros(len(self._ids), bool)
+        is_held[ids] = True
+        last_wanted = np.maximum.accumulate(np.where(is_wanted, np.arange(len(is_wanted)), -1))
+        pending = [crowded] if len(crowded) else []
+        while pending:
+            texts = pending.pop()
+            asked = self._ids[ranges(own[0, texts], sizes[texts])]
+            asked = distinct(asked[is_held[asked]])
+            if len(asked) * len(source_sizes) > _CELLS_PER_TABLE:
+                pending += np.array_split(texts, 2)
+                continue
+            # Row 0 stands for the tokens that no source has.
+            row = np.zeros(len(self._ids), np.int64)
+            row[asked] = np.arange(len(asked)) + 1
+            found = np.flatnonzero(row[ids])
+            cells, shape = row[ids[found]] * len(source_sizes) + source[found], (len(asked) + 1, len(source_sizes))
+            starts, ends = np.full(shape, -np.inf), np.full(shape, np.inf)
+            np.maximum.at(starts.ravel(), cells, threshold * new[at[found]])
+            np.minimum.at(ends.ravel(), cells, threshold * new[at[found] + 1])
+            for text, start, end in zip(texts, *own[:, texts]):
+                held, columns = start + np.flatnonzero(row[self._ids[start:end]]), np.flatnonzero(is_paired[text])
+                cells = row[self._ids[held], None] * len(source_sizes) + columns
+                before = starts.take(cells) + threshold * new[held, None]
+                through = ends.take(cells) + threshold * new[held + 1, None]
+                latest = np.searchsorted(held, np.minimum(held - width + 1, last_wanted[held]), "right") - 1
+                is_paired[text, columns] = _may_reach(before, through, latest, threshold)
+        return is_paired
+
     def _spans(self, pairs: np.ndarray, width: int, threshold: float, wanted_before: np.ndarray) -> Iterator[tuple]:
         """Each step judges the spans from run ``low`` to run ``high`` of shared tokens, and halves those that fail."""
         # An unshared token after each range keeps the runs of different pairs apart.
@@ -212,6 +263,22 @@ def possible_spans(own: np.ndarray, held: np.ndarray, width: int, threshold: flo
         yield from zip(*voted_ranges(places[is_wide], places[last[is_wide]], 1, 1))
 
 
+def _may_reach(before: np.ndarray, through: np.ndarray, latest: np.ndarray, threshold: float) -> np.ndarray:
+    """Per source, whether a span that ends in some row and starts by that row's ``latest`` might reach ``threshold``.
+
+    ``before`` and ``through`` have a row per own token and a column per source. They are ``threshold`` times the
+    different tokens of both texts up to there: at most without that token, and at least with it. They are infinite
+    where the source lacks it. Spans are similar if ``(1 + threshold) * shared >= threshold * (own + other)``, which is
+    a difference of running sums, so one running minimum tries all starts.
+    """
+    gains = np.cumsum(np.isfinite(through), axis=0, dtype=np.int32) * (1 + threshold)
+    best_start = np.minimum.accumulate(gains - before, axis=0)
+    last = np.flatnonzero(latest >= 0)
+    balance = (gains - through)[last] - best_start[latest[last]]
+    # The gain of a span's first token is not in the balance. The allowance is for rounding.
+    return (balance >= -(1 + threshold) - 1e-3).any(axis=0)
+
+
 def _longest_gaps(gaps: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The greatest of each ``gaps[low:high]``, or 0, and its index. Of equal ones, that nearest the middle counts."""
     counts, middle = high - low, (low + high) // 2

@@ -11,7 +11,8 @@
 6. The windows around words that are still uncut are then paired with all earlier holders of their signatures, in all
    places, and verified in the same way. A holder is left out only if it lacks too many shingles to be a source.
    Texts with the same holders form blocks, and a holder's words travel once to a block, not once to each text in it.
-   A shingle's holders are looked up once for a whole band of blocks.
+   A shingle's holders are looked up once for a whole band of blocks. Where a text meets many holders, running sums
+   first rule out those that cannot be similar enough.
 
 Words are compared by 64-bit hashes. Every join on a key that many documents may share is spread over tasks.
 """
@@ -574,7 +575,11 @@ def _compare_block(
     centre = origin[text] + (place >> 32)
     windows = np.stack((tokens.take(centre, mode="clip") ^ (place >> 24 & 0xFF), text, place))[:, centre < high[text]]
     source_ids = stretches["source_id"].to_numpy()
-    is_paired = _named_pairs(parts, stretches, turns, rule)
+    sides, is_named = np.hsplit(np.stack((low, high)), [len(parts)]), _named_pairs(parts, stretches, turns, rule)
+    is_promising = index.promising_pairs(*sides, is_named, rule.width, rule.threshold, is_wanted)
+    # The windows of all stretches of a source vote together.
+    _, firsts, counts = np.unique(source_ids, return_index=True, return_counts=True)
+    is_paired = np.repeat(np.logical_or.reduceat(is_promising, firsts, axis=1), counts, axis=1)
     for paired in _window_pairs(windows, is_paired, source_ids):
         matches = _matches(*paired, rule)
         first, after = (np.searchsorted(source_ids, matches.source_id, side) for side in ("left", "right"))
