@@ -3,6 +3,7 @@
 import hashlib
 import os
 import struct
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -55,6 +56,16 @@ def test_a_merge_of_a_token_that_does_not_exist_yet_is_refused():
         bpe.MergeAutomaton([0, 1], [(3, 0, 2), (0, 1, 3)])
 
 
+def test_a_tokenizer_that_is_only_sent_to_tasks_stays_small():
+    tracemalloc.start()
+    try:
+        tokenizer = plans.corpus_tokenizer()
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 300 * len(tokenizer.labels)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_texts_are_encoded_and_decoded_as_by_the_tokenizers_library(spark, dice, name):
     alphabet = [*map(chr, range(0x250)), *"   ...,,'''sstt"]

@@ -14,6 +14,7 @@ import re
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -55,16 +56,24 @@ class MergeAutomaton:
     """
 
     def __init__(self, symbols: Sequence[int], merges: Sequence[tuple[int, int, int]]):
-        spellings = {symbol: (symbol,) for symbol in symbols}
+        lengths = dict.fromkeys(symbols, 1)
         for left, right, merged in merges:
-            if merged in spellings or left not in spellings or right not in spellings:
+            if merged in lengths or left not in lengths or right not in lengths:
                 raise ValueError(f"token {merged} must be made by one merge, of tokens that were made before it")
-            spellings[merged] = spellings[left] + spellings[right]
-        columns, rows = _compile(symbols, merges)
-        self._tree, shorter = _prefix_tree({token: spellings[token] for token in rows})
-        lengths = {token: len(spelling) for token, spelling in spellings.items()}
+            lengths[merged] = lengths[left] + lengths[right]
+        self._symbols, self._merges = list(symbols), np.array(merges, np.int32)
         self._longest = max(lengths.values())
-        self._tables = [list(map(table.get, range(max(spellings) + 1))) for table in (columns, rows, lengths, shorter)]
+        tables = *_compile(symbols, merges), lengths
+        self._tables = [list(map(table.get, range(max(lengths) + 1))) for table in tables]
+
+    @cached_property
+    def _label_index(self) -> tuple[dict, dict[int, int | None]]:
+        """The prefix tree of the labels. It is far larger than the tables, so it is built only where it is used."""
+        spellings = {symbol: (symbol,) for symbol in self._symbols}
+        for left, right, merged in self._merges.tolist():
+            spellings[merged] = spellings[left] + spellings[right]
+        _, rows, _ = self._tables
+        return _prefix_tree({token: spelling for token, spelling in spellings.items() if rows[token] is not None})
 
     def tokens_of(self, symbols: Sequence[int]) -> list[int]:
         """The labels of the only path that spells ``symbols``.
@@ -72,11 +81,12 @@ class MergeAutomaton:
         The longest arc is tried first, and a dead end is left by the next shorter one. As every prefix has one path
         too, no position is reached twice, and the time is linear in the word's length.
         """
-        columns, rows, lengths, shorter = self._tables
+        columns, rows, lengths = self._tables
+        tree, shorter = self._label_index
         path: list[int] = []
         position = 0
         while ahead := symbols[position : position + self._longest]:
-            node = self._tree
+            node = tree
             for symbol in ahead:
                 if symbol not in node:
                     break
@@ -139,7 +149,7 @@ class BpeTokenizer:
         model, added = settings["model"], settings["added_tokens"]
         _check_supported(settings)
         vocabulary = model["vocab"]
-        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model.pop("merges"))
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
         made = {merged for _, _, merged in merges}
         self.symbols = {label: token for label, token in vocabulary.items() if token not in made}

@@ -6,7 +6,7 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, StructType
 
@@ -16,7 +16,9 @@ ROWS_PER_PIECE = 256
 # This many hubs, the largest, are broadcast. Any other key then holds less than one row in as many.
 MAX_HUBS = 100_000
 
+# A bitmap's words have 64 bits, and are broadcast in pages of 2**5.
 _BITMAP_WORDS = 1 << 20
+_PAGE_BITS = 5
 
 
 def join_spread(
@@ -62,13 +64,23 @@ def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """All ``rows`` that equal one of ``keys`` in its columns, and a few more, found without a shuffle of ``rows``.
 
     This thins out wide rows before a join. The keys are broadcast as a bitmap of 2**26 bits, however many they are;
-    the fuller it gets, the more other rows pass.
+    the fuller it gets, the more other rows pass. A broadcast row costs as much memory as several words, so a row
+    holds a whole page: the words that have a bit set, and a mask that tells which ones they are.
     """
-    place = F.xxhash64(*keys.columns)
-    word, bit = F.pmod(F.shiftright(place, 6), F.lit(_BITMAP_WORDS)), F.pmod(place, F.lit(64)).cast("int")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
-    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(bits))
-    return rows.join(bitmap, (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+    place = F.pmod(F.xxhash64(*keys.columns), F.lit(_BITMAP_WORDS * 64)).cast("int")
+    page, slot, bit = F.shiftright(place, 6 + _PAGE_BITS), F.shiftright(place, 6) % (1 << _PAGE_BITS), place % 64
+    marks = keys.select(page.alias("_page"), slot.alias("slot"), _only_bit(bit).alias("bit"))
+    words = ", ".join(f"bit_or(if(slot = {at}, bit, 0L))" for at in range(1 << _PAGE_BITS))
+    pages = marks.groupBy("_page").agg(F.expr(f"array({words})").alias("words"))
+    mask = F.aggregate(F.reverse("words"), F.lit(0).cast("long"), lambda rest, word: 2 * rest + (word != 0).cast("int"))
+    bitmap = F.broadcast(pages.select("_page", mask.alias("_mask"), F.array_remove("words", 0).alias("_words")))
+    word = F.get("_words", F.bit_count(F.col("_mask").bitwiseAND(_only_bit(slot) - 1)))
+    is_set = (F.getbit("_mask", slot) == 1) & (F.getbit(word, bit) == 1)
+    return rows.join(bitmap, (page == F.col("_page")) & is_set.eqNullSafe(True), "left_semi")
+
+
+def _only_bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.memory import return_freed_memory
 from wordtide.settings import is_single_machine, session_defaults
 
 # Computes rows once into shared storage and returns them as read from there.
@@ -131,10 +132,19 @@ def stored(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
-    """A :func:`materialize` for the steps of a job, whose tables are all removed when the block ends."""
+    """A :func:`materialize` for the steps of a job, whose tables are all removed when the block ends.
+
+    Memory that was freed during a step is given back after it, so that it does not add up over a job of many steps.
+    """
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = materialize(rows, f"{folder}/{next(numbers)}")
+        return_freed_memory(spark)
+        return table
+
     numbers = itertools.count()
     with scratch_folder(spark, label) as folder, session_defaults(spark, _RELEASE_SHUFFLES):
-        yield lambda rows: materialize(rows, f"{folder}/{next(numbers)}")
+        yield store
 
 
 @contextmanager
